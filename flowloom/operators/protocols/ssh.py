@@ -48,6 +48,10 @@ def _summary(role: str) -> Column:
     return F.when(lists.isNotNull(), F.concat_ws(";", *chosen))
 
 
+def _fingerprint(role: str) -> Column:
+    return F.md5(F.encode(_summary(role), "ISO-8859-1"))
+
+
 def decode_openings(payloads: DataFrame) -> DataFrame:
     """One row per flow: banners, agreed algorithms, host key and fingerprints, each null if it was not seen."""
     up_to_banner = r"\A(?:(?!SSH-)[^\n]*+\n)*+SSH-[^\n]*+\n"
@@ -71,6 +75,6 @@ def decode_openings(payloads: DataFrame) -> DataFrame:
         lower_hex(take_fields(cut(reply, 1), [4])["fields"][0]).alias("host_key"),
         _summary("client").alias("client_algorithms"),
         _summary("server").alias("server_algorithms"),
-        F.md5(_summary("client")).alias("hassh"),
-        F.md5(_summary("server")).alias("server_hassh"),
+        _fingerprint("client").alias("hassh"),
+        _fingerprint("server").alias("server_hassh"),
     )

@@ -31,8 +31,8 @@ OPENINGS = [
     ("VMConsole", 902, [], TCP, r"\A220 .*Authentication Daemon"),
     ("FTP", 21, [], TCP, r"(?i)\A(?:220\b.*FTP|331[ -]|USER \S+\r?\n)"),
     ("SMB", 139, [445], TCP, r"(?s)\A\x00...[\xfc-\xff]SMB"),
-    ("RDP", 3389, [], TCP, r"(?s)\A\x03\x00...[\xd0\xe0]\x00\x00(?!...[\xc0-\xc2][\x01\x02])"),
     ("S7", 102, [], TCP, r"(?s)\A\x03\x00..(?:.[\xd0\xe0].{5}[\xc0-\xc2][\x01\x02]|\x02\xf0\x80\x32)"),
+    ("RDP", 3389, [], TCP, r"(?s)\A\x03\x00...[\xd0\xe0]\x00\x00"),
     ("VNC", 5900, [], TCP, r"\ARFB \d+\.\d+\n"),
     ("Rsync", 873, [], TCP, r"\A@RSYNCD:"),
     ("MQTT", 1883, [], TCP, r"(?s)\A\x10[\x80-\xff]{0,3}.\x00.MQ(?:TT|Isdp)"),
@@ -181,7 +181,7 @@ ELEMENTS = [
         },
     ),
     (194, "irc", None, {"message": r"(?m)^(?::\S+ +)?((?:[A-Z]+|\d{3}) [^\r\n]*)"}),
-    (119, "nntp", None, {"command": r"(?m)^[A-Z]{4,}(?: [^\r\n]*)?(?=\r)", "response": r"(?m)^\d{3} [^\r\n]*"}),
+    (119, "nntp", None, {"command": r"(?m)^([A-Z]{4,}(?: [^\r\n]*)?)\r", "response": r"(?m)^\d{3} [^\r\n]*"}),
     (
         110,
         "pop",
