@@ -16,12 +16,10 @@ MAPPED_IPV4 = "0" * 20 + "ffff"
 # How the text of an RFC 1918 address begins.
 PRIVATE_PREFIX = r"\A(?:10|192\.168|172\.(?:1[6-9]|2[0-9]|3[01]))\."
 
-_OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-_QUAD = rf"{_OCTET}(?:\.{_OCTET}){{3}}"
-_GROUP = "[0-9A-Fa-f]{1,4}"
-_ENDING = f"(?:{_GROUP}:){{0,7}}(?:{_GROUP}|{_QUAD})"
-_IPV4 = rf"\A{_QUAD}\z"
-_IPV6_SHAPE = rf"\A(?:{_ENDING}|(?:{_GROUP}(?::{_GROUP}){{0,6}})?::(?:{_ENDING})?)\z"
+_DOTTED = r"\A" + r"\.".join([r"(?!0\d)\d{1,3}+"] * 4) + r"\z"
+_GROUP = "[0-9A-Fa-f]{1,4}+"
+_ENDING = rf"(?:{_GROUP}:){{0,7}}+(?:{_GROUP}|\d++\.[\d.]++)"
+_IPV6_SHAPE = rf"\A(?:{_ENDING}|(?:{_GROUP}(?::{_GROUP}){{0,6}}+)?::(?:{_ENDING})?)\z"
 
 
 def is_private(addr: Column) -> Column:
@@ -31,26 +29,35 @@ def is_private(addr: Column) -> Column:
 
 def ip_key(addr: Column) -> Column:
     """The key of dotted IPv4 or RFC 4291 IPv6 text; null for anything else, untrimmed text included."""
-    return F.when(addr.rlike(_IPV4), F.concat(F.lit(MAPPED_IPV4), _quad_digits(addr))).when(
-        addr.rlike(_IPV6_SHAPE), _ipv6_digits(addr)
-    )
+    return F.when(addr.contains(":"), ipv6_key(addr)).otherwise(F.concat(F.lit(MAPPED_IPV4), _ipv4_digits(addr)))
 
 
-def _quad_digits(quad: Column) -> Column:
-    def octet(number: int) -> Column:
-        return F.substring_index(F.substring_index(quad, ".", number), ".", -1).cast("bigint")
+def ipv4_octets(addr: Column) -> Column:
+    """The four numbers of dotted text without leading zeros; null for anything else."""
+    return F.when(addr.rlike(_DOTTED), F.split(addr, r"\.").cast("array<bigint>"))
 
-    return F.lpad(lower_hex(((octet(1) * 256 + octet(2)) * 256 + octet(3)) * 256 + octet(4)), 8, "0")
 
+def ipv4_number(octets: Column) -> Column:
+    """Four numbers as one address; null if any is above 255."""
+    return F.when(F.array_max(octets) <= 255, ((octets[0] * 256 + octets[1]) * 256 + octets[2]) * 256 + octets[3])
 
-def _ipv6_digits(addr: Column) -> Column:
+
+def _ipv4_digits(addr: Column) -> Column:
+    return F.lpad(lower_hex(let(ipv4_octets(addr), ipv4_number)), 8, "0")
+
+
+def ipv6_key(addr: Column) -> Column:
+    """The key of IPv6 text; null for anything else."""
     dotted = addr.contains(".")
-    omitted = F.when(dotted, 7).otherwise(8) - F.regexp_count(addr, F.lit("[^:]+"))
-    groups = F.regexp_replace(F.lower(addr), r"[0-9]+\..*", "")
-    padded = F.regexp_replace(F.regexp_replace(groups, "[^:]+", "000$0"), "[^:]*([^:]{4})", "$1")
-    expanded = F.replace(F.replace(padded, F.lit("::"), F.repeat(F.lit("0000"), omitted)), F.lit(":"))
-    tail = F.when(dotted, _quad_digits(F.substring_index(addr, ":", -1))).otherwise("")
-    return F.when(F.when(addr.contains("::"), omitted > 0).otherwise(omitted == 0), F.concat(expanded, tail))
+
+    def expand(omitted: Column) -> Column:
+        groups = F.regexp_replace(F.lower(addr), r"[0-9]+\..*", "")
+        padded = F.regexp_replace(F.regexp_replace(groups, "[^:]+", "000$0"), "[^:]*([^:]{4})", "$1")
+        digits = F.replace(F.replace(padded, F.lit("::"), F.repeat(F.lit("0000"), omitted)), F.lit(":"))
+        tail = F.when(dotted, _ipv4_digits(F.substring_index(addr, ":", -1))).otherwise("")
+        return F.when(F.when(addr.contains("::"), omitted > 0).otherwise(omitted == 0), F.concat(digits, tail))
+
+    return F.when(addr.rlike(_IPV6_SHAPE), let(F.when(dotted, 7).otherwise(8) - F.regexp_count(addr, F.lit("[^:]+")), expand))
 
 
 def ip_version(key: Column) -> Column:

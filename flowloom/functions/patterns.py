@@ -6,10 +6,10 @@ import re
 
 _ESCAPE = r"\\Q.*?(?:\\E|\Z)|\\0[0-7]{0,2}|\\x[0-9A-Fa-f]{1,2}|\\[xpP]\{\w+\}|\\."
 _POSIX_CLASS = r"\[:[a-z]+:\]"
-_TOKENS = re.compile(
-    rf"{_ESCAPE}|\[\^?\]?(?:{_ESCAPE}|{_POSIX_CLASS}|[^\]\\])*\]|\(\?P?<[A-Za-z_]\w*>|\(\?P=\w+\)|\{{(?!\d+(?:,\d*)?\}})",
-    re.DOTALL,
-)
+_CLASS = rf"\[\^?\]?(?:{_ESCAPE}|{_POSIX_CLASS}|[^\]\\])*\]"
+_COUNT = r"\d+(?:,\d*)?\}"
+_TOKENS = re.compile(rf"{_ESCAPE}|{_CLASS}|\(\?P?<[A-Za-z_]\w*>|\(\?P=\w+\)|\{{(?!{_COUNT})", re.DOTALL)
+_REPEATED_ATOMS = re.compile(rf"({_ESCAPE}|{_CLASS}|.)((?:[*+?]|\{{{_COUNT})*)", re.DOTALL)
 _CLASS_TOKENS = re.compile(rf"{_ESCAPE}|{_POSIX_CLASS}|[\[\]&]", re.DOTALL)
 
 _OUTSIDE_CLASS = {
@@ -60,6 +60,25 @@ def _full_escape(token: str) -> str:
     return rf"\x0{token[2]}" if token.startswith(r"\x") and len(token) == 3 else token
 
 
+def required_text(pattern: str) -> str:
+    """The longest plain text that every match holds, in lower case; empty if none is certain.
+
+    Looking for it is far cheaper than running the pattern, and rules out most payloads.
+    """
+    if re.search(r"\(\?[A-Za-z]*[xuU]|\\[ckNpPQu1-9]", pattern):
+        return ""
+    runs, depth = [""], 0
+    for atom, repeat in _REPEATED_ATOMS.findall(pattern):
+        depth += (atom == "(") - (atom == ")")
+        if depth == 0 and atom == "|":
+            return ""
+        if depth == 0 and not repeat and re.fullmatch(r"[\w :/=;,@-]", atom, re.ASCII):
+            runs[-1] += atom
+        else:
+            runs.append("")
+    return max(runs, key=len).lower()
+
+
 def sql_text(text: str | None) -> str:
     """Any text as a SQL constant, in a form that needs no escaping; the optimizer folds it back."""
     return "string(NULL)" if text is None else f"string(X'{text.encode().hex()}')"

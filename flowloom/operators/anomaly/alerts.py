@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowloom.functions.times import bucket_no, micros, micros_between
-from flowloom.operators.scaling import rows_so_far, sum_before, top_per_group
+from flowloom.operators.scaling import Lookup, rows_so_far, sum_before, top_per_group
 from flowloom.sources.tables import materialize
 
 ALERT_SCORE = 8.0
@@ -104,7 +104,8 @@ def group_incidents(scored: DataFrame, alert_score: float = ALERT_SCORE, gap: ti
         .select(*slot, F.max("opening_slot").over(rows_so_far(in_order)).alias("incident"))
     )
     return (
-        contacts.join(incidents, slot)
+        Lookup.of(incidents)
+        .join_to(contacts, slot)
         .groupBy(*host, "incident")
         .agg(*span, F.sum("alerts").alias("alerts"), F.count_distinct("daddr").alias("peers"), F.min("peak").alias("peak"))
         .selectExpr(*host, "started", "ended", "alerts", "peers", "peak.flow_id AS peak_flow_id", "peak.score AS peak_score")

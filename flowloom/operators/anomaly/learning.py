@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import PCA, StandardScaler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,24 +17,43 @@ from flowloom.sources.tables import materialize_and_measure
 # A deviation below this share of the mean is floating-point noise in a feature that never varies.
 NOISE_FLOOR = 1e-12
 
+# The most that novelty alone makes an attack probable, so it never predicts one by itself, and the
+# squared distance per feature at which it gives half of that.
+NOVELTY_WEIGHT = 0.4
+NOVEL_DISTANCE = 4.0
+SMALLEST_VARIANCE = 0.01
+
 
 def predict_attacks(history: DataFrame, flows: DataFrame, trees: int = 40, depth: int = 8, seed: int = 0) -> DataFrame:
     """Add ``attack_probability`` and ``predicted_attack`` to ``flows``, learned from the verdicts in ``history``.
 
-    A random forest copes with ports and protocol numbers as features, and its leaves average out
-    verdicts that are wrong. Without both kinds of verdict, every flow gets the share of attacks.
+    A random forest recognizes the kinds of attack that analysts have seen, and averages out wrong
+    verdicts. It is blind to new kinds, so flows unlike any harmless one are rated up as well.
+    Without both kinds of verdict, every flow gets the share of attacks.
     """
     reviewed = history.where("is_attack IS NOT NULL").select(feature_vector().alias("values"), F.expr("double(is_attack) AS label"))
-    examples, attack_share = materialize_and_measure(reviewed, F.avg("label"))
-    if attack_share in (None, 0.0, 1.0):
-        rated = flows.withColumn("attack_probability", F.lit(attack_share or 0.0))
-    else:
+    stored, (attacks, harmless) = materialize_and_measure(reviewed, F.expr("struct(count_if(label = 1), count_if(label = 0))"))
+    rated, probability = flows, F.lit(1.0 if attacks else 0.0)
+    if attacks and harmless:
+        examples = stored.withColumn("features", array_to_vector("values"))
         # Regression on labels of 0 and 1 estimates the probability directly.
-        forest = RandomForestRegressor(numTrees=trees, maxDepth=depth, minInstancesPerNode=2, seed=seed)
-        model = forest.fit(examples.withColumn("features", array_to_vector("values")))
-        predicted = model.transform(flows.withColumn("features", array_to_vector(feature_vector())))
-        rated = predicted.select(*flows.columns, F.col("prediction").alias("attack_probability"))
-    return rated.withColumn("predicted_attack", F.col("attack_probability") >= 0.5)
+        forest = RandomForestRegressor(numTrees=trees, maxDepth=depth, minInstancesPerNode=2, seed=seed).fit(examples)
+        rated = forest.transform(flows.withColumn("features", array_to_vector(feature_vector())))
+        rated = _with_novelty(rated, examples.where("label = 0")) if harmless > 1 else rated.withColumn("novelty", F.lit(0))
+        probability = F.expr(f"prediction + (1 - prediction) * {NOVELTY_WEIGHT} * novelty")
+    return rated.select(*flows.columns, probability.alias("attack_probability")).selectExpr(
+        "*", "attack_probability >= 0.5 AS predicted_attack"
+    )
+
+
+def _with_novelty(rows: DataFrame, usual: DataFrame) -> DataFrame:
+    """Add ``novelty``, which grows from 0 to 1 with the Mahalanobis distance of ``features`` from the usual ones."""
+    scaler = StandardScaler(withMean=True, inputCol="features", outputCol="scaled").fit(usual)
+    axes = PCA(k=FEATURE_COUNT, inputCol="scaled", outputCol="rotated").fit(scaler.transform(usual))
+    variances = np.nan_to_num(axes.explainedVariance.toArray()) * scaler.std.numNonzeros() + SMALLEST_VARIANCE
+    terms = F.zip_with(vector_to_array("rotated"), F.lit(variances.tolist()), lambda value, variance: value * value / variance)
+    distance = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term) / FEATURE_COUNT
+    return axes.transform(scaler.transform(rows)).withColumn("novelty", 1 - NOVEL_DISTANCE / (NOVEL_DISTANCE + distance))
 
 
 def _per_feature(aggregate: str, vectors: str) -> Column:
@@ -49,12 +70,10 @@ def group_devices(flows: DataFrame, groups: int = 8, seed: int = 0) -> DataFrame
         internal.groupBy("sid", "saddr").agg(F.count("*").alias("flow_count"), _per_feature("avg", "features").alias("mean")),
         F.struct(F.count("*"), _per_feature("avg", "mean"), _per_feature("stddev_pop", "mean")),
     )
-    scaled = [
-        (F.col("mean")[index] - mean) / std if count and std > NOISE_FLOOR * abs(mean) else F.lit(0.0)
-        for index, (mean, std) in enumerate(zip(means, stds))
-    ]
+    varying = [index for index in range(FEATURE_COUNT) if count and stds[index] > NOISE_FLOOR * abs(means[index])]
+    scaled = [(F.col("mean")[n] - means[n]) / stds[n] if n in varying else F.lit(0.0) for n in range(FEATURE_COUNT)]
     profiles = devices.withColumn("profile", F.array(*scaled)).withColumn("features", array_to_vector("profile"))
-    if count > 1:
+    if varying:
         assigned = KMeans(k=groups, seed=seed, maxIter=50, tol=1e-2, predictionCol="cluster_no").fit(profiles).transform(profiles)
     else:
         assigned = profiles.withColumn("cluster_no", F.lit(0))

@@ -22,7 +22,7 @@ NEIGHBORS = len(NEIGHBOR_WEIGHTS)
 SMALLEST_SCORE = 1e-9
 
 # Flows per block of the distance computation; the block's distances then fit in the processor's cache.
-BLOCK_ROWS = 512
+BLOCK_ROWS = 1024
 
 # A stored model's numbers as the one flat array that ``Model.unpack`` reads.
 PACKED_MODEL = "concat(means, stds, bias, flatten(weights), flatten(memory_rows))"
@@ -71,10 +71,13 @@ class Model(NamedTuple):
         return np.concatenate([self._score_block(block) for block in blocks])
 
     def _score_block(self, features: np.ndarray) -> np.ndarray:
-        distances = np.zeros((len(self.memory), len(features)))
-        gaps = np.empty_like(distances)
-        for remembered, encoded in zip(self.memory.T, self.encode(features).T):
-            distances += np.abs(np.subtract(remembered[:, None], encoded, out=gaps), out=gaps)
+        if len(features) == 1:
+            # NumPy adds up a single column in another order, which would change the last bit.
+            return self._score_block(features[[0, 0]])[:1]
+        encoded = self.encode(features).T
+        gaps, distances = np.empty_like(encoded), np.empty((len(self.memory), len(features)))
+        for entry, distance in zip(self.memory, distances):
+            np.abs(np.subtract(encoded, entry[:, None], out=gaps), out=gaps).sum(axis=0, out=distance)
         return weigh_nearest(np.sort(distances.T.copy(), axis=1).T[:NEIGHBORS])
 
 

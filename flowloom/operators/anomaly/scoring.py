@@ -8,7 +8,7 @@ from pyspark.sql.types import DoubleType
 
 from flowloom.functions.flows import FEATURE_COUNT, feature_vector
 from flowloom.operators.anomaly.model import ENCODING_WIDTH, NEIGHBORS, PACKED_MODEL, Model, by_sensor
-from flowloom.operators.scaling import broadcast_limit, row_bytes
+from flowloom.operators.scaling import Lookup, evaluate_once, row_bytes
 
 _WELL_SHAPED = f"""
     sid IS NOT NULL AND model_name IS NOT NULL
@@ -33,17 +33,15 @@ class ModelSet:
         if faulty is not None:
             raise ValueError(f"sensor {faulty!r} needs exactly one model, of the right shape and with finite numbers")
         packed = models.selectExpr("sid", "model_name", f"{PACKED_MODEL} AS packed_model")
-        held = {}
-        if size <= broadcast_limit(models):
+        self._lookup, held = Lookup(packed, size), {}
+        if self._lookup.is_small:
             held = {row.sid: np.array(row.packed_model) for row in packed.collect()}
-            self._table = F.broadcast(packed.withColumn("packed_model", F.lit(None).cast("array<double>")))
-        else:
-            self._table = packed.hint("merge")
+            self._lookup = Lookup(packed.withColumn("packed_model", F.lit(None).cast("array<double>")), size)
         self.shared = models.sparkSession.sparkContext.broadcast(held)
 
     def attach(self, flows: DataFrame, modelled_only: bool = False) -> DataFrame:
         """Add ``model_name``, ``''`` for sensors without a model, and ``packed_model``."""
-        joined = flows.drop("model_name", "score").join(self._table, "sid", "inner" if modelled_only else "left")
+        joined = self._lookup.join_to(flows.drop("model_name", "score"), ["sid"], "inner" if modelled_only else "left")
         return joined.withColumn("model_name", F.coalesce("model_name", F.lit("")))
 
     def score(self, flows: DataFrame, modelled_only: bool = False) -> DataFrame:
@@ -59,4 +57,5 @@ class ModelSet:
             return pa.array(scores)
 
         score = F.arrow_udf(score_batch, DoubleType())("sid", feature_vector(), "packed_model")
-        return self.attach(flows, modelled_only).withColumn("score", score).drop("packed_model")
+        scored = self.attach(flows, modelled_only).withColumn("computed_score", score)
+        return evaluate_once(scored, score=F.col("computed_score")).drop("packed_model", "computed_score")

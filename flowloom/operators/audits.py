@@ -12,7 +12,7 @@ from flowloom.operators.caches import CERTIFICATE, identified_certificates
 from flowloom.operators.fields import Inspector
 from flowloom.operators.labels import label_payloads
 from flowloom.operators.protocols.industrial import decode_modbus
-from flowloom.operators.scaling import as_lookup
+from flowloom.operators.scaling import Lookup
 from flowloom.sources.rules import LabelRule
 from flowloom.sources.tables import materialize
 
@@ -65,7 +65,7 @@ def modbus_write_audit(modbus_payloads: DataFrame, flows: DataFrame) -> DataFram
 def certificate_audit(sightings: DataFrame, flows: DataFrame) -> DataFrame:
     """Certificates that are self-issued or were presented outside their validity, and the hosts they touch."""
     seen = identified_certificates(sightings)
-    suspect = materialize(
+    suspect = Lookup.of(
         seen.distinct()
         .groupBy(*CERTIFICATE)
         .agg(
@@ -78,7 +78,7 @@ def certificate_audit(sightings: DataFrame, flows: DataFrame) -> DataFrame:
         .where("self_issued OR expired > 0 OR premature > 0")
     )
     hosts = (
-        seen.join(suspect, CERTIFICATE, "left_semi")
+        suspect.join_to(seen, CERTIFICATE, "left_semi")
         .select(*CERTIFICATE, "flow_id")
         .distinct()
         .join(flows, "flow_id")
@@ -86,7 +86,7 @@ def certificate_audit(sightings: DataFrame, flows: DataFrame) -> DataFrame:
         .agg(F.count_distinct("daddr").alias("server_count"), F.count_distinct("saddr").alias("client_count"))
     )
     counts = ["server_count", "client_count"]
-    audited = suspect.join(hosts, CERTIFICATE, "left").fillna(0, counts)
+    audited = suspect.rows.join(hosts, CERTIFICATE, "left").fillna(0, counts)
     return audited.select(*CERTIFICATE, "sightings", "expired", "premature", "self_issued", *counts, "last_seen")
 
 

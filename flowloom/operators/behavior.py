@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flowloom.functions.flows import flow_bytes
 from flowloom.functions.times import HOUR, MINUTE, bucket_no, bucket_start, bucket_time, instant, micros_between
-from flowloom.operators.scaling import as_lookup
+from flowloom.operators.scaling import Lookup
 from flowloom.sources.tables import materialize
 
 HOST = ["sid", "saddr"]
@@ -98,7 +98,7 @@ def find_new_channels(flows: DataFrame, since: datetime) -> DataFrame:
     recent = channels.where(is_new)
     for keys, flag in ((HOST, "known_host"), ([*HOST, "daddr"], "known_peer")):
         known = channels.where(~is_new).select(*keys, F.lit(True).alias(flag)).distinct()
-        recent = recent.join(as_lookup(known), keys, "left")
+        recent = Lookup.of(known).join_to(recent, keys, "left")
     novelty = "CASE WHEN known_peer THEN 'new_service' WHEN known_host THEN 'new_peer' ELSE 'new_host' END AS novelty"
     return recent.selectExpr(*CHANNEL, novelty, "first_seen", "flow_count", "total_bytes")
 

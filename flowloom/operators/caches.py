@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowloom.functions.times import HOUR, SECOND, bucket_no, bucket_start
-from flowloom.operators.scaling import as_lookup, sum_before
+from flowloom.operators.scaling import Lookup, sum_before
 from flowloom.sources.tables import materialize_and_measure
 
 MAX_HITS = 1024
@@ -63,7 +63,8 @@ def cut_into_runs(hits: DataFrame, max_hits: int) -> DataFrame:
 
     second = [*HOURLY_ANSWER, "second"]
     moments = (
-        hits.join(as_lookup(totals.where(is_storm).select(*HOURLY_ANSWER)), HOURLY_ANSWER, "left_semi")
+        Lookup.of(totals.where(is_storm).select(*HOURLY_ANSWER))
+        .join_to(hits, HOURLY_ANSWER, "left_semi")
         .groupBy(*HOURLY_ANSWER, "ts")
         .agg(F.sum("hits").alias("hits"))
         .withColumn("second", bucket_no("ts", SECOND))

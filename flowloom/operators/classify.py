@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,7 +76,12 @@ def classify_flows(
     )
 
 
-def _first_of(choices) -> Column:
+def with_applabel(metered: DataFrame, classify: bool) -> DataFrame:
+    """Give metered flows their ``applabel``: the classifier's, or an empty one when it is switched off."""
+    return classify_flows(metered) if classify else metered.withColumn("applabel", F.lit(""))
+
+
+def _first_of(choices: Iterable[tuple[str, str]]) -> Column:
     return F.expr(f"coalesce({', '.join([*(f'IF({test}, {sql_text(name)}, NULL)' for test, name in choices), sql_text(None)])})")
 
 

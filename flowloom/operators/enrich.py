@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowloom.functions.addresses import ip_key, ip_version, is_private
-from flowloom.operators.prefixes import PrefixIndex
+from flowloom.functions.addresses import is_private
+from flowloom.operators.prefixes import PrefixIndex, locate_addresses
+from flowloom.operators.scaling import evaluate_once
 
 # Each tag with the prefix table that supplies it and its value when nothing does.
-TAGS = {"asn": ("owners", 0), "asnorg": ("owners", ""), "country": ("countries", "")}
+TAGS = {"asn": ("owners", "0L"), "asnorg": ("owners", "''"), "country": ("countries", "''")}
 
 
 class EndpointTagger:
@@ -33,14 +35,12 @@ class EndpointTagger:
         The longest matching network of each table decides, even where its attributes are null.
         Private, unparsable and unmatched addresses get 0 and ``''``.
         """
-        for side in sides:
-            if self._index:
-                addr, key = F.col(f"{side}addr"), F.col("public_key")
-                keyed = flows.withColumn("public_key", F.when(~is_private(addr), ip_key(addr)))
-                flows = self._index.match(keyed, ip_version(key), key, "networks")
-            tags = {}
-            for tag, (table, absent) in TAGS.items():
-                default = F.lit(absent).cast("bigint" if tag == "asn" else "string")
-                tags[side + tag] = F.coalesce(f"networks.{table}.{tag}", default) if table in self._tables else default
-            flows = flows.withColumns(tags).drop("public_key", "networks")
-        return flows
+        if self._index:
+            texts = {f"{side}networks": F.col(f"{side}addr") for side in sides}
+            public = {name: F.when(~is_private(text), text) for name, text in texts.items()}
+            flows = self._index.match(locate_addresses(flows, public), list(public))
+        tags = {}
+        for side, (tag, (table, absent)) in itertools.product(sides, TAGS.items()):
+            found = f"{side}networks.{table}.{tag}" if table in self._tables else "NULL"
+            tags[side + tag] = F.expr(f"coalesce({found}, {absent})")
+        return evaluate_once(flows.drop(*tags), **tags).drop(*[f"{side}networks" for side in sides])

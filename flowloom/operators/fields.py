@@ -9,7 +9,7 @@ from dataclasses import dataclass, fields
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowloom.functions.patterns import sql_text
+from flowloom.functions.patterns import required_text, sql_text
 from flowloom.operators.labels import SIDE_TEXTS, label_payloads, with_side_texts
 from flowloom.operators.scaling import evaluate_once
 from flowloom.sources.rules import FieldRule, LabelRule
@@ -58,6 +58,8 @@ def with_extracted(labelled: DataFrame, rules: Sequence[FieldRule], limits: Expo
         element = f"{sql_text(rule.elem_name)}, {sql_text(rule.option_group)}, {rule.is_string}"
         for direction, text in enumerate(SIDE_TEXTS):
             found = f"regexp_extract_all({text}, {sql_text(rule.pattern)}, {rule.group})"
+            if needed := required_text(rule.pattern):
+                found = f"IF(contains({text}_lower, {sql_text(needed)}), {found}, array())"
             searches[rule.app_label].append(f"struct(struct({element}, {direction}), {found})")
     by_label = " ".join(f"WHEN {label} THEN array({', '.join(items)})" for label, items in searches.items())
     origin = "struct<elem_name: string, option_group: string, is_string: boolean, direction: int>"
@@ -79,8 +81,9 @@ def with_extracted(labelled: DataFrame, rules: Sequence[FieldRule], limits: Expo
             match.origin.option_group AS option_group,
             match.origin.direction AS direction,
             IF(match.origin.is_string, match.text, lower(hex(encode(match.text, 'ISO-8859-1')))) AS field_value))"""
-    matched = with_side_texts(labelled).withColumn("matches", F.expr(matches))
-    return evaluate_once(matched, extracted=F.expr(extracted)).drop("matches", *SIDE_TEXTS)
+    lowered = {f"{text}_lower": F.lower(text) for text in SIDE_TEXTS}
+    matched = with_side_texts(labelled).withColumns(lowered).withColumn("matches", F.expr(matches))
+    return evaluate_once(matched, extracted=F.expr(extracted)).drop("matches", *SIDE_TEXTS, *lowered)
 
 
 def extracted_as(elem_name: str) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowloom.functions.patterns import sql_text
 from flowloom.functions.times import format_utc_millis, parse_utc_millis
 from flowloom.operators.scaling import evaluate_once
 from flowloom.schemas import FLOW_RECORD
@@ -54,6 +55,14 @@ PROFILES = {
     "cache": [key for key, column in KEY_COLUMNS.items() if "IPv6" not in key and column != "applabel"] + [LABEL_KEY],
 }
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unreadable"}
+
+# The text that from_json makes of an array, an object, a boolean or a number; it quotes an infinite one.
+_OTHER_TOKEN = r'\A(?:[\[{"]|(?:true|false|-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)\z)'
+
+# Valid lines with an empty address describe protocols other than IP.
+_IS_ACCEPTED = "is_valid AND saddr != '' AND daddr != ''"
+
 
 def application_label(protocol: Column, sub_protocol: Column) -> Column:
     """Merge a classifier's two names into one lower-case label, such as ``dns`` or ``tls.example``."""
@@ -62,40 +71,45 @@ def application_label(protocol: Column, sub_protocol: Column) -> Column:
 
 
 def parse_flow_lines(lines: DataFrame) -> DataFrame:
-    """Add the flow columns, ``fault`` and ``bad_keys`` to rows with a ``json_line``. Works on streams.
+    """Add the flow columns and ``is_valid`` to rows with a ``json_line``. Works on streams.
 
-    ``fault`` is null for a good line, else ``bad_json``, ``no_flow`` (no object under ``flows``) or
-    ``bad_field``, for which ``bad_keys`` names the keys. Types are strict: ``"5"`` and ``5.0`` are
-    not integers. Ranges and address syntax are not checked, and extra keys are ignored.
+    Types are strict: ``"5"`` and ``5.0`` are not integers, and ``5`` is not a string. Ranges and
+    address syntax are not checked, and extra keys are ignored.
     """
-    members = ", ".join(f"{key}: variant" for key in KEY_COLUMNS)
-    record = F.try_variant_get(F.try_parse_json("json_line"), "$.flows", f"struct<{members}>")
-    typed = evaluate_once(lines, record=record).withColumns({key: _typed_value(key) for key in KEY_COLUMNS})
-
-    failures = sorted((key, failed) for key in KEY_COLUMNS if (failed := _failure(key)))
-    named = ", ".join(f"IF(record IS NOT NULL AND {failed}, '{key}', NULL)" for key, failed in failures)
-    checked = typed.withColumn("bad_keys", F.expr(f"array_remove(split(concat_ws(',', {named}), ','), '')"))
-    no_record = F.when(_is_json(F.col("json_line")), "no_flow").otherwise("bad_json")
-    fault = F.when(F.isnull("record"), no_record).when(F.size("bad_keys") > 0, "bad_field")
-    parsed = evaluate_once(checked, fault=fault, **{column: _flow_column(column) for column in COLUMN_KEYS})
-    return parsed.drop("record", *KEY_COLUMNS)
-
-
-def _typed_value(key: str) -> Column:
-    """The key's value if it has the right JSON type, else null."""
-    kind = FLOW_RECORD[KEY_COLUMNS[key]]
-    json_type = "BIGINT" if kind == "bigint" else "STRING"
-    value = F.expr(f"IF(schema_of_variant(record.{key}) = '{json_type}', try_cast(record.{key} AS {json_type}), NULL)")
-    return parse_utc_millis(value) if kind == "timestamp" else value
-
-
-def _failure(key: str) -> str | None:
-    """The SQL condition under which the key fails a line; optional keys never do."""
-    column = KEY_COLUMNS[key]
-    if column in ADDRESSES:
-        ipv4_key, _ = COLUMN_KEYS[column]
-        return f"{key} IS NULL" if key == ipv4_key else f"{key} IS NULL AND {ipv4_key} = ''"
-    return None if FLOW_RECORD[column] == "string" else f"{key} IS NULL"
+    members = ", ".join(f"{key}: {_json_type(key)}" for key in KEY_COLUMNS)
+    document = F.from_json("json_line", f"flows struct<{members}>, unreadable string", STRICT_JSON)
+    read = evaluate_once(lines, document=document).withColumns({key: _read_value(key) for key in KEY_COLUMNS})
+    is_valid = F.expr(f"document.unreadable IS NULL AND NOT ({' OR '.join(_failures().values())})")
+    parsed = read.withColumns({"is_valid": is_valid, **{column: _flow_column(column) for column in COLUMN_KEYS}})
+    return parsed.drop("document", *KEY_COLUMNS)
+
+
+def _json_type(key: str) -> str:
+    return "BIGINT" if FLOW_RECORD[KEY_COLUMNS[key]] == "bigint" else "STRING"
+
+
+def _read_value(key: str) -> Column:
+    """The key's value as ``from_json`` read it, or null if it has the wrong type."""
+    value, kind = f"document.flows.{key}", FLOW_RECORD[KEY_COLUMNS[key]]
+    if kind != "string":
+        return parse_utc_millis(F.col(value)) if kind == "timestamp" else F.col(value)
+    # from_json turns any token into text, so text that could have been another token gets a second look.
+    return F.expr(f"IF({value} RLIKE {sql_text(_OTHER_TOKEN)}, {_exact_value('try_parse_json(json_line)', key)}, {value})")
+
+
+def _exact_value(variant: str, key: str) -> str:
+    """SQL for the key's value in a line parsed as a variant, or null if it has the wrong type. Exact, but slow."""
+    kind = _json_type(key)
+    typed = f"IF(schema_of_variant(member) = '{kind}', CAST(member AS {kind}), NULL)"
+    return f"transform(array(try_variant_get({variant}, '$.flows.{key}')), member -> {typed})[0]"
+
+
+def _failures() -> dict[str, str]:
+    """For each required key, in order, the SQL condition on the typed values under which it fails a line."""
+    failures = {key: f"{key} IS NULL" for key, column in KEY_COLUMNS.items() if FLOW_RECORD[column] != "string"}
+    for ipv4_key, ipv6_key in (COLUMN_KEYS[column] for column in ADDRESSES):
+        failures |= {ipv4_key: f"{ipv4_key} IS NULL", ipv6_key: f"{ipv6_key} IS NULL AND {ipv4_key} = ''"}
+    return dict(sorted(failures.items()))
 
 
 def _flow_column(column: str) -> Column:
@@ -119,33 +133,35 @@ def _is_json(line: Column) -> Column:
     return in_array.isNotNull() & in_object.isNotNull()
 
 
-def is_rejected() -> Column:
-    """Whether a parsed line failed its checks."""
-    return F.isnotnull("fault")
-
-
-def is_accepted() -> Column:
-    """Whether a parsed line is an IP flow; good lines with an empty address describe other protocols."""
-    return F.expr("fault IS NULL AND saddr != '' AND daddr != ''")
-
-
 def accepted_flows(parsed: DataFrame) -> DataFrame:
     """The flow records among parsed lines."""
-    return parsed.where(is_accepted()).select(*FLOW_RECORD)
+    return parsed.where(_IS_ACCEPTED).select(*FLOW_RECORD)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The rejected ones among parsed lines, with their own columns, ``bad_keys`` and ``fault``."""
-    return parsed.where(is_rejected()).drop(*COLUMN_KEYS)
+    """The invalid ones among parsed lines, with their own columns, ``bad_keys`` and ``fault``.
+
+    ``fault`` is ``bad_json``, ``no_flow`` (no object under ``flows``) or ``bad_field``, for which
+    ``bad_keys`` names the keys.
+    """
+    lines = parsed.where("NOT is_valid").drop("is_valid", *COLUMN_KEYS)
+    failures = _failures()
+    values = {key: F.expr(_exact_value("document", key)) for key in failures}
+    values |= {key: parse_utc_millis(values[key]) for key in values if FLOW_RECORD[KEY_COLUMNS[key]] == "timestamp"}
+    has_flow = F.expr("startswith(schema_of_variant(try_variant_get(document, '$.flows')), 'OBJECT')")
+    typed = evaluate_once(lines, document=F.try_parse_json("json_line")).withColumns({"has_flow": has_flow, **values})
+    named = ", ".join(f"IF(has_flow AND {failed}, '{key}', NULL)" for key, failed in failures.items())
+    fault = F.when(F.col("has_flow"), "bad_field").when(_is_json(F.col("json_line")), "no_flow").otherwise("bad_json")
+    return typed.select(*lines.columns, F.expr(f"array_compact(array({named})) AS bad_keys"), fault.alias("fault"))
 
 
 def account_for_lines(parsed: DataFrame) -> DataFrame:
     """Per spool file, how many lines were accepted, not IP, and rejected."""
     return parsed.groupBy("sid", "file_name", "file_path").agg(
         F.count("*").alias("line_count"),
-        F.count_if(is_accepted()).alias("accepted"),
-        F.count_if(~is_accepted() & ~is_rejected()).alias("non_ip"),
-        F.count_if(is_rejected()).alias("rejected"),
+        F.expr(f"count_if({_IS_ACCEPTED}) AS accepted"),
+        F.expr(f"count_if(is_valid AND NOT ({_IS_ACCEPTED})) AS non_ip"),
+        F.expr("count_if(NOT is_valid) AS rejected"),
     )
 
 

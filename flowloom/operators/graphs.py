@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowloom.functions.tcp import TCP
-from flowloom.operators.scaling import as_lookup, lookup_of_size, row_bytes
+from flowloom.operators.scaling import Lookup, row_bytes
 from flowloom.sources.tables import materialize, materialize_and_measure
 
 # Modbus, DNP3 and EtherNet/IP.
@@ -37,8 +37,8 @@ def control_zones(flows: DataFrame, ports: Sequence[int] = CONTROL_PORTS) -> Dat
         .join(_rewire_to_stars(links).selectExpr("sid", "high AS addr", "low"), ["sid", "addr"], "left")
         .withColumn("zone_addr", F.coalesce("low", "addr"))
     )
-    sizes = as_lookup(members.groupBy("sid", "zone_addr").agg(F.count("*").alias("zone_size")))
-    return members.join(sizes, ["sid", "zone_addr"]).select("sid", "addr", "zone_addr", "zone_size", "neighbors")
+    sizes = Lookup.of(members.groupBy("sid", "zone_addr").agg(F.count("*").alias("zone_size")))
+    return sizes.join_to(members, ["sid", "zone_addr"]).select("sid", "addr", "zone_addr", "zone_size", "neighbors")
 
 
 def _rewire_to_stars(links: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def _rewire_to_stars(links: DataFrame) -> DataFrame:
 
     def with_lowest_neighbor_of(end: str, rows: DataFrame) -> DataFrame:
         lowest = rows.groupBy("sid", F.col("high").alias(end)).agg(F.min("low").alias("lowest"))
-        return rows.join(as_lookup(lowest), ["sid", end], "left")
+        return Lookup.of(lowest).join_to(rows, ["sid", end], "left")
 
     moved = True
     while moved:
@@ -83,5 +83,5 @@ def reachable_after_attacks(flows: DataFrame, ports: Sequence[int] = REMOTE_ACCE
         reached = hosts.drop("improved")
         if not frontier_bytes:
             return reached
-        frontier = lookup_of_size(hosts.where("improved").selectExpr("addr AS saddr", "reached_at"), frontier_bytes)
-        arrivals = hops.join(frontier, "saddr").where("stime > reached_at")
+        frontier = Lookup(hosts.where("improved").selectExpr("addr AS saddr", "reached_at"), frontier_bytes)
+        arrivals = frontier.join_to(hops, ["saddr"]).where("stime > reached_at")

@@ -13,17 +13,14 @@ from pyspark.sql import functions as F
 from flowloom.functions.entropy import byte_entropy
 from flowloom.functions.tcp import FIN, RST, flag_letters
 from flowloom.functions.times import micros
-from flowloom.operators.scaling import as_lookup, sum_before
+from flowloom.operators.scaling import Lookup, sum_before
 from flowloom.operators.sessionize import FLOW, SEGMENT, MeterSettings, assign_flows
 from flowloom.schemas import ddl
 
 # How many packets with payload have their direction recorded in ``spd``.
 TURNS_KEPT = 8
 
-_MARK = "struct<at: bigint, id: bigint, from_b: boolean>"
 _PER_SIDE = {
-    "addr": "string",
-    "port": "bigint",
     "pkts": "bigint",
     "bytes": "bigint",
     "data": "bigint",
@@ -38,14 +35,13 @@ _PER_SIDE = {
 # says that side b sent the n-th of them.
 TALLY = ddl(
     {
-        "key_hash": "bigint",
-        "sid": "string",
-        "vlan": "bigint",
-        "proto": "bigint",
-        "segment": _MARK,
+        "talk_hash": "bigint",
+        "talk": "struct<sid string, vlan bigint, proto bigint, a_addr string, a_port bigint, b_addr string, b_port bigint>",
+        "segment": "struct<at bigint, id bigint>",
         "segment_closed": "boolean",
+        "closed": "boolean",
         "period": "bigint",
-        "first": _MARK,
+        "first": "struct<at bigint, id bigint, from_b boolean>",
         "last_at": "bigint",
         "turns": "bigint",
         "turns_of_b": "int",
@@ -60,8 +56,8 @@ def meter_packets(packets: DataFrame, settings: MeterSettings = MeterSettings())
     A flow that neither closed nor ran into the active timeout ended ``idle`` if its sensor went on
     capturing for longer than the idle timeout, and otherwise at the end of the capture, ``eof``.
     """
-    capture_ends = as_lookup(packets.groupBy("sid").agg(F.max(F.unix_micros("ts")).alias("capture_end")))
-    tallies = tally_flows(packets, settings).join(capture_ends, "sid")
+    capture_ends = Lookup.of(packets.groupBy("sid").agg(F.max(F.unix_micros("ts")).alias("capture_end")))
+    tallies = capture_ends.join_to(tally_flows(packets, settings).select("*", "talk.sid"), ["sid"], "left").drop("sid")
     return flow_records(tallies, cut_short=F.col("capture_end") - F.col("last_at") <= micros(settings.idle))
 
 
@@ -84,7 +80,7 @@ def tally_flows(packets: DataFrame, settings: MeterSettings = MeterSettings(), o
         {
             "last_at": F.greatest("a_last_at", "b_last_at"),
             "continued": F.col("period") < F.max("period").over(segment),
-            "segment_closed": F.max("segment_closed").over(segment),
+            "segment_closed": F.max("closed").over(segment),
         }
     )
 
@@ -106,7 +102,7 @@ def _packet_tallies(assigned: DataFrame) -> DataFrame:
         *FLOW,
         "slice",
         "mark AS first",
-        f"(flags & {FIN | RST}) != 0 AS segment_closed",
+        f"(flags & {FIN | RST}) != 0 AS closed",
         "IF(data_bytes > 0, 1L, 0L) AS turns",
         "IF(data_bytes > 0 AND mark.from_b, 1, 0) AS turns_of_b",
         *of_side("a", "NOT mark.from_b"),
@@ -137,7 +133,7 @@ def _add_up(tallies: DataFrame, keys: list[str], settings: MeterSettings) -> Dat
 
     totals = [
         "min(first) AS first",
-        "max(segment_closed) AS segment_closed",
+        "max(closed) AS closed",
         "sum(turns) AS turns",
         f"bit_or(IF(turns_before < {TURNS_KEPT}, shiftleft(turns_of_b, int(turns_before)) & 255, 0)) AS turns_of_b",
         *of_side("a"),
@@ -153,14 +149,13 @@ def flow_records(tallies: DataFrame, cut_short: Column | bool = False) -> DataFr
     the segment goes on in a later flow, ``eof`` if ``cut_short``, and else ``idle``. Columns that the
     caller does not select are never computed, and payloads are shuffled only if they are needed.
     """
-    oriented = tallies.selectExpr(
+    oriented = tallies.select("*", "talk.*").selectExpr(
         "*",
-        *[f"IF(first.from_b, b_{name}, a_{name}) AS s{name}" for name in _PER_SIDE],
-        *[f"IF(first.from_b, a_{name}, b_{name}) AS d{name}" for name in _PER_SIDE],
+        *[f"IF(first.from_b, b_{name}, a_{name}) AS s{name}" for name in ("addr", "port", *_PER_SIDE)],
+        *[f"IF(first.from_b, a_{name}, b_{name}) AS d{name}" for name in ("addr", "port", *_PER_SIDE)],
         f"IF(first.from_b, ~turns_of_b & (shiftleft(1, int(least(turns, {TURNS_KEPT}))) - 1), turns_of_b) AS replies",
     )
-    closed = F.expr(f"((sfirst_flags | slater_flags | dfirst_flags | dlater_flags) & {FIN | RST}) != 0")
-    reason = F.when(closed, "close").when(F.col("continued"), "active").when(F.lit(cut_short), "eof").otherwise("idle")
+    reason = F.when(F.col("closed"), "close").when(F.col("continued"), "active").when(F.lit(cut_short), "eof").otherwise("idle")
     return oriented.select(
         F.expr("first.id AS first_packet_id"),
         "sid",

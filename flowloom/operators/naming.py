@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flowloom.functions.times import DAY, MINUTE, bucket_no, micros, micros_between
 from flowloom.operators.caches import dns_answers
 from flowloom.operators.protocols.dns import AAAA, CNAME, A
-from flowloom.operators.scaling import as_lookup, lookup_of_size, row_bytes, rows_before, rows_so_far
+from flowloom.operators.scaling import Lookup, row_bytes, rows_before, rows_so_far
 from flowloom.sources.tables import materialize_and_measure
 
 # The longest stretch of one address's flows and answers that a task puts in order.
@@ -78,22 +78,20 @@ def follow_aliases(sightings: DataFrame) -> DataFrame:
             break
         still_open = now_open
         onward = walks.selectExpr("alias_name AS target", "struct(target, hops, ended) AS next")
-        walks = walks.join(lookup_of_size(onward, size), "target", "left").selectExpr(
+        walks = Lookup(onward, size).join_to(walks, ["target"], "left").selectExpr(
             "alias_name",
             "coalesce(next.target, target) AS target",
             "hops + coalesce(next.hops, 0) AS hops",
             "coalesce(next.ended, true) AS ended",
         )
-    final_names = walks.where("ended").selectExpr("target AS rr_name").distinct()
+    final_names = Lookup(walks.where("ended").selectExpr("target AS rr_name").distinct(), size or 0)
     addresses = (
-        _address_answers(sightings)
-        .select("rr_name", "rr_value")
+        final_names.join_to(_address_answers(sightings).select("rr_name", "rr_value"), ["rr_name"], "left_semi")
         .distinct()
-        .join(final_names, "rr_name", "left_semi")
         .groupBy(F.col("rr_name").alias("target"))
         .agg(F.sort_array(F.collect_list("rr_value")).alias("addresses"))
     )
-    return walks.join(as_lookup(addresses), "target", "left").selectExpr(
+    return Lookup.of(addresses).join_to(walks, ["target"], "left").selectExpr(
         "alias_name",
         "IF(ended, target, NULL) AS final_name",
         "IF(ended, hops, NULL) AS hops",

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowloom.functions.addresses import fill_host_bits, ip_key, ip_version, is_private
+from flowloom.functions.addresses import fill_host_bits, ip_key, ip_version, ipv4_number, ipv4_octets, ipv6_key, is_private
 from flowloom.functions.binary import first_where
-from flowloom.operators.scaling import as_lookup, evaluate_once
+from flowloom.operators.scaling import Lookup, evaluate_once
 
-NETWORKS_PER_PAGE = 16
+NETWORKS_PER_PAGE = 8
 MAX_PAGES = 65_536
+IPV4_SPACE = 2**32
+POSITION_BITS = 60
 
 
 def parse_networks(prefixes: DataFrame) -> DataFrame:
@@ -41,19 +43,38 @@ def prefix_ranges(prefixes: DataFrame) -> DataFrame:
 
 
 def _position(version: Column, key: Column) -> Column:
-    """A key led by its IP version, so that no IPv6 network covers IPv4, and cut to 8 digits for IPv4."""
-    return F.when(version == 4, F.concat(F.lit("4"), F.right(key, F.lit(8)))).otherwise(F.concat(F.lit("6"), key))
+    """A 64-bit number in address order, negative for IPv4 so that no IPv6 network covers it.
+
+    For IPv6 it holds the first 60 bits; only longer networks have to compare whole keys.
+    """
+    digits = F.when(version == 4, F.substring(key, 25, 8)).otherwise(F.substring(key, 1, POSITION_BITS // 4))
+    return F.conv(digits, 16, 10).cast("bigint") - F.when(version == 4, IPV4_SPACE).otherwise(0)
+
+
+def locate_addresses(rows: DataFrame, texts: Mapping[str, Column]) -> DataFrame:
+    """Parse each named address text into ``<name>_position`` and, for IPv6, ``<name>_key``.
+
+    IPv4-mapped IPv6 counts as IPv4. Unparsable text has no position and so matches nothing.
+    """
+    parsed, positions = {}, {}
+    for name in texts:
+        text, key = F.col(name), F.col(f"{name}_key")
+        parsed |= {f"{name}_octets": ipv4_octets(text), f"{name}_key": F.when(text.contains(":"), ipv6_key(text))}
+        dotted = ipv4_number(F.col(f"{name}_octets")) - IPV4_SPACE
+        positions[f"{name}_position"] = F.coalesce(dotted, F.when(key.isNotNull(), _position(ip_version(key), key)))
+    located = rows.withColumns(dict(texts)).withColumns(parsed).withColumns(positions)
+    return located.drop(*texts, *[f"{name}_octets" for name in texts])
 
 
 class PrefixIndex:
     """Finds the longest matching network in several prefix tables with one join.
 
     A range condition would plan as a nested loop. Instead the address space is cut into pages at
-    the starts of pseudo-randomly chosen networks, and each page becomes one row listing the networks
-    that overlap it, longest first. Pages are narrow where networks crowd and wide where they are
-    sparse, so every list is short, and even ``::/0`` is repeated only once per page. An address
-    finds its page by binary search, joins it, and takes the first network that holds it. Rows are
-    neither multiplied nor aggregated, so this works on streams too.
+    the starts of randomly chosen networks, and each page becomes one row listing the networks that
+    overlap it, longest first. Pages are narrow where networks crowd and wide where they are sparse,
+    so every list is short, and even ``::/0`` is repeated only once per page. An address finds its
+    page by binary search, joins it, and takes the first network that holds it. Rows are neither
+    multiplied nor aggregated, so this works on streams too.
     """
 
     def __init__(self, tables: Mapping[str, DataFrame], attributes: Mapping[str, list[Column | str]]):
@@ -65,56 +86,71 @@ class PrefixIndex:
         )
         self._cuts = self._choose_cuts(networks)
         version = F.col("ip_version")
-        spans = prefix_ranges(networks).withColumns(
-            {"low": _position(version, F.col("first_key")), "high": _position(version, F.col("last_key"))}
+        spans = prefix_ranges(networks.hint("rebalance", "network")).withColumns(
+            {
+                "low": _position(version, F.col("first_key")),
+                "high": _position(version, F.col("last_key")),
+                "keys": F.when(F.col("prefix_len") > POSITION_BITS, F.struct("first_key", "last_key")),
+            }
         )
         pages = F.sequence(self._page_of(F.col("low")), self._page_of(F.col("high")))
 
         def longest_first(name: str) -> Column:
-            entry = F.when(F.isnotnull(name), F.struct("prefix_len", "low", "high", f"{name}.*"))
+            entry = F.when(F.isnotnull(name), F.struct("prefix_len", "low", "high", "keys", f"{name}.*"))
             return F.sort_array(F.collect_list(entry), asc=False).alias(name)
 
         listed = spans.withColumn("page_no", F.explode(pages)).groupBy("page_no")
-        self._pages = as_lookup(listed.agg(F.struct(*map(longest_first, self.names)).alias("page")))
+        self._pages = Lookup.of(listed.agg(*map(longest_first, self.names)))
 
     @staticmethod
-    def _choose_cuts(networks: DataFrame) -> list[str]:
-        wanted = min(networks.count() // NETWORKS_PER_PAGE, MAX_PAGES - 1)
-        chosen = prefix_ranges(networks.select("network").orderBy(F.xxhash64("network")).limit(wanted))
-        starts = chosen.select(_position(F.col("ip_version"), F.col("first_key")))
-        return sorted({"0", *(row[0] for row in starts.collect())})
+    def _choose_cuts(networks: DataFrame) -> list[int]:
+        """Any cuts give right answers; the sample only keeps pages even."""
+        sample = networks.select("network").sample(1 / NETWORKS_PER_PAGE, seed=0)
+        chosen = sample.orderBy(F.xxhash64("network")).limit(MAX_PAGES - 1)
+        starts = locate_addresses(chosen, {"start": F.substring_index("network", "/", 1)}).select("start_position")
+        return sorted({-IPV4_SPACE, *starts.toArrow()[0].drop_null().to_pylist()})
 
     def _page_of(self, position: Column) -> Column:
         """The number of the last cut at or before the position."""
-        cuts = F.split(F.lit(",".join(self._cuts)), ",")
-        steps = F.array(*[F.lit(2**power) for power in reversed(range(len(self._cuts).bit_length()))])
-        return F.aggregate(
-            steps, F.lit(0), lambda page, step: F.when(F.get(cuts, page + step) <= position, page + step).otherwise(page)
-        )
+        cuts = F.split(F.lit(",".join(map(str, self._cuts))), ",").cast("array<bigint>")
+        steps = F.lit([2**power for power in reversed(range(len(self._cuts).bit_length()))])
+
+        def advance(page: Column, step: Column) -> Column:
+            return F.when(F.get(cuts, page + step) <= position, page + step).otherwise(page)
 
-    def match(self, rows: DataFrame, version: Column, key: Column, output: str, shorter_than: Column | None = None) -> DataFrame:
-        """Add the struct ``output``, holding for each table its longest network around ``key``, or null.
+        return F.when(position.isNotNull(), F.aggregate(steps, F.lit(0), advance))
+
+    def match(self, located: DataFrame, addresses: Sequence[str], shorter_than: Column | None = None) -> DataFrame:
+        """Replace each located address by a struct of its name, with every table's longest network around it.
 
         ``shorter_than`` restricts the search to networks below that prefix length.
         """
-        position = F.col("page_position")
 
-        def holds(entry: Column) -> Column:
-            inside = position.between(entry["low"], entry["high"])
-            return inside if shorter_than is None else inside & (entry["prefix_len"] < shorter_than)
+        def best(name: str, table: str) -> Column:
+            def holds(entry: Column) -> Column:
+                keys = entry["keys"]
+                inside = F.col(f"{name}_position").between(entry["low"], entry["high"]) & (
+                    keys.isNull() | F.col(f"{name}_key").between(keys["first_key"], keys["last_key"])
+                )
+                return inside if shorter_than is None else inside & (entry["prefix_len"] < shorter_than)
+
+            return first_where(f"{name}_{table}", holds).alias(table)
 
-        paged = rows.withColumn("page_position", _position(version, key))
-        paged = paged.withColumn("page_no", F.when(position.isNotNull(), self._page_of(position)))
-        best = F.struct(*[first_where(f"page.{name}", holds).alias(name) for name in self.names])
-        matched = evaluate_once(paged.join(self._pages, "page_no", "left"), **{output: best})
-        return matched.drop("page_no", "page_position", "page")
+        paged = located.withColumns({f"{name}_page_no": self._page_of(F.col(f"{name}_position")) for name in addresses})
+        for name in addresses:
+            pages = self._pages.rows.toDF(*[f"{name}_{column}" for column in ("page_no", *self.names)])
+            paged = Lookup(pages, self._pages.size).join_to(paged, [f"{name}_page_no"], "left")
+        matched = paged.withColumns({name: F.struct(*[best(name, table) for table in self.names]) for name in addresses})
+        return matched.drop(*[f"{name}_{part}" for name in addresses for part in ("position", "key", "page_no", *self.names)])
 
 
 def with_parent_networks(prefixes: DataFrame) -> DataFrame:
     """The valid networks as ranges, each with ``parent_network``, the longest other one that contains it."""
     index = PrefixIndex({"parent": prefixes}, {"parent": ["network"]})
-    matched = index.match(prefix_ranges(prefixes), F.col("ip_version"), F.col("first_key"), "around", F.col("prefix_len"))
-    return matched.withColumn("parent_network", F.col("around.parent.network")).drop("around")
+    first = F.col("first_key")
+    located = prefix_ranges(prefixes).withColumns({"start_position": _position(F.col("ip_version"), first), "start_key": first})
+    matched = index.match(located, ["start"], shorter_than=F.col("prefix_len"))
+    return matched.withColumn("parent_network", F.col("start.parent.network")).drop("start")
 
 
 def address_census(flows: DataFrame) -> DataFrame:

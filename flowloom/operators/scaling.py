@@ -3,24 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from flowloom.sources.tables import materialize_and_measure
+from flowloom.sources.tables import materialize_and_measure, shuffle_tasks
 
 # A session setting: the most bytes that the library copies to every executor for one lookup.
 BROADCAST_LIMIT_SETTING = "spark.flowloom.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 256 * 2**20
+MOST_HOT_KEYS = 1000
+SALTS_PER_TASK = 8
 RANKING_SHARES = 1024
 
 
-def broadcast_limit(table: DataFrame) -> int:
-    """The broadcast limit of the table's session, in bytes."""
-    return int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-
-
 def _size_sql(value: str, kind: DataType) -> str:
     if isinstance(kind, StructType):
         return " + ".join(["8", *(_size_sql(f"{value}.`{field.name}`", field.dataType) for field in kind)])
@@ -36,19 +34,47 @@ def row_bytes(rows: DataFrame) -> Column:
     return F.expr(" + ".join(["32L", *(_size_sql(f"`{field.name}`", field.dataType) for field in rows.schema)]))
 
 
-def lookup_of_size(stored: DataFrame, size: int) -> DataFrame:
-    """Choose how stored rows of a measured size join a side that may have hot keys.
+@dataclass(frozen=True)
+class Lookup:
+    """The stored and measured side of a join, with one row per key; the other side may have hot keys."""
 
-    Within the broadcast limit they are broadcast, and the other side does not move. Beyond it they
-    enter a sort-merge join as a plain scan, the shape that adaptive execution needs to split a hot key.
-    """
-    return F.broadcast(stored) if size <= broadcast_limit(stored) else stored.hint("merge")
+    rows: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Lookup:
+        """Compute the rows once and measure them."""
+        stored, size = materialize_and_measure(rows, F.sum(row_bytes(rows)))
+        return cls(stored, size or 0)
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the rows are within the session's broadcast limit."""
+        return self.size <= int(self.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
-def as_lookup(rows: DataFrame) -> DataFrame:
-    """Store and measure the one-row-per-key side of a join; see :func:`lookup_of_size`."""
-    stored, size = materialize_and_measure(rows, F.sum(row_bytes(rows)))
-    return lookup_of_size(stored, size or 0)
+    def join_to(self, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """An inner, left, semi or anti join: by broadcast if the lookup is small, else with hot keys salted."""
+        if self.is_small:
+            return facts.join(F.broadcast(self.rows), list(keys), how)
+        return _salted_join(facts, self.rows, keys, how)
+
+
+def _salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Share each key that has more rows than a task should among all tasks; only those keys' lookup rows are copied.
+
+    A sketch finds the hot keys in one extra pass. A stream allows no such pass, and is joined plainly.
+    """
+    if facts.isStreaming:
+        return facts.join(lookup.hint("merge"), list(keys), how)
+    tasks = shuffle_tasks(facts)
+    salts = SALTS_PER_TASK * tasks
+    key_hash = F.xxhash64(*keys)
+    total, frequent = facts.select(F.count("*"), F.call_function("approx_top_k", key_hash, F.lit(MOST_HOT_KEYS))).first()
+    is_hot = key_hash.isin([key["item"] for key in frequent if key["count"] * tasks > total])
+    # Salting by input partition also spreads rows that are exact copies, and repeats when a task is rerun.
+    salted = facts.withColumn("salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    return salted.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -22,8 +22,9 @@ from flowloom.functions.tcp import ACK, FIN, RST, SYN, TCP
 from flowloom.functions.times import bucket_no, micros
 from flowloom.operators.scaling import rows_before, rows_so_far, sum_before
 
-# ``a`` is the lesser endpoint and ``b`` the greater. The hash only makes sorting by this key cheap.
-CONVERSATION = ["key_hash", "sid", "vlan", "proto", "a_addr", "a_port", "b_addr", "b_port"]
+# ``talk`` is the struct of sid, vlan, proto, the lesser endpoint ``a`` and the greater endpoint ``b``.
+# Its hash only makes sorting by it cheap.
+CONVERSATION = ["talk_hash", "talk"]
 SLICE = [*CONVERSATION, "slice"]
 SEGMENT = [*CONVERSATION, "segment"]
 FLOW = [*SEGMENT, "period"]
@@ -50,20 +51,23 @@ class MeterSettings:
 def assign_flows(packets: DataFrame, settings: MeterSettings, open_flows: DataFrame | None = None) -> DataFrame:
     """Give each packet the ``FLOW`` columns, its ``slice`` and its ``mark``.
 
-    A mark is the struct (at, id, from_b) that orders packets and names their sender; a segment is
-    known by its first packet's mark. ``packet_id`` may be of any sortable type. ``open_flows`` holds
-    conversations that began before these packets, with their ``segment``, ``last_at`` and
-    ``segment_closed``.
+    A mark is the struct (at, id, from_b) that orders packets and names their sender; ``packet_id``
+    may be of any sortable type. A segment is known by its start time and, if an opener started it,
+    that packet's id. ``open_flows`` holds conversations that began before these packets, with their
+    ``segment``, ``last_at`` and ``segment_closed``.
     """
     keyed = _with_conversation(packets, settings)
     summaries = _summarize_slices(keyed)
     if open_flows is not None:
-        earlier = open_flows.selectExpr(*CONVERSATION, "segment AS first", "last_at", "segment_closed AS closes")
+        earlier = open_flows.selectExpr(*CONVERSATION, "segment AS reopened", "last_at", "segment_closed AS closes")
         summaries = summaries.unionByName(earlier, allowMissingColumns=True)
     seeded = keyed.unionByName(_seeds(summaries, settings), allowMissingColumns=True).withColumns(
         {"was_closed": _was_closed(), "row_no": F.row_number().over(_in_slice())}
     )
-    start = F.expr("coalesce(inherited, IF(row_no = 1 OR opens AND was_closed, mark, NULL))")
+    start = F.expr(
+        "CASE WHEN mark IS NULL THEN inherited WHEN row_no = 1 THEN struct(mark.at, NULL AS id) "
+        "WHEN opens AND was_closed THEN struct(mark.at, mark.id) END"
+    )
     return (
         seeded.withColumn("segment", F.last(start, ignorenulls=True).over(rows_so_far(_in_slice())))
         .where("mark IS NOT NULL")
@@ -81,13 +85,9 @@ def _with_conversation(packets: DataFrame, settings: MeterSettings) -> DataFrame
     # A slice no longer than the idle timeout cannot hold an idle gap.
     sliced = sided.withColumn("slice", bucket_no("ts", min(settings.slice, settings.idle)))
     keyed = sliced.selectExpr(
-        "sid",
-        "vlan",
-        "proto",
-        "IF(from_b, daddr, saddr) AS a_addr",
-        "IF(from_b, dport, sport) AS a_port",
-        "IF(from_b, saddr, daddr) AS b_addr",
-        "IF(from_b, sport, dport) AS b_port",
+        """struct(sid, vlan, proto,
+            IF(from_b, daddr, saddr) AS a_addr, IF(from_b, dport, sport) AS a_port,
+            IF(from_b, saddr, daddr) AS b_addr, IF(from_b, sport, dport) AS b_port) AS talk""",
         "slice",
         "struct(unix_micros(ts) AS at, packet_id AS id, from_b) AS mark",
         "flags",
@@ -98,7 +98,7 @@ def _with_conversation(packets: DataFrame, settings: MeterSettings) -> DataFrame
     )
     # Whether the running segment is closed after this packet; null if the packet leaves that as it was.
     closes = F.expr(f"CASE WHEN (flags & {FIN | RST}) != 0 THEN true WHEN opens THEN false END")
-    return keyed.withColumns({"closes": closes, "key_hash": F.xxhash64(*CONVERSATION[1:])})
+    return keyed.withColumns({"closes": closes, "talk_hash": F.xxhash64("talk")})
 
 
 def _in_slice() -> WindowSpec:
@@ -111,13 +111,17 @@ def _was_closed() -> Column:
 
 def _summarize_slices(keyed: DataFrame) -> DataFrame:
     """One row per slice. An ``undecided`` opener starts a segment only if the slice inherits a closed one."""
+    # Packets that neither open nor close matter only for their times, and shrink to one row before the shuffle.
+    events = keyed.groupBy(*SLICE, "opens", "closes", F.expr("IF(closes IS NULL, NULL, struct(mark.at, mark.id)) AS event"))
     return (
-        keyed.withColumn("was_closed", _was_closed())
+        events.agg(F.min("mark.at").alias("first_at"), F.max("mark.at").alias("last_at"))
+        .withColumnRenamed("event", "mark")
+        .withColumn("was_closed", _was_closed())
         .groupBy(*SLICE)
         .agg(
-            F.expr("min(mark) AS first"),
-            F.expr("max(mark).at AS last_at"),
-            F.expr("max_by(closes, IF(closes IS NOT NULL, mark, NULL)) AS closes"),
+            F.expr("min(first_at) AS first_at"),
+            F.expr("max(last_at) AS last_at"),
+            F.expr("max_by(closes, mark) AS closes"),
             F.expr("min(IF(opens AND was_closed IS NULL, mark, NULL)) AS undecided"),
             F.expr("max(IF(opens AND was_closed, mark, NULL)) AS reopened"),
         )
@@ -127,9 +131,12 @@ def _summarize_slices(keyed: DataFrame) -> DataFrame:
 def _seeds(summaries: DataFrame, settings: MeterSettings) -> DataFrame:
     """For each slice that continues a segment: where that segment began and whether it is closed."""
     earlier = rows_before(Window.partitionBy(*CONVERSATION).orderBy("slice"))
-    continues = F.col("first.at") - F.max("last_at").over(earlier) <= micros(settings.idle)
+    continues = F.col("first_at") - F.max("last_at").over(earlier) <= micros(settings.idle)
     leaves_closed = F.expr("coalesce(closes, IF(continues, NULL, false))")
-    last_start = F.expr("coalesce(reopened, CASE WHEN NOT continues THEN first WHEN enters_closed THEN undecided END)")
+    last_start = F.expr(
+        "CASE WHEN reopened IS NOT NULL THEN reopened WHEN NOT continues THEN struct(first_at AS at, NULL AS id) "
+        "WHEN enters_closed THEN undecided END"
+    )
     return (
         summaries.withColumn("continues", F.coalesce(continues, F.lit(False)))
         .withColumn("enters_closed", F.last(leaves_closed, ignorenulls=True).over(earlier))
@@ -141,9 +148,9 @@ def _seeds(summaries: DataFrame, settings: MeterSettings) -> DataFrame:
 
 def number_packets(packets: DataFrame, settings: MeterSettings = MeterSettings()) -> DataFrame:
     """Per packet: its flow's ``first_packet_id``, its ``direction`` (0 like that packet) and ``packet_no`` from 1."""
-    piece = ["segment_id", "period", "slice"]
-    assigned = assign_flows(packets, settings).selectExpr("segment.id AS segment_id", "period", "slice", "mark")
-    in_flow = Window.partitionBy("segment_id", "period").orderBy("slice")
+    piece = [*FLOW, "slice"]
+    assigned = assign_flows(packets, settings).select(*piece, "mark")
+    in_flow = Window.partitionBy(*FLOW).orderBy("slice")
     pieces = assigned.groupBy(*piece).agg(F.min("mark").alias("first"), F.count("*").alias("packets"))
     offsets = pieces.select(
         *piece, F.first("first").over(rows_so_far(in_flow)).alias("opening"), sum_before("packets", in_flow).alias("before")

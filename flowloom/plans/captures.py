@@ -9,12 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowloom.operators.classify import with_applabel
 from flowloom.operators.flow_json import format_flow_lines
 from flowloom.operators.frames import decode_frames
 from flowloom.operators.meter import meter_packets
 from flowloom.operators.sessionize import MeterSettings
 from flowloom.plans.ingest import ingest_files
-from flowloom.schemas import METERED_FLOW, PACKET, ddl
+from flowloom.schemas import FLOW_RECORD, PACKET, ddl
 from flowloom.sources.captures import capture_frames, read_capture_files
 from flowloom.sources.sinks import append_once
 from flowloom.sources.spool import spool_pattern, write_spool
@@ -29,7 +30,8 @@ class CaptureRun:
     """The steps from one list of capture files to flows. Each is stored, and done only once.
 
     A run is named after the files that it found, and works in ``<output>/<name>``. Starting it again
-    on the same files resumes after the last finished step and repeats no row.
+    on the same files resumes after the last finished step and repeats no row. With ``classify``, flows
+    get an application label.
     """
 
     def __init__(
@@ -40,9 +42,11 @@ class CaptureRun:
         sensor_id: str | None = None,
         file_id: Column | None = None,
         settings: MeterSettings = MeterSettings(),
+        classify: bool = False,
     ):
         self._spark = spark
         self._settings = settings
+        self._classify = classify
         self._files = read_capture_files(spark, captures, sensor_id, file_id)
         identity = "\n".join([sensor_id or "", *sorted(self._files.inputFiles())])
         self.name = f"captures-{hashlib.sha256(identity.encode()).hexdigest()[:16]}"
@@ -70,8 +74,9 @@ class CaptureRun:
         """Write the flow records and return them; ``file_id`` and ``frame_no`` locate each one's first packet."""
         packets = self.packets().withColumn("packet_id", F.struct(*FIRST_FRAME))
         folder = f"{self.folder}/flows"
-        append_once(meter_packets(packets, self._settings).select("first_packet_id.*", *METERED_FLOW), folder, self.name)
-        return self._spark.read.schema(ddl(FIRST_FRAME | METERED_FLOW)).parquet(escape_glob(folder))
+        flows = with_applabel(meter_packets(packets, self._settings), self._classify)
+        append_once(flows.select("first_packet_id.*", *FLOW_RECORD), folder, self.name)
+        return self._spark.read.schema(ddl(FIRST_FRAME | FLOW_RECORD)).parquet(escape_glob(folder))
 
     def load(
         self,
@@ -82,5 +87,5 @@ class CaptureRun:
     ) -> DataFrame:
         """Export the flows as spool files, ingest those into the table, and return the account of their lines."""
         spool = f"{self.folder}/spool"
-        write_spool(format_flow_lines(self.flows().withColumn("applabel", F.lit(""))), spool, self.name)
+        write_spool(format_flow_lines(self.flows()), spool, self.name)
         return ingest_files(self._spark, spool_pattern(spool), table, None, asn_prefixes, country_prefixes, models, batch=self.name)

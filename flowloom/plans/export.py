@@ -42,6 +42,16 @@ def export_flows(
     write_spool(format_flow_lines(flows, profile), spool, batch)
 
 
+def inspection_records(payloads: DataFrame, inspector: Inspector) -> DataFrame:
+    """Each payload as an ``EXTRACTED_RECORD``."""
+    return inspector.inspect(payloads).select("flow_id", "ts", "app_label", "extracted")
+
+
+def write_extracted(records: DataFrame, folder: str, batch: str | None = None) -> None:
+    """Add the inspection records that hold any value to hourly JSON files."""
+    write_hourly_json(records.where("size(extracted) > 0"), "ts", folder, "dpi", batch)
+
+
 def route_records(
     flows: DataFrame,
     payloads: DataFrame,
@@ -55,11 +65,11 @@ def route_records(
 
     Running a batch again writes only the routes that it did not finish.
     """
-    inspected = materialize(inspector.inspect(payloads).select("flow_id", "ts", "app_label", "extracted"))
+    inspected = materialize(inspection_records(payloads, inspector))
     write_spool(format_flow_lines(_with_labels(flows, inspected), "cache"), f"{output}/flow", batch)
     write_hourly_json(collapse_answers(dns_sightings), "hour_start", f"{output}/dns", "dns", batch)
     write_hourly_json(collapse_certificates(cert_sightings), "hour_start", f"{output}/tls", "tls", batch)
-    write_hourly_json(inspected.where("size(extracted) > 0"), "ts", f"{output}/dpi", "dpi", batch)
+    write_extracted(inspected, f"{output}/dpi", batch)
 
 
 def summarize_routes(spark: SparkSession, output: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flowloom.functions.times import utc_date
 from flowloom.operators.anomaly.scoring import ModelSet
 from flowloom.operators.enrich import EndpointTagger
-from flowloom.operators.flow_json import accepted_flows, account_for_lines, is_rejected, parse_flow_lines, rejected_lines
+from flowloom.operators.flow_json import accepted_flows, account_for_lines, parse_flow_lines, rejected_lines
 from flowloom.schemas import FLOW_TABLE
 from flowloom.sources.sinks import FileConsumer, append_once, new_batch_name
 from flowloom.sources.spool import read_spool
@@ -79,7 +79,7 @@ class FlowLoader:
     def store(self, lines: DataFrame, batch: str) -> None:
         """Store one batch of lines. Repeating a batch name only completes what is missing."""
         # Three outputs read the parsed lines; only rejected ones keep their text.
-        parsed = parse_flow_lines(lines).withColumn("json_line", F.when(is_rejected(), F.col("json_line"))).persist()
+        parsed = parse_flow_lines(lines).withColumn("json_line", F.expr("IF(is_valid, NULL, json_line)")).persist()
         try:
             quarantine_rejects(parsed, self.quarantine, batch, self._on_error)
             append_once(self.table_rows(accepted_flows(parsed)), self.table, batch, partition_by=["flow_date"])

@@ -61,8 +61,13 @@ def compact_dates(spark: SparkSession, table: str, retire: Retire, target_bytes:
 
     def rewrite(paths: list[str], batch: str) -> None:
         claimed = set(paths)
-        shares = {day: files_needed([file for file in files if file.path in claimed]) for day, files in small_files().items()}
-        rows = spark.read.options(basePath=table, mergeSchema=True).parquet(*map(escape_glob, paths))
+        # Dates may have expired since an interrupted run claimed their files.
+        present = {day: [file for file in files if file.path in claimed] for day, files in small_files().items()}
+        shares = {day: files_needed(files) for day, files in present.items() if files}
+        if not shares:
+            return
+        sources = [escape_glob(file.path) for files in present.values() for file in files]
+        rows = spark.read.options(basePath=table, mergeSchema=True).parquet(*sources)
         share_count = F.create_map(*[F.lit(value) for item in shares.items() for value in item])[F.col("flow_date")]
         share = F.pmod(F.xxhash64(*rows.columns), share_count)
         writers = max(sum(shares.values()), spark.sparkContext.defaultParallelism)

@@ -17,7 +17,7 @@ from flowloom.sources.tables import load_table, save_table
 
 def _scored(spark: SparkSession, data_dir: str, modelled_only: bool = True) -> DataFrame:
     models = ModelSet(load_table(spark, data_dir, "anomaly_models"))
-    return models.score(load_table(spark, data_dir, "flows"), modelled_only)
+    return models.score(load_table(spark, data_dir, "flows", spread=True), modelled_only)
 
 
 def flow_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_anomaly_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train each sensor's model, save them as a table that scoring can load, and read them back."""
-    trained = training.train_models(load_table(spark, data_dir, "flows"))
+    trained = training.train_models(load_table(spark, data_dir, "flows", spread=True))
     return save_table(trained, output or scratch_folder(spark, "models")).select(
         *"sid flow_count means stds weights bias decoder_weights decoder_bias memory_rows loss".split()
     )
@@ -61,6 +61,14 @@ def evaluate_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.agreement_with_verdicts(_scored(spark, data_dir))
 
 
+def backtest_anomaly_model(spark: SparkSession, data_dir: str, since: datetime = datetime(2024, 3, 11)) -> DataFrame:
+    """Train on the flows before ``since`` (UTC), and measure the new models against the verdicts from then on."""
+    flows = load_table(spark, data_dir, "flows", spread=True)
+    is_recent = F.col("stime") >= instant(since)
+    models = ModelSet(training.usable_models(training.train_models(flows.where(~is_recent))))
+    return alerts.agreement_with_verdicts(models.score(flows.where(is_recent), modelled_only=True))
+
+
 def anomaly_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each host's bursts of high-scoring flows, one row per burst."""
     return alerts.group_incidents(_scored(spark, data_dir))

@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flowloom.operators.audits import modbus_write_audit
+from flowloom.operators.caches import collapse_answers, collapse_certificates
 from flowloom.operators.labels import label_payloads
 from flowloom.operators.protocols import dns, industrial, mail, ssh, tls
 from flowloom.operators.protocols.text import SMTP_LABEL
 from flowloom.queries.inspection import stored_label_rules
-from flowloom.sources.tables import load_table
+from flowloom.sources.tables import load_table, materialize
 
 
 def _labelled(spark: SparkSession, data_dir: str, label: int) -> DataFrame:
-    return label_payloads(load_table(spark, data_dir, "payloads"), stored_label_rules(spark, data_dir), only=[label])
+    payloads = load_table(spark, data_dir, "payloads", spread=True)
+    return label_payloads(payloads, stored_label_rules(spark, data_dir), only=[label])
 
 
 def smtp_messages(spark: SparkSession, data_dir: str, excluded_headers: tuple[str, ...] = mail.EXCLUDED_HEADERS) -> DataFrame:
@@ -41,6 +43,11 @@ def dnssec_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return dns.decode_dnssec_records(_labelled(spark, data_dir, dns.DNS_LABEL))
 
 
+def dedup_payload_dns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The DNS cache for sensors that keep payloads but decode nothing themselves."""
+    return collapse_answers(materialize(dns.decode_records(_labelled(spark, data_dir, dns.DNS_LABEL), keep=("ts",))))
+
+
 def tls_handshakes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per TLS flow, the server name, versions, and ciphers offered and chosen."""
     return tls.decode_handshakes(_labelled(spark, data_dir, tls.TLS_LABEL))
@@ -56,6 +63,12 @@ def tls_certificates(spark: SparkSession, data_dir: str, raw: bool = False) -> D
     return tls.decode_certificates(_labelled(spark, data_dir, tls.TLS_LABEL), raw)
 
 
+def dedup_payload_certificates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The certificate cache for sensors that keep payloads but decode nothing themselves."""
+    certificates = tls.decode_certificates(_labelled(spark, data_dir, tls.TLS_LABEL), keep=("ts",))
+    return collapse_certificates(materialize(certificates.select("ts", "issuer", "serial_no")))
+
+
 def ssh_handshakes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per SSH flow, its banners, agreed algorithms, host key and HASSH fingerprints."""
     return ssh.decode_openings(_labelled(spark, data_dir, ssh.SSH_LABEL))

@@ -27,7 +27,7 @@ def stored_inspector(
 
 
 def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "payloads")
+    return load_table(spark, data_dir, "payloads", spread=True)
 
 
 def _records(spark: SparkSession, data_dir: str, template: text.Template) -> DataFrame:
@@ -37,7 +37,7 @@ def _records(spark: SparkSession, data_dir: str, template: text.Template) -> Dat
 def payload_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The byte entropy of both sides of every payload, from 0 to 255."""
     entropies = [byte_entropy(f"{side}payload").alias(f"{side}entropy") for side in "sd"]
-    return _payloads(spark, data_dir).select("flow_id", *entropies)
+    return load_table(spark, data_dir, "payloads").select("flow_id", *entropies)
 
 
 def label_flows(spark: SparkSession, data_dir: str) -> DataFrame:

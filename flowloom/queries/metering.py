@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from flowloom.operators.classify import classify_flows
 from flowloom.operators.meter import flow_payloads, flow_records, meter_packets, tally_flows
 from flowloom.operators.sessionize import number_packets
+from flowloom.plans.export import export_flows
+from flowloom.plans.ingest import ingest_files
 from flowloom.queries.inspection import stored_inspector
+from flowloom.schemas import ENDPOINT_TAGS, FLOW_RECORD
+from flowloom.sources.spool import spool_pattern
 from flowloom.sources.storage import scratch_folder
-from flowloom.sources.tables import load_table, save_table
+from flowloom.sources.tables import load_table, read_flow_table, save_table
 
 FLOW_START = ["first_packet_id", "sid", "stime", "proto", "saddr", "sport", "daddr", "dport"]
 
@@ -52,3 +56,13 @@ def classify_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Meter the packets, and name each flow's application protocol and the service it carries."""
     flows = classify_flows(flow_payloads(load_table(spark, data_dir, "packets")))
     return flows.select(*FLOW_START, "l7_protocol", "l7_sub_protocol", "host_name", "evidence", "applabel")
+
+
+def packets_to_flow_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole default chain: meter and classify the packets, export the flows to a spool, and ingest that."""
+    folder = scratch_folder(spark, "chain")
+    spool, table = f"{folder}/spool", f"{folder}/flows"
+    export_flows(classify_flows(meter_packets(load_table(spark, data_dir, "packets"))), spool)
+    prefixes = {name: load_table(spark, data_dir, name) for name in ("asn_prefixes", "country_prefixes")}
+    ingest_files(spark, spool_pattern(spool), table, **prefixes)
+    return read_flow_table(spark, table).select(*FLOW_RECORD, *ENDPOINT_TAGS, "flow_date")

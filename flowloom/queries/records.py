@@ -25,7 +25,7 @@ from flowloom.streaming.spooling import start_export
 
 def validate_flow_lines(spark: SparkSession, data_dir: str, on_error: str = "quarantine") -> DataFrame:
     """Quarantine the spool lines that cannot become flows, and list them with their faults."""
-    parsed = parse_flow_lines(load_table(spark, data_dir, "flow_lines"))
+    parsed = parse_flow_lines(load_table(spark, data_dir, "flow_lines", spread=True))
     quarantine = scratch_folder(spark, "quarantine")
     quarantine_rejects(parsed, quarantine, on_error=on_error)
     stored = spark.read.schema(rejected_lines(parsed).schema).parquet(escape_glob(quarantine))
@@ -42,7 +42,7 @@ def load_prefix_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "prefix_ranges")
 
     def publish(dimension: str) -> DataFrame:
-        prefixes = load_table(spark, data_dir, f"{dimension}_prefixes")
+        prefixes = load_table(spark, data_dir, f"{dimension}_prefixes", spread=True)
         return maintenance.publish_prefix_ranges(prefixes, f"{folder}/{dimension}").select(
             F.lit(dimension).alias("dimension"),
             *"network ip_version prefix_len first_key last_key parent_network".split(),
@@ -54,13 +54,13 @@ def load_prefix_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_asn(spark: SparkSession, data_dir: str) -> DataFrame:
     """The autonomous system and organization of both endpoints of every flow."""
     tagger = EndpointTagger(asn_prefixes=load_table(spark, data_dir, "asn_prefixes"))
-    return tagger.tag(load_table(spark, data_dir, "flows")).select("flow_id", "sasn", "sasnorg", "dasn", "dasnorg")
+    return tagger.tag(load_table(spark, data_dir, "flows", spread=True)).select("flow_id", "sasn", "sasnorg", "dasn", "dasnorg")
 
 
 def enrich_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country of both endpoints of every flow."""
     tagger = EndpointTagger(country_prefixes=load_table(spark, data_dir, "country_prefixes"))
-    return tagger.tag(load_table(spark, data_dir, "flows")).select("flow_id", "scountry", "dcountry")
+    return tagger.tag(load_table(spark, data_dir, "flows", spread=True)).select("flow_id", "scountry", "dcountry")
 
 
 def export_flow_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def export_flow_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_cache_flow_json(spark: SparkSession, data_dir: str, profile: str = "cache") -> DataFrame:
     """Export the flows with the label that the rules give their payload, and read the spool back."""
     spool = scratch_folder(spark, "spool")
-    flows, payloads = (load_table(spark, data_dir, name) for name in ("flows", "payloads"))
+    flows, payloads = (load_table(spark, data_dir, name, spread=True) for name in ("flows", "payloads"))
     export_flows(flows, spool, profile, payloads, stored_label_rules(spark, data_dir))
     return read_spool(spark, escape_glob(spool)).select("sid", "json_line")
 
@@ -83,8 +83,9 @@ def export_cache_flow_json(spark: SparkSession, data_dir: str, profile: str = "c
 def route_cache_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the four outputs of cache mode, and count what each holds per hour."""
     output = scratch_folder(spark, "routes")
-    inputs = [load_table(spark, data_dir, name) for name in ("flows", "payloads", "dns_sightings", "cert_sightings")]
-    route_records(*inputs, stored_inspector(spark, data_dir), output, batch="all")
+    flows, payloads = (load_table(spark, data_dir, name, spread=True) for name in ("flows", "payloads"))
+    answers, certificates = (load_table(spark, data_dir, name) for name in ("dns_sightings", "cert_sightings"))
+    route_records(flows, payloads, answers, certificates, stored_inspector(spark, data_dir), output, batch="all")
     return summarize_routes(spark, output)
 
 

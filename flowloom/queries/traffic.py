@@ -55,7 +55,7 @@ def traffic_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_destinations(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Per application, the countries and organizations that are sent the most bytes."""
     tagger = EndpointTagger(load_table(spark, data_dir, "asn_prefixes"), load_table(spark, data_dir, "country_prefixes"))
-    return reports.largest_destinations(_flows(spark, data_dir), tagger, k)
+    return reports.largest_destinations(load_table(spark, data_dir, "flows", spread=True), tagger, k)
 
 
 def approx_distinct_hosts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,9 +43,6 @@ FLOW_RECORD = {
     "applabel": "string",
 }
 
-# The columns of a flow record that come from packet headers and bytes, without a classifier.
-METERED_FLOW = {name: kind for name, kind in FLOW_RECORD.items() if name != "applabel"}
-
 # Network owner and country of both endpoints.
 ENDPOINT_TAGS = {
     "sasn": "bigint",

@@ -14,6 +14,10 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows are narrow and compress well but cost much to process, so small shuffles still use every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Micro-batches and iterations generate the same code again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for every Column makes large expressions slow to build.

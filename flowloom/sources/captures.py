@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import io
 import itertools
+import re
 import struct
 from collections.abc import Iterator, Sequence
+from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -24,7 +29,8 @@ FILE_HEADER_BYTES = 24
 LINK_TYPE_ETHERNET = 1
 
 FRAMES_PER_BATCH = 10_000
-LARGE_FILE_BYTES = 64 * 2**20
+SPREAD_FROM_BYTES = 16 * 2**20
+STREAM_FROM_BYTES = 256 * 2**20
 
 FRAME = pa.schema(
     {
@@ -40,63 +46,84 @@ FRAME = pa.schema(
 
 
 def read_capture_files(
-    spark: SparkSession, paths: Sequence[str], sensor_id: str | None = None, file_id: Column | None = None
+    spark: SparkSession,
+    paths: Sequence[str],
+    sensor_id: str | None = None,
+    file_id: Column | None = None,
+    stream_from_bytes: int = STREAM_FROM_BYTES,
 ) -> DataFrame:
-    """One row of file_id, sid, file_name, file_bytes and pcap per file in a list of files, folders or globs.
+    """One row per file in a list of files, folders or globs: file_id, sid, file_name, file_path, file_bytes, pcap.
 
     Sensors are named as in a spool. ``file_id`` is an expression over ``file_name`` or ``file_path``
     that breaks ties between packets of the same microsecond; the default is a hash of the path.
-    Spark reads a file as one value, so captures must be rotated below 2 GB.
+    From ``stream_from_bytes`` on, ``pcap`` is null, and the file is later read piece by piece through
+    PyArrow, which must then be able to reach its file system.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
-    named = files.select(*file_columns(sensor_id), F.col("length").alias("file_bytes"), F.col("content").alias("pcap"))
-    return named.withColumn("file_id", F.xxhash64("file_path") if file_id is None else file_id).drop("file_path")
+    found = files.selectExpr("_metadata.file_path AS uri", "length AS file_bytes", "content AS pcap")
+    is_streamed = F.col("file_bytes") >= stream_from_bytes
+    # A scan skips empty files, so they are taken from its listing.
+    listed = spark.createDataFrame(pa.table({"uri": pa.array([uri.replace(":///", ":/") for uri in files.inputFiles()], pa.string())}))
+    empty = listed.select(*file_columns(sensor_id, "uri")).join(found.select(*file_columns(sensor_id, "uri")), "file_path", "left_anti")
+    named = (
+        found.where(~is_streamed)
+        .unionByName(found.where(is_streamed).drop("pcap"), allowMissingColumns=True)
+        .select(*file_columns(sensor_id, "uri"), "file_bytes", "pcap")
+        .unionByName(empty.selectExpr("*", "0L AS file_bytes", "X'' AS pcap"))
+    )
+    return named.withColumn("file_id", F.xxhash64("file_path") if file_id is None else file_id)
 
 
-def capture_frames(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
-    """Split rows of file_id, sid, file_name and pcap into frames.
+def capture_frames(files: DataFrame, spread_from_bytes: int = SPREAD_FROM_BYTES) -> DataFrame:
+    """Split the result of :func:`read_capture_files`, or a ``capture_files`` table, into frames.
 
     A file that cannot be read to its end adds one row without a frame, with its ``file_name`` and a
     ``fault``: ``not_pcap``, ``not_ethernet`` or ``cut_off``. Record boundaries can be found only from
     a file's start, so that step is one task per file; the frames of large files are then spread
     over the cluster for the far costlier decoding.
     """
-    size = F.col("file_bytes") if "file_bytes" in files.columns else F.length("pcap")
+    if "file_path" not in files.columns:
+        files = files.selectExpr("*", "string(NULL) AS file_path", "length(pcap) AS file_bytes")
 
     def frames_of(chosen: Column) -> DataFrame:
-        inputs = files.where(chosen).select("file_id", "sid", "file_name", "pcap")
-        return inputs.mapInArrow(_frame_batches, from_arrow_schema(FRAME))
+        return files.where(chosen).mapInArrow(_frame_batches, from_arrow_schema(FRAME))
 
-    spread = frames_of(size > large_file_bytes).repartition("file_id", "frame_no")
-    return frames_of(size <= large_file_bytes).unionByName(spread)
+    is_large = F.col("file_bytes") >= spread_from_bytes
+    return frames_of(~is_large).unionByName(frames_of(is_large).repartition("file_id", "frame_no"))
 
 
 def _frame_batches(file_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (
-        (file["file_id"], file["sid"], frame_no, at, frame, fault, file["file_name"] if fault else None)
-        for batch in file_batches
-        for file in batch.to_pylist()
-        for frame_no, (at, frame, fault) in enumerate(_records(file["pcap"]), start=1)
-    )
+    rows = (row for batch in file_batches for file in batch.to_pylist() for row in _frame_rows(file))
     while chunk := list(itertools.islice(rows, FRAMES_PER_BATCH)):
         yield pa.record_batch(list(zip(*chunk)), schema=FRAME)
 
 
-def _records(capture: bytes) -> Iterator[tuple[int | None, bytes | None, str | None]]:
+def _frame_rows(file: dict) -> Iterator[tuple]:
+    if file["pcap"] is None:
+        system, path = fs.FileSystem.from_uri(quote(re.sub(r"\As3a:", "s3:", file["file_path"]), safe=":/@"))
+        capture = system.open_input_stream(path, compression=None, buffer_size=2**22)
+    else:
+        capture = io.BytesIO(file["pcap"])
+    with capture:
+        for frame_no, (at, frame, fault) in enumerate(_records(capture, file["file_bytes"]), start=1):
+            yield file["file_id"], file["sid"], frame_no, at, frame, fault, file["file_name"] if fault else None
+
+
+def _records(capture: BinaryIO, size: int) -> Iterator[tuple[int | None, bytes | None, str | None]]:
     """Yield (microseconds, frame, None) for each record, and at the end (None, None, fault) if there is one."""
-    if capture[:4] not in MAGIC_NUMBERS:
+    start, left = capture.read(FILE_HEADER_BYTES), size - FILE_HEADER_BYTES
+    if start[:4] not in MAGIC_NUMBERS:
         yield None, None, "not_pcap"
         return
-    order, ticks = MAGIC_NUMBERS[capture[:4]]
-    position, size = FILE_HEADER_BYTES, len(capture)
-    if size >= position and struct.unpack_from(f"{order}I", capture, 20)[0] & 0xFFFF != LINK_TYPE_ETHERNET:
+    order, ticks = MAGIC_NUMBERS[start[:4]]
+    if left >= 0 and struct.unpack_from(f"{order}I", start, 20)[0] & 0xFFFF != LINK_TYPE_ETHERNET:
         yield None, None, "not_ethernet"
         return
     header = struct.Struct(f"{order}III4x")
-    while (start := position + header.size) <= size:
-        seconds, fraction, captured = header.unpack_from(capture, position)
-        position = start + captured
-        if position <= size:
-            yield seconds * 1_000_000 + fraction // ticks, capture[start:position], None
-    if position != size:
+    while left >= header.size:
+        seconds, fraction, captured = header.unpack(capture.read(header.size))
+        left -= header.size + captured
+        if left >= 0:
+            yield seconds * 1_000_000 + fraction // ticks, capture.read(captured), None
+    if left:
         yield None, None, "cut_off"

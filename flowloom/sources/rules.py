@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from flowloom.functions.patterns import java_pattern
 from flowloom.sources.tables import collect_settings
 
-MAX_RULES = 10_000
+# Every rule becomes part of one expression; a larger table is refused rather than cut short.
+MAX_RULES = 1_000
 
 
 @dataclass(frozen=True)

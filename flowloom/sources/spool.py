@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from flowloom.functions.times import EPOCH, HOUR, bucket_no
 from flowloom.sources.sinks import append_once
 from flowloom.sources.storage import Storage, escape_glob
-from flowloom.sources.tables import materialize
+from flowloom.sources.tables import materialize, shuffle_tasks
 
 FILE_TIME = "%Y%m%d%H%M%S"
 
@@ -32,9 +32,9 @@ def _unescape(text: Column) -> Column:
     return F.coalesce(F.when(text.contains("%"), decoded), text)
 
 
-def file_columns(sensor_id: str | None) -> list[Column]:
-    """``sid``, ``file_name`` and ``file_path`` of the file being read; ``sid`` defaults to its folder's sensor."""
-    path = F.col("_metadata.file_path")
+def file_columns(sensor_id: str | None, uri: str = "_metadata.file_path") -> list[Column]:
+    """``sid``, ``file_name`` and ``file_path`` from a file's URI; ``sid`` defaults to its folder's sensor."""
+    path = F.col(uri)
     folder = _unescape(F.substring_index(F.substring_index(path, "/", -2), "/", 1))
     named_sensor = (
         F.when(~folder.startswith("sid="), folder)
@@ -43,7 +43,7 @@ def file_columns(sensor_id: str | None) -> list[Column]:
     )
     return [
         (named_sensor if sensor_id is None else F.lit(sensor_id)).alias("sid"),
-        _unescape(F.col("_metadata.file_name")).alias("file_name"),
+        _unescape(F.substring_index(path, "/", -1)).alias("file_name"),
         _unescape(path).alias("file_path"),
     ]
 
@@ -94,11 +94,11 @@ def write_hourly_json(records: DataFrame, time_column: str, folder: str, kind: s
     options = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
     lines = records.select(bucket_no(time_column, HOUR).alias("hour_no"), F.to_json(F.struct("*"), options).alias("line"))
     # Ranges keep a quiet hour in one file and share a busy one among tasks; finding them reads the lines twice.
-    writers = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shared = materialize(lines).repartitionByRange(writers, "hour_no", F.xxhash64("line"))
+    shared = materialize(lines).repartitionByRange(shuffle_tasks(lines), "hour_no", F.xxhash64("line"))
     append_once(shared, folder, batch, ["hour_no"], "text", place)
 
 
 def read_hourly_json(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """Read back what :func:`write_hourly_json` wrote."""
-    return spark.read.schema(schema).json(escape_glob(folder), mode="FAILFAST")
+    """Read back what :func:`write_hourly_json` wrote; nothing before its first write."""
+    folders = [escape_glob(folder)] if Storage(spark).exists(folder) else []
+    return spark.read.schema(schema).json(folders, mode="FAILFAST")

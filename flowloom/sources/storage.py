@@ -60,6 +60,11 @@ class Storage:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        system, location = self._locate(path)
+        return system.getContentSummary(location).getLength()
+
     def matches(self, pattern: str) -> bool:
         """Whether anything matches the pattern."""
         system, location = self._locate(pattern)

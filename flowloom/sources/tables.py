@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
@@ -10,10 +11,22 @@ from pyspark.sql.types import StructType
 from flowloom.schemas import FLOW_TABLE, TABLES, ddl
 from flowloom.sources.storage import Storage, escape_glob, scratch_folder
 
+SPREAD_TASK_BYTES = 128 * 2**10
+SPREAD_UP_TO_BYTES_PER_CORE = 32 * 2**20
 
-def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+
+def load_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``, a file or a folder.
+
+    A row group is read by one task, so a modest table can leave most cores idle. Ahead of costly
+    work per row, ``spread`` shares such a table among all cores. Large tables are never moved.
+    """
+    path = f"{data_dir}/{name}.parquet"
+    rows = spark.read.schema(TABLES[name]).parquet(escape_glob(path))
+    cores = spark.sparkContext.defaultParallelism
+    if spread and SPREAD_TASK_BYTES < (size := Storage(spark).size(path)) < cores * SPREAD_UP_TO_BYTES_PER_CORE:
+        return rows.repartition(min(cores, math.ceil(size / SPREAD_TASK_BYTES)), rows.columns[0])
+    return rows
 
 
 def read_output(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
@@ -28,6 +41,11 @@ def read_flow_table(spark: SparkSession, table: str) -> DataFrame:
     return read_output(spark, table, ddl(FLOW_TABLE))
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The number of tasks that the session shuffles into."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def collect_settings(table: DataFrame, max_rows: int, what: str) -> list[Row]:
     """Fetch a table of settings, such as rules, refusing one that is too large to be that."""
     rows = table.limit(max_rows + 1).collect()

@@ -1,4 +1,4 @@
-"""The DNS and certificate caches over streams of sightings, written as hourly JSON files.
+"""The side outputs of cache mode over streams, as hourly JSON files: DNS, certificates and extracted fields.
 
 An hour closes when the stream has seen a time at least ``lateness`` past its end.
 """
@@ -13,6 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flowloom.functions.times import HOUR, micros
 from flowloom.operators.caches import DNS_CACHE, HOURLY_ANSWER, MAX_HITS, collapse_certificates, cut_into_runs, hourly_hits
+from flowloom.operators.fields import Inspector
+from flowloom.plans.export import inspection_records, write_extracted
 from flowloom.sources.spool import write_hourly_json
 from flowloom.sources.tables import materialize_and_measure
 from flowloom.sources.versioned import VersionedTable
@@ -21,6 +23,14 @@ from flowloom.streaming.runner import Pace, interval_text, run_batches, watch_ta
 LATENESS = timedelta(minutes=10)
 
 
+def start_field_export(
+    spark: SparkSession, source: str, output: str, checkpoint: str, inspector: Inspector, pace: Pace = Pace()
+) -> StreamingQuery:
+    """Inspect the payloads that appear under ``source``, and write the values extracted from them."""
+    records = inspection_records(watch_table(spark, source, "payloads", pace), inspector)
+    return run_batches(records, checkpoint, pace, lambda rows, batch: write_extracted(rows, output, batch))
+
+
 def start_certificate_cache(
     spark: SparkSession, source: str, output: str, checkpoint: str, lateness: timedelta = LATENESS, pace: Pace = Pace()
 ) -> StreamingQuery:

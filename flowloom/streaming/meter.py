@@ -9,16 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowloom.functions.times import SECOND, micros
+from flowloom.operators.classify import with_applabel
 from flowloom.operators.meter import TALLY, flow_records, tally_flows
-from flowloom.operators.scaling import as_lookup
+from flowloom.operators.scaling import Lookup
 from flowloom.operators.sessionize import CONVERSATION, FLOW, MeterSettings
-from flowloom.schemas import METERED_FLOW, ddl
+from flowloom.schemas import FLOW_RECORD, ddl
 from flowloom.sources.sinks import append_once
 from flowloom.sources.tables import materialize_and_measure
 from flowloom.sources.versioned import VersionedTable
 from flowloom.streaming.runner import Pace, run_batches, watch_table
 
-LIVE_FLOW = f"first_packet_id bigint, {ddl(METERED_FLOW)}"
+LIVE_FLOW = f"first_packet_id bigint, {ddl(FLOW_RECORD)}"
 
 
 def start_meter(
@@ -28,6 +29,7 @@ def start_meter(
     checkpoint: str,
     settings: MeterSettings = MeterSettings(slice=SECOND),
     sensor_lag: timedelta = timedelta(minutes=1),
+    classify: bool = False,
     pace: Pace = Pace(),
 ) -> StreamingQuery:
     """Meter the packets that appear under ``source``, and append each flow to ``output`` when it has ended.
@@ -48,9 +50,9 @@ def start_meter(
         flows, newest = materialize_and_measure(tally_flows(packets, settings, open_flows.read()), F.max("last_at"))
         latest = flows.groupBy(*CONVERSATION).agg(F.max(F.struct("segment", "period", "last_at")).alias("flow"))
         alive = latest.where(F.col("flow.last_at") >= (newest or 0) - micros(settings.idle + sensor_lag))
-        still_open = as_lookup(alive.select(*CONVERSATION, "flow.segment", "flow.period"))
-        ended = flow_records(flows.join(still_open, FLOW, "left_anti"))
-        append_once(ended.select("first_packet_id", *METERED_FLOW), output, batch)
-        open_flows.replace(flows.join(still_open, FLOW, "left_semi"), batch)
+        still_open = Lookup.of(alive.select(*CONVERSATION, "flow.segment", "flow.period"))
+        ended = with_applabel(flow_records(still_open.join_to(flows, FLOW, "left_anti")), classify)
+        append_once(ended.select("first_packet_id", *FLOW_RECORD), output, batch)
+        open_flows.replace(still_open.join_to(flows, FLOW, "left_semi"), batch)
 
     return run_batches(watch_table(spark, source, "packets", pace), checkpoint, pace, meter)

@@ -16,7 +16,7 @@ from flowloom.functions.flows import summed_totals
 from flowloom.functions.times import HOUR, MINUTE, utc_date
 from flowloom.operators.behavior import SCAN, find_scans, unanswered_probes
 from flowloom.operators.reports import traffic_per_window
-from flowloom.operators.scaling import as_lookup
+from flowloom.operators.scaling import Lookup
 from flowloom.sources.sinks import append_once
 from flowloom.sources.storage import escape_glob
 from flowloom.sources.tables import materialize_and_measure
@@ -95,7 +95,7 @@ def start_scan_alerts(
             return
         append_once(fresh, probe_log, batch, partition_by=["day"])
         logged = spark.read.schema(probes.schema).parquet(*[escape_glob(f"{probe_log}/day={day}") for day in days])
-        touched = logged.join(as_lookup(fresh.select(*SCAN).distinct()), SCAN, "left_semi")
+        touched = Lookup.of(fresh.select(*SCAN).distinct()).join_to(logged, SCAN, "left_semi")
         table.upsert(_with_day(find_scans(touched, min_targets)), batch, keep_current)
 
     return run_batches(unanswered_probes(watch_table(spark, source, "flows", pace), window), checkpoint, pace, update)

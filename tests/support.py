@@ -1,18 +1,23 @@
 """Finding the sample tables, building small ones, and comparing results."""
 
+import itertools
 import math
 import os
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from flowloom.operators.scaling import BROADCAST_LIMIT_SETTING
 from flowloom.schemas import FLOW_RECORD, TABLES
+from flowloom.sources.storage import Storage
 
 START = datetime(2024, 3, 10)
 NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -112,3 +117,31 @@ def final_plan(frame):
     """The physical plan after the query has run."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+class Crash(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def crash_when_moving_to(fragment, after=0):
+    """Let the move after the first ``after`` ones whose target holds ``fragment`` fail."""
+    move, seen = Storage.move, itertools.count()
+
+    def faulty_move(storage, source, target):
+        if fragment in target and next(seen) == after:
+            raise Crash(f"Crash at {target}")
+        move(storage, source, target)
+
+    with mock.patch.object(Storage, "move", faulty_move), pytest.raises(Exception, match="Crash at"):
+        yield
+
+
+def write_lines(path, *texts):
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes("".join(f"{text}\n" for text in texts).encode())
+
+
+def visible_files(folder):
+    found = (path.relative_to(folder) for path in Path(folder).rglob("*") if path.is_file())
+    return sorted(str(path) for path in found if not any(part.startswith(("_", ".")) for part in path.parts))

@@ -152,3 +152,23 @@ def test_modbus_write_audit(spark, folders, labelled, tables):
         expected.append(dict(zip(["sid", "saddr", "daddr", "unit_no"], key), **counts, first_write=min(times), last_write=max(times)))
     assert expected or tables == "empty"
     assert_same_rows(decoding.audit_modbus_writes(spark, folders[tables]), expected)
+
+
+def test_caches_built_from_payloads_count_every_decoded_sighting(spark, folders, labelled):
+    def hour(flow):
+        return flow["ts"].replace(minute=0, second=0, microsecond=0)
+
+    answers = Counter(
+        (hour(flow), row["rr_name"].lower(), row["rr_type"], row["rr_value"])
+        for flow in labelled["sample", dns.DNS_LABEL]
+        for row in wire.dns_records(flow)
+        if row["is_response"] and row["rr_value"] is not None
+    )
+    certificates = Counter(
+        (hour(flow), row["issuer"], row["serial_no"])
+        for flow in labelled["sample", tls.TLS_LABEL]
+        for row in wire.tls_certificates(flow)
+        if row["issuer"] is not None
+    )
+    assert {row[:4]: row.hits for row in decoding.dedup_payload_dns(spark, folders["sample"]).collect()} == answers
+    assert {row[:3]: row.hits for row in decoding.dedup_payload_certificates(spark, folders["sample"]).collect()} == certificates
