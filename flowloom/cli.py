@@ -48,7 +48,9 @@ def named_queries(modules: Sequence[ModuleType] = QUERY_MODULES) -> dict[str, Ca
 
 def _lookups(spark: SparkSession, args: Arguments) -> dict[str, DataFrame]:
     paths = {option: getattr(args, option) for option in LOOKUP_TABLES}
-    return {option: spark.read.schema(TABLES[LOOKUP_TABLES[option]]).parquet(path) for option, path in paths.items() if path}
+    return {
+        option: spark.read.schema(TABLES[LOOKUP_TABLES[option]]).parquet(path) for option, path in paths.items() if path
+    }
 
 
 def _pace(args: Arguments) -> Pace:

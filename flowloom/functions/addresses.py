@@ -57,7 +57,8 @@ def ipv6_key(addr: Column) -> Column:
         tail = F.when(dotted, _ipv4_digits(F.substring_index(addr, ":", -1))).otherwise("")
         return F.when(F.when(addr.contains("::"), omitted > 0).otherwise(omitted == 0), F.concat(digits, tail))
 
-    return F.when(addr.rlike(_IPV6_SHAPE), let(F.when(dotted, 7).otherwise(8) - F.regexp_count(addr, F.lit("[^:]+")), expand))
+    groups_omitted = F.when(dotted, 7).otherwise(8) - F.regexp_count(addr, F.lit("[^:]+"))
+    return F.when(addr.rlike(_IPV6_SHAPE), let(groups_omitted, expand))
 
 
 def ip_version(key: Column) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 TO_THE_END = 2**30
+STRIDES = [4, 16, 64, TO_THE_END]
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -82,15 +83,23 @@ def split_frames(data: Column, min_size: int, frame_size: Callable[[Column], Col
     """
 
     def state(frames: Column, rest: Column) -> Column:
-        return let(rest, lambda left: F.struct(frames.alias("frames"), left.alias("rest"), frame_size(left).alias("size")))
+        return let(
+            rest, lambda left: F.struct(frames.alias("frames"), left.alias("rest"), frame_size(left).alias("size"))
+        )
 
-    def advance(walk: Column, _: Column) -> Column:
+    def while_frames_follow(walk: Column, step: Column) -> Column:
+        return F.when(walk["size"].between(min_size, F.length(walk["rest"])), step).otherwise(walk)
+
+    def take_one(walk: Column, _: Column) -> Column:
         rest, size = walk["rest"], walk["size"]
-        taken = state(F.array_append(walk["frames"], cut(rest, 0, size)), cut(rest, size))
-        return F.when(size.between(min_size, F.length(rest)), taken).otherwise(walk)
+        return while_frames_follow(walk, state(F.array_append(walk["frames"], cut(rest, 0, size)), cut(rest, size)))
+
+    def take_up_to(walk: Column, count: Column) -> Column:
+        steps = F.array_repeat(F.lit(0), F.least(count, F.length(walk["rest"])))
+        return while_frames_follow(walk, F.aggregate(steps, walk, take_one))
 
-    most_frames = F.array_repeat(F.lit(0), (F.length(data) / min_size).cast("int"))
-    return F.aggregate(most_frames, state(F.array().cast("array<binary>"), data), advance)
+    # A fold cannot stop early. Taking frames in growing strides keeps the idle steps few.
+    return F.aggregate(F.lit(STRIDES), state(F.array().cast("array<binary>"), data), take_up_to)
 
 
 def take_fields(data: Column, prefixes: Sequence[int]) -> Column:

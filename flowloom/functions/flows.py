@@ -51,7 +51,8 @@ TOTALS = ("flow_count", "total_bytes", "total_packets")
 
 def traffic_totals() -> list[Column]:
     """The aggregates ``flow_count``, ``total_bytes`` and ``total_packets`` over flows."""
-    return [total.alias(name) for name, total in zip(TOTALS, [F.count("*"), F.sum(flow_bytes()), F.sum(flow_packets())])]
+    totals = F.count("*"), F.sum(flow_bytes()), F.sum(flow_packets())
+    return [total.alias(name) for name, total in zip(TOTALS, totals)]
 
 
 def summed_totals() -> list[Column]:

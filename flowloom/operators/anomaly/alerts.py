@@ -77,7 +77,9 @@ def agreement_with_verdicts(scored: DataFrame, alert_score: float = ALERT_SCORE)
     )
 
 
-def group_incidents(scored: DataFrame, alert_score: float = ALERT_SCORE, gap: timedelta = timedelta(minutes=30)) -> DataFrame:
+def group_incidents(
+    scored: DataFrame, alert_score: float = ALERT_SCORE, gap: timedelta = timedelta(minutes=30)
+) -> DataFrame:
     """Merge each host's alerting flows into incidents that end after ``gap`` without an alert.
 
     No incident can end inside a time slot that is ``gap`` long. Alerts are therefore first added up
@@ -107,6 +109,13 @@ def group_incidents(scored: DataFrame, alert_score: float = ALERT_SCORE, gap: ti
         Lookup.of(incidents)
         .join_to(contacts, slot)
         .groupBy(*host, "incident")
-        .agg(*span, F.sum("alerts").alias("alerts"), F.count_distinct("daddr").alias("peers"), F.min("peak").alias("peak"))
-        .selectExpr(*host, "started", "ended", "alerts", "peers", "peak.flow_id AS peak_flow_id", "peak.score AS peak_score")
+        .agg(
+            *span,
+            F.sum("alerts").alias("alerts"),
+            F.count_distinct("daddr").alias("peers"),
+            F.min("peak").alias("peak"),
+        )
+        .selectExpr(
+            *host, "started", "ended", "alerts", "peers", "peak.flow_id AS peak_flow_id", "peak.score AS peak_score"
+        )
     )

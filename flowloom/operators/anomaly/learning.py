@@ -31,16 +31,21 @@ def predict_attacks(history: DataFrame, flows: DataFrame, trees: int = 40, depth
     verdicts. It is blind to new kinds, so flows unlike any harmless one are rated up as well.
     Without both kinds of verdict, every flow gets the share of attacks.
     """
-    reviewed = history.where("is_attack IS NOT NULL").select(feature_vector().alias("values"), F.expr("double(is_attack) AS label"))
-    stored, (attacks, harmless) = materialize_and_measure(reviewed, F.expr("struct(count_if(label = 1), count_if(label = 0))"))
+    reviewed = history.where("is_attack IS NOT NULL").select(
+        feature_vector().alias("values"), F.expr("double(is_attack) AS label")
+    )
+    verdict_counts = F.expr("struct(count_if(label = 1), count_if(label = 0))")
+    stored, (attacks, harmless) = materialize_and_measure(reviewed, verdict_counts)
     rated, probability = flows, F.lit(1.0 if attacks else 0.0)
     if attacks and harmless:
         examples = stored.withColumn("features", array_to_vector("values"))
         # Regression on labels of 0 and 1 estimates the probability directly.
         forest = RandomForestRegressor(numTrees=trees, maxDepth=depth, minInstancesPerNode=2, seed=seed).fit(examples)
         rated = forest.transform(flows.withColumn("features", array_to_vector(feature_vector())))
-        rated = _with_novelty(rated, examples.where("label = 0")) if harmless > 1 else rated.withColumn("novelty", F.lit(0))
-        probability = F.expr(f"prediction + (1 - prediction) * {NOVELTY_WEIGHT} * novelty")
+        probability = F.col("prediction")
+        if harmless > 1:
+            rated = _with_novelty(rated, examples.where("label = 0"))
+            probability += (1 - probability) * NOVELTY_WEIGHT * F.col("novelty")
     return rated.select(*flows.columns, probability.alias("attack_probability")).selectExpr(
         "*", "attack_probability >= 0.5 AS predicted_attack"
     )
@@ -51,9 +56,12 @@ def _with_novelty(rows: DataFrame, usual: DataFrame) -> DataFrame:
     scaler = StandardScaler(withMean=True, inputCol="features", outputCol="scaled").fit(usual)
     axes = PCA(k=FEATURE_COUNT, inputCol="scaled", outputCol="rotated").fit(scaler.transform(usual))
     variances = np.nan_to_num(axes.explainedVariance.toArray()) * scaler.std.numNonzeros() + SMALLEST_VARIANCE
-    terms = F.zip_with(vector_to_array("rotated"), F.lit(variances.tolist()), lambda value, variance: value * value / variance)
+    terms = F.zip_with(
+        vector_to_array("rotated"), F.lit(variances.tolist()), lambda value, variance: value * value / variance
+    )
     distance = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term) / FEATURE_COUNT
-    return axes.transform(scaler.transform(rows)).withColumn("novelty", 1 - NOVEL_DISTANCE / (NOVEL_DISTANCE + distance))
+    novelty = 1 - NOVEL_DISTANCE / (NOVEL_DISTANCE + distance)
+    return axes.transform(scaler.transform(rows)).withColumn("novelty", novelty)
 
 
 def _per_feature(aggregate: str, vectors: str) -> Column:
@@ -67,17 +75,22 @@ def group_devices(flows: DataFrame, groups: int = 8, seed: int = 0) -> DataFrame
     """
     internal = flows.where(is_private(F.col("saddr"))).select("sid", "saddr", feature_vector().alias("features"))
     devices, (count, means, stds) = materialize_and_measure(
-        internal.groupBy("sid", "saddr").agg(F.count("*").alias("flow_count"), _per_feature("avg", "features").alias("mean")),
+        internal.groupBy("sid", "saddr").agg(
+            F.count("*").alias("flow_count"), _per_feature("avg", "features").alias("mean")
+        ),
         F.struct(F.count("*"), _per_feature("avg", "mean"), _per_feature("stddev_pop", "mean")),
     )
     varying = [index for index in range(FEATURE_COUNT) if count and stds[index] > NOISE_FLOOR * abs(means[index])]
     scaled = [(F.col("mean")[n] - means[n]) / stds[n] if n in varying else F.lit(0.0) for n in range(FEATURE_COUNT)]
     profiles = devices.withColumn("profile", F.array(*scaled)).withColumn("features", array_to_vector("profile"))
     if varying:
-        assigned = KMeans(k=groups, seed=seed, maxIter=50, tol=1e-2, predictionCol="cluster_no").fit(profiles).transform(profiles)
+        k_means = KMeans(k=groups, seed=seed, maxIter=50, tol=1e-2, predictionCol="cluster_no")
+        assigned = k_means.fit(profiles).transform(profiles)
     else:
         assigned = profiles.withColumn("cluster_no", F.lit(0))
     # One row per group, so this is safe to broadcast.
     centers = F.broadcast(assigned.groupBy("cluster_no").agg(_per_feature("avg", "profile").alias("center")))
-    distance = "sqrt(aggregate(zip_with(profile, center, (a, b) -> (a - b) * (a - b)), 0D, (total, term) -> total + term))"
-    return assigned.join(centers, "cluster_no").selectExpr("sid", "saddr", "flow_count", "cluster_no", f"{distance} AS distance")
+    distance = "sqrt(aggregate(zip_with(profile, center, (a, b) -> pow(a - b, 2)), 0D, (total, term) -> total + term))"
+    return assigned.join(centers, "cluster_no").selectExpr(
+        "sid", "saddr", "flow_count", "cluster_no", f"{distance} AS distance"
+    )

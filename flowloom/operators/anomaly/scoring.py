@@ -27,9 +27,11 @@ class ModelSet:
 
     def __init__(self, models: DataFrame):
         sizes = models.groupBy("sid").agg(
-            F.sum(row_bytes(models)).alias("size"), F.expr(f"count(*) = 1 AND every(({_WELL_SHAPED}) IS TRUE)").alias("usable")
+            F.sum(row_bytes(models)).alias("size"),
+            F.expr(f"count(*) = 1 AND every(({_WELL_SHAPED}) IS TRUE)").alias("usable"),
         )
-        size, faulty = sizes.selectExpr("coalesce(sum(size), 0)", "min(IF(usable, NULL, coalesce(sid, 'null')))").first()
+        summary = sizes.selectExpr("coalesce(sum(size), 0)", "min(IF(usable, NULL, coalesce(sid, 'null')))")
+        size, faulty = summary.first()
         if faulty is not None:
             raise ValueError(f"sensor {faulty!r} needs exactly one model, of the right shape and with finite numbers")
         packed = models.selectExpr("sid", "model_name", f"{PACKED_MODEL} AS packed_model")
@@ -40,9 +42,10 @@ class ModelSet:
         self.shared = models.sparkSession.sparkContext.broadcast(held)
 
     def attach(self, flows: DataFrame, modelled_only: bool = False) -> DataFrame:
-        """Add ``model_name``, ``''`` for sensors without a model, and ``packed_model``."""
+        """Add ``model_name`` and ``packed_model``, both empty for sensors without a model."""
         joined = self._lookup.join_to(flows.drop("model_name", "score"), ["sid"], "inner" if modelled_only else "left")
-        return joined.withColumn("model_name", F.coalesce("model_name", F.lit("")))
+        # Spark's Arrow writer is very slow on runs of null arrays, so absence is an empty one.
+        return joined.fillna("", ["model_name"]).withColumn("packed_model", F.expr("coalesce(packed_model, array())"))
 
     def score(self, flows: DataFrame, modelled_only: bool = False) -> DataFrame:
         """Add ``model_name`` and ``score``. Flows of sensors without a model get 0, or are left out."""
@@ -52,7 +55,7 @@ class ModelSet:
             scores = np.zeros(len(sids))
             for sid, rows, matrix in by_sensor(sids, features):
                 packed = shared.value.get(sid, packed_models[rows[0]].values)
-                if packed is not None:
+                if len(packed):
                     scores[rows] = Model.unpack(packed).score(matrix)
             return pa.array(scores)
 

@@ -78,7 +78,9 @@ def feature_profiles(examples: DataFrame) -> DataFrame:
         f"min({value}) AS min_value, max({value}) AS max_value)"
         for value in values
     )
-    return examples.groupBy("sid").agg(F.count("*").alias("flow_count"), F.expr(f"array({statistics})").alias("profile"))
+    return examples.groupBy("sid").agg(
+        F.count("*").alias("flow_count"), F.expr(f"array({statistics})").alias("profile")
+    )
 
 
 def _with_bias(values: np.ndarray) -> np.ndarray:
@@ -171,7 +173,9 @@ def usable_models(trained: DataFrame) -> DataFrame:
 
 
 def _train_group(examples: DataFrame, profiles: DataFrame, settings: TrainingSettings) -> DataFrame:
-    models = {row.sid: Autoencoder.initial(row.flow_count, np.array(row.profile), settings.seed) for row in profiles.collect()}
+    models = {
+        row.sid: Autoencoder.initial(row.flow_count, np.array(row.profile), settings.seed) for row in profiles.collect()
+    }
     best = models
     for step in range(settings.encoder_steps + 1):
         moments = _measure(examples, models, settings.noise, draw=step)

@@ -92,7 +92,9 @@ def certificate_audit(sightings: DataFrame, flows: DataFrame) -> DataFrame:
 
 def credential_exposure(payloads: DataFrame, flows: DataFrame, inspector: Inspector) -> DataFrame:
     """The servers that were sent unencrypted credentials. No credential leaves the task that found it."""
-    labels = {rule.app_label for rule in inspector.field_rules if rule.elem_name in (*CREDENTIAL_ELEMENTS, POP3_COMMAND)}
+    labels = {
+        rule.app_label for rule in inspector.field_rules if rule.elem_name in (*CREDENTIAL_ELEMENTS, POP3_COMMAND)
+    }
     has_credential = F.exists(
         "extracted",
         lambda value: value["elem_name"].isin(*CREDENTIAL_ELEMENTS)
@@ -117,7 +119,9 @@ def off_port_services(payloads: DataFrame, rules: Sequence[LabelRule]) -> DataFr
     def owns(rule: LabelRule, port: str) -> str:
         return f"{port} IN ({', '.join(map(str, sorted(rule.ports)))})"
 
-    on_port = " OR ".join(f"(rule_no = {rule.rule_no} AND ({owns(rule, 'sport')} OR {owns(rule, 'dport')}))" for rule in owners)
+    on_port = " OR ".join(
+        f"(rule_no = {rule.rule_no} AND ({owns(rule, 'sport')} OR {owns(rule, 'dport')}))" for rule in owners
+    )
     port_owner = ", ".join(f"IF({owns(rule, 'dport')}, {sql_text(rule.rule_name)}, NULL)" for rule in owners)
     services = materialize(
         label_payloads(payloads, rules)

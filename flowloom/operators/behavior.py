@@ -65,7 +65,9 @@ def find_beacons(flows: DataFrame, min_contacts: int = 10, max_jitter: float = 0
 
 def find_volume_spikes(flows: DataFrame, min_z_score: float = 6.0, min_busy_hours: int = 6) -> DataFrame:
     """Hours in which a host sent far more than in its 24 hours before, quiet hours counting as 0."""
-    hours = flows.groupBy(*HOST, bucket_no("stime", HOUR).alias("hour")).agg(F.expr("sum(greatest(sbytes, 0)) AS bytes_sent"))
+    hours = flows.groupBy(*HOST, bucket_no("stime", HOUR).alias("hour")).agg(
+        F.expr("sum(greatest(sbytes, 0)) AS bytes_sent")
+    )
     day_before = Window.partitionBy(*HOST).orderBy("hour").rangeBetween(-BASELINE_HOURS, -1)
     baselines = hours.withColumns(
         {
@@ -88,10 +90,12 @@ def find_volume_spikes(flows: DataFrame, min_z_score: float = 6.0, min_busy_hour
 
 
 def find_new_channels(flows: DataFrame, since: datetime) -> DataFrame:
-    """Channels first seen at or after ``since``; ``novelty`` says whether the host, the peer or only the service is new."""
+    """Channels first seen from ``since`` on; ``novelty`` says whether the host, the peer or the service is new."""
     channels = materialize(
         flows.groupBy(*CHANNEL).agg(
-            F.min("stime").alias("first_seen"), F.count("*").alias("flow_count"), F.sum(flow_bytes()).alias("total_bytes")
+            F.min("stime").alias("first_seen"),
+            F.count("*").alias("flow_count"),
+            F.sum(flow_bytes()).alias("total_bytes"),
         )
     )
     is_new = F.col("first_seen") >= instant(since)

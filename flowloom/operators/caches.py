@@ -35,13 +35,16 @@ def _seen(hits: Column) -> list[Column]:
 
 def collapse_certificates(sightings: DataFrame) -> DataFrame:
     """One record per UTC hour and certificate. On a stream with a watermark, each appears when its hour closes."""
-    hourly = identified_certificates(sightings).groupBy(F.window("ts", "1 hour"), *CERTIFICATE).agg(*_seen(F.count("*")))
+    groups = identified_certificates(sightings).groupBy(F.window("ts", "1 hour"), *CERTIFICATE)
+    hourly = groups.agg(*_seen(F.count("*")))
     return hourly.selectExpr("window.start AS hour_start", *CERTIFICATE, "first_seen", "last_seen", "hits")
 
 
 def hourly_hits(sightings: DataFrame) -> DataFrame:
     """DNS answers as the input of :func:`cut_into_runs`, each standing for one hit."""
-    return dns_answers(sightings).select(bucket_start("ts", HOUR).alias("hour_start"), *ANSWER, "ts", F.expr("1L AS hits"))
+    return dns_answers(sightings).select(
+        bucket_start("ts", HOUR).alias("hour_start"), *ANSWER, "ts", F.expr("1L AS hits")
+    )
 
 
 def collapse_answers(sightings: DataFrame, max_hits: int = MAX_HITS) -> DataFrame:
@@ -70,7 +73,8 @@ def cut_into_runs(hits: DataFrame, max_hits: int) -> DataFrame:
         .withColumn("second", bucket_no("ts", SECOND))
     )
     seconds = moments.groupBy(*second).agg(F.sum("hits").alias("hits"))
-    offsets = seconds.select(*second, sum_before("hits", Window.partitionBy(*HOURLY_ANSWER).orderBy("second")).alias("offset"))
+    in_hour = Window.partitionBy(*HOURLY_ANSWER).orderBy("second")
+    offsets = seconds.select(*second, sum_before("hits", in_hour).alias("offset"))
     before = F.col("offset") + sum_before("hits", Window.partitionBy(*second).orderBy("ts"))
     runs_touched = F.expr(f"sequence(before DIV {max_hits} + 1, (before + hits - 1) DIV {max_hits} + 1)")
     share = F.expr(f"least(before + hits, run_no * {max_hits}) - greatest(before, (run_no - 1) * {max_hits})")

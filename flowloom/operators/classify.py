@@ -19,7 +19,17 @@ from flowloom.sources.builtin_rules import builtin_label_rules
 from flowloom.sources.rules import LabelRule, load_label_rules
 
 # IP protocols that name the application themselves.
-IP_PROTOCOLS = {1: "ICMP", 2: "IGMP", 47: "GRE", 50: "ESP", 51: "AH", 58: "ICMPv6", 89: "OSPF", 112: "VRRP", 132: "SCTP"}
+IP_PROTOCOLS = {
+    1: "ICMP",
+    2: "IGMP",
+    47: "GRE",
+    50: "ESP",
+    51: "AH",
+    58: "ICMPv6",
+    89: "OSPF",
+    112: "VRRP",
+    132: "SCTP",
+}
 
 # Domains whose own name does not say which service they belong to.
 SERVICE_DOMAINS = {
@@ -63,7 +73,9 @@ def classify_flows(
         evidence=F.coalesce(*[F.when(guess.isNotNull(), source) for source, guess in guesses.items()], F.lit("none")),
     )
     longest_first = sorted(services, key=len, reverse=True)
-    listed = _first_of((f"endswith('.' || host_name, {sql_text('.' + domain)})", services[domain]) for domain in longest_first)
+    listed = _first_of(
+        (f"endswith('.' || host_name, {sql_text('.' + domain)})", services[domain]) for domain in longest_first
+    )
     service = F.coalesce(listed, F.initcap(F.nullif(F.regexp_extract("host_name", _SITE_LABEL, 1), F.lit(""))))
     protocol = F.nullif(F.col("l7_protocol"), F.lit(UNKNOWN))
     return named.withColumn("service", service).select(
@@ -82,7 +94,8 @@ def with_applabel(metered: DataFrame, classify: bool) -> DataFrame:
 
 
 def _first_of(choices: Iterable[tuple[str, str]]) -> Column:
-    return F.expr(f"coalesce({', '.join([*(f'IF({test}, {sql_text(name)}, NULL)' for test, name in choices), sql_text(None)])})")
+    attempts = [f"IF({test}, {sql_text(name)}, NULL)" for test, name in choices]
+    return F.expr(f"coalesce({', '.join(attempts) or sql_text(None)})")
 
 
 def _port_owner(rules: Sequence[LabelRule], port: str) -> Column:
@@ -95,7 +108,8 @@ def _port_owner(rules: Sequence[LabelRule], port: str) -> Column:
 
 def _host_name() -> Column:
     request, label = F.col("spayload"), F.col("app_label")
-    labels = split_frames(cut(request, 12, 255), 2, lambda left: F.when(uint(left, 0) < 64, uint(left, 0) + 1))["frames"]
+    question = cut(request, 12, 255)
+    labels = split_frames(question, 2, lambda left: F.when(uint(left, 0) < 64, uint(left, 0) + 1))["frames"]
     name = (
         F.when(label == TLS_LABEL, server_name(client_hello(request)))
         .when(label == HTTP.app_label, F.regexp_extract(latin1(request), r"(?i)\nHost:[ \t]*([\w.-]+)[:\s]", 1))

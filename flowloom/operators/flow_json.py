@@ -55,7 +55,11 @@ PROFILES = {
     "cache": [key for key, column in KEY_COLUMNS.items() if "IPv6" not in key and column != "applabel"] + [LABEL_KEY],
 }
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unreadable"}
+STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unreadable",
+}
 
 # The text that from_json makes of an array, an object, a boolean or a number; it quotes an infinite one.
 _OTHER_TOKEN = r'\A(?:[\[{"]|(?:true|false|-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)\z)'
@@ -94,7 +98,8 @@ def _read_value(key: str) -> Column:
     if kind != "string":
         return parse_utc_millis(F.col(value)) if kind == "timestamp" else F.col(value)
     # from_json turns any token into text, so text that could have been another token gets a second look.
-    return F.expr(f"IF({value} RLIKE {sql_text(_OTHER_TOKEN)}, {_exact_value('try_parse_json(json_line)', key)}, {value})")
+    second_look = _exact_value("try_parse_json(json_line)", key)
+    return F.expr(f"IF({value} RLIKE {sql_text(_OTHER_TOKEN)}, {second_look}, {value})")
 
 
 def _exact_value(variant: str, key: str) -> str:

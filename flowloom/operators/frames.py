@@ -52,7 +52,9 @@ def decode_frames(frames: DataFrame) -> DataFrame:
     return kept.select("file_id", "frame_no", *packet, "fault", "file_name")
 
 
-def _datagram(ip: Column, header_bytes: Column, ip_bytes: Column, proto: Column, source: Column, destination: Column) -> Column:
+def _datagram(
+    ip: Column, header_bytes: Column, ip_bytes: Column, proto: Column, source: Column, destination: Column
+) -> Column:
     """The fields of an IP header, and the captured bytes after it; padding beyond its declared length is left out."""
     fields = F.struct(
         proto.alias("proto"),
@@ -67,7 +69,8 @@ def _datagram(ip: Column, header_bytes: Column, ip_bytes: Column, proto: Column,
 def _ipv4(ip: Column) -> Column:
     version_and_words = uint(ip, 0)
     is_first_fragment = uint(ip, 6, 2).bitwiseAND(0x1FFF) == 0
-    datagram = _datagram(ip, (version_and_words - 0x40) * 4, uint(ip, 2, 2), uint(ip, 9), cut(ip, 12, 4), cut(ip, 16, 4))
+    header_bytes = (version_and_words - 0x40) * 4
+    datagram = _datagram(ip, header_bytes, uint(ip, 2, 2), uint(ip, 9), cut(ip, 12, 4), cut(ip, 16, 4))
     return F.when(version_and_words.between(0x45, 0x4F) & is_first_fragment, datagram)
 
 

@@ -72,13 +72,17 @@ def reachable_after_attacks(flows: DataFrame, ports: Sequence[int] = REMOTE_ACCE
     Iteration n knows each host's earliest arrival over chains of up to n hops. Only hosts whose
     arrival just became earlier can open new hops, and each is one row, so hops are never paired.
     """
-    hops = materialize(_answered(flows.where(F.col("proto") == TCP), ports).select("saddr", "daddr", "stime", "is_attack"))
+    hops = materialize(
+        _answered(flows.where(F.col("proto") == TCP), ports).select("saddr", "daddr", "stime", "is_attack")
+    )
     arrivals, reached = hops.where("is_attack"), None
     for length in itertools.count(1):
         offers = arrivals.selectExpr("daddr AS addr", "stime AS reached_at", f"{length} AS min_hops")
         earliest = (offers if reached is None else offers.unionByName(reached)).groupBy("addr")
         improved = f"coalesce(min(reached_at) < min(IF(min_hops < {length}, reached_at, NULL)), true) AS improved"
-        merged = earliest.agg(F.min("reached_at").alias("reached_at"), F.min("min_hops").alias("min_hops"), F.expr(improved))
+        merged = earliest.agg(
+            F.min("reached_at").alias("reached_at"), F.min("min_hops").alias("min_hops"), F.expr(improved)
+        )
         hosts, frontier_bytes = materialize_and_measure(merged, F.sum(F.when(F.col("improved"), row_bytes(merged))))
         reached = hosts.drop("improved")
         if not frontier_bytes:

@@ -50,7 +50,9 @@ def merge_devices(rows: DataFrame, *also_by: str) -> DataFrame:
 def daily_answers(sightings: DataFrame) -> DataFrame:
     """Passive DNS rows for each UTC ``day`` on which an answer was seen."""
     seen = dns_answers(sightings).withColumn("day", utc_date("ts"))
-    rows = seen.selectExpr("day", *ANSWER, "ts AS first_seen", "ts AS last_seen", "1L AS hits", "0L AS days_seen", "ttl AS last_ttl")
+    rows = seen.selectExpr(
+        "day", *ANSWER, "ts AS first_seen", "ts AS last_seen", "1L AS hits", "0L AS days_seen", "ttl AS last_ttl"
+    )
     return merge_answers(rows, "day").withColumn("days_seen", F.expr("1L"))
 
 

@@ -56,7 +56,8 @@ def _verdict(rules: Sequence[LabelRule]) -> Column:
 
     def by_port(column: str) -> str:
         return _case(
-            (f"{column} IN ({', '.join(ports)})", first_match(owners, "port")) for owners, ports in ports_by_owners.items()
+            (f"{column} IN ({', '.join(ports)})", first_match(owners, "port"))
+            for owners, ports in ports_by_owners.items()
         )
 
     attempts = [first_match(signatures, "signature"), by_port("dport"), by_port("sport"), first_match(others, "scan")]

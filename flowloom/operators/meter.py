@@ -20,6 +20,7 @@ from flowloom.schemas import ddl
 # How many packets with payload have their direction recorded in ``spd``.
 TURNS_KEPT = 8
 
+_TALK = "struct<sid string, vlan bigint, proto bigint, a_addr string, a_port bigint, b_addr string, b_port bigint>"
 _PER_SIDE = {
     "pkts": "bigint",
     "bytes": "bigint",
@@ -36,7 +37,7 @@ _PER_SIDE = {
 TALLY = ddl(
     {
         "talk_hash": "bigint",
-        "talk": "struct<sid string, vlan bigint, proto bigint, a_addr string, a_port bigint, b_addr string, b_port bigint>",
+        "talk": _TALK,
         "segment": "struct<at bigint, id bigint>",
         "segment_closed": "boolean",
         "closed": "boolean",
@@ -70,9 +71,12 @@ def flow_payloads(packets: DataFrame, settings: MeterSettings = MeterSettings())
     )
 
 
-def tally_flows(packets: DataFrame, settings: MeterSettings = MeterSettings(), open_flows: DataFrame | None = None) -> DataFrame:
+def tally_flows(
+    packets: DataFrame, settings: MeterSettings = MeterSettings(), open_flows: DataFrame | None = None
+) -> DataFrame:
     """One tally per flow. ``open_flows`` are rows of an earlier result that these packets may continue."""
-    pieces = _add_up(_packet_tallies(assign_flows(packets, settings, open_flows)), [*FLOW, "slice"], settings).drop("slice")
+    singles = _packet_tallies(assign_flows(packets, settings, open_flows))
+    pieces = _add_up(singles, [*FLOW, "slice"], settings).drop("slice")
     if open_flows is not None:
         pieces = pieces.unionByName(open_flows.select(*pieces.columns))
     segment = Window.partitionBy(*SEGMENT)
@@ -155,7 +159,8 @@ def flow_records(tallies: DataFrame, cut_short: Column | bool = False) -> DataFr
         *[f"IF(first.from_b, a_{name}, b_{name}) AS d{name}" for name in ("addr", "port", *_PER_SIDE)],
         f"IF(first.from_b, ~turns_of_b & (shiftleft(1, int(least(turns, {TURNS_KEPT}))) - 1), turns_of_b) AS replies",
     )
-    reason = F.when(F.col("closed"), "close").when(F.col("continued"), "active").when(F.lit(cut_short), "eof").otherwise("idle")
+    timeout = F.when(F.col("continued"), "active").when(F.lit(cut_short), "eof").otherwise("idle")
+    reason = F.when(F.col("closed"), "close").otherwise(timeout)
     return oriented.select(
         F.expr("first.id AS first_packet_id"),
         "sid",

@@ -70,10 +70,12 @@ def follow_aliases(sightings: DataFrame) -> DataFrame:
     one ends no further chain, no longer chain exists, and the aliases left over lead into loops.
     """
     latest = dns_answers(sightings).where(F.col("rr_type") == CNAME).groupBy(F.col("rr_name").alias("alias_name"))
-    walks = latest.agg(F.min(_newest_first(F.lower("rr_value")))["text"].alias("target")).selectExpr("*", "1 AS hops", "false AS ended")
+    targets = latest.agg(F.min(_newest_first(F.lower("rr_value")))["text"].alias("target"))
+    walks = targets.selectExpr("*", "1 AS hops", "false AS ended")
     still_open = None
     while True:
-        walks, (size, now_open) = materialize_and_measure(walks, F.struct(F.sum(row_bytes(walks)), F.expr("count_if(NOT ended)")))
+        progress = F.struct(F.sum(row_bytes(walks)), F.expr("count_if(NOT ended)"))
+        walks, (size, now_open) = materialize_and_measure(walks, progress)
         if now_open in (0, still_open):
             break
         still_open = now_open

@@ -8,7 +8,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowloom.functions.addresses import fill_host_bits, ip_key, ip_version, ipv4_number, ipv4_octets, ipv6_key, is_private
+from flowloom.functions.addresses import (
+    fill_host_bits,
+    ip_key,
+    ip_version,
+    ipv4_number,
+    ipv4_octets,
+    ipv6_key,
+    is_private,
+)
 from flowloom.functions.binary import first_where
 from flowloom.operators.scaling import Lookup, evaluate_once
 
@@ -140,22 +148,26 @@ class PrefixIndex:
         for name in addresses:
             pages = self._pages.rows.toDF(*[f"{name}_{column}" for column in ("page_no", *self.names)])
             paged = Lookup(pages, self._pages.size).join_to(paged, [f"{name}_page_no"], "left")
-        matched = paged.withColumns({name: F.struct(*[best(name, table) for table in self.names]) for name in addresses})
-        return matched.drop(*[f"{name}_{part}" for name in addresses for part in ("position", "key", "page_no", *self.names)])
+        matches = {name: F.struct(*[best(name, table) for table in self.names]) for name in addresses}
+        used_up = [f"{name}_{part}" for name in addresses for part in ("position", "key", "page_no", *self.names)]
+        return paged.withColumns(matches).drop(*used_up)
 
 
 def with_parent_networks(prefixes: DataFrame) -> DataFrame:
     """The valid networks as ranges, each with ``parent_network``, the longest other one that contains it."""
     index = PrefixIndex({"parent": prefixes}, {"parent": ["network"]})
     first = F.col("first_key")
-    located = prefix_ranges(prefixes).withColumns({"start_position": _position(F.col("ip_version"), first), "start_key": first})
+    located = prefix_ranges(prefixes).withColumns(
+        {"start_position": _position(F.col("ip_version"), first), "start_key": first}
+    )
     matched = index.match(located, ["start"], shorter_than=F.col("prefix_len"))
     return matched.withColumn("parent_network", F.col("start.parent.network")).drop("start")
 
 
 def address_census(flows: DataFrame) -> DataFrame:
     """Every address text of the flows once, with its key, version, privacy and number of uses."""
-    uses = flows.select(F.explode(F.array("saddr", "daddr")).alias("addr")).groupBy("addr").agg(F.count("*").alias("uses"))
+    endpoints = flows.select(F.explode(F.array("saddr", "daddr")).alias("addr"))
+    uses = endpoints.groupBy("addr").agg(F.count("*").alias("uses"))
     addr = F.col("addr")
     return uses.withColumn("ip_key", ip_key(addr)).select(
         "addr", ip_version(F.col("ip_key")).alias("ip_version"), "ip_key", is_private(addr).alias("is_private"), "uses"

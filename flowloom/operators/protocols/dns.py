@@ -36,7 +36,7 @@ LAYOUTS = {
     NSEC: (0, 1, None),
 }
 
-_RECORDS = "array<struct<rr_section: int, rr_name: string, rr_type: int, ttl: bigint, texts: array<string>, data: binary>>"
+_RECORDS = "array<struct<rr_section int, rr_name string, rr_type int, ttl bigint, texts array<string>, data binary>>"
 _MALFORMED = (ValueError, IndexError, struct.error)
 
 

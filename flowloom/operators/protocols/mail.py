@@ -35,7 +35,10 @@ def _mails(sessions: DataFrame) -> DataFrame:
     """One row per mail, with its ``content`` and all ``commands`` that came before it."""
     text = sessions.select("flow_id", F.replace(latin1("spayload"), F.lit("\r\n"), F.lit(EOL)).alias("text"))
     parts = evaluate_once(
-        text, dialogs=_find_all("text", _MAIL, 1), contents=_find_all("text", _MAIL, 2), ends=_find_all("text", _MAIL, 3)
+        text,
+        dialogs=_find_all("text", _MAIL, 1),
+        contents=_find_all("text", _MAIL, 2),
+        ends=_find_all("text", _MAIL, 3),
     )
     return parts.selectExpr("*", "posexplode(contents) AS (index, content)").selectExpr(
         "flow_id",
@@ -51,15 +54,10 @@ def mail_messages(sessions: DataFrame, excluded_headers: Sequence[str] = EXCLUDE
 
     Headers whose name starts with one of ``excluded_headers``, in any case, are left out.
     """
-    mails = _mails(sessions).withColumns(
-        {
-            "envelope": F.regexp_replace("commands", rf"(?is)\A.*{_LINE_START}(?=MAIL FROM:)", ""),
-            "fields": F.transform(
-                _find_all(_unfold(F.regexp_extract("content", rf"\A(?:[^{EOL}]++{EOL})*+", 0)), f"{_LINE_START}([^:{EOL}]*+:[^{EOL}]*+)"),
-                _split_header,
-            ),
-        }
-    )
+    since_last_sender = F.regexp_replace("commands", rf"(?is)\A.*{_LINE_START}(?=MAIL FROM:)", "")
+    head = _unfold(F.regexp_extract("content", rf"\A(?:[^{EOL}]++{EOL})*+", 0))
+    fields = F.transform(_find_all(head, f"{_LINE_START}([^:{EOL}]*+:[^{EOL}]*+)"), _split_header)
+    mails = _mails(sessions).withColumns({"envelope": since_last_sender, "fields": fields})
     mail_from = F.regexp_extract("envelope", rf"(?i)\AMAIL FROM:([^{EOL}]*)", 1)
     size = F.regexp_extract(F.regexp_replace(mail_from, "<[^>]*>", " "), r"(?i)(?<![^ \t])SIZE=([0-9]+)", 1)
     excluded = rf"(?i)\A(?:{'|'.join(map(re.escape, excluded_headers)) or '(?!)'})"

@@ -56,7 +56,8 @@ def decode_openings(payloads: DataFrame) -> DataFrame:
     """One row per flow: banners, agreed algorithms, host key and fingerprints, each null if it was not seen."""
     up_to_banner = r"\A(?:(?!SSH-)[^\n]*+\n)*+SSH-[^\n]*+\n"
     rows = evaluate_once(
-        payloads, **{f"{role}_greeting": F.regexp_extract(latin1(side), up_to_banner, 0) for role, side in SIDES.items()}
+        payloads,
+        **{f"{role}_greeting": F.regexp_extract(latin1(side), up_to_banner, 0) for role, side in SIDES.items()},
     )
     rows = evaluate_once(
         rows, **{f"{role}_messages": _messages(F.col(side), F.col(f"{role}_greeting")) for role, side in SIDES.items()}

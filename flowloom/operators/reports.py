@@ -53,7 +53,8 @@ def traffic_per_window(flows: DataFrame, length: timedelta = HOUR, slide: timede
         raise ValueError("the window length must be a multiple of the slide")
     panes = flows.groupBy("sid", "proto", bucket_no("stime", slide).alias("pane")).agg(*traffic_totals())
     windows = panes.withColumn("first_pane", F.expr(f"explode(sequence(pane - {length // slide - 1}, pane))"))
-    return windows.groupBy("sid", "proto", bucket_time(F.col("first_pane"), slide).alias("window_start")).agg(*summed_totals())
+    window_start = bucket_time(F.col("first_pane"), slide).alias("window_start")
+    return windows.groupBy("sid", "proto", window_start).agg(*summed_totals())
 
 
 def link_load(flows: DataFrame, every: timedelta = 5 * MINUTE) -> DataFrame:
@@ -118,7 +119,11 @@ def largest_destinations(flows: DataFrame, tagger: EndpointTagger | None = None,
     totals = (
         tagged.where("dasn != 0 OR dasnorg != '' OR dcountry != ''")
         .groupBy("applabel", *destination)
-        .agg(F.sum("sbytes").alias("bytes_sent"), F.count("*").alias("flow_count"), F.count_distinct("saddr").alias("sources"))
+        .agg(
+            F.sum("sbytes").alias("bytes_sent"),
+            F.count("*").alias("flow_count"),
+            F.count_distinct("saddr").alias("sources"),
+        )
     )
     ranked = top_per_group(totals, ["applabel"], [F.desc("bytes_sent"), *map(F.asc, destination)], k)
     return ranked.select("applabel", "rank_no", *destination, "bytes_sent", "flow_count", "sources")
@@ -130,9 +135,11 @@ def breakdown(flows: DataFrame, dimensions: Sequence[str] = ("sid", "applabel",
     A plain rollup with two distinct counts would copy every flow a dozen times. Here flows first
     shrink to one row per group, role and host, and only those rows are rolled up.
     """
-    roles = flows.select(*dimensions, flow_bytes().alias("bytes"), flow_packets().alias("packets"), "saddr", "daddr").selectExpr(
+    roles = flows.withColumns({"bytes": flow_bytes(), "packets": flow_packets()}).selectExpr(
         *dimensions,
-        f"stack(2, true, saddr, 1L, bytes, packets, false, daddr, 0L, 0L, 0L) AS (is_source, host, {', '.join(TOTALS)})",
+        f"""stack(2,
+            true, saddr, 1L, bytes, packets,
+            false, daddr, 0L, 0L, 0L) AS (is_source, host, {", ".join(TOTALS)})""",
     )
     hosts = roles.groupBy("is_source", "host", *dimensions).agg(*summed_totals())
     levels = [["is_source", "host", *dimensions[:depth]] for depth in range(len(dimensions) + 1)]
@@ -143,7 +150,11 @@ def breakdown(flows: DataFrame, dimensions: Sequence[str] = ("sid", "applabel",
     return (
         rolled_up.unionByName(nothing, allowMissingColumns=True)
         .groupBy("detail", *dimensions)
-        .agg(*summed_totals(), F.expr("count_if(is_source) AS sources"), F.expr("count_if(NOT is_source) AS destinations"))
+        .agg(
+            *summed_totals(),
+            F.expr("count_if(is_source) AS sources"),
+            F.expr("count_if(NOT is_source) AS destinations"),
+        )
     )
 
 
@@ -152,7 +163,9 @@ def estimate_hosts(flows: DataFrame) -> DataFrame:
 
     Each day is one HyperLogLog sketch, and a week is the union of seven, so flows are read once.
     """
-    endpoints = flows.select("sid", utc_date("stime").alias("day"), F.posexplode(F.array("saddr", "daddr")).alias("side", "host"))
+    endpoints = flows.select(
+        "sid", utc_date("stime").alias("day"), F.posexplode(F.array("saddr", "daddr")).alias("side", "host")
+    )
     days = endpoints.groupBy("sid", "day").agg(
         F.expr("count_if(side = 0) AS flows"), F.hll_sketch_agg(F.xxhash64("host"), DISTINCT_SKETCH_BITS).alias("hosts")
     )
@@ -192,7 +205,8 @@ def heavy_services(flows: DataFrame, min_share: float = 0.005, tolerance: float
     most_reported = math.ceil(1 / (min_share - tolerance))
     tracked = max(math.ceil(10 / tolerance), most_reported)
     sketch = flows.selectExpr(
-        "count(*) AS flows", f"approx_top_k(concat(proto, ' ', dport, ' ', daddr), {most_reported}, {tracked}) AS services"
+        "count(*) AS flows",
+        f"approx_top_k(concat(proto, ' ', dport, ' ', daddr), {most_reported}, {tracked}) AS services",
     )
     services = sketch.selectExpr("flows", "inline(services)").where(F.col("count") >= threshold * F.col("flows"))
     return services.withColumn("parts", F.split("item", " ", 3)).selectExpr(

@@ -69,7 +69,8 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
     tasks = shuffle_tasks(facts)
     salts = SALTS_PER_TASK * tasks
     key_hash = F.xxhash64(*keys)
-    total, frequent = facts.select(F.count("*"), F.call_function("approx_top_k", key_hash, F.lit(MOST_HOT_KEYS))).first()
+    sketch = F.call_function("approx_top_k", key_hash, F.lit(MOST_HOT_KEYS))
+    total, frequent = facts.select(F.count("*"), sketch).first()
     is_hot = key_hash.isin([key["item"] for key in frequent if key["count"] * tasks > total])
     # Salting by input partition also spreads rows that are exact copies, and repeats when a task is rerun.
     salted = facts.withColumn("salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))

@@ -112,7 +112,8 @@ def _was_closed() -> Column:
 def _summarize_slices(keyed: DataFrame) -> DataFrame:
     """One row per slice. An ``undecided`` opener starts a segment only if the slice inherits a closed one."""
     # Packets that neither open nor close matter only for their times, and shrink to one row before the shuffle.
-    events = keyed.groupBy(*SLICE, "opens", "closes", F.expr("IF(closes IS NULL, NULL, struct(mark.at, mark.id)) AS event"))
+    event = F.expr("IF(closes IS NULL, NULL, struct(mark.at, mark.id)) AS event")
+    events = keyed.groupBy(*SLICE, "opens", "closes", event)
     return (
         events.agg(F.min("mark.at").alias("first_at"), F.max("mark.at").alias("last_at"))
         .withColumnRenamed("event", "mark")
@@ -153,7 +154,9 @@ def number_packets(packets: DataFrame, settings: MeterSettings = MeterSettings()
     in_flow = Window.partitionBy(*FLOW).orderBy("slice")
     pieces = assigned.groupBy(*piece).agg(F.min("mark").alias("first"), F.count("*").alias("packets"))
     offsets = pieces.select(
-        *piece, F.first("first").over(rows_so_far(in_flow)).alias("opening"), sum_before("packets", in_flow).alias("before")
+        *piece,
+        F.first("first").over(rows_so_far(in_flow)).alias("opening"),
+        sum_before("packets", in_flow).alias("before"),
     )
     return assigned.join(offsets, piece).select(
         F.expr("mark.id AS packet_id"),

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from flowloom.functions.flows import flow_bytes, flow_packets
 from flowloom.functions.times import MINUTE, bucket_no, micros, micros_between, utc_date
-from flowloom.operators.scaling import rows_so_far
+from flowloom.operators.scaling import Lookup, rows_so_far
 from flowloom.schemas import FLOW_RECORD
 
 CONNECTION = ["sport", "sid", "vlan", "proto", "saddr", "daddr", "dport"]
+SESSION = "flow_id sid saddr daddr dport stime ltime reason records total_bytes total_packets".split()
 
 # The longest stretch of one connection or sensor that a task puts in order.
 SLICE = 10 * MINUTE
@@ -32,22 +33,22 @@ def drop_replays(flows: DataFrame) -> DataFrame:
         F.count("*").alias("copies"),
         F.max("ingest_ts").alias("last_ingest_ts"),
     )
-    return kept.select(*[name if name in record else f"kept.{name}" for name in flows.columns], "copies", "last_ingest_ts")
+    return kept.select(
+        *[name if name in record else f"kept.{name}" for name in flows.columns], "copies", "last_ingest_ts"
+    )
 
 
 def stitch_sessions(flows: DataFrame, max_gap: timedelta = timedelta(seconds=300)) -> DataFrame:
     """Rejoin the records of a connection that the active timeout cut apart; replays count once.
 
-    Records are first joined within time slices. Only a slice's first and last piece can then belong
+    Few connections were ever cut; the records of all others are whole sessions already. Those of
+    the few are first joined within time slices. Only a slice's first and last piece can then belong
     to a longer session, so at most two rows per slice meet in the connection's own window.
     """
-    details = F.struct("flow_id", "ltime", "reason", flow_bytes().alias("total_bytes"), flow_packets().alias("total_packets"))
-    records = (
-        flows.groupBy("stime", *CONNECTION)
-        .agg(F.min(details).alias("record"))
-        .selectExpr(*CONNECTION, "stime", "record.*", "record.ltime AS paused_at", "1L AS records")
-        .withColumn("slice", bucket_no("stime", SLICE))
-    )
+    cut_connections = Lookup.of(flows.where("reason = 'active'").select(*CONNECTION).distinct())
+    whole = _distinct_records(cut_connections.join_to(flows, CONNECTION, "left_anti"))
+    cut = _distinct_records(cut_connections.join_to(flows, CONNECTION, "left_semi"))
+    records = cut.withColumn("slice", bucket_no("stime", SLICE))
     in_slice = Window.partitionBy(*CONNECTION, "slice").orderBy("stime")
     at_edge = F.lag("stime").over(in_slice).isNull() | F.lead("stime").over(in_slice).isNull()
     marked = records.withColumns({"continues": _continues(in_slice, max_gap), "at_edge": at_edge})
@@ -58,9 +59,15 @@ def stitch_sessions(flows: DataFrame, max_gap: timedelta = timedelta(seconds=300
     marked = pieces.withColumn("finished", F.when(~F.col("at_edge"), F.col("stime"))).withColumn(
         "continues", crosses_slices & _continues(in_connection, max_gap)
     )
-    return _join_pieces(marked, "finished").select(
-        *"flow_id sid saddr daddr dport stime ltime reason records total_bytes total_packets".split()
+    return _join_pieces(marked, "finished").select(*SESSION).unionByName(whole.select(*SESSION))
+
+
+def _distinct_records(flows: DataFrame) -> DataFrame:
+    totals = flow_bytes().alias("total_bytes"), flow_packets().alias("total_packets")
+    firsts = flows.groupBy("stime", *CONNECTION).agg(
+        F.min(F.struct("flow_id", "ltime", "reason", *totals)).alias("record")
     )
+    return firsts.selectExpr(*CONNECTION, "stime", "record.*", "record.ltime AS paused_at", "1L AS records")
 
 
 def _continues(in_order: WindowSpec, max_gap: timedelta) -> Column:
@@ -91,7 +98,8 @@ def feed_health(flows: DataFrame, late_after: timedelta = timedelta(seconds=600)
     """
     delay = micros_between("ltime", "ingest_ts")
     implausible = F.expr(
-        "ltime < stime OR greatest(sport, dport) > 65535 OR least(sport, dport, sbytes, dbytes, sdata, ddata, spkts, dpkts) < 0"
+        "ltime < stime OR greatest(sport, dport) > 65535 "
+        "OR least(sport, dport, sbytes, dbytes, sdata, ddata, spkts, dpkts) < 0"
     )
     moments = flows.groupBy("sid", "stime").agg(
         F.count("*").alias("flow_count"),

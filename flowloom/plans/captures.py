@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import logging
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from flowloom.operators.meter import meter_packets
 from flowloom.operators.sessionize import MeterSettings
 from flowloom.plans.ingest import ingest_files
 from flowloom.schemas import FLOW_RECORD, PACKET, ddl
-from flowloom.sources.captures import capture_frames, read_capture_files
+from flowloom.sources.captures import CaptureFiles
 from flowloom.sources.sinks import append_once
 from flowloom.sources.spool import spool_pattern, write_spool
 from flowloom.sources.storage import escape_glob
@@ -47,25 +48,26 @@ class CaptureRun:
         self._spark = spark
         self._settings = settings
         self._classify = classify
-        self._files = read_capture_files(spark, captures, sensor_id, file_id)
-        identity = "\n".join([sensor_id or "", *sorted(self._files.inputFiles())])
+        self._files = CaptureFiles(spark, captures, sensor_id, file_id)
+        identity = "\n".join([sensor_id or "", *self._files.uris])
         self.name = f"captures-{hashlib.sha256(identity.encode()).hexdigest()[:16]}"
         self.folder = f"{output}/{self.name}"
 
+    @cached_property
     def _decoded(self) -> DataFrame:
         """Packets and file faults, written side by side so that the captures are read once."""
         folder = f"{self.folder}/packets"
-        rows = decode_frames(capture_frames(self._files)).withColumn("kind", F.expr("IF(fault IS NULL, 'packet', 'fault')"))
+        rows = decode_frames(self._files.frames()).withColumn("kind", F.expr("IF(fault IS NULL, 'packet', 'fault')"))
         append_once(rows, folder, self.name, partition_by=["kind"])
         return self._spark.read.schema(rows.schema).parquet(escape_glob(folder))
 
     def faults(self) -> DataFrame:
         """The files that could not be read to their end, with the ``fault`` and the ``frame_no`` it struck at."""
-        return self._decoded().where("kind = 'fault'").select("file_id", "sid", "file_name", "fault", "frame_no")
+        return self._decoded.where("kind = 'fault'").select("file_id", "sid", "file_name", "fault", "frame_no")
 
     def packets(self) -> DataFrame:
         """Write the packet table and return it. Faulty files are logged and give the packets before their fault."""
-        decoded = self._decoded()
+        decoded = self._decoded
         if faulty := decoded.where("kind = 'fault'").count():
             log.warning("%d capture files are unreadable or cut off; see %s/packets/kind=fault", faulty, self.folder)
         return decoded.where("kind = 'packet'").select(*FIRST_FRAME, *PACKET)
@@ -88,4 +90,6 @@ class CaptureRun:
         """Export the flows as spool files, ingest those into the table, and return the account of their lines."""
         spool = f"{self.folder}/spool"
         write_spool(format_flow_lines(self.flows()), spool, self.name)
-        return ingest_files(self._spark, spool_pattern(spool), table, None, asn_prefixes, country_prefixes, models, batch=self.name)
+        return ingest_files(
+            self._spark, spool_pattern(spool), table, None, asn_prefixes, country_prefixes, models, batch=self.name
+        )

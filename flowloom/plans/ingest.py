@@ -27,7 +27,9 @@ class BadLineError(ValueError):
     """A spool line was rejected while ``on_error`` was ``fail``."""
 
 
-def quarantine_rejects(parsed: DataFrame, quarantine: str, batch: str | None = None, on_error: str = "quarantine") -> None:
+def quarantine_rejects(
+    parsed: DataFrame, quarantine: str, batch: str | None = None, on_error: str = "quarantine"
+) -> None:
     """Append the rejected lines, with their text and fault, to a table, or in ``fail`` mode raise at the first."""
     if on_error not in ERROR_MODES:
         raise ValueError(f"on_error must be one of {ERROR_MODES}, not {on_error!r}")
@@ -133,5 +135,6 @@ def consume_spool(
     consumer = FileConsumer(spark, f"{loader.ledger}/_journal", store, retire)
     batches = consumer.resume()
     waiting = [entry.path for entry in Storage(spark).glob(pattern) if not entry.is_folder and not entry.is_hidden]
-    batches += [consumer.consume(waiting[start : start + files_per_batch]) for start in range(0, len(waiting), files_per_batch)]
+    for start in range(0, len(waiting), files_per_batch):
+        batches.append(consumer.consume(waiting[start : start + files_per_batch]))
     return loader.accounts(batches)

@@ -75,7 +75,9 @@ def compact_dates(spark: SparkSession, table: str, retire: Retire, target_bytes:
 
     consumer = FileConsumer(spark, f"{table}/_compactions", rewrite, retire)
     consumer.resume()
-    scattered = [file.path for files in small_files().values() if len(files) >= 2 * files_needed(files) for file in files]
+    scattered = [
+        file.path for files in small_files().values() if len(files) >= 2 * files_needed(files) for file in files
+    ]
     if scattered:
         consumer.consume(scattered)
     return len(scattered)
@@ -101,7 +103,9 @@ def update_passive_dns(sightings: DataFrame, folder: str, before: date | None =
     return _merge_days(table, histories.daily_answers(sightings), histories.merge_answers, before)
 
 
-def _merge_days(table: VersionedTable, daily: DataFrame, merge: Callable[[DataFrame], DataFrame], before: date | None) -> DataFrame:
+def _merge_days(
+    table: VersionedTable, daily: DataFrame, merge: Callable[[DataFrame], DataFrame], before: date | None
+) -> DataFrame:
     """Upsert each unmerged ``day`` in order. The input is read once, however many days it holds."""
     spark = daily.sparkSession
     pending = daily.where(~F.col("day").isin(*map(date.fromisoformat, table.batches)))
@@ -123,7 +127,8 @@ def publish_prefix_ranges(prefixes: DataFrame, folder: str) -> DataFrame:
     """
     networks = parse_networks(prefixes).groupBy("is_valid", "ip_version", "first_key", "prefix_len")
     counted = networks.agg(F.count("*").alias("rows"), F.min("network").alias("example"))
-    invalid, repeated = counted.selectExpr("sum(IF(is_valid, 0, rows))", "min(IF(is_valid AND rows > 1, example, NULL))").first()
+    summary = counted.selectExpr("sum(IF(is_valid, 0, rows))", "min(IF(is_valid AND rows > 1, example, NULL))")
+    invalid, repeated = summary.first()
     if repeated:
         raise ValueError(f"network {repeated} comes more than once")
     if invalid:

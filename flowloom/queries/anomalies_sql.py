@@ -5,7 +5,8 @@ from __future__ import annotations
 _FEATURES = """list_concat(
     [ln(1 + greatest(amount, 0)::DOUBLE) FOR amount IN [sbytes, dbytes, spkts, dpkts, sdata, ddata, siat, diat]],
     [sentropy, dentropy, ln(1 + greatest(epoch_ms(ltime) - epoch_ms(stime), 0)), proto, sport, dport],
-    [len(list_intersect(string_split(flags, ''), string_split('FSRPAUEC', ''))) FOR flags IN [sitcp || sutcp, ditcp || dutcp]]
+    [len(list_intersect(string_split(flags, ''), string_split('FSRPAUEC', '')))
+        FOR flags IN [sitcp || sutcp, ditcp || dutcp]]
 )::DOUBLE[]"""
 
 
@@ -13,7 +14,8 @@ def scored(flows: str) -> str:
     """A relation of flows with ``model_name``, ``score`` and ``has_model`` added."""
     return f"""
     WITH standardized AS (
-        SELECT flow AS record, models.*, [IF(stds[n] != 0, (features[n] - means[n]) / stds[n], 0) FOR n IN range(1, 17)] AS z
+        SELECT flow AS record, models.*,
+            [IF(stds[n] != 0, (features[n] - means[n]) / stds[n], 0) FOR n IN range(1, 17)] AS z
         FROM (SELECT *, {_FEATURES} AS features FROM {flows}) flow LEFT JOIN anomaly_models models USING (sid)),
     encoded AS (
         SELECT record, model_name, memory_rows,
@@ -21,7 +23,8 @@ def scored(flows: str) -> str:
         FROM standardized),
     measured AS (
         SELECT record, model_name,
-            list_sort([list_sum([abs(pair[1] - pair[2]) FOR pair IN list_zip(entry, encoding)]) FOR entry IN memory_rows]) AS d
+            list_sort([list_sum([abs(pair[1] - pair[2]) FOR pair IN list_zip(entry, encoding)])
+                FOR entry IN memory_rows]) AS d
         FROM encoded),
     weighed AS (SELECT *, (d[1] + 0.5 * d[2] + 0.25 * d[3]) / 1.75 AS distance FROM measured)
     SELECT record.*, coalesce(model_name, '') AS model_name, IF(distance >= 1e-9, distance, 0) AS score,
@@ -36,7 +39,8 @@ FEATURE_VECTORS = f"SELECT flow_id, sid, {_FEATURES} AS features FROM flows"
 FEATURE_PROFILES = f"""
 SELECT sid, feature_no, count(*) AS flow_count, avg(value) AS mean_value,
     IF(count(DISTINCT value) = 1, 0, stddev_pop(value)) AS std_value, min(value) AS min_value, max(value) AS max_value
-FROM (SELECT sid, unnest(range(1, 17))::INT AS feature_no, unnest({_FEATURES}) AS value FROM flows WHERE is_attack IS NOT true)
+FROM (SELECT sid, unnest(range(1, 17))::INT AS feature_no, unnest({_FEATURES}) AS value
+    FROM flows WHERE is_attack IS NOT true)
 GROUP BY ALL"""
 
 SCORES = f"SELECT flow_id, sid, model_name, score FROM ({_SCORED})"
@@ -48,11 +52,14 @@ FROM ({_SCORED}) WHERE has_model QUALIFY rank_no <= 20"""
 
 AGREEMENT_WITH_VERDICTS = f"""
 WITH ranked AS (
-    SELECT *, rank() OVER (PARTITION BY sid ORDER BY level) + (count(*) OVER (PARTITION BY sid, level) - 1) / 2 AS mid_rank
+    SELECT *, rank() OVER (PARTITION BY sid ORDER BY level)
+        + (count(*) OVER (PARTITION BY sid, level) - 1) / 2 AS mid_rank
     FROM (SELECT sid, is_attack, round(score, 6) AS level FROM ({_SCORED}) WHERE has_model AND is_attack IS NOT NULL))
 SELECT sid, count(*) AS reviewed, count(*) FILTER (is_attack) AS attacks,
-    count(*) FILTER (level >= 8 AND is_attack) AS true_alerts, count(*) FILTER (level >= 8 AND NOT is_attack) AS false_alerts,
-    true_alerts / nullif(true_alerts + false_alerts, 0) AS alert_precision, true_alerts / nullif(attacks, 0) AS alert_recall,
+    count(*) FILTER (level >= 8 AND is_attack) AS true_alerts,
+        count(*) FILTER (level >= 8 AND NOT is_attack) AS false_alerts,
+    true_alerts / nullif(true_alerts + false_alerts, 0) AS alert_precision,
+        true_alerts / nullif(attacks, 0) AS alert_recall,
     (sum(mid_rank) FILTER (is_attack) - attacks * (attacks + 1) / 2) / nullif(attacks * (reviewed - attacks), 0) AS auc
 FROM ranked GROUP BY sid"""
 
@@ -60,7 +67,8 @@ INCIDENTS = f"""
 WITH alerts AS (
     SELECT *, stime > lag(stime) OVER (PARTITION BY sid, saddr ORDER BY stime) + INTERVAL 30 MINUTES AS after_gap
     FROM ({_SCORED}) WHERE round(score, 6) >= 8),
-numbered AS (SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY sid, saddr ORDER BY stime) AS incident FROM alerts)
+numbered AS (SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY sid, saddr ORDER BY stime) AS incident
+    FROM alerts)
 SELECT sid, saddr, min(stime) AS started, max(stime) AS ended, count(*) AS alerts, count(DISTINCT daddr) AS peers,
     first(flow_id ORDER BY round(score, 6) DESC, flow_id) AS peak_flow_id,
     first(score ORDER BY round(score, 6) DESC, flow_id) AS peak_score

@@ -18,7 +18,9 @@ def _labelled(spark: SparkSession, data_dir: str, label: int) -> DataFrame:
     return label_payloads(payloads, stored_label_rules(spark, data_dir), only=[label])
 
 
-def smtp_messages(spark: SparkSession, data_dir: str, excluded_headers: tuple[str, ...] = mail.EXCLUDED_HEADERS) -> DataFrame:
+def smtp_messages(
+    spark: SparkSession, data_dir: str, excluded_headers: tuple[str, ...] = mail.EXCLUDED_HEADERS
+) -> DataFrame:
     """One row per mail, with its envelope, subject and headers."""
     return mail.mail_messages(_labelled(spark, data_dir, SMTP_LABEL), excluded_headers)
 

@@ -18,7 +18,8 @@ gaps AS (
 starts AS (
     SELECT *, after_gap OR opens
         AND max(n) FILTER (closes) OVER earlier >= max(n) FILTER (opens OR after_gap) OVER earlier AS starts_segment
-    FROM gaps WINDOW earlier AS (PARTITION BY conversation ORDER BY n ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+    FROM gaps WINDOW earlier AS (PARTITION BY conversation ORDER BY n
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
 segments AS (
     SELECT *, max(n) FILTER (starts_segment) OVER so_far AS segment,
         (epoch_us(ts) - epoch_us(max(ts) FILTER (starts_segment) OVER so_far)) // 1800000000 AS period

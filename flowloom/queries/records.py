@@ -54,7 +54,8 @@ def load_prefix_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_asn(spark: SparkSession, data_dir: str) -> DataFrame:
     """The autonomous system and organization of both endpoints of every flow."""
     tagger = EndpointTagger(asn_prefixes=load_table(spark, data_dir, "asn_prefixes"))
-    return tagger.tag(load_table(spark, data_dir, "flows", spread=True)).select("flow_id", "sasn", "sasnorg", "dasn", "dasnorg")
+    flows = load_table(spark, data_dir, "flows", spread=True)
+    return tagger.tag(flows).select("flow_id", "sasn", "sasnorg", "dasn", "dasnorg")
 
 
 def enrich_country(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,13 +12,18 @@ _PRIVATE_STARTS = ["10.", "192.168.", *(f"172.{second}." for second in range(16,
 _IS_PRIVATE = "(" + " OR ".join(f"starts_with(addr, '{start}')" for start in _PRIVATE_STARTS) + ")"
 
 
+def _addresses(flows: str) -> str:
+    return f"SELECT addr, count(*) AS uses FROM (SELECT unnest([saddr, daddr]) AS addr FROM {flows}) GROUP BY addr"
+
+
 def _with_keys(addresses: str) -> str:
     """Add ``ip_key`` and ``ip_version`` to a relation with an ``addr``, by splitting it into lists."""
     return f"""
     WITH tails AS (
         SELECT *, IF(contains(addr, ':'), addr, '::ffff:' || addr) AS long_form,
             string_split(split_part(addr, ':', -1), '.') AS octets,
-            len(octets) = 4 AND list_bool_and([n IS NOT DISTINCT FROM try_cast(n AS UTINYINT)::TEXT FOR n IN octets]) AS dotted,
+            len(octets) = 4
+                AND list_bool_and([n IS NOT DISTINCT FROM try_cast(n AS UTINYINT)::TEXT FOR n IN octets]) AS dotted,
             [printf('%02x', try_cast(n AS UTINYINT)) FOR n IN octets] AS pairs
         FROM ({addresses})),
     halves AS (
@@ -39,12 +44,12 @@ def _with_keys(addresses: str) -> str:
 
 
 def _ranges(prefixes: str) -> str:
-    def filled(digit: str) -> str:
-        host_mask = "(15 >> least(greatest(bits - 4 * n, 0), 4))"
-        return f"array_to_string([printf('%x', ('0x' || ip_key[n + 1])::INT {digit.format(host_mask)}) FOR n IN range(32)], '')"
+    def filled(masking: str, digit: str) -> str:
+        edge = f"printf('%x', ('0x' || (ip_key || '0')[bits // 4 + 1])::INT {masking})"
+        return f"rpad(ip_key[:bits // 4] || {edge}, 32, '{digit}')"
 
     return f"""
-    SELECT *, {filled("& (15 - {})")} AS first_key, {filled("| {}")} AS last_key FROM (
+    SELECT *, {filled("& (240 >> bits % 4)", "0")} AS first_key, {filled("| (15 >> bits % 4)", "f")} AS last_key FROM (
         SELECT * REPLACE (IF(contains(network, ':'), 6, 4) AS ip_version),
             try_cast(split_part(network, '/', 2) AS INT) AS prefix_len,
             prefix_len + IF(contains(network, ':'), 0, 96) AS bits
@@ -54,12 +59,13 @@ def _ranges(prefixes: str) -> str:
 
 def tagged(flows: str) -> str:
     """A relation of flows with the six endpoint tags added by range joins."""
-    public = f"SELECT * FROM (SELECT saddr AS addr FROM {flows} UNION SELECT daddr FROM {flows}) WHERE NOT {_IS_PRIVATE}"
+    public = f"SELECT addr FROM ({_addresses(flows)}) WHERE NOT {_IS_PRIVATE}"
 
     def longest(prefixes: str) -> str:
         return f"""
         SELECT hosts.addr, networks.* EXCLUDE (addr) FROM hosts JOIN ({_ranges(prefixes)}) networks
-            ON hosts.ip_version || hosts.ip_key BETWEEN networks.ip_version || first_key AND networks.ip_version || last_key
+            ON hosts.ip_version || hosts.ip_key
+                BETWEEN networks.ip_version || first_key AND networks.ip_version || last_key
         QUALIFY row_number() OVER (PARTITION BY hosts.addr ORDER BY prefix_len DESC) = 1"""
 
     columns = ", ".join(
@@ -82,7 +88,8 @@ def _key_fails(key: str) -> str:
         return f"({kind} IN ('BIGINT', 'UBIGINT') AND try_cast({text} AS BIGINT) IS NOT NULL) IS NOT true"
     if FLOW_RECORD[column] == "timestamp":
         shape = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d([.]\d{1,9})?"
-        return f"{not_text} OR NOT regexp_full_match({text}, '{shape}') OR try_strptime({text}[:19], '%Y-%m-%d %H:%M:%S') IS NULL"
+        moment = f"try_strptime({text}[:19], '%Y-%m-%d %H:%M:%S')"
+        return f"{not_text} OR NOT regexp_full_match({text}, '{shape}') OR {moment} IS NULL"
     if "IPv6" in key:
         return f"{not_text} AND (record ->> '{key.replace('IPv6', 'IPv4')}') = ''"
     return not_text if "IPv4" in key else "false"
@@ -101,16 +108,20 @@ FROM checked WHERE fault IS NOT NULL"""
 
 ADDRESS_CENSUS = f"""
 SELECT addr, ip_version, ip_key, {_IS_PRIVATE} AS is_private, uses
-FROM ({_with_keys("SELECT addr, count(*) AS uses FROM (SELECT unnest([saddr, daddr]) AS addr FROM flows) GROUP BY addr")})"""
+FROM ({_with_keys(_addresses("flows"))})"""
 
 NESTED_RANGES = f"""
 WITH ranges AS MATERIALIZED (
-    SELECT *, dimension || ip_version || first_key AS low, dimension || ip_version || last_key AS high FROM (
+    SELECT dimension, network, ip_version, prefix_len, first_key, last_key,
+        (unhex(first_key)::BIT::TEXT)[bits - prefix_len + 1:bits] AS network_bits
+    FROM (
         SELECT 'asn' AS dimension, * FROM ({_ranges("asn_prefixes")})
-        UNION ALL BY NAME SELECT 'country' AS dimension, * FROM ({_ranges("country_prefixes")})))
-SELECT inside.dimension, inside.network, inside.ip_version, inside.prefix_len, inside.first_key, inside.last_key,
-    arg_max(around.network, around.prefix_len) FILTER (around.prefix_len < inside.prefix_len) AS parent_network
-FROM ranges inside JOIN ranges around ON around.low <= inside.low AND inside.high <= around.high GROUP BY ALL"""
+        UNION ALL BY NAME SELECT 'country' AS dimension, * FROM ({_ranges("country_prefixes")}))),
+parents AS (
+    SELECT dimension, inside.network, arg_max(around.network, around.prefix_len) AS parent_network
+    FROM (SELECT * REPLACE (left(network_bits, unnest(range(prefix_len))) AS network_bits) FROM ranges) inside
+    JOIN ranges around USING (dimension, ip_version, network_bits) GROUP BY ALL)
+SELECT * EXCLUDE (network_bits) FROM ranges LEFT JOIN parents USING (dimension, network)"""
 
 OWNER_TAGS = f"SELECT flow_id, sasn, sasnorg, dasn, dasnorg FROM ({tagged('flows')})"
 COUNTRY_TAGS = f"SELECT flow_id, scountry, dcountry FROM ({tagged('flows')})"
@@ -126,7 +137,9 @@ def _exported(key: str) -> str:
         return "IF(applabel = '', 'Unknown', regexp_replace(applabel, '^[^.]*[.]', ''))"
     if column == "applabel":
         return "IF(contains(applabel, '.'), split_part(applabel, '.', 1), 'Unknown')"
-    return f"strftime({column} AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S.%g')" if FLOW_RECORD[column] == "timestamp" else column
+    return f"strftime({column} AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S.%g')" if FLOW_RECORD[
+        column
+    ] == "timestamp" else column
 
 
 def _json_line(profile: str) -> str:
@@ -138,7 +151,8 @@ DEFAULT_PROFILE_LINES = f"SELECT sid, {_json_line('default')} FROM flows"
 CACHE_PROFILE_LINES = f"SELECT sid, {_json_line('cache')} FROM flows LEFT JOIN ({LABELS}) USING (flow_id)"
 
 ROUTE_HOURS = f"""
-SELECT route, time_bucket(INTERVAL 1 HOUR, ts) AS hour_start, count(*) AS records, sum(covered)::BIGINT AS covered FROM (
+SELECT route, time_bucket(INTERVAL 1 HOUR, ts) AS hour_start, count(*) AS records,
+    sum(covered)::BIGINT AS covered FROM (
     SELECT 'flow' AS route, stime AS ts, 1 AS covered FROM flows
     UNION ALL SELECT 'dns', hour_start, hits FROM ({DNS_RUNS})
     UNION ALL SELECT 'tls', hour_start, hits FROM ({CERTIFICATE_HOURS})
@@ -160,7 +174,8 @@ WITH records AS (
     SELECT *, (sid, vlan, proto, saddr, sport, daddr, dport) AS link FROM flows
     QUALIFY row_number() OVER (PARTITION BY link, stime ORDER BY flow_id) = 1),
 marked AS (
-    SELECT *, lag(reason) OVER in_order = 'active' AND stime <= lag(ltime) OVER in_order + INTERVAL 300 SECONDS AS continues
+    SELECT *, lag(reason) OVER in_order = 'active'
+        AND stime <= lag(ltime) OVER in_order + INTERVAL 300 SECONDS AS continues
     FROM records WINDOW in_order AS (PARTITION BY link ORDER BY stime)),
 numbered AS (
     SELECT *, count(*) FILTER (continues IS NOT true) OVER (PARTITION BY link ORDER BY stime) AS session_no FROM marked)

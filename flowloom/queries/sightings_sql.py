@@ -5,7 +5,8 @@ _CERTIFICATES = "SELECT * FROM cert_sightings WHERE issuer IS NOT NULL AND seria
 
 DNS_RUNS = f"""
 WITH numbered AS (
-    SELECT *, (row_number() OVER (PARTITION BY hour_start, rr_name, rr_type, rr_value ORDER BY ts) + 1023) // 1024 AS run_no
+    SELECT *,
+        (row_number() OVER (PARTITION BY hour_start, rr_name, rr_type, rr_value ORDER BY ts) + 1023) // 1024 AS run_no
     FROM (SELECT *, time_bucket(INTERVAL 1 HOUR, ts) AS hour_start FROM ({_ANSWERS})))
 SELECT hour_start, rr_name, rr_type, rr_value, run_no, min(ts) AS first_seen, max(ts) AS last_seen, count(*) AS hits
 FROM numbered GROUP BY ALL"""

@@ -29,7 +29,9 @@ def search_flows(
 ) -> DataFrame:
     """The flows of a UTC time range that meet a SQL condition."""
     found = reports.find_flows(_flows(spark, data_dir), start, end, condition)
-    return found.select("flow_id", "sid", "stime", "saddr", "daddr", "dport", "applabel", flow_bytes().alias("total_bytes"))
+    return found.select(
+        "flow_id", "sid", "stime", "saddr", "daddr", "dport", "applabel", flow_bytes().alias("total_bytes")
+    )
 
 
 def traffic_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +56,9 @@ def traffic_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_destinations(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Per application, the countries and organizations that are sent the most bytes."""
-    tagger = EndpointTagger(load_table(spark, data_dir, "asn_prefixes"), load_table(spark, data_dir, "country_prefixes"))
+    tagger = EndpointTagger(
+        load_table(spark, data_dir, "asn_prefixes"), load_table(spark, data_dir, "country_prefixes")
+    )
     return reports.largest_destinations(load_table(spark, data_dir, "flows", spread=True), tagger, k)
 
 

@@ -50,13 +50,15 @@ WITH totals AS (
     SELECT applabel, dcountry, dasn, dasnorg, sum(sbytes)::BIGINT AS bytes_sent, count(*) AS flow_count,
         count(DISTINCT saddr) AS sources
     FROM ({tagged("flows")}) WHERE (dasn, dasnorg, dcountry) != (0, '', '') GROUP BY ALL)
-SELECT applabel, (row_number() OVER (PARTITION BY applabel ORDER BY bytes_sent DESC, dcountry, dasn, dasnorg))::INT AS rank_no,
+SELECT applabel,
+    (row_number() OVER (PARTITION BY applabel ORDER BY bytes_sent DESC, dcountry, dasn, dasnorg))::INT AS rank_no,
     * EXCLUDE (applabel)
 FROM totals QUALIFY rank_no <= 5"""
 
 BEACONS = """
 WITH gaps AS (
-    SELECT *, epoch_us(stime) - epoch_us(lag(stime) OVER (PARTITION BY sid, saddr, daddr, proto, dport ORDER BY stime)) AS gap
+    SELECT *, epoch_us(stime)
+        - epoch_us(lag(stime) OVER (PARTITION BY sid, saddr, daddr, proto, dport ORDER BY stime)) AS gap
     FROM (SELECT DISTINCT sid, saddr, daddr, proto, dport, stime FROM flows))
 SELECT sid, saddr, daddr, proto, dport, count(*) AS contacts, min(stime) AS first_seen, max(stime) AS last_seen,
     avg(gap) / 1e6 AS mean_gap, stddev_pop(gap) / avg(gap) AS jitter
@@ -79,7 +81,8 @@ NEW_CHANNELS = """
 WITH baseline AS (SELECT * FROM flows WHERE stime < TIMESTAMPTZ '2024-03-11 00:00:00+00')
 SELECT sid, saddr, daddr, proto, dport,
     CASE WHEN NOT EXISTS (FROM baseline WHERE sid = flows.sid AND saddr = flows.saddr) THEN 'new_host'
-        WHEN NOT EXISTS (FROM baseline WHERE sid = flows.sid AND saddr = flows.saddr AND daddr = flows.daddr) THEN 'new_peer'
+        WHEN NOT EXISTS (FROM baseline WHERE sid = flows.sid AND saddr = flows.saddr AND daddr = flows.daddr)
+            THEN 'new_peer'
         ELSE 'new_service' END AS novelty,
     min(stime) AS first_seen, count(*) AS flow_count, sum(sbytes + dbytes)::BIGINT AS total_bytes
 FROM flows ANTI JOIN baseline USING (sid, saddr, daddr, proto, dport) GROUP BY sid, saddr, daddr, proto, dport"""

@@ -62,7 +62,7 @@ OPENINGS = [
     ("ENIP", 44818, [2222], ANY, r"(?s)\A[\x04\x63-\x66\x6f\x70]\x00.{8}\x00\x00.{8}\x00{4}"),
     ("IEC104", 2404, [], TCP, r"\A\x68\x04[\x07\x0b\x13\x23\x43\x83]\x00{3}"),
     ("BACnet", 47808, [], UDP, r"(?s)\A\x81[\x0a\x0b][\x00-\x05].\x01"),
-    ("SOCKS", 1080, [], TCP, r"(?s)\A(?:\x05[\x01-\x03][\x00-\x02]{1,3}(?:\z|\x05\x01\x00|\x01)|\x04\x01.{6}[ -~]*\x00)"),
+    ("SOCKS5", 1080, [], TCP, r"\A\x05[\x01-\x03][\x00-\x02]{1,3}(?:\z|\x05\x01\x00|\x01)"),
     ("NTP", 123, [], UDP, r"(?s)\A(?:[\x19-\x1d\x21-\x25\xd9-\xdd\xe1-\xe5][\x00-\x10].{46})+\z"),
 ]
 
@@ -191,7 +191,12 @@ ELEMENTS = [
             "response": r"(?m)^(?:\+OK|-ERR)\b[^\r\n]*",
         },
     ),
-    (69, "tftp", None, {"filename": r"\A\x00[\x01\x02]([^\x00]+)\x00", "mode": r"\A\x00[\x01\x02][^\x00]+\x00([^\x00]+)\x00"}),
+    (
+        69,
+        "tftp",
+        None,
+        {"filename": r"\A\x00[\x01\x02]([^\x00]+)\x00", "mode": r"\A\x00[\x01\x02][^\x00]+\x00([^\x00]+)\x00"},
+    ),
 ]
 
 

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import io
 import itertools
+import math
 import re
 import struct
 from collections.abc import Iterator, Sequence
 from typing import BinaryIO
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -45,51 +46,64 @@ FRAME = pa.schema(
 )
 
 
-def read_capture_files(
-    spark: SparkSession,
-    paths: Sequence[str],
-    sensor_id: str | None = None,
-    file_id: Column | None = None,
-    stream_from_bytes: int = STREAM_FROM_BYTES,
-) -> DataFrame:
-    """One row per file in a list of files, folders or globs: file_id, sid, file_name, file_path, file_bytes, pcap.
+class CaptureFiles:
+    """The capture files in a list of files, folders or globs.
 
     Sensors are named as in a spool. ``file_id`` is an expression over ``file_name`` or ``file_path``
     that breaks ties between packets of the same microsecond; the default is a hash of the path.
-    From ``stream_from_bytes`` on, ``pcap`` is null, and the file is later read piece by piece through
-    PyArrow, which must then be able to reach its file system.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
-    found = files.selectExpr("_metadata.file_path AS uri", "length AS file_bytes", "content AS pcap")
-    is_streamed = F.col("file_bytes") >= stream_from_bytes
-    # A scan skips empty files, so they are taken from its listing.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array([uri.replace(":///", ":/") for uri in files.inputFiles()], pa.string())}))
-    empty = listed.select(*file_columns(sensor_id, "uri")).join(found.select(*file_columns(sensor_id, "uri")), "file_path", "left_anti")
-    named = (
-        found.where(~is_streamed)
-        .unionByName(found.where(is_streamed).drop("pcap"), allowMissingColumns=True)
-        .select(*file_columns(sensor_id, "uri"), "file_bytes", "pcap")
-        .unionByName(empty.selectExpr("*", "0L AS file_bytes", "X'' AS pcap"))
-    )
-    return named.withColumn("file_id", F.xxhash64("file_path") if file_id is None else file_id)
-
-
-def capture_frames(files: DataFrame, spread_from_bytes: int = SPREAD_FROM_BYTES) -> DataFrame:
-    """Split the result of :func:`read_capture_files`, or a ``capture_files`` table, into frames.
+
+    def __init__(
+        self, spark: SparkSession, paths: Sequence[str], sensor_id: str | None = None, file_id: Column | None = None
+    ):
+        self._files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+        self._sensor_id = sensor_id
+        self._file_id = F.xxhash64("file_path") if file_id is None else file_id
+        self.uris = sorted(map(_plain_uri, self._files.inputFiles()))
+
+    def frames(
+        self, spread_from_bytes: int = SPREAD_FROM_BYTES, stream_from_bytes: int = STREAM_FROM_BYTES
+    ) -> DataFrame:
+        """The frames of all files; see :func:`split_captures`.
+
+        Record boundaries can be found only from a file's start, so that step is one task per file.
+        The frames of large files are then spread over the cluster for the far costlier decoding.
+        The largest are not read as one value but piece by piece through PyArrow, which must be able
+        to reach their file system.
+        """
+        scanned = self._files.selectExpr("_metadata.file_path AS uri", "length AS file_bytes", "content AS pcap")
+        # One number per file of the listing. A scan skips empty files.
+        found = {_plain_uri(uri): size for uri, size in scanned.drop("pcap").collect()}
+        sizes = dict.fromkeys(self.uris, 0) | found
+        unread = [(uri, size) for uri, size in sizes.items() if not 0 < size < stream_from_bytes]
+
+        def frames_between(least: int, below: float) -> DataFrame:
+            files = scanned.where(F.col("file_bytes").between(least, min(below, stream_from_bytes) - 1))
+            if others := [item for item in unread if least <= item[1] < below]:
+                listed = pa.table(list(zip(*others)), names=["uri", "file_bytes"])
+                files = files.unionByName(files.sparkSession.createDataFrame(listed), allowMissingColumns=True)
+            named = files.select(*file_columns(self._sensor_id, "uri"), "file_bytes", "pcap")
+            return split_captures(named.withColumn("file_id", self._file_id))
+
+        frames = frames_between(0, spread_from_bytes)
+        if any(size >= spread_from_bytes for size in sizes.values()):
+            frames = frames.unionByName(frames_between(spread_from_bytes, math.inf).repartition("file_id", "frame_no"))
+        return frames
+
+
+def _plain_uri(uri: str) -> str:
+    """One spelling for the URIs of a listing and of a scan."""
+    return quote(unquote(uri.replace(":///", ":/", 1)), safe=":/@")
+
+
+def split_captures(files: DataFrame) -> DataFrame:
+    """Split rows of file_id, sid, file_name and pcap into frames.
 
     A file that cannot be read to its end adds one row without a frame, with its ``file_name`` and a
-    ``fault``: ``not_pcap``, ``not_ethernet`` or ``cut_off``. Record boundaries can be found only from
-    a file's start, so that step is one task per file; the frames of large files are then spread
-    over the cluster for the far costlier decoding.
+    ``fault``: ``not_pcap``, ``not_ethernet`` or ``cut_off``. Where ``pcap`` is null, ``file_bytes``
+    bytes are read from ``file_path``.
     """
-    if "file_path" not in files.columns:
-        files = files.selectExpr("*", "string(NULL) AS file_path", "length(pcap) AS file_bytes")
-
-    def frames_of(chosen: Column) -> DataFrame:
-        return files.where(chosen).mapInArrow(_frame_batches, from_arrow_schema(FRAME))
-
-    is_large = F.col("file_bytes") >= spread_from_bytes
-    return frames_of(~is_large).unionByName(frames_of(is_large).repartition("file_id", "frame_no"))
+    return files.mapInArrow(_frame_batches, from_arrow_schema(FRAME))
 
 
 def _frame_batches(file_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,13 +113,14 @@ def _frame_batches(file_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
 
 def _frame_rows(file: dict) -> Iterator[tuple]:
-    if file["pcap"] is None:
+    size = file["file_bytes"] if file["pcap"] is None else len(file["pcap"])
+    if file["pcap"] is None and size:
         system, path = fs.FileSystem.from_uri(quote(re.sub(r"\As3a:", "s3:", file["file_path"]), safe=":/@"))
         capture = system.open_input_stream(path, compression=None, buffer_size=2**22)
     else:
         capture = io.BytesIO(file["pcap"])
     with capture:
-        for frame_no, (at, frame, fault) in enumerate(_records(capture, file["file_bytes"]), start=1):
+        for frame_no, (at, frame, fault) in enumerate(_records(capture, size), start=1):
             yield file["file_id"], file["sid"], frame_no, at, frame, fault, file["file_name"] if fault else None
 
 

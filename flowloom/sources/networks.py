@@ -19,4 +19,5 @@ def read_asn_csv(spark: SparkSession, blocks: str) -> DataFrame:
 def read_country_csv(spark: SparkSession, blocks: str, locations: str) -> DataFrame:
     """A ``country_prefixes`` table from block files and the file that names their places."""
     countries = _read_csv(spark, locations).select("geoname_id", "country_iso_code").distinct()
-    return _read_csv(spark, blocks).join(countries, "geoname_id", "left").selectExpr("network", "country_iso_code AS iso_code")
+    located = _read_csv(spark, blocks).join(countries, "geoname_id", "left")
+    return located.selectExpr("network", "country_iso_code AS iso_code")

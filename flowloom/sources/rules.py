@@ -37,7 +37,6 @@ class LabelRule:
 class FieldRule:
     """An active rule that extracts capture ``group`` of every match from flows with its label."""
 
-    rule_no: int
     app_label: int
     elem_name: str
     pattern: str
@@ -71,9 +70,8 @@ def load_field_rules(table: DataFrame, options: Collection[str] = ()) -> list[Fi
     rules = []
     for row in sorted(collect_settings(active, MAX_RULES, "field rules"), key=lambda row: row.rule_no):
         pattern, groups = _compile(table.sparkSession, row.rule_no, row.regex)
-        rules.append(
-            FieldRule(row.rule_no, row.app_label, row.elem_name, pattern, min(groups, 1), row.is_string, row.option_group)
-        )
+        group = min(groups, 1)
+        rules.append(FieldRule(row.app_label, row.elem_name, pattern, group, row.is_string, row.option_group))
     return rules
 
 

@@ -58,7 +58,8 @@ def read_spool(spark: SparkSession, pattern: str | Sequence[str], sensor_id: str
     One glob may match nothing, as in an empty spool. Every entry of a list must exist.
     """
     patterns = list(filter(Storage(spark).matches, [pattern]) if isinstance(pattern, str) else pattern)
-    return _as_lines(spark.read.schema("value string").text(patterns, lineSep="\n", recursiveFileLookup=True), sensor_id)
+    text = spark.read.schema("value string").text(patterns, lineSep="\n", recursiveFileLookup=True)
+    return _as_lines(text, sensor_id)
 
 
 def watch_spool(spark: SparkSession, pattern: str, sensor_id: str | None, files_per_batch: int) -> DataFrame:
@@ -92,7 +93,9 @@ def write_hourly_json(records: DataFrame, time_column: str, folder: str, kind: s
         return f"{kind}.{hour.strftime(FILE_TIME)}.{_part_name(name)}.json"
 
     options = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-    lines = records.select(bucket_no(time_column, HOUR).alias("hour_no"), F.to_json(F.struct("*"), options).alias("line"))
+    lines = records.select(
+        bucket_no(time_column, HOUR).alias("hour_no"), F.to_json(F.struct("*"), options).alias("line")
+    )
     # Ranges keep a quiet hour in one file and share a busy one among tasks; finding them reads the lines twice.
     shared = materialize(lines).repartitionByRange(shuffle_tasks(lines), "hour_no", F.xxhash64("line"))
     append_once(shared, folder, batch, ["hour_no"], "text", place)

@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowloom.functions.times import HOUR, micros
-from flowloom.operators.caches import DNS_CACHE, HOURLY_ANSWER, MAX_HITS, collapse_certificates, cut_into_runs, hourly_hits
+from flowloom.operators.caches import (
+    DNS_CACHE,
+    HOURLY_ANSWER,
+    MAX_HITS,
+    collapse_certificates,
+    cut_into_runs,
+    hourly_hits,
+)
 from flowloom.operators.fields import Inspector
 from flowloom.plans.export import inspection_records, write_extracted
 from flowloom.sources.spool import write_hourly_json
@@ -63,7 +70,9 @@ def start_dns_cache(
     def advance(hits: DataFrame, batch: str) -> None:
         if batch in open_runs.batches:
             return
-        runs, newest = materialize_and_measure(_continue_runs(open_runs.read(), hits, max_hits), F.max(F.unix_micros("last_seen")))
+        runs, newest = materialize_and_measure(
+            _continue_runs(open_runs.read(), hits, max_hits), F.max(F.unix_micros("last_seen"))
+        )
         clock = max(newest or 0, open_runs.notes.get("clock", 0))
         is_closed = F.unix_micros("hour_start") + micros(HOUR + lateness) <= clock
         write_hourly_json(runs.where(is_closed | (F.col("hits") == max_hits)), "hour_start", output, "dns", batch)
@@ -74,7 +83,9 @@ def start_dns_cache(
 
 def _continue_runs(open_runs: DataFrame, hits: DataFrame, max_hits: int) -> DataFrame:
     """Cut new hits into runs, after each open run re-enters as its first hit and all its others."""
-    ends = open_runs.selectExpr(*HOURLY_ANSWER, "stack(2, first_seen, least(hits, 1), last_seen, hits - 1) AS (ts, hits)")
+    ends = open_runs.selectExpr(
+        *HOURLY_ANSWER, "stack(2, first_seen, least(hits, 1), last_seen, hits - 1) AS (ts, hits)"
+    )
     runs = cut_into_runs(hits.unionByName(ends.where("hits > 0")), max_hits)
     numbered = runs.join(open_runs.selectExpr(*HOURLY_ANSWER, "run_no - 1 AS runs_written"), HOURLY_ANSWER, "left")
     return numbered.withColumn("run_no", F.expr("run_no + coalesce(runs_written, 0)")).drop("runs_written")

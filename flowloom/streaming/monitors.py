@@ -24,7 +24,8 @@ from flowloom.sources.versioned import VersionedTable
 from flowloom.streaming.runner import Pace, run_batches, watch_table
 
 TRAFFIC_WINDOWS = (
-    "sid string, proto bigint, window_start timestamp, flow_count bigint, total_bytes bigint, total_packets bigint, day date"
+    "sid string, proto bigint, window_start timestamp, flow_count bigint, total_bytes bigint, "
+    "total_packets bigint, day date"
 )
 SCAN_ALERTS = (
     "sid string, saddr string, window_start timestamp, target_count bigint, host_count bigint, port_count bigint, "
@@ -64,7 +65,9 @@ def start_traffic_totals(
     def update(flows: DataFrame, batch: str) -> None:
         table.upsert(_with_day(traffic_per_window(flows, length, slide)), batch, add_up)
 
-    flows = watch_table(spark, source, "flows", pace).select("sid", "proto", "stime", "sbytes", "dbytes", "spkts", "dpkts")
+    flows = watch_table(spark, source, "flows", pace).select(
+        "sid", "proto", "stime", "sbytes", "dbytes", "spkts", "dpkts"
+    )
     return run_batches(flows, checkpoint, pace, update)
 
 

@@ -39,10 +39,13 @@ def interval_text(span: timedelta) -> str:
 
 def watch_table(spark: SparkSession, pattern: str, table: str, pace: Pace) -> DataFrame:
     """Stream the Parquet files of a folder or glob with the declared schema of the named table."""
-    return spark.readStream.schema(TABLES[table]).option("maxBytesPerTrigger", pace.max_bytes).parquet(pattern, recursiveFileLookup=True)
+    reader = spark.readStream.schema(TABLES[table]).option("maxBytesPerTrigger", pace.max_bytes)
+    return reader.parquet(pattern, recursiveFileLookup=True)
 
 
-def run_batches(stream: DataFrame, checkpoint: str, pace: Pace, handle: Callable[[DataFrame, str], None]) -> StreamingQuery:
+def run_batches(
+    stream: DataFrame, checkpoint: str, pace: Pace, handle: Callable[[DataFrame, str], None]
+) -> StreamingQuery:
     """Start a stream that calls ``handle(rows, batch)`` for every micro-batch.
 
     A restart may repeat the last batch, with the same rows and under the same name. No other batch

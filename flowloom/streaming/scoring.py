@@ -51,26 +51,40 @@ def score_adaptively(flows: DataFrame, models: ModelSet, absorb_below: float = A
         columns = []
         for chunk in chunks:
             model_name, packed = chunk["model_name"].iat[0], shared.value.get(key[0], chunk["packed_model"].iat[0])
-            columns.append((chunk["flow_id"].to_numpy(), chunk["at"].to_numpy(), np.stack(chunk["features"].to_numpy())))
+            columns.append(
+                (chunk["flow_id"].to_numpy(), chunk["at"].to_numpy(), np.stack(chunk["features"].to_numpy()))
+            )
         flow_ids, times, features = map(np.concatenate, zip(*columns))
         order = np.lexsort((flow_ids, times))
         scores, absorbed = np.zeros(len(order)), np.zeros(len(order), dtype=bool)
-        if packed is not None:
-            scores, own = _score_in_order(Model.unpack(packed), state.get[0] if state.exists else b"", features[order], absorb_below)
+        if len(packed):
+            scores, own = _score_in_order(
+                Model.unpack(packed), state.get[0] if state.exists else b"", features[order], absorb_below
+            )
             absorbed = scores < absorb_below
             if absorbed.any():
                 state.update((own,))
-        yield pd.DataFrame({"flow_id": flow_ids[order], "sid": key[0], "model_name": model_name, "score": scores, "absorbed": absorbed})
+        yield pd.DataFrame(
+            {"flow_id": flow_ids[order], "sid": key[0], "model_name": model_name, "score": scores, "absorbed": absorbed}
+        )
 
     inputs = models.attach(flows).select(
-        "sid", "saddr", "flow_id", F.unix_micros("stime").alias("at"), feature_vector().alias("features"), "model_name", "packed_model"
+        "sid",
+        "saddr",
+        "flow_id",
+        F.unix_micros("stime").alias("at"),
+        feature_vector().alias("features"),
+        "model_name",
+        "packed_model",
     )
     return inputs.groupBy("sid", "saddr").applyInPandasWithState(
         score_host, SCORED_FLOW, "own_entries binary", "append", GroupStateTimeout.NoTimeout
     )
 
 
-def _score_in_order(model: Model, own_entries: bytes, features: np.ndarray, absorb_below: float) -> tuple[np.ndarray, bytes]:
+def _score_in_order(
+    model: Model, own_entries: bytes, features: np.ndarray, absorb_below: float
+) -> tuple[np.ndarray, bytes]:
     """Score one host's flows, and return the scores and the host's own memory entries, oldest first."""
     size, width = model.memory.shape
     own = np.frombuffer(own_entries).reshape(-1, width)

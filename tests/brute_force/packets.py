@@ -77,12 +77,16 @@ def split_into_flows(packets, idle=300, active=1800):
         for packet in segment:
             periods[(packet["ts"] - segment[0]["ts"]) // timedelta(seconds=active)].append(packet)
         for period, flow in periods.items():
-            yield [dict(packet, direction=int(packet["sender"] != flow[0]["sender"])) for packet in flow], period < max(periods)
+            yield [
+                dict(packet, direction=int(packet["sender"] != flow[0]["sender"])) for packet in flow
+            ], period < max(periods)
 
 
 def meter(packets, idle=300, active=1800, payload_bytes=2048, live=False):
     def letters(chosen):
-        return "".join(letter for bit, letter in enumerate("FSRPAUEC") if any(packet["flags"] >> bit & 1 for packet in chosen))
+        return "".join(
+            letter for bit, letter in enumerate("FSRPAUEC") if any(packet["flags"] >> bit & 1 for packet in chosen)
+        )
 
     capture_ends = {packet["sid"]: packet["ts"] for packet in sorted(packets, key=lambda packet: packet["ts"])}
     for flow, continued in split_into_flows(packets, idle, active):

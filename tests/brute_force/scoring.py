@@ -12,11 +12,15 @@ def features(flow):
     duration = (flow["ltime"] - flow["stime"]) / timedelta(milliseconds=1)
     *logs, log_duration = (math.log(1 + max(amount, 0)) for amount in [*amounts, duration])
     flags = [len(set(flow[f"{side}itcp"] + flow[f"{side}utcp"]) & set("FSRPAUEC")) for side in "sd"]
-    return np.array([*logs, flow["sentropy"], flow["dentropy"], log_duration, flow["proto"], flow["sport"], flow["dport"], *flags])
+    return np.array(
+        [*logs, flow["sentropy"], flow["dentropy"], log_duration, flow["proto"], flow["sport"], flow["dport"], *flags]
+    )
 
 
 def standardized(flow, model):
-    return np.array([(value - mean) / std if std else 0 for value, mean, std in zip(features(flow), model["means"], model["stds"])])
+    return np.array(
+        [(value - mean) / std if std else 0 for value, mean, std in zip(features(flow), model["means"], model["stds"])]
+    )
 
 
 def encoded(flow, model):
@@ -28,7 +32,9 @@ def online_scores(flows, models, absorb_below=3):
     for flow in sorted(flows, key=lambda flow: (flow["stime"], flow["flow_id"])):
         row = dict(flow_id=flow["flow_id"], sid=flow["sid"], model_name="", score=0.0, absorbed=False)
         if model := by_sensor.get(flow["sid"]):
-            memory = memories.setdefault((flow["sid"], flow["saddr"]), deque(model["memory_rows"], len(model["memory_rows"])))
+            memory = memories.setdefault(
+                (flow["sid"], flow["saddr"]), deque(model["memory_rows"], len(model["memory_rows"]))
+            )
             encoding = encoded(flow, model)
             first, second, third = sorted(np.abs(np.array(memory) - encoding).sum(axis=1))[:3]
             score = float(first + second / 2 + third / 4) / 1.75

@@ -193,7 +193,9 @@ def dns_records(flow):
 
 def dns_details(flow):
     names = {name for rr_type in (6, 15, 33) for name in _DNS_DATA[rr_type]} ^ {"rr_value", "target_name"}
-    return _columns((record for record in _dns(flow) if record["rr_section"] and record["rr_type"] in (6, 15, 33)), names)
+    return _columns(
+        (record for record in _dns(flow) if record["rr_section"] and record["rr_type"] in (6, 15, 33)), names
+    )
 
 
 def dnssec(flow):
@@ -292,7 +294,9 @@ def _x509(der):
     def name(node):
         pairs = [(_oid(kind), text) for _, part in node[1] for _, (kind, text) in part]
         charsets = {12: "utf-8", 28: "utf-32-be", 30: "utf-16-be"}
-        return ", ".join(f"{short_names.get(oid, oid)}={text.decode(charsets.get(tag, 'latin-1'))}" for oid, (tag, text) in pairs)
+        return ", ".join(
+            f"{short_names.get(oid, oid)}={text.decode(charsets.get(tag, 'latin-1'))}" for oid, (tag, text) in pairs
+        )
 
     def moment(node):
         text = node[1].decode()
@@ -358,7 +362,9 @@ def ssh(flow):
     (client_banner, client, _), (server_banner, server, replies) = map(_ssh_side, [flow["spayload"], flow["dpayload"]])
     row = dict(flow_id=flow["flow_id"], client_banner=client_banner, server_banner=server_banner, host_key=None)
     for name, n in dict(kex=0, host_key_algorithm=1, cipher=2, mac=4, compression_method=6).items():
-        shared = [item for item in client[n].split(",") if item and item in server[n].split(",")] if client and server else []
+        shared = [
+            item for item in client[n].split(",") if item and item in server[n].split(",")
+        ] if client and server else []
         row[name] = next(iter(shared), None)
     with suppress(Malformed, KeyError):
         row["host_key"] = (replies.get(33) or replies[31]).field(4).hex()
@@ -399,8 +405,14 @@ def mail_messages(flow):
     for mail in _mails(flow):
         lines = [*mail.pop("lines"), ""]
         pairs = [line.split(":", 1) for line in _unfolded(lines[: lines.index("")]) if ":" in line]
-        headers = [dict(header_name=name, header_value=value.strip(" \t")) for name, value in pairs if name[:4].lower() != "dkim"]
-        subject = next((header["header_value"] for header in headers if header["header_name"].lower() == "subject"), None)
+        headers = [
+            dict(header_name=name, header_value=value.strip(" \t"))
+            for name, value in pairs
+            if name[:4].lower() != "dkim"
+        ]
+        subject = next(
+            (header["header_value"] for header in headers if header["header_name"].lower() == "subject"), None
+        )
         yield mail | dict(headers=headers, subject=subject)
 
 

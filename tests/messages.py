@@ -67,7 +67,9 @@ def ethernet_frame(saddr, daddr, proto=6, data=b"", ports=(40000, 80), flags=16,
 def capture(frames, order="<", nanoseconds=False, link_type=1, start=1_710_000_000):
     """A pcap file with one frame per second, each 123456.789 microseconds into its second."""
     magic, fraction = (0xA1B23C4D, 123_456_789) if nanoseconds else (0xA1B2C3D4, 123_456)
-    records = (struct.pack(f"{order}4I", start + n, fraction, len(frame), len(frame)) + frame for n, frame in enumerate(frames))
+    records = (
+        struct.pack(f"{order}4I", start + n, fraction, len(frame), len(frame)) + frame for n, frame in enumerate(frames)
+    )
     return struct.pack(f"{order}IHH8xII", magic, 2, 4, 65535, link_type) + b"".join(records)
 
 
@@ -123,7 +125,9 @@ def client_hello(host=b"Plc.Example"):
         b"\0\x0a" + sized(2, sized(2, b"\xfa\xfa\0\x1d\0\x17")),
         b"\0\x0b" + sized(2, sized(1, b"\0\1")),
     ]
-    return 1, b"\3\3" + bytes(32) + sized(1, bytes(4)) + sized(2, b"\x0a\x0a\xc0\x2f\x0a\x1a") + b"\1\0" + sized(2, *extensions)
+    return 1, b"\3\3" + bytes(32) + sized(1, bytes(4)) + sized(
+        2, b"\x0a\x0a\xc0\x2f\x0a\x1a"
+    ) + b"\1\0" + sized(2, *extensions)
 
 
 SERVER_HELLO = 2, b"\3\3" + bytes(33) + b"\xc0\x2f\0"
@@ -139,7 +143,10 @@ def modbus_message(transaction, function, data=b"", unit=1):
 
 
 def dnp3_frame(user):
-    blocks = [struct.pack("<HBBHH", 0x6405, len(user) + 5, 0xC4, 65519, 3), *(user[n : n + 16] for n in range(0, len(user), 16))]
+    blocks = [
+        struct.pack("<HBBHH", 0x6405, len(user) + 5, 0xC4, 65519, 3),
+        *(user[n : n + 16] for n in range(0, len(user), 16)),
+    ]
     return b"".join(block + dnp3_crc(block) for block in blocks)
 
 
@@ -156,11 +163,21 @@ CONVERSATIONS = {
     "HTTP": (
         6,
         80,
-        lines("GET /a HTTP/1.1", "host: www.Plant.example:80", "Cookie: " + "c" * 201, "X-IMSI: 001010", "Via: a", "Via: b", "")
+        lines(
+            "GET /a HTTP/1.1",
+            "host: www.Plant.example:80",
+            "Cookie: " + "c" * 201,
+            "X-IMSI: 001010",
+            "Via: a",
+            "Via: b",
+            "",
+        )
         + lines("POST /../../../x HTTP/1.0", "Authorization: Basic bWFkZTp1cA==", "Accept:", "DNT: 1", "") * 2,
         lines("HTTP/1.1 429 Slow \x85 down", *["Set-Cookie: " + "s" * 150] * 5, "Date: never", ""),
     ),
-    "FTP": (6, 21, lines("USER nobody", "pass made-up", "TYPE I", "RETR a.bin"), lines("220 an FTP server", "331 more")),
+    "FTP": (
+        6, 21, lines("USER nobody", "pass made-up", "TYPE I", "RETR a.bin"), lines("220 an FTP server", "331 more")
+    ),
     "IMAP": (6, 143, lines('a1 LOGIN "x" "made up"', "a2 SELECT in"), lines("* OK hi", "* 3 EXISTS", "* 0 RECENT")),
     "RTSP": (6, 554, lines("PLAY rtsp://cam.example/0 RTSP/1.0", "CSeq: 2"), lines("RTSP/1.0 200 OK", "CSeq: 2")),
     "SIP": (17, 5060, lines("INVITE sip:a@b.example SIP/2.0", "To: <a>", "From: <b>"), lines("SIP/2.0 180 Ringing")),
@@ -172,9 +189,15 @@ CONVERSATIONS = {
         6,
         25,
         lines("EHLO a.example", "mail from:<a@a.example> size=12", "RCPT TO:<b@b.example>", "RCPT TO: none", "data")
-        + lines("DKIM-Signature: v=1;", "\tb=x", "SUBJECT:  r\xe9port: one\t", " two ", "no colon", "Subject: other", "")
-        + lines("MAIL FROM:<text@only.example>", "DATA", "Content-Disposition: attachment;", ' FileName="a b.pdf"; x', "..")
-        + lines("see <http://a.example/x?y>\nHTTP://no.example https://b.example", ".", "RCPT TO:<c@c.example>", "DATA", ".")
+        + lines(
+            "DKIM-Signature: v=1;", "\tb=x", "SUBJECT:  r\xe9port: one\t", " two ", "no colon", "Subject: other", ""
+        )
+        + lines(
+            "MAIL FROM:<text@only.example>", "DATA", "Content-Disposition: attachment;", ' FileName="a b.pdf"; x', ".."
+        )
+        + lines(
+            "see <http://a.example/x?y>\nHTTP://no.example https://b.example", ".", "RCPT TO:<c@c.example>", "DATA", "."
+        )
         + lines("MAIL FROM:<>", "DATA", "content-disposition: inline; filename=c.txt;size=1")
         + b"Subject: unfinished",
         lines("220 mail.example ESMTP", "550 no"),
@@ -206,13 +229,20 @@ CONVERSATIONS = {
         6,
         443,
         tls_records(client_hello(), record_size=50) + b"\x17\3\3\0\1x",
-        tls_records(SERVER_HELLO, (11, sized(3, sized(3, certificate()), sized(3, b"junk"), sized(3, certificate(True))))),
+        tls_records(
+            SERVER_HELLO, (11, sized(3, sized(3, certificate()), sized(3, b"junk"), sized(3, certificate(True))))
+        ),
     ),
     "SSH": (
         6,
         22,
         ssh_side(b"SSH-2.0-Client 1\r\n", "k1,k2,k3;h1;c1,c2;x;m1;x;none;x;;", b"\x1e"),
-        ssh_side(b"welcome\nSSH-1.99-Server\n", "k3,k2;h1;c2;c9;m2;m9;none;zlib;;", b"\x1f" + sized(4, b"p"), b"\x21" + sized(4, b"\xab")),
+        ssh_side(
+            b"welcome\nSSH-1.99-Server\n",
+            "k3,k2;h1;c2;c9;m2;m9;none;zlib;;",
+            b"\x1f" + sized(4, b"p"),
+            b"\x21" + sized(4, b"\xab"),
+        ),
     ),
     "Modbus": (
         6,

@@ -7,9 +7,36 @@ from tests.messages import CONVERSATIONS, GOOD_RECORD, MISSING, capture, etherne
 from tests.support import at, flow, payload, rows_of
 
 SENSORS = ["north", "north", "North", "007", "a b/c+d%41:ü", ""]
-PUBLIC = ["198.18.0.127", "198.18.0.128", "198.18.1.1", "198.18.2.1", "172.15.0.1", "172.32.0.1", "203.0.113.1", "0.0.0.0"]
-IPV6 = ["2001:db8::1", "2001:DB8:0:0:0:0:0:1", "::ffff:198.18.0.200", "::ffff:10.0.0.1", "::", "fe80::1%eth0", "1::2::3"]
-ADDRESSES = [*PUBLIC, *IPV6, "10.junk", "172.31.255.255", "192.168.0.1", "198.18.01.5", " 198.18.0.9", "999.1.1.1", "jünk"]
+PUBLIC = [
+    "198.18.0.127",
+    "198.18.0.128",
+    "198.18.1.1",
+    "198.18.2.1",
+    "172.15.0.1",
+    "172.32.0.1",
+    "203.0.113.1",
+    "0.0.0.0",
+]
+IPV6 = [
+    "2001:db8::1",
+    "2001:DB8:0:0:0:0:0:1",
+    "::ffff:198.18.0.200",
+    "::ffff:10.0.0.1",
+    "::",
+    "fe80::1%eth0",
+    "1::2::3",
+]
+ADDRESSES = [
+    *PUBLIC,
+    *IPV6,
+    "10.junk",
+    "172.31.255.255",
+    "192.168.0.1",
+    "198.18.01.5",
+    " 198.18.0.9",
+    "999.1.1.1",
+    "jünk",
+]
 DAY = 86400
 
 ASN_PREFIXES = [
@@ -31,7 +58,13 @@ ASN_PREFIXES = [
 ]
 COUNTRY_PREFIXES = [
     dict(network=network, iso_code=code)
-    for network, code in [("0.0.0.0/1", "ZZ"), ("198.18.0.0/23", "DE"), ("198.18.1.0/24", None), ("198.18.2.0/24", "FR"), ("2000::/3", "JP")]
+    for network, code in [
+        ("0.0.0.0/1", "ZZ"),
+        ("198.18.0.0/23", "DE"),
+        ("198.18.1.0/24", None),
+        ("198.18.2.0/24", "FR"),
+        ("2000::/3", "JP"),
+    ]
 ]
 
 
@@ -39,13 +72,34 @@ def flow_lines(rng):
     wrong = [MISSING, None, "5", 5.0, 5, 2**63, -(2**63), True, [], {}, "", "Unknown", "Ölquanet"]
     texts = [flow_line(**{key: value}) for key in GOOD_RECORD for value in wrong]
     texts += [flow_line(**{rng.choice(list(GOOD_RECORD)): rng.choice(wrong) for _ in range(3)}) for _ in range(60)]
-    endings = ["29 23:59:59", "29 00:00:00.9", "29 01:02:03.999999999", "30 00:00:00", "29T00:00:00", "29 24:00:00", "9 1:2:3"]
+    endings = [
+        "29 23:59:59",
+        "29 00:00:00.9",
+        "29 01:02:03.999999999",
+        "30 00:00:00",
+        "29T00:00:00",
+        "29 24:00:00",
+        "9 1:2:3",
+    ]
     texts += [flow_line(flowStartMilliseconds=f"2024-02-{ending}") for ending in endings]
     texts += [flow_line(sourceIPv4Address="", sourceIPv6Address=value) for value in [*IPV6, MISSING, None, 5]]
-    texts += ["", " ", "null", "[]", '{"flows":[]}', '{"Flows":{}}', '{"flows":{}}', "{'flows':{}}", flow_line(extra="x" * 9000)]
+    texts += [
+        "",
+        " ",
+        "null",
+        "[]",
+        '{"flows":[]}',
+        '{"Flows":{}}',
+        '{"flows":{}}',
+        "{'flows':{}}",
+        flow_line(extra="x" * 9000),
+    ]
     texts += [flow_line()[:40], flow_line()[1:], flow_line().replace("vlanId", "VLANID"), flow_line(), flow_line()]
     names = ["flow.1.json", "flow.2.json", "flow 3+[x].json", "other.json"]
-    return [dict(line_id=n, sid=rng.choice(SENSORS), file_name=rng.choice(names), json_line=text) for n, text in enumerate(texts)]
+    return [
+        dict(line_id=n, sid=rng.choice(SENSORS), file_name=rng.choice(names), json_line=text)
+        for n, text in enumerate(texts)
+    ]
 
 
 def flows(rng):
@@ -73,11 +127,19 @@ def flows(rng):
 
     channel = dict(sid="north", saddr="10.0.0.1", daddr="10.0.0.2", proto=6, dport=502, vlan=0)
     rows = [ordinary(rng.randrange(-3 * DAY, 2 * DAY, 300)) for _ in range(500)]
-    rows += [ordinary(rng.randrange(0, 9000, 100), **channel, reason=rng.choice(["active"] * 5 + ["idle"])) for _ in range(150)]
+    rows += [
+        ordinary(rng.randrange(0, 9000, 100), **channel, reason=rng.choice(["active"] * 5 + ["idle"]))
+        for _ in range(150)
+    ]
     rows += [flow(0, 450 * n + n % 2 * wobble, dport=wobble) for n in range(12) for wobble in (0, 9, 200)]
     rows += [flow(0, 3600 * n, saddr="10.0.0.3", sbytes=10**12 if n in (26, 30) else 7) for n in range(31)]
     rows += [flow(0, 3600 * n, saddr="10.0.0.4", sbytes=10**6 if n == 9 else n) for n in range(10)]
-    rows += [ordinary(n % 3, sid="north", saddr="10.0.0.9", daddr=f"10.2.0.{n % hosts}", dport=n // hosts, dpkts=0) | {"stime": at(300 * hosts)} for n in range(25) for hosts in (1, 5)]
+    rows += [
+        ordinary(n % 3, sid="north", saddr="10.0.0.9", daddr=f"10.2.0.{n % hosts}", dport=n // hosts, dpkts=0)
+        | {"stime": at(300 * hosts)}
+        for n in range(25)
+        for hosts in (1, 5)
+    ]
     chain = rng.sample(range(100), 24)
     rows += [link(0, source, target, 20000) for source, target in zip(chain, chain[1:])]
     rows += [link(10 * n, 100 + n, 101 + n, 445, is_attack=n == 0) for n in range(5)]
@@ -98,7 +160,16 @@ def packets(rng, count=700):
         (saddr, sport), (daddr, dport) = rng.sample(pair, 2)
         flags = rng.choice([16] * (60 if talk == talks[2] else 3) + [None, 2, 2, 18, 17, 4, 3, 194, 24])
         endpoints = dict(sid=sid, vlan=vlan, proto=proto, saddr=saddr, sport=sport, daddr=daddr, dport=dport)
-        rows.append(endpoints | dict(packet_id=packet_id, ts=at(clocks[talk]), ip_bytes=rng.randrange(1500), tcp_flags=flags, payload=rng.choice(data)))
+        rows.append(
+            endpoints
+            | dict(
+                packet_id=packet_id,
+                ts=at(clocks[talk]),
+                ip_bytes=rng.randrange(1500),
+                tcp_flags=flags,
+                payload=rng.choice(data),
+            )
+        )
     return rows
 
 
@@ -117,14 +188,20 @@ def payloads(rng):
         variants = [(sent, received), (received, sent), (None, received), (sent, b""), (None, None)]
         variants += [(damaged(sent, rng), damaged(received, rng)) for _ in range(3)]
         for number, sides in enumerate(variants):
-            ports = rng.choice([(40000, port), (port, 21), (110, 21), (21, 110), (1, 70000)]) if number else (40000, port)
-            rows.append(payload(9 * len(rows), *sides, proto=proto if number != 5 else 1, sport=ports[0], dport=ports[1]))
+            port_pairs = [(40000, port), (port, 21), (110, 21), (21, 110), (1, 70000)]
+            ports = rng.choice(port_pairs) if number else port_pairs[0]
+            rows.append(
+                payload(9 * len(rows), *sides, proto=proto if number != 5 else 1, sport=ports[0], dport=ports[1])
+            )
     return rows + [payload(-1, b"\xe9 ;ZQ;zq ;zq", b"\x7fhi\0\xff\x85;zq"), payload(-2, b"\x7fhi\0\xff\n")]
 
 
 def capture_files(rng):
     frames = [
-        ethernet_frame(*rng.sample(pair, 2), proto, rng.randbytes(rng.choice([0, 3, 900])), vlans=vlans, options=options) + bytes(padding)
+        ethernet_frame(
+            *rng.sample(pair, 2), proto, rng.randbytes(rng.choice([0, 3, 900])), vlans=vlans, options=options
+        )
+        + bytes(padding)
         for pair in (["10.0.0.1", "198.18.0.200"], ["2001:db8::1", "::ffff:1.2.3.4"])
         for proto in (1, 6, 17)
         for vlans in ([], [0xE007], [1, 2])
@@ -134,8 +211,15 @@ def capture_files(rng):
     frames += [damaged(rng.choice(frames)[:90], rng) for _ in range(400)] + [b""]
     whole = capture(frames)
     files = [whole, whole, whole[:-1], whole[:24], whole[:30], whole[:10], b"", b"not a capture" * 9]
-    files += [capture(frames[:40], ">"), capture(frames[:40], ">", True), capture(frames[:40], "<", True), capture(frames, link_type=101)]
-    return [dict(file_id=n, sid=SENSORS[n % len(SENSORS)], file_name="same.pcap", pcap=data) for n, data in enumerate(files)]
+    files += [
+        capture(frames[:40], ">"),
+        capture(frames[:40], ">", True),
+        capture(frames[:40], "<", True),
+        capture(frames, link_type=101),
+    ]
+    return [
+        dict(file_id=n, sid=SENSORS[n % len(SENSORS)], file_name="same.pcap", pcap=data) for n, data in enumerate(files)
+    ]
 
 
 def dns_sightings(rng):
@@ -146,12 +230,28 @@ def dns_sightings(rng):
 
     names = ["a.example", "A.Example", "b.example", "Ü.example", "", "hop9"]
     rows = [
-        sighting(rng.randrange(-2 * DAY, DAY, 1800), rng.choice(names), rng.choice([1, 28, 16]), rng.choice([*ADDRESSES[:9], "", None]), n % 9 > 0)
+        sighting(
+            rng.randrange(-2 * DAY, DAY, 1800),
+            rng.choice(names),
+            rng.choice([1, 28, 16]),
+            rng.choice([*ADDRESSES[:9], "", None]),
+            n % 9 > 0,
+        )
         for n in range(300)
     ]
-    rows += [sighting(rng.choice([5, 5, 5, rng.randrange(3_700_000) / 1000]), "storm.example", 1, "10.0.0.1") for _ in range(3500)]
+    rows += [
+        sighting(rng.choice([5, 5, 5, rng.randrange(3_700_000) / 1000]), "storm.example", 1, "10.0.0.1")
+        for _ in range(3500)
+    ]
     rows += [sighting(n, f"{count}.example", 1, "10.0.0.2") for count in (1024, 1025, 2048) for n in range(count)]
-    aliases = [(f"hop{n}", f"HOP{n + 1}") for n in range(9)] + [("x", "y"), ("y", "z"), ("z", "x"), ("in", "x"), ("self", "self"), ("to", "")]
+    aliases = [(f"hop{n}", f"HOP{n + 1}") for n in range(9)] + [
+        ("x", "y"),
+        ("y", "z"),
+        ("z", "x"),
+        ("in", "x"),
+        ("self", "self"),
+        ("to", ""),
+    ]
     rows += [sighting(0, name, 5, target) for name, target in aliases]
     return rows + [sighting(-1, "hop0", 5, "old"), sighting(0, "hop1", 5, "zz")]
 
@@ -179,7 +279,15 @@ def anomaly_models(rng):
     means = [5.0, 5.0, 1.0, 1.0, *[0.0] * 6, 7.0, 6.0, 40000.0, 443.0, 0.0, 0.0]
     stds = [*[8.0] * 11, 0.0, 20000.0, 20000.0, 3.0, 3.0]
     return [
-        dict(sid=sid, model_name=name, means=means, stds=stds, weights=weights, bias=bias, memory_rows=[numbers(32, 0.1) for _ in range(size)])
+        dict(
+            sid=sid,
+            model_name=name,
+            means=means,
+            stds=stds,
+            weights=weights,
+            bias=bias,
+            memory_rows=[numbers(32, 0.1) for _ in range(size)],
+        )
         for sid, name, size in (("north", "first", 5), ("007", "", 3), ("", "third", 16), ("unused", "fourth", 3))
     ]
 

@@ -16,7 +16,25 @@ from tests.brute_force.wire import address_text
 from tests.odd_tables import ASN_PREFIXES, COUNTRY_PREFIXES
 from tests.support import flow, table
 
-PIECES = ["", "0", "1", "00", "01", "255", "256", "ffff", "FFFF", "12345", "g", " ", "\n", "٣", "1.2.3.4", "1.2.3", "1.2.3.04"]
+PIECES = [
+    "",
+    "0",
+    "1",
+    "00",
+    "01",
+    "255",
+    "256",
+    "ffff",
+    "FFFF",
+    "12345",
+    "g",
+    " ",
+    "\n",
+    "٣",
+    "1.2.3.4",
+    "1.2.3",
+    "1.2.3.04",
+]
 NEARLY_ADDRESSES = st.one_of(
     st.ip_addresses().map(str),
     st.ip_addresses(v=6).map(lambda address: address.exploded.upper()),
@@ -41,7 +59,11 @@ def test_keys_match_the_standard_library(spark, texts):
 
 
 def test_ipv6_text_is_canonical_for_every_pattern_of_zero_groups(spark):
-    packed = [b"".join(group if pattern >> n & 1 else b"\0\0" for n in range(8)) for pattern in range(256) for group in (b"\0\x10", b"\xff\xff")]
+    packed = [
+        b"".join(group if pattern >> n & 1 else b"\0\0" for n in range(8))
+        for pattern in range(256)
+        for group in (b"\0\x10", b"\xff\xff")
+    ]
     rows = spark.createDataFrame([(data,) for data in packed], "data binary").select(ipv6_text(F.col("data"))).collect()
     assert [row[0] for row in rows] == list(map(address_text, packed))
 
@@ -64,7 +86,9 @@ def test_tags_of_chosen_addresses(spark):
         "172.15.0.1": (64800, "edge net", ""),
         **dict.fromkeys(["10.1.2.3", "172.16.0.1", "172.31.255.255", "203.0.113.1", "999.1.1.1", "junk"], (0, "", "")),
     }
-    tagger = EndpointTagger(table(spark, "asn_prefixes", ASN_PREFIXES), table(spark, "country_prefixes", COUNTRY_PREFIXES))
+    tagger = EndpointTagger(
+        table(spark, "asn_prefixes", ASN_PREFIXES), table(spark, "country_prefixes", COUNTRY_PREFIXES)
+    )
     assert tags(spark, tagger, expected) == expected
     assert set(tags(spark, EndpointTagger(), expected).values()) == {(0, "", "")}
 
@@ -72,10 +96,16 @@ def test_tags_of_chosen_addresses(spark):
 def test_longest_match_among_deeply_nested_networks(spark):
     rng = random.Random(1)
     centers = [ipaddress.ip_address(text) for text in ("198.18.0.0", "255.255.255.255", "2001:db8::", "ffff::")]
-    hosts = [type(center)(int(center) ^ rng.getrandbits(rng.randrange(center.max_prefixlen - 8))) for center in centers * 200]
-    networks = list({ipaddress.ip_network((host, rng.randint(0, host.max_prefixlen)), strict=False): 0 for host in hosts})
+    hosts = [
+        type(center)(int(center) ^ rng.getrandbits(rng.randrange(center.max_prefixlen - 8))) for center in centers * 200
+    ]
+    networks = list(
+        {ipaddress.ip_network((host, rng.randint(0, host.max_prefixlen)), strict=False): 0 for host in hosts}
+    )
     hosts += [edge for network in networks if network.prefixlen > 8 for edge in (network[0], network[-1])]
-    prefixes = table(spark, "asn_prefixes", [dict(network=str(network), asn=network.prefixlen + 1) for network in networks])
+    prefixes = table(
+        spark, "asn_prefixes", [dict(network=str(network), asn=network.prefixlen + 1) for network in networks]
+    )
     found = tags(spark, EndpointTagger(prefixes), map(str, hosts))
     for host in hosts:
         assert found[str(host)][0] == max((network.prefixlen + 1 for network in networks if host in network), default=0)
@@ -88,7 +118,9 @@ def test_a_network_in_two_spellings_is_refused(spark, tmp_path):
 
 
 def test_prefix_tables_from_csv(spark, tmp_path):
-    (tmp_path / "asn.csv").write_text('network,autonomous_system_number,autonomous_system_organization\n1.0.0.0/24,64512,"A ""B"", C"\n')
+    (tmp_path / "asn.csv").write_text(
+        'network,autonomous_system_number,autonomous_system_organization\n1.0.0.0/24,64512,"A ""B"", C"\n'
+    )
     (tmp_path / "blocks.csv").write_text("network,geoname_id,other\n1.0.0.0/24,7,x\n2.0.0.0/24,,x\n")
     (tmp_path / "places.csv").write_text("geoname_id,locale_code,country_iso_code\n7,en,NA\n7,de,NA\n")
     assert list(map(tuple, read_asn_csv(spark, f"{tmp_path}/asn.csv").collect())) == [("1.0.0.0/24", 64512, 'A "B", C')]

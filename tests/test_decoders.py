@@ -77,7 +77,8 @@ def test_payloads_cut_at_every_byte_or_damaged(spark, query):
     if query is decoding.tls_certificates:
         # Parsers differ in how much damage inside a certificate they notice, so there only its place and hash count.
         actual, expected = (
-            [row if row["flow_id"] < cut_count else dict(list(row.items())[:3]) for row in rows] for rows in (actual, expected)
+            [row if row["flow_id"] < cut_count else dict(list(row.items())[:3]) for row in rows]
+            for rows in (actual, expected)
         )
     assert_same_rows(actual, expected)
 
@@ -92,7 +93,9 @@ def test_dns_values(spark):
 def test_a_pointer_loop_ends_its_dns_message(spark):
     message = messages.dns_message("a", (1, bytes(4)), (5, b"\xc0\x2f"), (1, bytes(4)))
     assert message[0x2F:0x31] == b"\xc0\x2f"
-    assert [row.rr_type for row in dns.decode_records(table(spark, "payloads", [payload(1, message)])).collect()] == [1, 1]
+    assert [
+        row.rr_type for row in dns.decode_records(table(spark, "payloads", [payload(1, message)])).collect()
+    ] == [1, 1]
 
 
 def test_fingerprints_leave_out_grease(spark):
@@ -148,8 +151,17 @@ def test_modbus_write_audit(spark, folders, labelled, tables):
     expected = []
     for key, outcomes in writes.items():
         times, replies = zip(*outcomes)
-        counts = dict(writes=len(replies), confirmed=replies.count(False), refused=replies.count(True), unanswered=replies.count(None))
-        expected.append(dict(zip(["sid", "saddr", "daddr", "unit_no"], key), **counts, first_write=min(times), last_write=max(times)))
+        counts = dict(
+            writes=len(replies),
+            confirmed=replies.count(False),
+            refused=replies.count(True),
+            unanswered=replies.count(None),
+        )
+        expected.append(
+            dict(
+                zip(["sid", "saddr", "daddr", "unit_no"], key), **counts, first_write=min(times), last_write=max(times)
+            )
+        )
     assert expected or tables == "empty"
     assert_same_rows(decoding.audit_modbus_writes(spark, folders[tables]), expected)
 
@@ -171,4 +183,6 @@ def test_caches_built_from_payloads_count_every_decoded_sighting(spark, folders,
         if row["issuer"] is not None
     )
     assert {row[:4]: row.hits for row in decoding.dedup_payload_dns(spark, folders["sample"]).collect()} == answers
-    assert {row[:3]: row.hits for row in decoding.dedup_payload_certificates(spark, folders["sample"]).collect()} == certificates
+    assert {
+        row[:3]: row.hits for row in decoding.dedup_payload_certificates(spark, folders["sample"]).collect()
+    } == certificates

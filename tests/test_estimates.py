@@ -29,7 +29,9 @@ def assert_host_estimates(rows, flows):
     assert {(row.sid, row.flow_date): row.flow_count for row in rows} == counts
     for row in rows:
         week = [hosts[row.sid, row.flow_date - timedelta(days=age)] for age in range(7)]
-        assert [row.day_hosts, row.week_hosts] == pytest.approx([len(week[0]), len(set().union(*week))], rel=0.05, abs=2)
+        assert [row.day_hosts, row.week_hosts] == pytest.approx(
+            [len(week[0]), len(set().union(*week))], rel=0.05, abs=2
+        )
 
 
 def assert_heavy_services(rows, flows):
@@ -42,16 +44,22 @@ def assert_heavy_services(rows, flows):
 
 @every_folder
 def test_distinct_hosts(spark, folders, tables):
-    assert_host_estimates(traffic.approx_distinct_hosts(spark, folders[tables]).collect(), read_table(folders[tables], "flows"))
+    assert_host_estimates(
+        traffic.approx_distinct_hosts(spark, folders[tables]).collect(), read_table(folders[tables], "flows")
+    )
 
 
 @every_folder
 def test_heavy_services(spark, folders, tables):
-    assert_heavy_services(traffic.heavy_hitter_services(spark, folders[tables]).collect(), read_table(folders[tables], "flows"))
+    assert_heavy_services(
+        traffic.heavy_hitter_services(spark, folders[tables]).collect(), read_table(folders[tables], "flows")
+    )
 
 
 def test_sketches_hold_when_there_are_too_many_values_to_keep(spark):
-    targets = [f"host {n}" for n in range(40_000)] + [f"busy {count}" for count in range(150, 260, 10) for _ in range(count)]
+    targets = [f"host {n}" for n in range(40_000)] + [
+        f"busy {count}" for count in range(150, 260, 10) for _ in range(count)
+    ]
     random.Random(0).shuffle(targets)
     flows = [flow(n, seconds=n % 2 * 86400, daddr=target) for n, target in enumerate(targets)]
     assert_heavy_services(heavy_services(table(spark, "flows", flows)).collect(), flows)
@@ -62,9 +70,13 @@ def test_sketches_hold_when_there_are_too_many_values_to_keep(spark):
 def test_size_quantiles(spark, folders, tables):
     measures = defaultdict(list)
     for row in read_table(folders[tables], "flows"):
-        measures[row["applabel"]].append((row["sbytes"] + row["dbytes"], (row["ltime"] - row["stime"]) // timedelta(milliseconds=1)))
+        measures[row["applabel"]].append(
+            (row["sbytes"] + row["dbytes"], (row["ltime"] - row["stime"]) // timedelta(milliseconds=1))
+        )
     rows = traffic.flow_size_quantiles(spark, folders[tables]).collect()
-    assert sorted(row[:3] for row in rows) == sorted((label, share, len(found)) for label, found in measures.items() for share in (50, 95, 99))
+    assert sorted(row[:3] for row in rows) == sorted(
+        (label, share, len(found)) for label, found in measures.items() for share in (50, 95, 99)
+    )
     for row in rows:
         for value, values in zip([row.size_bytes, row.duration_ms], zip(*measures[row.applabel])):
             assert_near_quantile(value, values, row.per_cent / 100, 0.005)
@@ -74,9 +86,13 @@ def test_size_quantiles(spark, folders, tables):
 def test_score_thresholds(spark, folders, tables):
     flows, models = (read_table(folders[tables], name) for name in ("flows", "anomaly_models"))
     scores = defaultdict(list)
-    for row in online_scores([row for row in flows if row["sid"] in {model["sid"] for model in models}], models, absorb_below=0):
+    for row in online_scores(
+        [row for row in flows if row["sid"] in {model["sid"] for model in models}], models, absorb_below=0
+    ):
         scores[row["sid"]].append(row["score"])
     rows = anomalies.score_thresholds(spark, folders[tables]).collect()
-    assert sorted(row[:3] for row in rows) == sorted((sid, share, len(found)) for sid, found in scores.items() for share in (900, 990, 999))
+    assert sorted(row[:3] for row in rows) == sorted(
+        (sid, share, len(found)) for sid, found in scores.items() for share in (900, 990, 999)
+    )
     for row in rows:
         assert_near_quantile(row.threshold, scores[row.sid], row.per_mille / 1000, 0.0005)

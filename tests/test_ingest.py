@@ -65,14 +65,19 @@ def test_a_line_survives_parsing_and_formatting_but_for_the_case_of_its_label(sp
 def test_exported_flows_are_ingested_unchanged_with_tags_and_scores(spark, folders, tmp_path):
     flows = load_table(spark, folders["odd"], "flows").where("applabel != '.a'")
     export_flows(flows, f"{tmp_path}/spool")
-    lookups = [load_table(spark, folders["odd"], name) for name in ("asn_prefixes", "country_prefixes", "anomaly_models")]
+    lookups = [
+        load_table(spark, folders["odd"], name) for name in ("asn_prefixes", "country_prefixes", "anomaly_models")
+    ]
     ingest_files(spark, spool_pattern(f"{tmp_path}/spool"), f"{tmp_path}/flows", None, *lookups)
     stored = read_flow_table(spark, f"{tmp_path}/flows")
     assert_same_rows(stored.select(*FLOW_RECORD), rows_of(flows.select(*FLOW_RECORD)))
     rows = rows_of(stored)
     assert len({row["flow_id"] for row in rows}) == len(rows)
     assert all(row["flow_date"] == row["stime"].date() and row["ingest_ts"].date() > date(2025, 1, 1) for row in rows)
-    assert {(row["model_name"], row["score"] > 0) for row in rows if row["sid"].lower() == "north"} == {("first", True), ("", False)}
+    assert {(row["model_name"], row["score"] > 0) for row in rows if row["sid"].lower() == "north"} == {
+        ("first", True),
+        ("", False),
+    }
     assert {(row["dasn"], row["dcountry"]) for row in rows if row["daddr"] == "198.18.0.128"} == {(64600, "de")}
 
 
@@ -80,14 +85,20 @@ def test_exported_flows_are_ingested_unchanged_with_tags_and_scores(spark, folde
 def spool(tmp_path):
     """Two sensors' files under one name, with three good flows, and a file that is no flow file."""
     late = flow_line(flowStartMilliseconds="2020-01-01 00:00:00")
-    write_lines(tmp_path / "spool/north/flow.1.json", flow_line() + "\r", "", flow_line(), flow_line(sourceIPv4Address=""))
+    write_lines(
+        tmp_path / "spool/north/flow.1.json", flow_line() + "\r", "", flow_line(), flow_line(sourceIPv4Address="")
+    )
     write_lines(tmp_path / "spool/south 2/flow.1.json", late)
     write_lines(tmp_path / "spool/north/stats.json", flow_line())
     return spool_pattern(f"{tmp_path}/spool")
 
 
 def assert_spool_is_stored_once(spark, tmp_path):
-    assert sorted(row.sid for row in read_flow_table(spark, f"{tmp_path}/flows").collect()) == ["north", "north", "south 2"]
+    assert sorted(row.sid for row in read_flow_table(spark, f"{tmp_path}/flows").collect()) == [
+        "north",
+        "north",
+        "south 2",
+    ]
     (reject,) = spark.read.parquet(f"{tmp_path}/flows_quarantine").collect()
     assert (reject.sid, reject.file_name, reject.fault, reject.json_line) == ("north", "flow.1.json", "bad_json", "")
 
@@ -100,7 +111,10 @@ def assert_spool_is_archived(tmp_path):
 def test_a_named_batch_is_ingested_once(spark, tmp_path, spool):
     for _ in range(2):
         accounts = ingest_files(spark, spool, f"{tmp_path}/flows", batch="monday").drop("file_path")
-    assert sorted(map(tuple, accounts.collect())) == [("north", "flow.1.json", 4, 2, 1, 1), ("south 2", "flow.1.json", 1, 1, 0, 0)]
+    assert sorted(map(tuple, accounts.collect())) == [
+        ("north", "flow.1.json", 4, 2, 1, 1),
+        ("south 2", "flow.1.json", 1, 1, 0, 0),
+    ]
     assert_spool_is_stored_once(spark, tmp_path)
 
 
@@ -113,7 +127,9 @@ def test_fail_mode_stores_nothing(spark, tmp_path, spool):
 @pytest.mark.parametrize("target, after", [("flows/_batches", 0), ("flow_date=", 1), ("/archive/", 1)])
 def test_consuming_resumes_after_a_crash(spark, tmp_path, spool, target, after):
     def consume():
-        return consume_spool(spark, spool, FlowLoader(spark, f"{tmp_path}/flows"), archive_in(spark, f"{tmp_path}/archive"))
+        return consume_spool(
+            spark, spool, FlowLoader(spark, f"{tmp_path}/flows"), archive_in(spark, f"{tmp_path}/archive")
+        )
 
     with crash_when_moving_to(target, after):
         consume()
@@ -127,7 +143,9 @@ def test_a_spool_that_this_run_wrote_can_be_deleted_instead_of_archived(spark, t
     storage = Storage(spark)
     own_spool = storage.new_folder(f"{tmp_path}/spools", "spool")
     export_flows(table(spark, "flows", [flow(1), flow(2, sid="south")]), own_spool)
-    consume_spool(spark, spool_pattern(own_spool), FlowLoader(spark, f"{tmp_path}/flows"), storage.remove, files_per_batch=1)
+    consume_spool(
+        spark, spool_pattern(own_spool), FlowLoader(spark, f"{tmp_path}/flows"), storage.remove, files_per_batch=1
+    )
     assert visible_files(tmp_path / "spools") == []
     assert read_flow_table(spark, f"{tmp_path}/flows").count() == 2
 

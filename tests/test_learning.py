@@ -30,7 +30,9 @@ def test_trained_models_describe_and_reconstruct_their_flows(spark, folders, tab
     for model in models:
         flows = normal[model["sid"]]
         values = np.array([features(row) for row in flows])
-        np.testing.assert_allclose([model["means"], model["stds"]], [values.mean(axis=0), values.std(axis=0)], atol=1e-9)
+        np.testing.assert_allclose(
+            [model["means"], model["stds"]], [values.mean(axis=0), values.std(axis=0)], atol=1e-9
+        )
         encodings = np.array([encoded(row, model) for row in flows])
         rebuilt = encodings @ np.transpose(model["decoder_weights"]) + model["decoder_bias"]
         assert model["loss"] == pytest.approx(np.mean((rebuilt - [standardized(row, model) for row in flows]) ** 2))
@@ -67,7 +69,14 @@ def test_equal_flows_get_exactly_equal_scores():
 
 
 @pytest.mark.parametrize(
-    "change", [dict(bias=[0.0]), dict(memory_rows=[[0.0] * 32] * 2), dict(means=[float("nan")] * 16), dict(stds=None), dict(sid="007")]
+    "change",
+    [
+        dict(bias=[0.0]),
+        dict(memory_rows=[[0.0] * 32] * 2),
+        dict(means=[float("nan")] * 16),
+        dict(stds=None),
+        dict(sid="007"),
+    ],
 )
 def test_faulty_models_are_refused(spark, change):
     first, *others = odd_tables.anomaly_models(random.Random(0))
@@ -77,11 +86,17 @@ def test_faulty_models_are_refused(spark, change):
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_classifier_ranks_later_attacks_above_harmless_flows(spark, scale):
-    verdicts = {row["flow_id"]: row["is_attack"] for row in read_table(data_dir(scale), "flows") if row["stime"].day >= 11}
+    verdicts = {
+        row["flow_id"]: row["is_attack"] for row in read_table(data_dir(scale), "flows") if row["stime"].day >= 11
+    }
     rated = anomalies.classify_attack_flows(spark, data_dir(scale)).collect()
     assert sorted(row.flow_id for row in rated) == sorted(verdicts)
-    assert all(0 <= row.attack_probability <= 1 and row.predicted_attack == (row.attack_probability >= 0.5) for row in rated)
-    attacks, harmless = (np.array([row.attack_probability for row in rated if verdicts[row.flow_id] is kind]) for kind in (True, False))
+    assert all(
+        0 <= row.attack_probability <= 1 and row.predicted_attack == (row.attack_probability >= 0.5) for row in rated
+    )
+    attacks, harmless = (
+        np.array([row.attack_probability for row in rated if verdicts[row.flow_id] is kind]) for kind in (True, False)
+    )
     assert np.mean(attacks[:, None] > harmless) >= 0.8
 
 

@@ -7,13 +7,28 @@ import pytest
 
 from flowloom.operators.upkeep import drop_replays
 from flowloom.plans.export import route_records
-from flowloom.plans.maintenance import append_by_date, compact_dates, expire_dates, update_device_inventory, update_passive_dns
+from flowloom.plans.maintenance import (
+    append_by_date,
+    compact_dates,
+    expire_dates,
+    update_device_inventory,
+    update_passive_dns,
+)
 from flowloom.queries import records_sql, sightings_sql
 from flowloom.queries.inspection import stored_inspector
 from flowloom.sources.storage import Storage, archive_in, scratch_scope, shared_folder
 from flowloom.sources.tables import load_table, materialize
 from flowloom.sources.versioned import VersionedTable
-from tests.support import assert_same_rows, crash_when_moving_to, flow, rows_of, run_sql, table, visible_files, write_lines
+from tests.support import (
+    assert_same_rows,
+    crash_when_moving_to,
+    flow,
+    rows_of,
+    run_sql,
+    table,
+    visible_files,
+    write_lines,
+)
 
 
 def test_storage_deletes_only_what_it_made(spark, tmp_path):
@@ -88,7 +103,10 @@ def test_retention_survives_a_crash_and_a_second_run(spark, tmp_path, target):
 
 @pytest.mark.parametrize(
     "update, source, statement",
-    [(update_device_inventory, "flows", records_sql.DEVICE_INVENTORY), (update_passive_dns, "dns_sightings", sightings_sql.PASSIVE_DNS)],
+    [
+        (update_device_inventory, "flows", records_sql.DEVICE_INVENTORY),
+        (update_passive_dns, "dns_sightings", sightings_sql.PASSIVE_DNS),
+    ],
     ids=["devices", "dns"],
 )
 def test_daily_merges_resume_and_repeat_nothing(spark, folders, tmp_path, update, source, statement):
@@ -104,7 +122,9 @@ def test_daily_merges_resume_and_repeat_nothing(spark, folders, tmp_path, update
 
 
 def test_routing_a_batch_again_writes_nothing(spark, folders, tmp_path):
-    inputs = [load_table(spark, folders["odd"], name) for name in ("flows", "payloads", "dns_sightings", "cert_sightings")]
+    inputs = [
+        load_table(spark, folders["odd"], name) for name in ("flows", "payloads", "dns_sightings", "cert_sightings")
+    ]
     listings = []
     for _ in range(2):
         route_records(*inputs, stored_inspector(spark, folders["odd"]), str(tmp_path), batch="monday")

@@ -12,7 +12,7 @@ from flowloom.operators.meter import meter_packets
 from flowloom.operators.sessionize import MeterSettings, assign_flows
 from flowloom.plans.captures import CaptureRun
 from flowloom.queries.metering import packets_to_flow_table
-from flowloom.sources.captures import capture_frames, read_capture_files
+from flowloom.sources.captures import CaptureFiles, split_captures
 from flowloom.sources.tables import load_table, read_flow_table
 from tests import odd_tables
 from tests.brute_force.packets import meter, read_capture
@@ -32,7 +32,9 @@ def test_flows_do_not_depend_on_the_slice(spark, slice_seconds):
 def test_one_busy_conversation_is_shared_among_tasks(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     (packet,) = odd_tables.packets(random.Random(0), count=1)
-    packets = table(spark, "packets", [packet | dict(packet_id=n, ts=at(n), tcp_flags=16, payload=None) for n in range(6000)])
+    packets = table(
+        spark, "packets", [packet | dict(packet_id=n, ts=at(n), tcp_flags=16, payload=None) for n in range(6000)]
+    )
     shares = assign_flows(packets, MeterSettings()).groupBy(F.spark_partition_id(), "segment").count().collect()
     assert max(row["count"] for row in shares) < 6000 / 4
 
@@ -55,7 +57,7 @@ def packets_in(frames):
 @pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
 def test_captures_decode_like_byte_by_byte(spark, folders, tables):
     expected = [packet for file in read_table(folders[tables], "capture_files") for packet in read_capture(file)]
-    assert_same_rows(packets_in(capture_frames(load_table(spark, folders[tables], "capture_files"))), expected)
+    assert_same_rows(packets_in(split_captures(load_table(spark, folders[tables], "capture_files"))), expected)
 
 
 def test_large_captures_are_streamed_and_spread(spark, folders, tmp_path):
@@ -63,10 +65,13 @@ def test_large_captures_are_streamed_and_spread(spark, folders, tmp_path):
     (tmp_path / "a b").mkdir()
     for file in files:
         (tmp_path / "a b" / str(file["file_id"])).write_bytes(file["pcap"])
-    found = read_capture_files(spark, [str(tmp_path)], file_id=F.col("file_name").cast("bigint"), stream_from_bytes=25)
-    assert found.count() == len(files)
+    found = CaptureFiles(spark, [str(tmp_path)], file_id=F.col("file_name").cast("bigint"))
+    assert len(found.uris) == len(files)
     expected = [packet for file in files for packet in read_capture(file)]
-    assert_same_rows(packets_in(capture_frames(found, spread_from_bytes=20_000)), expected)
+    for spread_from, stream_from in ((20_000, 25), (25, 20_000)):
+        frames = found.frames(spread_from, stream_from)
+        assert_same_rows(packets_in(frames), expected)
+        assert sorted(row.file_id for row in frames.where("fault IS NOT NULL").collect()) == [2, 4, 5, 6, 7, 11]
 
 
 def test_a_capture_run_reports_faults_and_can_be_repeated(spark, tmp_path):
@@ -82,7 +87,9 @@ def test_a_capture_run_reports_faults_and_can_be_repeated(spark, tmp_path):
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
     for _ in range(2):
-        run = CaptureRun(spark, [str(tmp_path / name) for name in contents], str(tmp_path / "work"), "north", classify=True)
+        run = CaptureRun(
+            spark, [str(tmp_path / name) for name in contents], str(tmp_path / "work"), "north", classify=True
+        )
         run.load(str(tmp_path / "flows"))
     faults = {"cut off": "cut_off", "empty": "not_pcap", "text": "not_pcap", "radio": "not_ethernet"}
     assert sorted((row.file_name, row.fault) for row in run.faults().collect()) == sorted(faults.items())
@@ -96,7 +103,9 @@ def test_the_default_chain_stores_every_metered_flow(spark):
     expected = list(meter(read_table(folder, "packets")))
     for flow in expected:
         del flow["first_packet_id"]
-        flow.update({name: flow[name] - timedelta(microseconds=flow[name].microsecond % 1000) for name in ("stime", "ltime")})
+        flow.update(
+            {name: flow[name] - timedelta(microseconds=flow[name].microsecond % 1000) for name in ("stime", "ltime")}
+        )
     stored = rows_of(packets_to_flow_table(spark, folder))
     assert_same_rows([{name: row[name] for name in expected[0]} for row in stored], expected)
     assert any(row["applabel"].startswith("tls.") and row["dasn"] for row in stored)

@@ -1,5 +1,7 @@
 """Every query with one exact answer gives the rows of its DuckDB statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from flowloom.queries import (
@@ -16,7 +18,8 @@ from flowloom.queries import (
     traffic,
     traffic_sql,
 )
-from tests.support import NO_BROADCASTS, assert_same_rows, run_sql
+from flowloom.sources.storage import scratch_scope
+from tests.support import NO_BROADCASTS, assert_same_rows, rows_of, run_sql
 
 STATEMENTS = {
     records.validate_flow_lines: records_sql.REJECTED_LINES,
@@ -81,6 +84,7 @@ STATEMENTS = {
 
 BROADCASTING_QUERIES = [
     records.enrich_asn,
+    records.stitch_long_flows,
     metering.meter_flows,
     sightings.dedup_dns,
     sightings.resolve_cname_chains,
@@ -90,12 +94,19 @@ BROADCASTING_QUERIES = [
 ]
 
 
-@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_query_matches_its_statement(spark, folders, query, tables):
-    expected = run_sql(STATEMENTS[query], folders[tables])
-    assert expected or tables == "empty"
-    assert_same_rows(query(spark, folders[tables]), expected)
+def test_query_matches_its_statement_on_every_folder(spark, folders, query):
+    def run_query(folder):
+        with scratch_scope():
+            return rows_of(query(spark, folder))
+
+    # Small queries mostly wait for planning, so the folders are worked on side by side.
+    with ThreadPoolExecutor() as pool:
+        actual = {tables: pool.submit(run_query, folder) for tables, folder in folders.items()}
+        for tables, folder in folders.items():
+            expected = run_sql(STATEMENTS[query], folder)
+            assert expected or tables == "empty"
+            assert_same_rows(actual[tables].result(), expected)
 
 
 @pytest.mark.parametrize("query", BROADCASTING_QUERIES)

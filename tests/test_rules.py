@@ -78,13 +78,16 @@ def test_perl_patterns_keep_their_meaning(spark):
         (r"(?P<a_b>.)(?P=a_b)", "abb", "bb"),
         (r"\\b\[x", r"\b[x", r"\b[x"),
     ]
-    found = spark.range(1).select(*[F.regexp_extract(F.lit(text), java_pattern(regex), 0) for regex, text, _ in cases]).first()
+    searches = [F.regexp_extract(F.lit(text), java_pattern(regex), 0) for regex, text, _ in cases]
+    found = spark.range(1).select(*searches).first()
     assert list(found) == [expected for *_, expected in cases]
 
 
 @settings(max_examples=1500, deadline=None, database=None, derandomize=True)
 @given(
-    st.lists(st.sampled_from(r"a b B a? b* a+ b{0,2} | (a|b) (?:ab)? (?!a) [a|(] \x61 \| .".split()), max_size=4).map("".join),
+    st.lists(
+        st.sampled_from(r"a b B a? b* a+ b{0,2} | (a|b) (?:ab)? (?!a) [a|(] \x61 \| .".split()), max_size=4
+    ).map("".join),
     st.text("abB|", max_size=8),
 )
 def test_required_text_is_in_every_match(regex, text):
@@ -102,7 +105,9 @@ def test_required_text_of_a_header_rule():
     [(ExportLimits(), [200] * 5), (ExportLimits(65536, 65536), [200] * 5), (ExportLimits(300, 700), [201, 300])],
 )
 def test_export_limits(spark, limits, sizes):
-    words = load_field_rules(table(spark, "field_rules", [dict(rule_no=1, app_label=1, elem_name="w", regex="x*", is_string=True)]))
+    words = load_field_rules(
+        table(spark, "field_rules", [dict(rule_no=1, app_label=1, elem_name="w", regex="x*", is_string=True)])
+    )
     inspector = Inspector(label_rules(spark, dict(app_label=1, regex="x")), words, limits)
     sent = b" ".join(b"x" * size for size in (201, 400, 200, 200, 200, 1))
     (row,) = inspector.inspect(table(spark, "payloads", [payload(1, sent)])).collect()
@@ -138,6 +143,8 @@ def test_classifier_names_protocols_and_services(spark):
 
 def test_builtin_rules_agree_with_the_sample_rules(spark, folders):
     payloads = load_table(spark, folders["sample"], "payloads")
-    builtin = dict(label_payloads(payloads, load_label_rules(builtin_label_rules(spark))).select("flow_id", "app_label").collect())
+    builtin = dict(
+        label_payloads(payloads, load_label_rules(builtin_label_rules(spark))).select("flow_id", "app_label").collect()
+    )
     known = inspection.label_flows(spark, folders["sample"]).where("stage IN ('port', 'scan')").collect()
     assert sum(builtin[row.flow_id] == row.app_label for row in known) > 0.98 * len(known)

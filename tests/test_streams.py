@@ -74,7 +74,10 @@ def test_live_meter_emits_while_running_and_drops_no_late_packet(spark, folders,
     feed = Feed(spark, tmp_path, "packets", start_meter, classify=True)
 
     def emitted():
-        return sorted((row.first_packet_id, row.spkts, row.applabel) for row in read_output(spark, feed.output, LIVE_FLOW).collect())
+        return sorted(
+            (row.first_packet_id, row.spkts, row.applabel)
+            for row in read_output(spark, feed.output, LIVE_FLOW).collect()
+        )
 
     feed.send([packet | dict(packet_id=1, ts=at(0), vlan=1), packet | dict(packet_id=2, ts=at(1000))])
     assert emitted() == [(1, 1, "ssh")]
@@ -96,7 +99,9 @@ def test_a_full_dns_run_is_written_before_its_hour_closes(spark, tmp_path):
         return [dict(ts=at(second), rr_name="a", rr_type=1, rr_value="b", is_response=True) for second in seconds]
 
     def written():
-        return sorted((row.run_no, row.hits, row.first_seen) for row in read_hourly_json(spark, feed.output, DNS_CACHE).collect())
+        return sorted(
+            (row.run_no, row.hits, row.first_seen) for row in read_hourly_json(spark, feed.output, DNS_CACHE).collect()
+        )
 
     feed = Feed(spark, tmp_path, "dns_sightings", caches.start_dns_cache, max_hits=2)
     feed.send(answers(1, 2))
@@ -111,11 +116,15 @@ def test_certificate_cache(spark, folders, tmp_path):
     feed.send_in_order(sightings, ["ts"], cuts=(0.3, 0.9), crash_at="output/tls.")
     expected = run_sql(sightings_sql.CERTIFICATE_HOURS, folders["odd"])
     assert_same_rows(read_hourly_json(spark, feed.output, CERTIFICATE_CACHE), expected)
-    assert {name.split(".")[1] for name in visible_files(feed.output)} == {f"20240310{hour:02}0000" for hour in (0, 1, 9)}
+    assert {name.split(".")[1] for name in visible_files(feed.output)} == {
+        f"20240310{hour:02}0000" for hour in (0, 1, 9)
+    }
 
 
 def test_field_export(spark, folders, tmp_path):
-    feed = Feed(spark, tmp_path, "payloads", caches.start_field_export, inspector=stored_inspector(spark, folders["odd"]))
+    feed = Feed(
+        spark, tmp_path, "payloads", caches.start_field_export, inspector=stored_inspector(spark, folders["odd"])
+    )
     feed.send(read_table(folders["odd"], "payloads"), crash_at="output/dpi.")
     values = one_row_per_value(read_hourly_json(spark, feed.output, EXTRACTED_RECORD)).drop("option_group")
     assert_same_rows(values, run_sql(inspection_sql.EXTRACTED_VALUES, folders["odd"]))
