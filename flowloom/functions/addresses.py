@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from flowloom.functions.binary import cut, let, lower_hex, uint
+from flowloom.functions.arrays import let
+from flowloom.functions.binary import cut, lower_hex, uint
 
 MAPPED_IPV4 = "0" * 20 + "ffff"
 

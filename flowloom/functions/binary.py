@@ -11,20 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from flowloom.functions.arrays import let
+
 TO_THE_END = 2**30
 STRIDES = [4, 16, 64, TO_THE_END]
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``body`` uses it."""
-    return F.get(F.transform(F.array(value), body), 0)
-
-
-def first_where(items: Column | str, condition: Callable[[Column], Column]) -> Column:
-    """The first element of an array that meets the condition, or null."""
-    return F.get(F.filter(items, condition), 0)
-
-
 def cut(data: Column | str, offset: Column | int, size: Column | int = TO_THE_END) -> Column:
     """Up to ``size`` bytes from ``offset`` on."""
     return F.substring(data, offset + 1, size)

@@ -17,7 +17,7 @@ from flowloom.functions.addresses import (
     ipv6_key,
     is_private,
 )
-from flowloom.functions.binary import first_where
+from flowloom.functions.arrays import count_up_to, first_where
 from flowloom.operators.scaling import Lookup, evaluate_once
 
 NETWORKS_PER_PAGE = 8
@@ -119,14 +119,8 @@ class PrefixIndex:
         return sorted({-IPV4_SPACE, *starts.toArrow()[0].drop_null().to_pylist()})
 
     def _page_of(self, position: Column) -> Column:
-        """The number of the last cut at or before the position."""
         cuts = F.split(F.lit(",".join(map(str, self._cuts))), ",").cast("array<bigint>")
-        steps = F.lit([2**power for power in reversed(range(len(self._cuts).bit_length()))])
-
-        def advance(page: Column, step: Column) -> Column:
-            return F.when(F.get(cuts, page + step) <= position, page + step).otherwise(page)
-
-        return F.when(position.isNotNull(), F.aggregate(steps, F.lit(0), advance))
+        return F.when(position.isNotNull(), count_up_to(cuts, position, len(self._cuts)))
 
     def match(self, located: DataFrame, addresses: Sequence[str], shorter_than: Column | None = None) -> DataFrame:
         """Replace each located address by a struct of its name, with every table's longest network around it.

@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowloom.functions.binary import first_where, latin1
+from flowloom.functions.arrays import first_where
+from flowloom.functions.binary import latin1
 from flowloom.operators.scaling import evaluate_once
 
 EXCLUDED_HEADERS = ("dkim",)

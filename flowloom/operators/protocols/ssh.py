@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowloom.functions.binary import cut, first_where, latin1, lower_hex, split_frames, take_fields, uint
+from flowloom.functions.arrays import first_where
+from flowloom.functions.binary import cut, latin1, lower_hex, split_frames, take_fields, uint
 from flowloom.operators.scaling import evaluate_once
 
 SSH_LABEL = 22

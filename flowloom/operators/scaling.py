@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from flowloom.sources.tables import materialize_and_measure, shuffle_tasks
+from flowloom.sources.tables import materialize_and_measure
 
 # A session setting: the most bytes that the library copies to every executor for one lookup.
 BROADCAST_LIMIT_SETTING = "spark.flowloom.maxBroadcastBytes"
@@ -66,7 +66,7 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
     """
     if facts.isStreaming:
         return facts.join(lookup.hint("merge"), list(keys), how)
-    tasks = shuffle_tasks(facts)
+    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = SALTS_PER_TASK * tasks
     key_hash = F.xxhash64(*keys)
     sketch = F.call_function("approx_top_k", key_hash, F.lit(MOST_HOT_KEYS))

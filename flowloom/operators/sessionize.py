@@ -5,9 +5,10 @@ falls into *segments* at idle gaps and where TCP reuses the ports: at an opener
 after a FIN or RST. A segment falls into *periods* of the active timeout, and each period is a flow.
 
 These rules are sequential, but little carries over from one packet to the next: where the running
-segment began and whether it has been closed. So conversations are cut into short time *slices*.
-Each slice is summed up in one row, a window over those rows works out what every slice inherits,
-and the inheritance re-enters the slice as a seed row that sorts before its packets.
+segment began and whether it has been closed. So conversations are cut into short time *slices*,
+and crowded slices are cut further. Each slice is summed up in one row, a window over those rows
+works out what every slice inherits, and the inheritance re-enters the slice as a seed row that sorts
+before its packets.
 """
 
 from __future__ import annotations
@@ -18,9 +19,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from flowloom.functions.arrays import count_up_to
 from flowloom.functions.tcp import ACK, FIN, RST, SYN, TCP
 from flowloom.functions.times import bucket_no, micros
-from flowloom.operators.scaling import rows_before, rows_so_far, sum_before
+from flowloom.operators.scaling import Lookup, rows_before, rows_so_far, sum_before, top_per_group
 
 # ``talk`` is the struct of sid, vlan, proto, the lesser endpoint ``a`` and the greater endpoint ``b``.
 # Its hash only makes sorting by it cheap.
@@ -29,23 +31,26 @@ SLICE = [*CONVERSATION, "slice"]
 SEGMENT = [*CONVERSATION, "segment"]
 FLOW = [*SEGMENT, "period"]
 
+MOST_CUTS = 999
+
 
 @dataclass(frozen=True)
 class MeterSettings:
     """Timeouts and the payload bytes kept per direction.
 
-    ``slice`` never changes a result. It is the longest stretch of one conversation that a task
-    handles, so shorten it where single conversations are very busy.
+    ``slice`` and ``slice_packets`` never change a result. They are the longest stretch of one
+    conversation that a task puts in order, and about how many packets a crowded stretch is cut into.
     """
 
     idle: timedelta = timedelta(seconds=300)
     active: timedelta = timedelta(seconds=1800)
     payload_bytes: int = 2048
-    slice: timedelta = timedelta(seconds=30)
+    slice: timedelta = timedelta(seconds=60)
+    slice_packets: int = 20_000
 
     def __post_init__(self) -> None:
-        if min(self.idle, self.active, self.slice) <= timedelta(0) or self.payload_bytes < 0:
-            raise ValueError("timeouts and the slice must be positive, and payload_bytes not negative")
+        if min(self.idle, self.active, self.slice) <= timedelta(0) or self.slice_packets < 1 or self.payload_bytes < 0:
+            raise ValueError("timeouts and slices must be positive, and payload_bytes not negative")
 
 
 def assign_flows(packets: DataFrame, settings: MeterSettings, open_flows: DataFrame | None = None) -> DataFrame:
@@ -56,7 +61,7 @@ def assign_flows(packets: DataFrame, settings: MeterSettings, open_flows: DataFr
     that packet's id. ``open_flows`` holds conversations that began before these packets, with their
     ``segment``, ``last_at`` and ``segment_closed``.
     """
-    keyed = _with_conversation(packets, settings)
+    keyed = _with_even_slices(packets, settings)
     summaries = _summarize_slices(keyed)
     if open_flows is not None:
         earlier = open_flows.selectExpr(*CONVERSATION, "segment AS reopened", "last_at", "segment_closed AS closes")
@@ -76,6 +81,23 @@ def assign_flows(packets: DataFrame, settings: MeterSettings, open_flows: DataFr
     )
 
 
+def _with_even_slices(packets: DataFrame, settings: MeterSettings) -> DataFrame:
+    """Key the packets, and cut crowded time slices further at some of their own packets.
+
+    The packets to cut at are drawn at random, so a burst gets cuts in proportion to its size, even
+    if all its packets have one timestamp. Any cuts give the same flows.
+    """
+    drawn = _with_conversation(packets.sample(1 / settings.slice_packets, seed=0), settings).select(*SLICE, "mark")
+    chosen = top_per_group(drawn, SLICE, [F.xxhash64("mark")], MOST_CUTS)
+    listed = chosen.groupBy(*SLICE).agg(F.sort_array(F.collect_list("mark")).alias("cuts"))
+    cuts = Lookup.of(listed.where("size(cuts) > 1"))
+    keyed = _with_conversation(packets, settings)
+    if not cuts.size:
+        return keyed
+    part = F.when(F.isnull("cuts"), 0).otherwise(count_up_to(F.col("cuts"), F.col("mark"), MOST_CUTS))
+    return cuts.join_to(keyed, SLICE, "left").withColumn("slice", F.col("slice") * (MOST_CUTS + 1) + part)
+
+
 def _with_conversation(packets: DataFrame, settings: MeterSettings) -> DataFrame:
     sided = packets.selectExpr(
         "*",

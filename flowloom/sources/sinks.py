@@ -8,7 +8,8 @@ import time
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from flowloom.sources.storage import Retire, Storage
 
@@ -48,13 +49,18 @@ def append_once(
     """
     storage = Storage(rows.sparkSession)
     receipt = _receipt(folder, batch or new_batch_name())
+    has_rows = True
     if storage.exists(receipt):
         staged = storage.qualify(f"{folder}/_staging/{storage.read_text(receipt)}")
     else:
         staged = storage.new_folder(f"{folder}/_staging", "batch")
-        rows.write.format(file_format).partitionBy(*partition_by).save(staged)
+        written = Observation()
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        counted.write.format(file_format).partitionBy(*partition_by).save(staged)
+        has_rows = written.get["rows"] > 0
         storage.write_text(receipt, staged.rpartition("/")[2])
-    for entry in list(storage.walk(staged)):
+    # A service would otherwise leave an empty file behind for every quiet micro-batch.
+    for entry in list(storage.walk(staged)) if has_rows else []:
         partition = entry.path.removeprefix(staged + "/").rpartition("/")[0]
         storage.move(entry.path, f"{folder}/{place(partition, entry.name)}")
     if storage.made(staged):

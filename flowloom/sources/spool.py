@@ -5,6 +5,7 @@ A sensor's folder is named after it, either plainly or as Spark writes it (``sid
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
@@ -14,9 +15,10 @@ from pyspark.sql import functions as F
 from flowloom.functions.times import EPOCH, HOUR, bucket_no
 from flowloom.sources.sinks import append_once
 from flowloom.sources.storage import Storage, escape_glob
-from flowloom.sources.tables import materialize, shuffle_tasks
+from flowloom.sources.tables import materialize_and_measure
 
 FILE_TIME = "%Y%m%d%H%M%S"
+HOURLY_FILE_BYTES = 256 * 2**20
 
 # The folder name that Spark gives to an empty partition value.
 EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -96,9 +98,15 @@ def write_hourly_json(records: DataFrame, time_column: str, folder: str, kind: s
     lines = records.select(
         bucket_no(time_column, HOUR).alias("hour_no"), F.to_json(F.struct("*"), options).alias("line")
     )
-    # Ranges keep a quiet hour in one file and share a busy one among tasks; finding them reads the lines twice.
-    shared = materialize(lines).repartitionByRange(shuffle_tasks(lines), "hour_no", F.xxhash64("line"))
-    append_once(shared, folder, batch, ["hour_no"], "text", place)
+    stored, (size, hours) = materialize_and_measure(
+        lines, F.expr("struct(sum(octet_length(line)), approx_count_distinct(hour_no))")
+    )
+    if size:
+        cores = records.sparkSession.sparkContext.defaultParallelism
+        writers = max(math.ceil(size / HOURLY_FILE_BYTES), min(hours, cores))
+        # Ranges keep a quiet hour in one file and share a busy one among tasks.
+        shared = stored.repartitionByRange(writers, "hour_no", F.xxhash64("line"))
+        append_once(shared, folder, batch, ["hour_no"], "text", place)
 
 
 def read_hourly_json(spark: SparkSession, folder: str, schema: str) -> DataFrame:

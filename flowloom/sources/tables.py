@@ -41,11 +41,6 @@ def read_flow_table(spark: SparkSession, table: str) -> DataFrame:
     return read_output(spark, table, ddl(FLOW_TABLE))
 
 
-def shuffle_tasks(rows: DataFrame) -> int:
-    """The number of tasks that the session shuffles into."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def collect_settings(table: DataFrame, max_rows: int, what: str) -> list[Row]:
     """Fetch a table of settings, such as rules, refusing one that is too large to be that."""
     rows = table.limit(max_rows + 1).collect()

@@ -95,7 +95,7 @@ def flow_lines(rng):
         flow_line(extra="x" * 9000),
     ]
     texts += [flow_line()[:40], flow_line()[1:], flow_line().replace("vlanId", "VLANID"), flow_line(), flow_line()]
-    names = ["flow.1.json", "flow.2.json", "flow 3+[x].json", "other.json"]
+    names = ["flow.1.json", "flow.2.json", "flow 3+[x]:*/.json", "_other.json.gz"]
     return [
         dict(line_id=n, sid=rng.choice(SENSORS), file_name=rng.choice(names), json_line=text)
         for n, text in enumerate(texts)

@@ -16,6 +16,7 @@ from flowloom.plans.maintenance import (
 )
 from flowloom.queries import records_sql, sightings_sql
 from flowloom.queries.inspection import stored_inspector
+from flowloom.sources.sinks import append_once
 from flowloom.sources.storage import Storage, archive_in, scratch_scope, shared_folder
 from flowloom.sources.tables import load_table, materialize
 from flowloom.sources.versioned import VersionedTable
@@ -45,6 +46,11 @@ def test_storage_deletes_only_what_it_made(spark, tmp_path):
     assert visible_files(tmp_path) == ["theirs"]
 
 
+def test_an_empty_batch_leaves_no_file(spark, tmp_path):
+    append_once(spark.range(3).where("id > 5"), str(tmp_path))
+    assert visible_files(tmp_path) == []
+
+
 def test_the_archive_keeps_both_files_of_one_name(spark, tmp_path):
     for text in ("first", "second"):
         write_lines(tmp_path / "north/flow.json", text)

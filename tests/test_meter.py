@@ -20,22 +20,24 @@ from tests.messages import CONVERSATIONS, capture, ethernet_frame
 from tests.support import assert_same_rows, at, data_dir, read_table, rows_of, table
 
 
-@pytest.mark.parametrize("slice_seconds", [0.001, 45, 10_000])
-def test_flows_do_not_depend_on_the_slice(spark, slice_seconds):
+@pytest.mark.parametrize("slice_seconds, slice_packets", [(0.001, 10**6), (45, 10**6), (10_000, 10**6), (300, 2)])
+def test_flows_do_not_depend_on_the_slices(spark, slice_seconds, slice_packets):
     packets = odd_tables.packets(random.Random(slice_seconds), count=2500)
-    settings = MeterSettings(active=timedelta(seconds=700), payload_bytes=900, slice=timedelta(seconds=slice_seconds))
+    slicing = dict(slice=timedelta(seconds=slice_seconds), slice_packets=slice_packets)
+    settings = MeterSettings(active=timedelta(seconds=700), payload_bytes=900, **slicing)
     expected = list(meter(packets, active=700, payload_bytes=900))
     assert {"close", "active", "idle"} <= {flow["reason"] for flow in expected}
     assert_same_rows(meter_packets(table(spark, "packets", packets), settings).drop("spayload", "dpayload"), expected)
 
 
-def test_one_busy_conversation_is_shared_among_tasks(spark, configure):
+@pytest.mark.parametrize("gap, settings", [(1, MeterSettings()), (0, MeterSettings(slice_packets=20))])
+def test_one_busy_conversation_is_shared_among_tasks(spark, configure, gap, settings):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     (packet,) = odd_tables.packets(random.Random(0), count=1)
     packets = table(
-        spark, "packets", [packet | dict(packet_id=n, ts=at(n), tcp_flags=16, payload=None) for n in range(6000)]
+        spark, "packets", [packet | dict(packet_id=n, ts=at(n * gap), tcp_flags=16, payload=None) for n in range(6000)]
     )
-    shares = assign_flows(packets, MeterSettings()).groupBy(F.spark_partition_id(), "segment").count().collect()
+    shares = assign_flows(packets, settings).groupBy(F.spark_partition_id(), "segment").count().collect()
     assert max(row["count"] for row in shares) < 6000 / 4
 
 
