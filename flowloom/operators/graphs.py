@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowloom.functions.tcp import TCP
+from flowloom.operators.components import rewire_to_stars
 from flowloom.operators.scaling import Lookup, row_bytes
 from flowloom.sources.tables import materialize, materialize_and_measure
 
@@ -34,38 +35,13 @@ def control_zones(flows: DataFrame, ports: Sequence[int] = CONTROL_PORTS) -> Dat
     devices = links.selectExpr("sid", "explode(array(high, low)) AS addr").groupBy("sid", "addr")
     members = (
         devices.agg(F.count("*").alias("neighbors"))
-        .join(_rewire_to_stars(links).selectExpr("sid", "high AS addr", "low"), ["sid", "addr"], "left")
+        .join(rewire_to_stars(links, ["sid"]).selectExpr("sid", "high AS addr", "low"), ["sid", "addr"], "left")
         .withColumn("zone_addr", F.coalesce("low", "addr"))
     )
     sizes = Lookup.of(members.groupBy("sid", "zone_addr").agg(F.count("*").alias("zone_size")))
     return sizes.join_to(members, ["sid", "zone_addr"]).select("sid", "addr", "zone_addr", "zone_size", "neighbors")
 
 
-def _rewire_to_stars(links: DataFrame) -> DataFrame:
-    """Rewire links (high, low) until each address points straight at the smallest one connected to it.
-
-    These are the alternating large-star and small-star steps of Kiveris et al., "Connected
-    Components in MapReduce and Beyond" (SoCC 2014). They shorten chains geometrically, never add
-    links, and need only each address's lowest neighbor, never the list of its neighbors.
-    """
-
-    def with_lowest_neighbor_of(end: str, rows: DataFrame) -> DataFrame:
-        lowest = rows.groupBy("sid", F.col("high").alias(end)).agg(F.min("low").alias("lowest"))
-        return Lookup.of(lowest).join_to(rows, ["sid", end], "left")
-
-    moved = True
-    while moved:
-        shortened = with_lowest_neighbor_of("low", links).selectExpr(
-            "sid", "high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved"
-        )
-        merged = with_lowest_neighbor_of("high", shortened).selectExpr(
-            "sid", "IF(low = lowest, high, low) AS high", "lowest AS low", "moved OR low != lowest AS moved"
-        )
-        distinct = merged.groupBy("sid", "high", "low").agg(F.max("moved").alias("moved"))
-        links, moved = materialize_and_measure(distinct, F.max("moved"))
-    return links
-
-
 def reachable_after_attacks(flows: DataFrame, ports: Sequence[int] = REMOTE_ACCESS_PORTS) -> DataFrame:
     """Hosts that a chain of ever later remote-access flows reaches, starting from a confirmed attack.
 
