@@ -5,10 +5,10 @@ Everything here is one pass without a shuffle, and works on streams.
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
+import itertools
+from collections.abc import Iterable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowloom.functions.binary import latin1
@@ -19,6 +19,7 @@ from flowloom.sources.rules import LabelRule
 
 SIDE_TEXTS = ("stext", "dtext")
 STAGES = ("signature", "port", "scan")
+ATTEMPTS_PER_CHUNK = 1000
 IS_TESTED = f"proto IN ({TCP}, {UDP})"
 
 
@@ -37,31 +38,32 @@ def _matches(rule: LabelRule) -> str:
     return f"(proto = {rule.proto} AND ({found}))" if rule.proto and not rule.is_signature else f"({found})"
 
 
-def _case(branches: Iterable[tuple[str, object]]) -> str:
-    whens = " ".join(f"WHEN {condition} THEN {value}" for condition, value in branches)
-    return f"CASE {whens} END" if whens else "int(NULL)"
+def _attempts(rules: Sequence[LabelRule]) -> Iterator[tuple[str, int]]:
+    """The conditions to try, in order, each with its verdict: ``len(STAGES) * index of the rule + its stage``."""
+    signatures = [(index, rule) for index, rule in enumerate(rules) if rule.is_signature]
+    others = [(index, rule) for index, rule in enumerate(rules) if not rule.is_signature]
+    rounds = [("signature", signatures, ""), ("port", others, "dport"), ("port", others, "sport"), ("scan", others, "")]
+    for stage, tried, port in rounds:
+        for index, rule in tried:
+            owns_port = f"{port} IN ({', '.join(map(str, sorted(rule.ports)))}) AND " if port else ""
+            yield owns_port + _matches(rule), len(STAGES) * index + STAGES.index(stage)
 
 
-def _verdict(rules: Sequence[LabelRule]) -> Column:
-    """``len(STAGES) * index of the winning rule + its stage``; no pattern runs after the first match."""
+def _with_verdict(texts: DataFrame, rules: Sequence[LabelRule]) -> DataFrame:
+    """Add the ``verdict`` of the first attempt that succeeds; no pattern runs after it.
 
-    def first_match(indexes: Iterable[int], stage: str) -> str:
-        return _case((_matches(rules[index]), len(STAGES) * index + STAGES.index(stage)) for index in indexes)
-
-    signatures = [index for index, rule in enumerate(rules) if rule.is_signature]
-    others = [index for index, rule in enumerate(rules) if not rule.is_signature]
-    ports_by_owners = defaultdict(list)
-    for port in sorted({port for index in others for port in rules[index].ports}):
-        ports_by_owners[tuple(index for index in others if port in rules[index].ports)].append(str(port))
-
-    def by_port(column: str) -> str:
-        return _case(
-            (f"{column} IN ({', '.join(ports)})", first_match(owners, "port"))
-            for owners, ports in ports_by_owners.items()
-        )
-
-    attempts = [first_match(signatures, "signature"), by_port("dport"), by_port("sport"), first_match(others, "scan")]
-    return F.expr(f"IF({IS_TESTED}, coalesce({', '.join(attempts)}), NULL)")
+    The attempts are made in ordered chunks, so that no expression outgrows what Spark can compile.
+    """
+    cases = [
+        f"CASE {' '.join(f'WHEN {condition} THEN {verdict}' for condition, verdict in chunk)} END"
+        for chunk in itertools.batched(_attempts(rules), ATTEMPTS_PER_CHUNK)
+    ]
+    texts = texts.withColumn("verdict", F.expr("int(NULL)"))
+    for case in cases:
+        undecided = texts.withColumnRenamed("verdict", "earlier")
+        texts = evaluate_once(undecided, verdict=F.expr(f"IF(earlier IS NULL AND {IS_TESTED}, {case}, earlier)"))
+        texts = texts.drop("earlier")
+    return texts
 
 
 def label_payloads(payloads: DataFrame, rules: Sequence[LabelRule], only: Sequence[int] | None = None) -> DataFrame:
@@ -82,7 +84,7 @@ def label_payloads(payloads: DataFrame, rules: Sequence[LabelRule], only: Sequen
     def of_winner(values: Iterable[object], kind: str) -> str:
         return f"get(CAST(array({', '.join(map(str, values))}) AS array<{kind}>), int(verdict DIV {len(STAGES)}))"
 
-    labelled = evaluate_once(texts, verdict=_verdict(rules)).withColumns(
+    labelled = _with_verdict(texts, rules).withColumns(
         {
             "app_label": F.expr(f"coalesce({of_winner((rule.app_label for rule in rules), 'int')}, 0)"),
             "rule_no": F.expr(of_winner((rule.rule_no for rule in rules), "bigint")),

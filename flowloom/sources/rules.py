@@ -14,10 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowloom.functions.patterns import java_pattern
-from flowloom.sources.tables import collect_settings
-
-# Every rule becomes part of one expression; a larger table is refused rather than cut short.
-MAX_RULES = 1_000
 
 
 @dataclass(frozen=True)
@@ -58,7 +54,7 @@ def load_label_rules(table: DataFrame) -> list[LabelRule]:
             ports=frozenset({row.app_label, *(row.ports or ())} - {None}),
             proto=row.proto or 0,
         )
-        for row in sorted(collect_settings(active, MAX_RULES, "label rules"), key=lambda row: row.rule_no)
+        for row in sorted(active.collect(), key=lambda row: row.rule_no)
     ]
     _check_labels_and_ports(rules)
     return rules
@@ -68,7 +64,7 @@ def load_field_rules(table: DataFrame, options: Collection[str] = ()) -> list[Fi
     """The active field rules in order, with those of the option groups in ``options`` switched on."""
     active = table.where(F.expr("is_active IS NOT false") | F.col("option_group").isin(*options))
     rules = []
-    for row in sorted(collect_settings(active, MAX_RULES, "field rules"), key=lambda row: row.rule_no):
+    for row in sorted(active.collect(), key=lambda row: row.rule_no):
         pattern, groups = _compile(table.sparkSession, row.rule_no, row.regex)
         group = min(groups, 1)
         rules.append(FieldRule(row.app_label, row.elem_name, pattern, group, row.is_string, row.option_group))

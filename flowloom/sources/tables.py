@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from flowloom.schemas import FLOW_TABLE, TABLES, ddl
@@ -41,14 +41,6 @@ def read_flow_table(spark: SparkSession, table: str) -> DataFrame:
     return read_output(spark, table, ddl(FLOW_TABLE))
 
 
-def collect_settings(table: DataFrame, max_rows: int, what: str) -> list[Row]:
-    """Fetch a table of settings, such as rules, refusing one that is too large to be that."""
-    rows = table.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"more than {max_rows} {what}")
-    return rows
-
-
 def save_table(rows: DataFrame, folder: str) -> DataFrame:
     """Write rows as a new table, refusing a folder that exists, and return them as read back from it."""
     rows.write.parquet(folder)
