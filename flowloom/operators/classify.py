@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flowloom.functions.binary import cut, latin1, split_frames, uint
 from flowloom.functions.patterns import sql_text
-from flowloom.operators.flow_json import UNKNOWN
+from flowloom.operators.flow_json import UNKNOWN, application_label
 from flowloom.operators.labels import IS_TESTED, label_payloads
 from flowloom.operators.protocols.dns import DNS_LABEL
 from flowloom.operators.protocols.text import HTTP
@@ -57,7 +57,8 @@ def classify_flows(
     The protocol comes from the ``payload``; failing that, as when a capture missed the handshake, it
     is guessed from the ``port`` or is the ``ip_protocol`` itself. The sub-protocol is the service
     behind the host name in a TLS hello, HTTP request or DNS question: the longest of the ``services``
-    domains that it lies in, or else its site's own name. What stays open is ``Unknown``.
+    domains that it lies in, or else its site's own name. What stays open is ``Unknown``. The label is
+    what ingest makes of the two names, so it splits into them again on export.
     """
     if rules is None:
         rules = load_label_rules(builtin_label_rules(payloads.sparkSession))
@@ -77,14 +78,9 @@ def classify_flows(
         (f"endswith('.' || host_name, {sql_text('.' + domain)})", services[domain]) for domain in longest_first
     )
     service = F.coalesce(listed, F.initcap(F.nullif(F.regexp_extract("host_name", _SITE_LABEL, 1), F.lit(""))))
-    protocol = F.nullif(F.col("l7_protocol"), F.lit(UNKNOWN))
-    return named.withColumn("service", service).select(
-        *payloads.columns,
-        "l7_protocol",
-        F.coalesce("service", F.lit(UNKNOWN)).alias("l7_sub_protocol"),
-        "host_name",
-        "evidence",
-        F.lower(F.concat_ws(".", protocol, "service")).alias("applabel"),
+    applabel = application_label(F.col("l7_protocol"), F.col("l7_sub_protocol")).alias("applabel")
+    return named.withColumn("l7_sub_protocol", F.coalesce(service, F.lit(UNKNOWN))).select(
+        *payloads.columns, "l7_protocol", "l7_sub_protocol", "host_name", "evidence", applabel
     )
 
 

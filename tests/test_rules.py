@@ -13,7 +13,7 @@ from flowloom.operators.fields import ExportLimits, Inspector
 from flowloom.operators.labels import label_payloads
 from flowloom.queries import inspection
 from flowloom.sources.builtin_rules import builtin_label_rules
-from flowloom.sources.rules import MAX_RULES, load_field_rules, load_label_rules
+from flowloom.sources.rules import load_field_rules, load_label_rules
 from flowloom.sources.tables import load_table
 from tests import messages
 from tests.messages import CONVERSATIONS
@@ -51,7 +51,6 @@ def test_order_of_stages(spark):
         ([dict(app_label=65536, regex="a")], "outside 1-65535"),
         ([dict(app_label=1, regex="a"), dict(app_label=2, regex="b", ports=[1])], "port 1 belongs to both"),
         ([dict(app_label=1, regex="(")], "invalid pattern"),
-        ([dict(app_label=1, regex="a")] * (MAX_RULES + 1), "more than"),
     ],
 )
 def test_faulty_rules_are_refused(spark, rules, complaint):
@@ -59,10 +58,11 @@ def test_faulty_rules_are_refused(spark, rules, complaint):
         label_rules(spark, *rules)
 
 
-def test_the_largest_rule_table_works(spark):
-    rules = label_rules(spark, *[dict(app_label=n + 1, regex=f"<{n}>") for n in range(MAX_RULES)])
-    payloads = table(spark, "payloads", [payload(0, f"<{MAX_RULES - 1}>".encode())])
-    assert label_payloads(payloads, rules).first().app_label == MAX_RULES
+def test_five_thousand_rules_keep_their_order(spark):
+    rules = label_rules(spark, *[dict(app_label=n + 1, regex=f"<{n}>") for n in range(5000)])
+    cases = [payload(0, b"<4999>"), payload(1, b"<4999><1234>"), payload(2, b"<7><4321>", sport=4322), payload(3, b"<")]
+    labelled = label_payloads(table(spark, "payloads", cases), rules)
+    assert [row.app_label for row in labelled.collect()] == [5000, 1235, 4322, 0]
 
 
 def test_perl_patterns_keep_their_meaning(spark):
@@ -126,14 +126,14 @@ def test_classifier_names_protocols_and_services(spark):
 
     services = {"HTTP": ".plant", "DNS": ".plant", "TLS": ".plc"}
     cases = [
-        (payload(0, sent, received, proto=proto), name, "payload", name.lower() + services.get(name, ""))
+        (payload(0, sent, received, proto=proto), name, "payload", name.lower() + services.get(name, ".unknown"))
         for name, (proto, _, sent, received) in CONVERSATIONS.items()
     ] + [
         (payload(0, hello(b"r1.GoogleVideo.com.")), "TLS", "payload", "tls.youtube"),
         (payload(0, hello(b"www.shop.co.uk")), "TLS", "payload", "tls.shop"),
-        (payload(0, hello(b"192.0.2.1")), "TLS", "payload", "tls"),
-        (payload(0, b"\x17\3\3\0\1x", dport=443), "TLS", "port", "tls"),
-        (payload(0, None, proto=1, dport=80), "ICMP", "ip_protocol", "icmp"),
+        (payload(0, hello(b"192.0.2.1")), "TLS", "payload", "tls.unknown"),
+        (payload(0, b"\x17\3\3\0\1x", dport=443), "TLS", "port", "tls.unknown"),
+        (payload(0, None, proto=1, dport=80), "ICMP", "ip_protocol", "icmp.unknown"),
         (payload(0, b"noise", proto=17, dport=22), "Unknown", "none", ""),
     ]
     payloads = table(spark, "payloads", [case[0] | {"flow_id": n} for n, case in enumerate(cases)])
