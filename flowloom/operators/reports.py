@@ -42,9 +42,10 @@ def _each_bucket(spans: DataFrame) -> DataFrame:
 def traffic_per_bucket(flows: DataFrame, every: timedelta = 5 * MINUTE) -> DataFrame:
     """Each sensor's totals per bucket of start time, with zeros for the quiet buckets in between."""
     busy = flows.groupBy("sid", bucket_no("stime", every).alias("bucket")).agg(*traffic_totals())
-    spans = busy.groupBy("sid").agg(F.min("bucket").alias("first"), F.max("bucket").alias("last"))
-    series = _each_bucket(spans).join(busy, ["sid", "bucket"], "left").fillna(0, TOTALS)
-    return series.select("sid", bucket_time(F.col("bucket"), every).alias("bucket_start"), *TOTALS)
+    quiet_until = F.lead("bucket").over(Window.partitionBy("sid").orderBy("bucket")) - 1
+    spans = busy.withColumn("last", F.coalesce(quiet_until, "bucket")).withColumnRenamed("bucket", "first")
+    totals = [F.expr(f"IF(bucket = first, {name}, 0) AS {name}") for name in TOTALS]
+    return _each_bucket(spans).select("sid", bucket_time(F.col("bucket"), every).alias("bucket_start"), *totals)
 
 
 def traffic_per_window(flows: DataFrame, length: timedelta = HOUR, slide: timedelta = 15 * MINUTE) -> DataFrame:
