@@ -93,12 +93,16 @@ def _read_records(message: bytes) -> list[tuple]:
     return records
 
 
+def _is_response(message: Column | str) -> Column:
+    return uint(message, 2, 2).bitwiseAND(0x8000) != 0
+
+
 def _raw_records(payloads: DataFrame) -> DataFrame:
     flags = uint("side", 2, 2)
     messages = evaluate_once(
         by_direction(payloads),
         dns_id=uint("side", 0, 2),
-        is_response=flags.bitwiseAND(0x8000) != 0,
+        is_response=_is_response("side"),
         authoritative=flags.bitwiseAND(0x0400) != 0,
         rcode=flags.bitwiseAND(0x000F),
     )
@@ -108,30 +112,43 @@ def _raw_records(payloads: DataFrame) -> DataFrame:
     return records.selectExpr("*", "index + 1 AS record_no", "record.*")
 
 
-def _by_type(values: Mapping[int | tuple[int, ...], Column]) -> Column:
+def _by_type(values: Mapping[int | tuple[int, ...], Column], rr_type: Column | None = None) -> Column:
     """The value listed for the record's type; null for other types."""
-    rr_type = F.col("rr_type")
+    rr_type = F.col("rr_type") if rr_type is None else rr_type
     tests = [rr_type.isin(*types) if isinstance(types, tuple) else rr_type == types for types in values]
     return F.coalesce(*[F.when(test, value) for test, value in zip(tests, values.values())])
 
 
+def _main_value(record: Column) -> Column:
+    values = {
+        A: ipv4_text(record["data"]),
+        AAAA: ipv6_text(record["data"]),
+        (NS, CNAME, SOA, PTR, MX, SRV): F.get(record["texts"], 0),
+        TXT: F.array_join(record["texts"], ""),
+    }
+    return F.when(record["rr_section"] > 0, _by_type(values, record["rr_type"]))
+
+
+def answers(message: Column) -> Column:
+    """The (rr_name, rr_type, rr_value) of a response's records that have a value, in order; none for other bytes."""
+
+    def answer(record: Column) -> Column:
+        named = [record[name].alias(name) for name in ("rr_name", "rr_type")]
+        return F.struct(*named, _main_value(record).alias("rr_value"))
+
+    records = decode_each(_read_records, _RECORDS, F.when(_is_response(message), message).otherwise(F.lit(b"")))
+    return F.filter(F.transform(records, answer), lambda found: found["rr_value"].isNotNull())
+
+
 def decode_records(payloads: DataFrame, keep: tuple[str, ...] = ("flow_id",)) -> DataFrame:
     """One row per question and record, with the header's fields and the record's main value.
 
     Keeping ``("flow_id", "ts")`` gives DNS sightings, the input of the DNS cache and history.
     """
-    value = _by_type(
-        {
-            A: ipv4_text(F.col("data")),
-            AAAA: ipv6_text(F.col("data")),
-            (NS, CNAME, SOA, PTR, MX, SRV): F.get("texts", 0),
-            TXT: F.array_join("texts", ""),
-        }
-    )
     return _raw_records(payloads).select(
         *keep,
         *"direction record_no dns_id is_response authoritative rcode rr_section rr_name rr_type ttl".split(),
-        F.when(F.col("rr_section") > 0, value).alias("rr_value"),
+        _main_value(F.col("record")).alias("rr_value"),
     )
 
 

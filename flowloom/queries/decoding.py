@@ -65,6 +65,11 @@ def tls_certificates(spark: SparkSession, data_dir: str, raw: bool = False) -> D
     return tls.decode_certificates(_labelled(spark, data_dir, tls.TLS_LABEL), raw)
 
 
+def tls_certificate_extensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extensions of those certificates, with their alternative DNS names and authority flags."""
+    return tls.decode_certificate_extensions(_labelled(spark, data_dir, tls.TLS_LABEL))
+
+
 def dedup_payload_certificates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The certificate cache for sensors that keep payloads but decode nothing themselves."""
     certificates = tls.decode_certificates(_labelled(spark, data_dir, tls.TLS_LABEL), keep=("ts",))

@@ -325,8 +325,7 @@ def _x509(der):
     )
 
 
-def tls_certificates(flow):
-    names = "cert_version serial_no issuer subject not_before not_after key_algorithm key_bits signature_algorithm"
+def _chain(flow):
     messages = _handshake(flow["dpayload"])
     with suppress(Malformed):
         while messages.number(1) != 11:
@@ -334,10 +333,31 @@ def tls_certificates(flow):
         body = Reader(messages.take(min(messages.number(3), messages.left)))
         chain = Reader(body.take(min(body.number(3), body.left)))
         for cert_no, der in enumerate(iter(lambda: chain.field(3), None), start=1):
-            fields = dict.fromkeys([*names.split(), "signature_hex", "extension_oids"])
-            with suppress(Malformed, ValueError, IndexError, TypeError):
-                fields = _x509(der)
-            yield dict(flow_id=flow["flow_id"], cert_no=cert_no, cert_sha1=hashlib.sha1(der).hexdigest(), **fields)
+            yield dict(flow_id=flow["flow_id"], cert_no=cert_no, cert_sha1=hashlib.sha1(der).hexdigest()), der
+
+
+def tls_certificates(flow):
+    names = "cert_version serial_no issuer subject not_before not_after key_algorithm key_bits signature_algorithm"
+    for certificate, der in _chain(flow):
+        fields = dict.fromkeys([*names.split(), "signature_hex", "extension_oids"])
+        with suppress(Malformed, ValueError, IndexError, TypeError):
+            fields = _x509(der)
+        yield certificate | fields
+
+
+def tls_extensions(flow):
+    for (certificate, der), fields in zip(_chain(flow), tls_certificates(flow)):
+        items = _der_tree(der)[0][1][0][1][-1][1][0][1] if fields["extension_oids"] else []
+        for ext_no, (_, (kind, *flag, (_, value))) in enumerate(items, start=1):
+            row = dict(ext_no=ext_no, extension_oid=_oid(kind), value_hex=value.hex(), dns_names=None, is_ca=None)
+            with suppress(Malformed, ValueError):
+                ((tag, members),) = _der_tree(value)
+                require(tag == 0x30)
+                if _oid(kind) == "2.5.29.17":
+                    row["dns_names"] = [name.decode("latin-1") for tag, name in members if tag == 0x82]
+                if _oid(kind) == "2.5.29.19":
+                    row["is_ca"] = any(tag == 1 and content != b"\0" for tag, content in members)
+            yield certificate | row | {"is_critical": flag not in ([], [(1, b"\0")])}
 
 
 def _ssh_side(side):

@@ -88,7 +88,7 @@ def der(tag, *parts):
     return bytes([tag]) + (sized(1, body) if len(body) < 128 else b"\x82" + sized(2, body))
 
 
-def certificate(elliptic=False):
+def certificate(elliptic=False, more_extensions=()):
     def oid(digits):
         return der(6, bytes.fromhex(digits))
 
@@ -108,7 +108,7 @@ def certificate(elliptic=False):
         curve_key if elliptic else rsa_key,
     ]
     if not elliptic:
-        extensions = der(0x30, der(0x30, oid("551d13"), der(4)), der(0x30, oid("883703"), der(4)))
+        extensions = der(0x30, der(0x30, oid("551d13"), der(4)), der(0x30, oid("883703"), der(4)), *more_extensions)
         signed = [der(0xA0, der(2, b"\2")), *signed, der(0xA3, extensions)]
     return der(0x30, der(0x30, *signed), algorithm, der(3, b"\0\xab\xcd"))
 

@@ -25,6 +25,7 @@ DECODERS = {
     decoding.tls_handshakes: ("TLS", tls.decode_handshakes, wire.tls_handshakes),
     decoding.tls_fingerprints: ("TLS", tls.fingerprint_handshakes, wire.tls_fingerprints),
     decoding.tls_certificates: ("TLS", tls.decode_certificates, wire.tls_certificates),
+    decoding.tls_certificate_extensions: ("TLS", tls.decode_certificate_extensions, wire.tls_extensions),
     decoding.ssh_handshakes: ("SSH", ssh.decode_openings, wire.ssh),
     decoding.modbus_messages: ("Modbus", industrial.decode_modbus, wire.modbus),
     decoding.dnp3_messages: ("DNP3", industrial.decode_dnp3, wire.dnp3),
@@ -80,6 +81,11 @@ def test_payloads_cut_at_every_byte_or_damaged(spark, query):
             [row if row["flow_id"] < cut_count else dict(list(row.items())[:3]) for row in rows]
             for rows in (actual, expected)
         )
+    if query is decoding.tls_certificate_extensions:
+        # For the same reason, only the certificates that both parsers accept count here.
+        ours = rows_of(tls.decode_certificates(table(spark, "payloads", payloads)))
+        broken = {row["cert_sha1"] for row in ours + slowly(wire.tls_certificates, payloads) if not row["cert_version"]}
+        actual, expected = ([row for row in rows if row["cert_sha1"] not in broken] for rows in (actual, expected))
     assert_same_rows(actual, expected)
 
 
@@ -186,3 +192,22 @@ def test_caches_built_from_payloads_count_every_decoded_sighting(spark, folders,
     assert {
         row[:3]: row.hits for row in decoding.dedup_payload_certificates(spark, folders["sample"]).collect()
     } == certificates
+
+
+def test_extension_values_of_a_hand_built_certificate(spark):
+    der, sized = messages.der, messages.sized
+    names = der(0x30, der(0x82, b"A.example"), der(0x87, bytes(4)), der(0x82, b"\xe9"))
+    more = [
+        der(0x30, der(6, b"\x55\x1d\x11"), der(4, names)),
+        der(0x30, der(6, b"\x55\x1d\x11"), der(4, names[:-1])),
+        der(0x30, der(6, b"\x55\x1d\x13"), der(1, b"\xff"), der(4, der(0x30, der(1, b"\xff"), der(2, b"\1")))),
+    ]
+    chain = messages.tls_records((11, sized(3, sized(3, messages.certificate(more_extensions=more)))))
+    found = tls.decode_certificate_extensions(table(spark, "payloads", [payload(1, None, chain)])).orderBy("ext_no")
+    assert found.select("extension_oid", "is_critical", "dns_names", "is_ca").collect() == [
+        ("2.5.29.19", False, None, None),
+        ("2.999.3", False, None, None),
+        ("2.5.29.17", False, ["A.example", "é"], None),
+        ("2.5.29.17", False, None, None),
+        ("2.5.29.19", True, None, True),
+    ]
