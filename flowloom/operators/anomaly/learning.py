@@ -12,45 +12,63 @@ from pyspark.sql import functions as F
 
 from flowloom.functions.addresses import is_private
 from flowloom.functions.flows import FEATURE_COUNT, feature_vector
-from flowloom.sources.tables import materialize_and_measure
+from flowloom.sources.tables import materialize, materialize_and_measure
 
 # A deviation below this share of the mean is floating-point noise in a feature that never varies.
 NOISE_FLOOR = 1e-12
 
-# The most that novelty alone makes an attack probable, so it never predicts one by itself, and the
-# squared distance per feature at which it gives half of that.
-NOVELTY_WEIGHT = 0.4
+TREES, TREE_DEPTH = 40, 8
+
+# Novelty alone makes an attack less than this probable, so it never predicts one by itself.
+MOST_NOVELTY_WEIGHT = 0.5
+VALIDATION_SHARE = 0.5
+
+# The squared distance per feature at which a flow is half novel.
 NOVEL_DISTANCE = 4.0
 SMALLEST_VARIANCE = 0.01
 
 
-def predict_attacks(history: DataFrame, flows: DataFrame, trees: int = 40, depth: int = 8, seed: int = 0) -> DataFrame:
+def predict_attacks(history: DataFrame, flows: DataFrame) -> DataFrame:
     """Add ``attack_probability`` and ``predicted_attack`` to ``flows``, learned from the verdicts in ``history``.
 
     A random forest recognizes the kinds of attack that analysts have seen, and averages out wrong
-    verdicts. It is blind to new kinds, so flows unlike any harmless one are rated up as well.
-    Without both kinds of verdict, every flow gets the share of attacks.
+    verdicts. It is blind to new kinds, so flows unlike any harmless one are rated up as well. How much
+    is learned from ``history`` alone: it is the least-squares weight on its later verdicts, for models
+    of its earlier ones. Without both kinds of verdict, every flow gets the share of attacks.
     """
-    reviewed = history.where("is_attack IS NOT NULL").select(
-        feature_vector().alias("values"), F.expr("double(is_attack) AS label")
+    reviewed = materialize(
+        history.where("is_attack IS NOT NULL").select(
+            feature_vector().alias("values"), F.expr("double(is_attack) AS label"), F.unix_micros("stime").alias("at")
+        )
     )
-    verdict_counts = F.expr("struct(count_if(label = 1), count_if(label = 0))")
-    stored, (attacks, harmless) = materialize_and_measure(reviewed, verdict_counts)
-    rated, probability = flows, F.lit(1.0 if attacks else 0.0)
-    if attacks and harmless:
-        examples = stored.withColumn("features", array_to_vector("values"))
-        # Regression on labels of 0 and 1 estimates the probability directly.
-        forest = RandomForestRegressor(numTrees=trees, maxDepth=depth, minInstancesPerNode=2, seed=seed).fit(examples)
-        rated = forest.transform(flows.withColumn("features", array_to_vector(feature_vector())))
-        probability = F.col("prediction")
-        if harmless > 1:
-            rated = _with_novelty(rated, examples.where("label = 0"))
-            probability += (1 - probability) * NOVELTY_WEIGHT * F.col("novelty")
+    rated = _rate(reviewed, flows.withColumn("values", feature_vector()))
+    probability = F.col("prediction") + _novelty_weight(reviewed) * F.col("surprise")
     return rated.select(*flows.columns, probability.alias("attack_probability")).selectExpr(
         "*", "attack_probability >= 0.5 AS predicted_attack"
     )
 
 
+def _novelty_weight(reviewed: DataFrame) -> float:
+    (cut,) = reviewed.select(F.percentile_approx("at", 1 - VALIDATION_SHARE)).first()
+    validation = _rate(reviewed.where(F.col("at") <= cut), reviewed.where(F.col("at") > cut))
+    (weight,) = validation.selectExpr("try_divide(sum((label - prediction) * surprise), sum(pow(surprise, 2)))").first()
+    return min(max(weight or 0.0, 0.0), MOST_NOVELTY_WEIGHT)
+
+
+def _rate(reviewed: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add the forest's ``prediction``, and as ``surprise`` the novelty times the probability that it leaves."""
+    attacks, harmless = reviewed.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
+    if not attacks or not harmless:
+        return rows.withColumns({"prediction": F.lit(1.0 if attacks else 0.0), "surprise": F.lit(0.0)})
+    examples = reviewed.withColumn("features", array_to_vector("values"))
+    # Regression on labels of 0 and 1 estimates the probability directly.
+    forest = RandomForestRegressor(numTrees=TREES, maxDepth=TREE_DEPTH, minInstancesPerNode=2, seed=0).fit(examples)
+    rated = forest.transform(rows.withColumn("features", array_to_vector("values")))
+    if harmless == 1:
+        return rated.withColumn("surprise", F.lit(0.0))
+    return _with_novelty(rated, examples.where("label = 0")).selectExpr("*", "(1 - prediction) * novelty AS surprise")
+
+
 def _with_novelty(rows: DataFrame, usual: DataFrame) -> DataFrame:
     """Add ``novelty``, which grows from 0 to 1 with the Mahalanobis distance of ``features`` from the usual ones."""
     scaler = StandardScaler(withMean=True, inputCol="features", outputCol="scaled").fit(usual)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flowloom.functions.flows import feature_vector
 from flowloom.functions.times import instant
-from flowloom.operators.anomaly import alerts, learning, training
+from flowloom.operators.anomaly import alerts, drift, learning, training
 from flowloom.operators.anomaly.scoring import ModelSet
 from flowloom.sources.storage import scratch_folder
 from flowloom.sources.tables import load_table, save_table
@@ -32,10 +32,20 @@ def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.selectExpr("sid", "index + 1 AS feature_no", "flow_count", "statistics.*")
 
 
+def measure_feature_drift(spark: SparkSession, data_dir: str, since: datetime = datetime(2024, 3, 11)) -> DataFrame:
+    """Which features of each sensor's normal traffic have shifted from ``since`` (UTC) on."""
+    return drift.feature_drift(load_table(spark, data_dir, "flows"), F.col("stime") >= instant(since))
+
+
 def train_anomaly_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Train each sensor's model, save them as a table that scoring can load, and read them back."""
-    trained = training.train_models(load_table(spark, data_dir, "flows", spread=True))
-    return save_table(trained, output or scratch_folder(spark, "models")).select(
+    """Train each sensor's model, save them all as ``<output>/trained``, and read them back.
+
+    Those with enough memory to score are also saved as ``<output>/anomaly_models.parquet``, ready for scoring.
+    """
+    output = output or scratch_folder(spark, "models")
+    trained = save_table(training.train_models(load_table(spark, data_dir, "flows", spread=True)), f"{output}/trained")
+    save_table(training.usable_models(trained), f"{output}/anomaly_models.parquet")
+    return trained.select(
         *"sid flow_count means stds weights bias decoder_weights decoder_bias memory_rows loss".split()
     )
 

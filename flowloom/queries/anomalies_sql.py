@@ -73,3 +73,18 @@ SELECT sid, saddr, min(stime) AS started, max(stime) AS ended, count(*) AS alert
     first(flow_id ORDER BY round(score, 6) DESC, flow_id) AS peak_flow_id,
     first(score ORDER BY round(score, 6) DESC, flow_id) AS peak_score
 FROM numbered GROUP BY sid, saddr, incident"""
+
+FEATURE_DRIFT = f"""
+WITH observed AS (
+    SELECT sid, stime >= TIMESTAMPTZ '2024-03-11 00:00:00Z' AS is_recent,
+        unnest(range(1, 17))::INT AS feature_no, unnest({_FEATURES}) AS value
+    FROM flows WHERE is_attack IS NOT true),
+compared AS (
+    SELECT *, abs(sum(is_recent::INT) OVER so_far / sum(is_recent::INT) OVER whole
+        - sum(1 - is_recent::INT) OVER so_far / sum(1 - is_recent::INT) OVER whole) AS gap
+    FROM observed
+    WINDOW whole AS (PARTITION BY sid, feature_no), so_far AS (PARTITION BY sid, feature_no ORDER BY value))
+SELECT sid, feature_no, count(*) FILTER (NOT is_recent) AS baseline_count, count(*) FILTER (is_recent) AS recent_count,
+    avg(value) FILTER (NOT is_recent) AS baseline_mean, avg(value) FILTER (is_recent) AS recent_mean,
+    max(gap) AS distance, distance > 1.63 * sqrt(1 / baseline_count + 1 / recent_count) AS drifted
+FROM compared GROUP BY sid, feature_no HAVING baseline_count > 0 AND recent_count > 0"""

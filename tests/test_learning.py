@@ -5,9 +5,11 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from flowloom.functions.flows import FEATURE_COUNT
 from flowloom.operators.anomaly import training
+from flowloom.operators.anomaly.drift import feature_drift
 from flowloom.operators.anomaly.learning import group_devices, predict_attacks
 from flowloom.operators.anomaly.model import BLOCK_ROWS, Model
 from flowloom.operators.anomaly.scoring import ModelSet
@@ -16,7 +18,7 @@ from flowloom.queries import anomalies
 from flowloom.sources.tables import load_table
 from tests import odd_tables
 from tests.brute_force.scoring import encoded, features, standardized
-from tests.support import assert_same_rows, data_dir, flow, read_table, rows_of, table
+from tests.support import assert_same_rows, data_dir, flow, read_table, rows_of, table, write_table
 
 
 @pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
@@ -141,3 +143,27 @@ def test_alike_devices_lie_at_their_center(spark, count):
 def test_backtest_finds_held_out_attacks(spark, folders):
     busiest = max(anomalies.backtest_anomaly_model(spark, folders["sample"]).collect(), key=lambda row: row.attacks)
     assert busiest.auc >= 0.8
+
+
+def test_backtest_trains_on_no_later_flow(spark, tmp_path):
+    earlier = [flow(n, n, sbytes=100 + n) for n in range(6)]
+    later = [flow(n, 90_000 + n, sid=sid, is_attack=False) for n, sid in enumerate(["north", "new"] * 5, 10)]
+    write_table(tmp_path / "flows.parquet", "flows", earlier + later)
+    assert [(row.sid, row.reviewed) for row in anomalies.backtest_anomaly_model(spark, str(tmp_path)).collect()] == [
+        ("north", 5)
+    ]
+
+
+def test_saved_models_score_all_sensors_but_one_with_a_single_flow(spark, tmp_path):
+    write_table(tmp_path / "flows.parquet", "flows", [flow(9, sid="tiny")] + [flow(n, sbytes=n) for n in range(5)])
+    assert anomalies.train_anomaly_model(spark, str(tmp_path), output=str(tmp_path)).count() == 2
+    scored = anomalies.score_flows(spark, str(tmp_path)).collect()
+    assert {(row.sid, row.model_name != "") for row in scored} == {("north", True), ("tiny", False)}
+
+
+def test_equal_distributions_have_exactly_no_drift(spark):
+    sizes = [1, 1, 5, 7000]
+    flows = [flow(n, n, sbytes=size) for n, size in enumerate(sizes)]
+    flows += [flow(n, n, sbytes=size, dport=22) for n, size in enumerate(sizes * 3, 100)]
+    drift = feature_drift(table(spark, "flows", flows), F.col("flow_id") >= 100).collect()
+    assert {row.feature_no: (row.distance, row.drifted) for row in drift if row.distance != 0} == {14: (1, True)}
