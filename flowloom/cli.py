@@ -3,25 +3,32 @@
 from __future__ import annotations
 
 import argparse
-import inspect
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta, timezone
+from inspect import getmembers, isfunction
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from flowloom.operators.anomaly.training import TrainingSettings, train_models, usable_models
+from flowloom.operators.fields import Inspector
 from flowloom.operators.flow_json import PROFILES
 from flowloom.operators.reports import find_flows
-from flowloom.plans.captures import CaptureRun
-from flowloom.plans.ingest import ERROR_MODES, FlowLoader, consume_spool, ingest_files
+from flowloom.operators.sessionize import MeterSettings
+from flowloom.plans.captures import CaptureRun, load_captures
+from flowloom.plans.ingest import ERROR_MODES, FlowLoader, consume_spool, ingest_files, ledger_of
 from flowloom.plans.maintenance import compact_dates, expire_dates
 from flowloom.queries import anomalies, decoding, inspection, metering, records, sightings, traffic
 from flowloom.schemas import TABLES
 from flowloom.session import build_session
+from flowloom.sources.builtin_rules import builtin_field_rules, builtin_label_rules
+from flowloom.sources.captures import find_captures, read_capture_list
+from flowloom.sources.rules import load_field_rules, load_label_rules
 from flowloom.sources.storage import archive_in, scratch_scope
 from flowloom.sources.tables import read_flow_table
+from flowloom.streaming.caches import start_cache_mode
+from flowloom.streaming.incidents import start_detection
 from flowloom.streaming.meter import start_meter
 from flowloom.streaming.runner import Pace
 from flowloom.streaming.spooling import start_export, start_ingest
@@ -39,7 +46,7 @@ def named_queries(modules: Sequence[ModuleType] = QUERY_MODULES) -> dict[str, Ca
     return {
         name: function
         for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
+        for name, function in getmembers(module, isfunction)
         if function.__module__ == module.__name__
         and function.__annotations__["return"] == "DataFrame"
         and not name.startswith("_")
@@ -57,6 +64,27 @@ def _pace(args: Arguments) -> Pace:
     return Pace(interval=None if args.once else timedelta(seconds=args.every))
 
 
+def _meter_settings(args: Arguments) -> MeterSettings:
+    return MeterSettings(timedelta(seconds=args.idle), timedelta(seconds=args.active), args.payload_bytes)
+
+
+def _inspector(spark: SparkSession, args: Arguments) -> Inspector:
+    def rules(table: str, builtin: Callable[[SparkSession], DataFrame]) -> DataFrame:
+        path = getattr(args, table)
+        return spark.read.schema(TABLES[table]).parquet(path) if path else builtin(spark)
+
+    labels, fields = rules("label_rules", builtin_label_rules), rules("field_rules", builtin_field_rules)
+    return Inspector(load_label_rules(labels), load_field_rules(fields))
+
+
+def _captures(spark: SparkSession, args: Arguments) -> DataFrame:
+    if bool(args.files) == bool(args.list):
+        raise SystemExit("name the captures either as arguments or with --list")
+    if args.list:
+        return read_capture_list(spark, args.list, args.sensor_id)
+    return find_captures(spark, args.files, args.sensor_id)
+
+
 def ingest(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load spool files into the flow table; with --archive, move each away once it is stored."""
     settings = {"on_error": args.on_error, **_lookups(spark, args)}
@@ -73,19 +101,42 @@ def watch(spark: SparkSession, args: Arguments) -> StreamingQuery:
 
 
 def captures(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Meter capture files and load their flows into the flow table."""
-    run = CaptureRun(spark, args.files, args.work, args.sensor_id, classify=args.classify)
-    return run.load(args.table, **_lookups(spark, args))
+    """Meter the capture files that the flow table lacks, and load their flows into it."""
+    loader = FlowLoader(spark, args.table, **_lookups(spark, args))
+    return load_captures(_captures(spark, args), args.work, loader, _meter_settings(args), args.classify)
+
+
+def inspect(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Meter capture files, and write their labels, extracted values, DNS answers and certificates."""
+    run, inspector = CaptureRun(_captures(spark, args), args.work, _meter_settings(args)), _inspector(spark, args)
+    print(f"writing to {run.inspection_folder(inspector)}")
+    return run.inspect(inspector)
 
 
 def meter(spark: SparkSession, args: Arguments) -> StreamingQuery:
     """Run the live meter on a folder of packet files."""
-    return start_meter(spark, args.packets, args.flows, args.checkpoint, classify=args.classify, pace=_pace(args))
+    settings = {"settings": _meter_settings(args), "classify": args.classify, "pace": _pace(args)}
+    return start_meter(spark, args.packets, args.flows, args.checkpoint, **settings)
+
+
+def cache(spark: SparkSession, args: Arguments) -> StreamingQuery:
+    """Run cache mode, from a folder of packet files to flow, DNS, certificate and extracted-field files."""
+    settings = {"inspector": _inspector(spark, args), "settings": _meter_settings(args), "pace": _pace(args)}
+    return start_cache_mode(spark, args.packets, args.output, args.checkpoint, **settings)
+
+
+def detect(spark: SparkSession, args: Arguments) -> StreamingQuery:
+    """Run live detection, from a folder of packet files to a flow table and a table of incidents."""
+    if not args.models:
+        raise SystemExit("detection needs --models")
+    settings = {"settings": _meter_settings(args), "classify": args.classify, "pace": _pace(args)}
+    return start_detection(spark, args.packets, args.output, args.checkpoint, **settings, **_lookups(spark, args))
 
 
 def export(spark: SparkSession, args: Arguments) -> StreamingQuery:
-    """Run the export service, from a folder of flow records to a spool."""
-    return start_export(spark, args.flows, args.spool, args.checkpoint, args.profile, _pace(args))
+    """Run the export service, from a folder of flow records to a spool; the cache profile needs --payloads."""
+    rules = _inspector(spark, args).label_rules if args.payloads else None
+    return start_export(spark, args.flows, args.spool, args.checkpoint, args.profile, _pace(args), args.payloads, rules)
 
 
 def train(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -94,10 +145,11 @@ def train(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def retain(spark: SparkSession, args: Arguments) -> None:
-    """Move expired dates out of the flow table, and compact the others."""
-    expired = expire_dates(spark, args.table, args.as_of, archive_in(spark, f"{args.archive}/expired"), args.days)
-    replaced = compact_dates(spark, args.table, archive_in(spark, f"{args.archive}/replaced"))
-    print(f"expired {len(expired)} dates and compacted {replaced} files")
+    """Move expired dates out of the flow table and its ledger, and compact the others."""
+    for table in (args.table, ledger_of(args.table)):
+        expired = expire_dates(spark, table, args.as_of, archive_in(spark, f"{args.archive}/expired"), args.days)
+        replaced = compact_dates(spark, table, archive_in(spark, f"{args.archive}/replaced"))
+        print(f"{table}: expired {len(expired)} dates and compacted {replaced} files")
 
 
 def search(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -118,15 +170,21 @@ def query(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _parser() -> argparse.ArgumentParser:
-    shown, loading, streaming, classifying = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    shown, naming, loading, streaming = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    metered, classifying, inspecting = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     shown.add_argument("--save", metavar="FOLDER", help="write the result as Parquet instead of printing it")
     shown.add_argument("--rows", type=int, default=20, help="how many rows to print")
-    loading.add_argument("--sensor-id", help="by default, each file's folder names its sensor")
+    naming.add_argument("--sensor-id", help="by default, each file's folder names its sensor")
     for option in LOOKUP_TABLES:
         loading.add_argument(f"--{option.replace('_', '-')}", metavar="PARQUET")
     streaming.add_argument("--checkpoint", required=True, metavar="FOLDER", help="where the service keeps its progress")
     streaming.add_argument("--every", type=float, default=10, metavar="SECONDS")
     streaming.add_argument("--once", action="store_true", help="stop after the files that are there")
+    metered.add_argument("--idle", type=float, default=MeterSettings.idle.total_seconds(), metavar="SECONDS")
+    metered.add_argument("--active", type=float, default=MeterSettings.active.total_seconds(), metavar="SECONDS")
+    metered.add_argument("--payload-bytes", type=int, default=MeterSettings.payload_bytes, metavar="BYTES")
+    for option in ("--label-rules", "--field-rules"):
+        inspecting.add_argument(option, metavar="PARQUET", help="by default, the built-in rules")
     classifying.add_argument("--classify", action="store_true", help="name each flow's application")
 
     parser = argparse.ArgumentParser(prog="flowloom", description="Network flow analytics on Apache Spark.")
@@ -139,13 +197,22 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(name)
         return added
 
-    ingesting = command(ingest, "glob table", loading, shown)
+    ingesting = command(ingest, "glob table", naming, loading, shown)
     ingesting.add_argument("--archive", metavar="FOLDER")
     ingesting.add_argument("--on-error", choices=ERROR_MODES, default="quarantine")
-    command(watch, "glob table", loading, streaming).add_argument("--archive", metavar="FOLDER")
-    command(captures, "table work", loading, classifying, shown).add_argument("files", nargs="+")
-    command(meter, "packets flows", streaming, classifying)
-    command(export, "flows spool", streaming).add_argument("--profile", choices=PROFILES, default="default")
+    command(watch, "glob table", naming, loading, streaming).add_argument("--archive", metavar="FOLDER")
+    for reading in (
+        command(captures, "table work", naming, loading, metered, classifying, shown),
+        command(inspect, "work", naming, metered, inspecting, shown),
+    ):
+        reading.add_argument("files", nargs="*", help="capture files, folders or globs")
+        reading.add_argument("--list", metavar="FILE", help="a text file that names one capture per line")
+    command(meter, "packets flows", streaming, metered, classifying)
+    command(cache, "packets output", streaming, metered, inspecting)
+    command(detect, "packets output", streaming, loading, metered, classifying)
+    exporting = command(export, "flows spool", streaming, inspecting)
+    exporting.add_argument("--profile", choices=PROFILES, default="default")
+    exporting.add_argument("--payloads", metavar="PARQUET")
     command(train, "table", shown).add_argument("--name", default=TrainingSettings.model_name)
     retaining = command(retain, "table archive")
     retaining.add_argument("--days", type=int, default=7)

@@ -13,8 +13,12 @@ from flowloom.operators.scaling import Lookup, rows_so_far, sum_before, top_per_
 from flowloom.sources.tables import materialize
 
 ALERT_SCORE = 8.0
+INCIDENT_GAP = timedelta(minutes=30)
 QUANTILE_ACCURACY = 20_000
 
+HOST = ["sid", "saddr"]
+SLOT = [*HOST, "slot"]
+
 
 def comparable_score() -> Column:
     """The score to six decimals, so that floating-point noise decides no tie and no threshold."""
@@ -77,45 +81,49 @@ def agreement_with_verdicts(scored: DataFrame, alert_score: float = ALERT_SCORE)
     )
 
 
-def group_incidents(
-    scored: DataFrame, alert_score: float = ALERT_SCORE, gap: timedelta = timedelta(minutes=30)
-) -> DataFrame:
+def group_incidents(scored: DataFrame, alert_score: float = ALERT_SCORE, gap: timedelta = INCIDENT_GAP) -> DataFrame:
     """Merge each host's alerting flows into incidents that end after ``gap`` without an alert.
 
     No incident can end inside a time slot that is ``gap`` long. Alerts are therefore first added up
     per slot, and only the slots of a host are put in order, however many alerts it raised.
     """
-    host, slot = ["sid", "saddr"], ["sid", "saddr", "slot"]
-    span = [F.min("started").alias("started"), F.max("ended").alias("ended")]
-    contacts = materialize(
-        scored.where(comparable_score() >= alert_score)
-        .groupBy(*host, bucket_no("stime", gap).alias("slot"), "daddr")
-        .agg(
-            F.min("stime").alias("started"),
-            F.max("stime").alias("ended"),
-            F.count("*").alias("alerts"),
-            F.min(F.struct((-comparable_score()).alias("rank"), "flow_id", "score")).alias("peak"),
-        )
-    )
-    in_order = Window.partitionBy(*host).orderBy("slot")
+    return incidents_of(materialize(alert_contacts(scored, alert_score, gap)), gap)
+
+
+def _alert_totals() -> list[Column]:
+    aggregates = {"started": F.min, "ended": F.max, "alerts": F.sum, "peak": F.min}
+    return [aggregate(name).alias(name) for name, aggregate in aggregates.items()]
+
+
+def alert_contacts(
+    scored: DataFrame, alert_score: float, gap: timedelta, peak_details: Sequence[str] = ()
+) -> DataFrame:
+    """The alerts added up per host, time slot and peer; ``peak`` has the id, score and details of the highest."""
+    peak = F.struct((-comparable_score()).alias("rank"), "flow_id", "score", *peak_details)
+    singles = {"slot": bucket_no("stime", gap), "started": F.col("stime"), "ended": F.col("stime"), "alerts": F.lit(1)}
+    return merge_contacts(scored.where(comparable_score() >= alert_score).withColumns(singles | {"peak": peak}))
+
+
+def merge_contacts(contacts: DataFrame) -> DataFrame:
+    """Add up the rows of :func:`alert_contacts` that belong together."""
+    return contacts.groupBy(*SLOT, "daddr").agg(*_alert_totals())
+
+
+def incidents_of(contacts: DataFrame, gap: timedelta) -> DataFrame:
+    """One row per incident, from stored rows of :func:`alert_contacts`."""
+    in_order = Window.partitionBy(*HOST).orderBy("slot")
     continues = micros_between(F.lag("ended").over(in_order), "started") <= micros(gap)
     incidents = (
-        contacts.groupBy(*slot)
-        .agg(*span)
+        contacts.groupBy(*SLOT)
+        .agg(*_alert_totals())
         .withColumn("opening_slot", F.when(continues, None).otherwise(F.col("slot")))
-        .select(*slot, F.max("opening_slot").over(rows_so_far(in_order)).alias("incident"))
+        .select(*SLOT, F.max("opening_slot").over(rows_so_far(in_order)).alias("incident"))
     )
+    peak = [f"peak.{name} AS peak_{name}" for name in contacts.schema["peak"].dataType.names[1:]]
     return (
         Lookup.of(incidents)
-        .join_to(contacts, slot)
-        .groupBy(*host, "incident")
-        .agg(
-            *span,
-            F.sum("alerts").alias("alerts"),
-            F.count_distinct("daddr").alias("peers"),
-            F.min("peak").alias("peak"),
-        )
-        .selectExpr(
-            *host, "started", "ended", "alerts", "peers", "peak.flow_id AS peak_flow_id", "peak.score AS peak_score"
-        )
+        .join_to(contacts, SLOT)
+        .groupBy(*HOST, "incident")
+        .agg(*_alert_totals(), F.count_distinct("daddr").alias("peers"))
+        .selectExpr(*HOST, "started", "ended", "alerts", "peers", *peak)
     )

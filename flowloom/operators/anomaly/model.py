@@ -6,6 +6,7 @@ the nearest entries of a memory of encoded normal traffic.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -35,7 +36,7 @@ def standardize(features: np.ndarray, means: np.ndarray, stds: np.ndarray) -> np
 
 def weigh_nearest(nearest: np.ndarray) -> np.ndarray:
     """The score for ascending distances along the first axis."""
-    score = sum(weight * distance for weight, distance in zip(NEIGHBOR_WEIGHTS, nearest)) / sum(NEIGHBOR_WEIGHTS)
+    score = sum(map(operator.mul, NEIGHBOR_WEIGHTS, nearest)) / sum(NEIGHBOR_WEIGHTS)
     return score * (score >= SMALLEST_SCORE)
 
 
@@ -81,6 +82,30 @@ class Model(NamedTuple):
         return weigh_nearest(np.sort(distances.T.copy(), axis=1).T[:NEIGHBORS])
 
 
+class AdaptiveMemory:
+    """One host's memory: the model's, with its oldest entries replaced by the host's own."""
+
+    def __init__(self, model: Model, own_entries: bytes):
+        own = np.frombuffer(own_entries).reshape(-1, ENCODING_WIDTH)[-len(model.memory) :]
+        # A ring: the n-th flow absorbed overwrites slot n modulo the size.
+        self._ring, self._taken = np.concatenate([own, model.memory[len(own) :]]), len(own)
+        self._gaps, self._ones = np.empty_like(self._ring), np.ones(ENCODING_WIDTH)
+
+    def score(self, encoding: np.ndarray, absorb_below: float) -> float:
+        """The next flow's score. If that is low enough, the flow replaces the oldest entry."""
+        distances = np.abs(np.subtract(self._ring, encoding, self._gaps), self._gaps).dot(self._ones)
+        distances.sort()
+        score = weigh_nearest(distances[:NEIGHBORS].tolist())
+        if score < absorb_below:
+            self._ring[self._taken % len(self._ring)] = encoding
+            self._taken += 1
+        return score
+
+    def own_entries(self) -> bytes:
+        """The entries that the host has put in, oldest first."""
+        return self._ring[np.arange(max(self._taken - len(self._ring), 0), self._taken) % len(self._ring)].tobytes()
+
+
 def by_sensor(sids: pa.Array, features: pa.Array) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
     """Split an Arrow batch into (sensor, its row numbers, its feature matrix)."""
     matrix = features.flatten().to_numpy(zero_copy_only=False).reshape(-1, FEATURE_COUNT)

@@ -1,4 +1,4 @@
-"""Loading stored models and scoring flows with them, without a shuffle."""
+"""Loading stored models and scoring flows with them."""
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +10,8 @@ from flowloom.functions.flows import FEATURE_COUNT, feature_vector
 from flowloom.operators.anomaly.model import ENCODING_WIDTH, NEIGHBORS, PACKED_MODEL, Model, by_sensor
 from flowloom.operators.scaling import Lookup, evaluate_once, row_bytes
 
+FLOWS_PER_SHARE = 50_000
+
 _WELL_SHAPED = f"""
     sid IS NOT NULL AND model_name IS NOT NULL
     AND size(means) = {FEATURE_COUNT} AND size(stds) = {FEATURE_COUNT} AND size(bias) = {ENCODING_WIDTH}
@@ -21,8 +23,8 @@ _WELL_SHAPED = f"""
 class ModelSet:
     """The checked models of all sensors, ready to score any number of batches.
 
-    While they fit the broadcast limit, every executor holds them all in ``shared``. Beyond it they
-    stay a table, and a join hands each flow its model in the column ``packed_model``.
+    While they fit the broadcast limit, every executor holds them all and no flow is shuffled. Beyond
+    it, each sensor's flows are cut into bounded shares, and each share meets one copy of its model.
     """
 
     def __init__(self, models: DataFrame):
@@ -34,31 +36,52 @@ class ModelSet:
         size, faulty = summary.first()
         if faulty is not None:
             raise ValueError(f"sensor {faulty!r} needs exactly one model, of the right shape and with finite numbers")
-        packed = models.selectExpr("sid", "model_name", f"{PACKED_MODEL} AS packed_model")
-        self._lookup, held = Lookup(packed, size), {}
-        if self._lookup.is_small:
-            held = {row.sid: np.array(row.packed_model) for row in packed.collect()}
-            self._lookup = Lookup(packed.withColumn("packed_model", F.lit(None).cast("array<double>")), size)
-        self.shared = models.sparkSession.sparkContext.broadcast(held)
+        self.packed = models.selectExpr("sid", "model_name", f"{PACKED_MODEL} AS packed_model")
+        self._names = Lookup(self.packed.drop("packed_model"), size)
+        self._shared = None
+        if self._names.is_small:
+            held = {row.sid: np.array(row.packed_model) for row in self.packed.collect()}
+            self._shared = models.sparkSession.sparkContext.broadcast(held)
 
-    def attach(self, flows: DataFrame, modelled_only: bool = False) -> DataFrame:
-        """Add ``model_name`` and ``packed_model``, both empty for sensors without a model."""
-        joined = self._lookup.join_to(flows.drop("model_name", "score"), ["sid"], "inner" if modelled_only else "left")
-        # Spark's Arrow writer is very slow on runs of null arrays, so absence is an empty one.
-        return joined.fillna("", ["model_name"]).withColumn("packed_model", F.expr("coalesce(packed_model, array())"))
+    def with_names(self, flows: DataFrame) -> DataFrame:
+        """Add ``has_model``, and ``model_name``, which is empty for sensors without one."""
+        named = self._names.join_to(flows.drop("model_name", "score"), ["sid"], "left")
+        return named.withColumn("has_model", F.isnotnull("model_name")).fillna("", ["model_name"])
 
     def score(self, flows: DataFrame, modelled_only: bool = False) -> DataFrame:
         """Add ``model_name`` and ``score``. Flows of sensors without a model get 0, or are left out."""
-        shared = self.shared
+        scored = self._score_in_place(flows) if self._shared else self._score_in_shares(flows)
+        return (scored.where("has_model") if modelled_only else scored).drop("has_model")
+
+    def _score_in_place(self, flows: DataFrame) -> DataFrame:
+        shared = self._shared
 
-        def score_batch(sids: pa.Array, features: pa.Array, packed_models: pa.Array) -> pa.Array:
+        def score_batch(sids: pa.Array, features: pa.Array) -> pa.Array:
             scores = np.zeros(len(sids))
             for sid, rows, matrix in by_sensor(sids, features):
-                packed = shared.value.get(sid, packed_models[rows[0]].values)
-                if len(packed):
-                    scores[rows] = Model.unpack(packed).score(matrix)
+                if sid in shared.value:
+                    scores[rows] = Model.unpack(shared.value[sid]).score(matrix)
             return pa.array(scores)
 
-        score = F.arrow_udf(score_batch, DoubleType())("sid", feature_vector(), "packed_model")
-        scored = self.attach(flows, modelled_only).withColumn("computed_score", score)
-        return evaluate_once(scored, score=F.col("computed_score")).drop("packed_model", "computed_score")
+        score = F.arrow_udf(score_batch, DoubleType())("sid", feature_vector())
+        scored = self.with_names(flows).withColumn("computed_score", score)
+        return evaluate_once(scored, score=F.col("computed_score")).drop("computed_score")
+
+    def _score_in_shares(self, flows: DataFrame) -> DataFrame:
+        def score_share(rows: pa.Table, models: pa.Table) -> pa.Table:
+            name, scores = "", np.zeros(len(rows))
+            if len(models) and len(rows):
+                features = rows["features"].combine_chunks().flatten().to_numpy().reshape(-1, FEATURE_COUNT)
+                name, model = models["model_name"][0].as_py(), Model.unpack(models["packed_model"][0].values)
+                scores = model.score(features)
+            constants = {"model_name": pa.repeat(name, len(rows)), "has_model": pa.repeat(len(models) > 0, len(rows))}
+            return pa.table({"flow": rows["flow"], **constants, "score": scores})
+
+        plain = flows.drop("model_name", "score")
+        shares = Lookup.of(plain.groupBy("sid").agg(F.ceil(F.count("*") / FLOWS_PER_SHARE).alias("shares")))
+        rows = plain.select("sid", F.struct("*").alias("flow"), feature_vector().alias("features"))
+        dealt = shares.join_to(rows, ["sid"]).withColumn("share", F.pmod(F.xxhash64("flow"), "shares"))
+        copies = self.packed.join(shares.rows, "sid").withColumn("share", F.expr("explode(sequence(0L, shares - 1))"))
+        meeting = dealt.drop("shares").groupBy("sid", "share").cogroup(copies.drop("shares").groupBy("sid", "share"))
+        result = f"flow {plain.schema.simpleString()}, model_name string, has_model boolean, score double"
+        return meeting.applyInArrow(score_share, result).select("flow.*", "model_name", "has_model", "score")

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowloom.functions.times import HOUR, SECOND, bucket_no, bucket_start
 from flowloom.operators.scaling import Lookup, sum_before
+from flowloom.schemas import ddl
 from flowloom.sources.tables import materialize_and_measure
 
 MAX_HITS = 1024
+UNLIMITED = 2**63 - 1
 ANSWER = ["rr_name", "rr_type", "rr_value"]
-HOURLY_ANSWER = ["hour_start", *ANSWER]
 CERTIFICATE = ["issuer", "serial_no"]
 
 _SEEN = "first_seen timestamp, last_seen timestamp, hits bigint"
@@ -33,47 +37,75 @@ def _seen(hits: Column) -> list[Column]:
     return [F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"), hits.alias("hits")]
 
 
-def collapse_certificates(sightings: DataFrame) -> DataFrame:
-    """One record per UTC hour and certificate. On a stream with a watermark, each appears when its hour closes."""
-    groups = identified_certificates(sightings).groupBy(F.window("ts", "1 hour"), *CERTIFICATE)
-    hourly = groups.agg(*_seen(F.count("*")))
-    return hourly.selectExpr("window.start AS hour_start", *CERTIFICATE, "first_seen", "last_seen", "hits")
+class CacheKind(NamedTuple):
+    """What a cache counts: the ``keys``, with their types, of the sightings that ``select`` admits."""
 
+    name: str
+    keys: Mapping[str, str]
+    select: Callable[[DataFrame], DataFrame]
+    max_hits: int = UNLIMITED
 
-def hourly_hits(sightings: DataFrame) -> DataFrame:
-    """DNS answers as the input of :func:`cut_into_runs`, each standing for one hit."""
-    return dns_answers(sightings).select(
-        bucket_start("ts", HOUR).alias("hour_start"), *ANSWER, "ts", F.expr("1L AS hits")
-    )
+    @property
+    def is_numbered(self) -> bool:
+        """Whether an hour can give several records per key, told apart by ``run_no``."""
+        return self.max_hits != UNLIMITED
+
+    @property
+    def runs_schema(self) -> str:
+        return f"hour_start timestamp, {ddl(self.keys)}, run_no bigint, {_SEEN}"
+
+    def hits(self, sightings: DataFrame, *also_by: str) -> DataFrame:
+        """The sightings as the input of :func:`cut_into_runs`, each standing for one hit."""
+        hour = bucket_start("ts", HOUR).alias("hour_start")
+        return self.select(sightings).select(*also_by, hour, *self.keys, "ts", F.expr("1L AS hits"))
+
+    def records(self, runs: DataFrame) -> DataFrame:
+        return runs if self.is_numbered else runs.drop("run_no")
+
+    def collapse(self, sightings: DataFrame, *also_by: str) -> DataFrame:
+        """One record per UTC hour, key and run."""
+        return self.records(cut_into_runs(self.hits(sightings, *also_by), self.max_hits))
+
+
+DNS_ANSWERS = CacheKind("dns", dict(zip(ANSWER, ["string", "int", "string"])), dns_answers, MAX_HITS)
+CERTIFICATES = CacheKind("tls", dict.fromkeys(CERTIFICATE, "string"), identified_certificates)
+
+
+def collapse_certificates(sightings: DataFrame) -> DataFrame:
+    """One record per UTC hour and certificate."""
+    return CERTIFICATES.collapse(sightings)
 
 
 def collapse_answers(sightings: DataFrame, max_hits: int = MAX_HITS) -> DataFrame:
     """One record per UTC hour, answer and run of at most ``max_hits`` sightings."""
-    return cut_into_runs(hourly_hits(sightings), max_hits)
+    return DNS_ANSWERS._replace(max_hits=max_hits).collapse(sightings)
 
 
 def cut_into_runs(hits: DataFrame, max_hits: int) -> DataFrame:
-    """Cut each hourly answer's ``hits``, in ``ts`` order, into runs of ``max_hits``, numbered from 1.
+    """Cut each key's ``hits``, in ``ts`` order, into runs of ``max_hits``, numbered from 1; other columns are the key.
 
-    Nearly all answers fit in one run, and a plain aggregate finishes them. Only storms are put in
+    Nearly all keys fit in one run, and a plain aggregate finishes them. Only storms are put in
     order, one second at a time, so that a storm spreads over up to 3600 tasks.
     """
-    totals, most_hits = materialize_and_measure(hits.groupBy(*HOURLY_ANSWER).agg(*_seen(F.sum("hits"))), F.max("hits"))
+    keys = hits.drop("ts", "hits").columns
+    totals, most_hits = hits.groupBy(*keys).agg(*_seen(F.sum("hits"))), 0
+    if max_hits != UNLIMITED:
+        totals, most_hits = materialize_and_measure(totals, F.max("hits"))
     is_storm = F.col("hits") > max_hits
-    calm = totals.where(~is_storm).selectExpr(*HOURLY_ANSWER, "1L AS run_no", "first_seen", "last_seen", "hits")
+    calm = totals.where(~is_storm).selectExpr(*keys, "1L AS run_no", "first_seen", "last_seen", "hits")
     if (most_hits or 0) <= max_hits:
         return calm
 
-    second = [*HOURLY_ANSWER, "second"]
+    second = [*keys, "second"]
     moments = (
-        Lookup.of(totals.where(is_storm).select(*HOURLY_ANSWER))
-        .join_to(hits, HOURLY_ANSWER, "left_semi")
-        .groupBy(*HOURLY_ANSWER, "ts")
+        Lookup.of(totals.where(is_storm).select(*keys))
+        .join_to(hits, keys, "left_semi")
+        .groupBy(*keys, "ts")
         .agg(F.sum("hits").alias("hits"))
         .withColumn("second", bucket_no("ts", SECOND))
     )
     seconds = moments.groupBy(*second).agg(F.sum("hits").alias("hits"))
-    in_hour = Window.partitionBy(*HOURLY_ANSWER).orderBy("second")
+    in_hour = Window.partitionBy(*keys).orderBy("second")
     offsets = seconds.select(*second, sum_before("hits", in_hour).alias("offset"))
     before = F.col("offset") + sum_before("hits", Window.partitionBy(*second).orderBy("ts"))
     runs_touched = F.expr(f"sequence(before DIV {max_hits} + 1, (before + hits - 1) DIV {max_hits} + 1)")
@@ -82,7 +114,7 @@ def cut_into_runs(hits: DataFrame, max_hits: int) -> DataFrame:
         moments.join(offsets, second)
         .withColumn("before", before)
         .withColumn("run_no", F.explode(runs_touched))
-        .groupBy(*HOURLY_ANSWER, "run_no")
+        .groupBy(*keys, "run_no")
         .agg(*_seen(F.sum(share)))
     )
     return calm.unionByName(storms)

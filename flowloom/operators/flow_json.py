@@ -170,19 +170,30 @@ def account_for_lines(parsed: DataFrame) -> DataFrame:
     )
 
 
-def format_flow_lines(flows: DataFrame, profile: str = "default") -> DataFrame:
-    """Write each flow as a row of ``sid`` and ``json_line``. Works on streams.
+def flow_documents(flows: DataFrame, profile: str = "default") -> DataFrame:
+    """Each flow as a row of ``sid`` and the struct ``flows`` that its JSON line holds. Works on streams.
 
     The ``default`` profile has 28 keys. The ``cache`` profile has 25: it has no place for IPv6
-    addresses, and carries the numeric ``app_label`` column (0 without one) instead of ``applabel``.
+    addresses, and carries the numeric ``app_label`` column (0 for null) instead of ``applabel``.
     """
     if profile not in PROFILES:
         raise ValueError(f"profile must be one of {sorted(PROFILES)}, not {profile!r}")
-    values = {LABEL_KEY: F.coalesce("app_label", F.lit(0)) if "app_label" in flows.columns else F.lit(0)}
+    if LABEL_KEY in PROFILES[profile] and "app_label" not in flows.columns:
+        raise ValueError(f"the {profile} profile needs labels, and so payloads and label rules")
+    values = {LABEL_KEY: F.coalesce("app_label", F.lit(0))}
     for column, keys in COLUMN_KEYS.items():
         values.update(zip(keys, _key_values(column)))
-    record = F.struct(*[values[key].alias(key) for key in PROFILES[profile]])
-    return flows.select("sid", F.to_json(F.struct(record.alias("flows"))).alias("json_line"))
+    return flows.select("sid", F.struct(*[values[key].alias(key) for key in PROFILES[profile]]).alias("flows"))
+
+
+def format_flow_lines(flows: DataFrame, profile: str = "default") -> DataFrame:
+    """:func:`flow_documents` as rows of ``sid`` and ``json_line``."""
+    return flow_documents(flows, profile).select("sid", F.to_json(F.struct("flows")).alias("json_line"))
+
+
+def line_time(column: str) -> Column:
+    """The ``stime`` or ``ltime`` in an exported ``json_line``, without parsing the rest."""
+    return parse_utc_millis(F.get_json_object("json_line", f"$.flows.{COLUMN_KEYS[column][0]}"))
 
 
 def _key_values(column: str) -> list[Column]:

@@ -1,30 +1,67 @@
-"""Long-lived summaries that absorb new data batch by batch: the device inventory and passive DNS.
+"""Long-lived summaries that absorb new data day by day: the device inventory and passive DNS.
 
-Each has one function that turns input into rows of the summary, and one that merges such rows per
-key. Merging does not depend on order, so late data and the cut into batches change nothing.
+Merging does not depend on order, so late data and the cut into batches change nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowloom.functions.addresses import is_private
 from flowloom.functions.times import utc_date
 from flowloom.operators.caches import ANSWER, dns_answers
 
-DEVICE_INVENTORY = (
-    "sid string, addr string, first_seen timestamp, last_seen timestamp, flows_opened bigint, "
-    "flows_received bigint, bytes_sent bigint, last_vlan bigint, last_flow_id bigint"
-)
-PASSIVE_DNS = (
-    "rr_name string, rr_type int, rr_value string, first_seen timestamp, last_seen timestamp, "
-    "hits bigint, days_seen bigint, last_ttl bigint"
-)
 
+def _each(aggregate: Callable[[str], Column], names: Sequence[str]) -> list[Column]:
+    return [aggregate(name).alias(name) for name in names]
+
+
+@dataclass(frozen=True)
+class History:
+    """A summary per key: when it was first seen, the columns of its ``latest`` sighting, and ``counts``.
+
+    ``sightings`` turns input into rows of the summary, each with its ``day``. ``day_counts`` count
+    days rather than sightings.
+    """
+
+    schema: str
+    sightings: Callable[[DataFrame], DataFrame]
+    keys: Sequence[str]
+    latest: Sequence[str]
+    counts: Sequence[str]
+    day_counts: Sequence[str] = ()
+
+    def daily(self, rows: DataFrame) -> DataFrame:
+        """The input as one row per key and ``day``."""
+        return self._within_days(self.sightings(rows))
+
+    def fullest(self, accounts: DataFrame) -> DataFrame:
+        """One row per key, day and ``feed``, from accounts that were taken at different times and so overlap."""
+        return self._combine(accounts, ["day", "feed"], F.max(F.struct(*self.counts, *self.day_counts)))
+
+    def across_feeds(self, accounts: DataFrame) -> DataFrame:
+        """One row per key and day, ready for :meth:`merge`."""
+        return self._within_days(accounts).drop("day")
+
+    def merge(self, rows: DataFrame) -> DataFrame:
+        """One row per key, from rows that share no day."""
+        return self._combine(rows, [], F.struct(*_each(F.sum, [*self.counts, *self.day_counts])))
 
-def daily_devices(flows: DataFrame) -> DataFrame:
-    """Inventory rows of the internal addresses, for each UTC ``day`` on which their flows were inserted."""
+    def _within_days(self, rows: DataFrame) -> DataFrame:
+        return self._combine(rows, ["day"], F.struct(*_each(F.sum, self.counts), *_each(F.max, self.day_counts)))
+
+    def _combine(self, rows: DataFrame, also_by: Sequence[str], totals: Column) -> DataFrame:
+        combined = rows.groupBy(*self.keys, *also_by).agg(
+            *_each(F.min, ["first_seen"]), F.max(F.struct(*self.latest)).alias("latest"), totals.alias("totals")
+        )
+        return combined.select(*self.keys, *also_by, "first_seen", "latest.*", "totals.*")
+
+
+def _device_sightings(flows: DataFrame) -> DataFrame:
     roles = flows.withColumn("day", utc_date("ingest_ts")).selectExpr(
         "day",
         "sid",
@@ -34,33 +71,33 @@ def daily_devices(flows: DataFrame) -> DataFrame:
         "flow_id AS last_flow_id",
         "stack(2, saddr, 1L, 0L, sbytes, daddr, 0L, 1L, dbytes) AS (addr, flows_opened, flows_received, bytes_sent)",
     )
-    return merge_devices(roles.where(is_private(F.col("addr"))), "day")
-
-
-def merge_devices(rows: DataFrame, *also_by: str) -> DataFrame:
-    """One inventory row per device; its VLAN is that of its latest flow."""
-    merged = rows.groupBy("addr", "sid", *also_by).agg(
-        F.min("first_seen").alias("first_seen"),
-        F.max(F.struct("last_seen", "last_flow_id", "last_vlan")).alias("latest"),
-        *[F.sum(name).alias(name) for name in ("flows_opened", "flows_received", "bytes_sent")],
-    )
-    return merged.select("*", "latest.*").drop("latest")
+    return roles.where(is_private(F.col("addr")))
 
 
-def daily_answers(sightings: DataFrame) -> DataFrame:
-    """Passive DNS rows for each UTC ``day`` on which an answer was seen."""
+def _answer_sightings(sightings: DataFrame) -> DataFrame:
     seen = dns_answers(sightings).withColumn("day", utc_date("ts"))
-    rows = seen.selectExpr(
-        "day", *ANSWER, "ts AS first_seen", "ts AS last_seen", "1L AS hits", "0L AS days_seen", "ttl AS last_ttl"
+    return seen.selectExpr(
+        "day", *ANSWER, "ts AS first_seen", "ts AS last_seen", "1L AS hits", "1L AS days_seen", "ttl AS last_ttl"
     )
-    return merge_answers(rows, "day").withColumn("days_seen", F.expr("1L"))
 
 
-def merge_answers(rows: DataFrame, *also_by: str) -> DataFrame:
-    """One passive DNS row per name, type and value; its TTL is the greatest at the last sighting."""
-    merged = rows.groupBy(*ANSWER, *also_by).agg(
-        F.min("first_seen").alias("first_seen"),
-        F.max(F.struct("last_seen", "last_ttl")).alias("latest"),
-        *[F.sum(name).alias(name) for name in ("hits", "days_seen")],
-    )
-    return merged.select("*", "latest.*").drop("latest")
+# The internal addresses, by the day on which their flows were inserted. The VLAN is that of the latest flow.
+DEVICES = History(
+    "sid string, addr string, first_seen timestamp, last_seen timestamp, flows_opened bigint, "
+    "flows_received bigint, bytes_sent bigint, last_vlan bigint, last_flow_id bigint",
+    _device_sightings,
+    keys=("addr", "sid"),
+    latest=("last_seen", "last_flow_id", "last_vlan"),
+    counts=("flows_opened", "flows_received", "bytes_sent"),
+)
+
+# Every DNS answer, by the day on which it was seen. The TTL is the greatest at the last sighting.
+PASSIVE_DNS = History(
+    "rr_name string, rr_type int, rr_value string, first_seen timestamp, last_seen timestamp, "
+    "hits bigint, days_seen bigint, last_ttl bigint",
+    _answer_sightings,
+    keys=ANSWER,
+    latest=("last_seen", "last_ttl"),
+    counts=("hits",),
+    day_counts=("days_seen",),
+)

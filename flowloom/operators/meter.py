@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from flowloom.functions.entropy import byte_entropy
 from flowloom.functions.tcp import FIN, RST, flag_letters
-from flowloom.functions.times import micros
+from flowloom.functions.times import MILLISECOND, bucket_start, micros
 from flowloom.operators.scaling import Lookup, sum_before
 from flowloom.operators.sessionize import FLOW, SEGMENT, MeterSettings, assign_flows
 from flowloom.schemas import ddl
@@ -178,5 +178,10 @@ def flow_records(tallies: DataFrame, cut_short: Column | bool = False) -> DataFr
     )
 
 
+def in_milliseconds(flows: DataFrame) -> DataFrame:
+    """The flows with their times cut to milliseconds, as the export writes them."""
+    return flows.withColumns({name: bucket_start(name, MILLISECOND) for name in ("stime", "ltime")})
+
+
 def _mean_gap_millis(side: str) -> Column:
     return F.expr(f"IF({side}pkts > 1, ({side}last_at - {side}first_at) DIV (1000 * ({side}pkts - 1)), 0)")

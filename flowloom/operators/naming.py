@@ -1,4 +1,4 @@
-"""Putting observed DNS answers to use: naming destinations and following aliases."""
+"""Putting observed DNS to use: naming destinations, following aliases and spotting tunnels."""
 
 from __future__ import annotations
 
@@ -100,3 +100,36 @@ def follow_aliases(sightings: DataFrame) -> DataFrame:
         "NOT ended AS in_loop",
         "coalesce(addresses, array()) AS addresses",
     )
+
+
+def profile_zones(sightings: DataFrame, flows: DataFrame, long_load: int = 50, suspect_from: int = 5) -> DataFrame:
+    """Per DNS zone, what is asked under it; it is ``suspect`` of tunnelling from so many long names on.
+
+    A name's zone is its last two labels, and its load the characters of its other labels. Names and
+    clients are made distinct on their own keys first, so a zone with most of the questions is no hot spot.
+    """
+    name = F.lower("rr_name")
+    questions = sightings.where("NOT is_response AND rr_section = 0 AND rr_name LIKE '%.%.%'").select(
+        F.substring_index(name, ".", -2).alias("dns_zone"), name.alias("name"), "flow_id", "ts"
+    )
+    names = questions.groupBy("dns_zone", "name").agg(
+        F.count("*").alias("questions"), F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen")
+    )
+    load = F.length(F.replace("name", F.lit("."))) - (F.length("dns_zone") - 1)
+    zones = names.groupBy("dns_zone").agg(
+        F.sum("questions").alias("questions"),
+        F.count("*").alias("name_count"),
+        F.count_if(load >= long_load).alias("long_names"),
+        F.sum(load).alias("carried_chars"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )
+    askers = questions.select("dns_zone", "flow_id").distinct().join(flows, "flow_id")
+    clients = askers.groupBy("dns_zone").agg(F.count_distinct("sid", "saddr").alias("clients"))
+    return zones.join(clients, "dns_zone", "left").selectExpr(
+        *"dns_zone questions name_count long_names carried_chars".split(),
+        "coalesce(clients, 0) AS client_count",
+        "first_seen",
+        "last_seen",
+        f"long_names >= {suspect_from} AS suspect",
+    )

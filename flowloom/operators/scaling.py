@@ -62,16 +62,18 @@ class Lookup:
 def _salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Share each key that has more rows than a task should among all tasks; only those keys' lookup rows are copied.
 
-    A sketch finds the hot keys in one extra pass. A stream allows no such pass, and is joined plainly.
+    A sketch finds the hot keys in one extra pass. A streaming DataFrame allows no such pass and has only
+    its null key shared, which is why the services join inside their micro-batches.
     """
-    if facts.isStreaming:
-        return facts.join(lookup.hint("merge"), list(keys), how)
     tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = SALTS_PER_TASK * tasks
     key_hash = F.xxhash64(*keys)
-    sketch = F.call_function("approx_top_k", key_hash, F.lit(MOST_HOT_KEYS))
-    total, frequent = facts.select(F.count("*"), sketch).first()
-    is_hot = key_hash.isin([key["item"] for key in frequent if key["count"] * tasks > total])
+    if facts.isStreaming:
+        is_hot = F.isnull(keys[0])
+    else:
+        sketch = F.call_function("approx_top_k", key_hash, F.lit(MOST_HOT_KEYS))
+        total, frequent = facts.select(F.count("*"), sketch).first()
+        is_hot = key_hash.isin([key["item"] for key in frequent if key["count"] * tasks > total])
     # Salting by input partition also spreads rows that are exact copies, and repeats when a task is rerun.
     salted = facts.withColumn("salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))

@@ -87,18 +87,19 @@ def _with_even_slices(packets: DataFrame, settings: MeterSettings) -> DataFrame:
     The packets to cut at are drawn at random, so a burst gets cuts in proportion to its size, even
     if all its packets have one timestamp. Any cuts give the same flows.
     """
-    drawn = _with_conversation(packets.sample(1 / settings.slice_packets, seed=0), settings).select(*SLICE, "mark")
+    drawn = with_conversation(packets.sample(1 / settings.slice_packets, seed=0), settings).select(*SLICE, "mark")
     chosen = top_per_group(drawn, SLICE, [F.xxhash64("mark")], MOST_CUTS)
     listed = chosen.groupBy(*SLICE).agg(F.sort_array(F.collect_list("mark")).alias("cuts"))
     cuts = Lookup.of(listed.where("size(cuts) > 1"))
-    keyed = _with_conversation(packets, settings)
+    keyed = with_conversation(packets, settings)
     if not cuts.size:
         return keyed
     part = F.when(F.isnull("cuts"), 0).otherwise(count_up_to(F.col("cuts"), F.col("mark"), MOST_CUTS))
     return cuts.join_to(keyed, SLICE, "left").withColumn("slice", F.col("slice") * (MOST_CUTS + 1) + part)
 
 
-def _with_conversation(packets: DataFrame, settings: MeterSettings) -> DataFrame:
+def with_conversation(packets: DataFrame, settings: MeterSettings) -> DataFrame:
+    """Each packet as its ``SLICE`` columns, its ``mark``, and what it adds to a flow."""
     sided = packets.selectExpr(
         "*",
         "saddr > daddr OR (saddr = daddr AND sport > dport) AS from_b",

@@ -4,60 +4,66 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowloom.operators.caches import CERTIFICATES, DNS_ANSWERS
 from flowloom.operators.classify import with_applabel
-from flowloom.operators.flow_json import format_flow_lines
+from flowloom.operators.fields import Inspector
+from flowloom.operators.flow_json import flow_documents
 from flowloom.operators.frames import decode_frames
-from flowloom.operators.meter import meter_packets
+from flowloom.operators.inspection import answer_sightings, certificate_sightings, inspect_deeply
+from flowloom.operators.meter import flow_payloads, meter_packets
 from flowloom.operators.sessionize import MeterSettings
-from flowloom.plans.ingest import ingest_files
+from flowloom.plans.ingest import FlowLoader
 from flowloom.schemas import FLOW_RECORD, PACKET, ddl
-from flowloom.sources.captures import CaptureFiles
-from flowloom.sources.sinks import append_once
-from flowloom.sources.spool import spool_pattern, write_spool
-from flowloom.sources.storage import escape_glob
+from flowloom.sources.captures import CAPTURE, read_capture_list, read_frames
+from flowloom.sources.sinks import Batch, append_once
+from flowloom.sources.spool import read_spool, spool_pattern, write_hourly_json, write_spool
+from flowloom.sources.storage import Storage, escape_glob
+from flowloom.sources.tables import materialize, read_output
 
 log = logging.getLogger(__name__)
 
 FIRST_FRAME = {"file_id": "bigint", "frame_no": "bigint"}
 
 
+def _digest(*parts: object) -> str:
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:16]
+
+
+def _options(settings: MeterSettings, classify: bool) -> str:
+    """Everything but the files that a run's flows depend on."""
+    return f"idle={settings.idle} active={settings.active} payload_bytes={settings.payload_bytes} classify={classify}"
+
+
 class CaptureRun:
-    """The steps from one list of capture files to flows. Each is stored, and done only once.
+    """The steps from one table of captures, as ``find_captures`` gives it, to flows. Each is stored, and done once.
 
-    A run is named after the files that it found, and works in ``<output>/<name>``. Starting it again
-    on the same files resumes after the last finished step and repeats no row. With ``classify``, flows
-    get an application label.
+    A run is named after its files, their sizes and times, and its options, and works in
+    ``<output>/<name>``. Starting the same run again resumes after the last finished step, and any
+    other run starts afresh. With ``classify``, flows get an application label.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        captures: Sequence[str],
-        output: str,
-        sensor_id: str | None = None,
-        file_id: Column | None = None,
-        settings: MeterSettings = MeterSettings(),
-        classify: bool = False,
+        self, captures: DataFrame, output: str, settings: MeterSettings = MeterSettings(), classify: bool = False
     ):
-        self._spark = spark
+        self._spark = captures.sparkSession
+        self._captures = captures
         self._settings = settings
         self._classify = classify
-        self._files = CaptureFiles(spark, captures, sensor_id, file_id)
-        identity = "\n".join([sensor_id or "", *self._files.uris])
-        self.name = f"captures-{hashlib.sha256(identity.encode()).hexdigest()[:16]}"
+        files = captures.select(F.count("*"), F.bit_xor(F.xxhash64(*captures.columns))).first()
+        self.name = f"captures-{_digest(*files, _options(settings, classify))}"
         self.folder = f"{output}/{self.name}"
 
     @cached_property
     def _decoded(self) -> DataFrame:
         """Packets and file faults, written side by side so that the captures are read once."""
         folder = f"{self.folder}/packets"
-        rows = decode_frames(self._files.frames()).withColumn("kind", F.expr("IF(fault IS NULL, 'packet', 'fault')"))
+        frames = read_frames(self._captures)
+        rows = decode_frames(frames).withColumn("kind", F.expr("IF(fault IS NULL, 'packet', 'fault')"))
         append_once(rows, folder, self.name, partition_by=["kind"])
         return self._spark.read.schema(rows.schema).parquet(escape_glob(folder))
 
@@ -72,24 +78,85 @@ class CaptureRun:
             log.warning("%d capture files are unreadable or cut off; see %s/packets/kind=fault", faulty, self.folder)
         return decoded.where("kind = 'packet'").select(*FIRST_FRAME, *PACKET)
 
+    def _numbered_packets(self) -> DataFrame:
+        return self.packets().withColumn("packet_id", F.struct(*FIRST_FRAME))
+
     def flows(self) -> DataFrame:
         """Write the flow records and return them; ``file_id`` and ``frame_no`` locate each one's first packet."""
-        packets = self.packets().withColumn("packet_id", F.struct(*FIRST_FRAME))
         folder = f"{self.folder}/flows"
-        flows = with_applabel(meter_packets(packets, self._settings), self._classify)
+        flows = with_applabel(meter_packets(self._numbered_packets(), self._settings), self._classify)
         append_once(flows.select("first_packet_id.*", *FLOW_RECORD), folder, self.name)
         return self._spark.read.schema(ddl(FIRST_FRAME | FLOW_RECORD)).parquet(escape_glob(folder))
 
-    def load(
-        self,
-        table: str,
-        asn_prefixes: DataFrame | None = None,
-        country_prefixes: DataFrame | None = None,
-        models: DataFrame | None = None,
-    ) -> DataFrame:
-        """Export the flows as spool files, ingest those into the table, and return the account of their lines."""
-        spool = f"{self.folder}/spool"
-        write_spool(format_flow_lines(self.flows()), spool, self.name)
-        return ingest_files(
-            self._spark, spool_pattern(spool), table, None, asn_prefixes, country_prefixes, models, batch=self.name
+    def inspection_folder(self, inspector: Inspector) -> str:
+        """Where :meth:`inspect` writes ``flows``, ``dns`` and ``tls`` for these rules."""
+        return f"{self.folder}/inspection-{_digest(inspector)}"
+
+    def inspect(self, inspector: Inspector) -> DataFrame:
+        """Write and return the deeply inspected flows, and write each sensor's hourly DNS and certificate caches."""
+        folder = self.inspection_folder(inspector)
+        records = inspect_deeply(flow_payloads(self._numbered_packets(), self._settings), inspector).selectExpr(
+            *"first_packet_id.* sid stime proto saddr sport daddr dport app_label".split(),
+            "transform(extracted, entry -> struct(entry.elem_name, entry.field_value)) AS extracted",
+            *"dns_answers server_name certificates".split(),
         )
+        append_once(records, f"{folder}/flows", self.name)
+        stored = read_output(self._spark, f"{folder}/flows", records.schema)
+        for kind, sightings in ((DNS_ANSWERS, answer_sightings(stored)), (CERTIFICATES, certificate_sightings(stored))):
+            cache = kind.collapse(sightings, "sid")
+            write_hourly_json(cache, "hour_start", f"{folder}/{kind.name}", kind.name, self.name)
+        return stored
+
+
+def inspect_capture_list(
+    spark: SparkSession,
+    list_file: str,
+    output: str,
+    inspector: Inspector,
+    settings: MeterSettings = MeterSettings(),
+    sensor_id: str | None = None,
+    file_id: Column | None = None,
+) -> DataFrame:
+    """Offline deep inspection of the captures that a text file lists; see :meth:`CaptureRun.inspect`."""
+    return CaptureRun(read_capture_list(spark, list_file, sensor_id, file_id), output, settings).inspect(inspector)
+
+
+def load_captures(
+    captures: DataFrame,
+    output: str,
+    loader: FlowLoader,
+    settings: MeterSettings = MeterSettings(),
+    classify: bool = False,
+) -> DataFrame:
+    """Meter the captures that the flow table lacks, export and ingest their flows, and account for the lines.
+
+    Before work on a capture begins, ``<table>_captures`` records its path and size with its run and
+    that run's options. A later call finishes an interrupted run on exactly its recorded files, and
+    makes a new run of the captures that are new, so each flow is stored once. Captures that were
+    loaded with other options are refused, since the table cannot hold their flows both ways.
+    """
+    spark, options = captures.sparkSession, _options(settings, classify)
+    storage, register, identity = Storage(spark), f"{loader.table}_captures", ["file_path", "file_bytes"]
+
+    def recorded() -> DataFrame:
+        return read_output(spark, register, f"{CAPTURE}, options string, run string")
+
+    known = recorded().join(captures.select(*identity, F.col("sid").alias("new_sid")), identity)
+    if other := known.where((F.col("options") != options) | F.expr("sid != new_sid")).first():
+        raise ValueError(f"{loader.table} already holds {other.file_path} for sensor {other.sid} with {other.options}")
+    new = materialize(captures.join(known, identity, "left_anti").select(*captures.columns))
+    if not new.isEmpty():
+        draft = storage.new_folder(register, "_draft")
+        new.withColumn("options", F.lit(options)).write.parquet(draft)
+        storage.move(draft, f"{register}/run={CaptureRun(new, output, settings, classify).name}")
+
+    runs = recorded().join(captures, identity, "left_semi").select("run").distinct()
+    names = sorted(row.run for row in runs.collect())
+    for name in names:
+        if not storage.exists(f"{register}/run={name}/_loaded"):
+            files = recorded().where(F.col("run") == name).select(*captures.columns)
+            run = CaptureRun(files, output, settings, classify)
+            write_spool(flow_documents(run.flows()), f"{run.folder}/spool", name)
+            loader.store(read_spool(spark, spool_pattern(f"{run.folder}/spool")), Batch(name))
+            storage.write_text(f"{register}/run={name}/_loaded", "")
+    return loader.accounts([Batch(name) for name in names])

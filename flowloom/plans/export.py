@@ -8,12 +8,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowloom.functions.times import HOUR, bucket_start, parse_utc_millis
+from flowloom.functions.times import HOUR, bucket_start
 from flowloom.operators.caches import CERTIFICATE_CACHE, DNS_CACHE, collapse_answers, collapse_certificates
 from flowloom.operators.fields import Inspector
-from flowloom.operators.flow_json import COLUMN_KEYS, format_flow_lines
+from flowloom.operators.flow_json import flow_documents, line_time
 from flowloom.operators.labels import label_payloads
 from flowloom.sources.rules import LabelRule
+from flowloom.sources.sinks import Batch
 from flowloom.sources.spool import read_hourly_json, read_spool, write_hourly_json, write_spool
 from flowloom.sources.storage import escape_glob
 from flowloom.sources.tables import materialize
@@ -33,13 +34,13 @@ def export_flows(
     spool: str,
     profile: str = "default",
     payloads: DataFrame | None = None,
-    label_rules: Sequence[LabelRule] = (),
-    batch: str | None = None,
+    label_rules: Sequence[LabelRule] | None = None,
+    batch: Batch | str | None = None,
 ) -> None:
-    """Write flows to a spool, per sensor. The ``cache`` profile takes its labels from the ``payloads``."""
-    if profile == "cache" and payloads is not None:
+    """Write flows to a spool, per sensor. The ``cache`` profile needs ``payloads`` and ``label_rules``."""
+    if profile == "cache" and payloads is not None and label_rules is not None:
         flows = _with_labels(flows, label_payloads(payloads, label_rules))
-    write_spool(format_flow_lines(flows, profile), spool, batch)
+    write_spool(flow_documents(flows, profile), spool, batch)
 
 
 def inspection_records(payloads: DataFrame, inspector: Inspector) -> DataFrame:
@@ -47,7 +48,7 @@ def inspection_records(payloads: DataFrame, inspector: Inspector) -> DataFrame:
     return inspector.inspect(payloads).select("flow_id", "ts", "app_label", "extracted")
 
 
-def write_extracted(records: DataFrame, folder: str, batch: str | None = None) -> None:
+def write_extracted(records: DataFrame, folder: str, batch: Batch | str | None = None) -> None:
     """Add the inspection records that hold any value to hourly JSON files."""
     write_hourly_json(records.where("size(extracted) > 0"), "ts", folder, "dpi", batch)
 
@@ -66,7 +67,7 @@ def route_records(
     Running a batch again writes only the routes that it did not finish.
     """
     inspected = materialize(inspection_records(payloads, inspector))
-    write_spool(format_flow_lines(_with_labels(flows, inspected), "cache"), f"{output}/flow", batch)
+    write_spool(flow_documents(_with_labels(flows, inspected), "cache"), f"{output}/flow", batch)
     write_hourly_json(collapse_answers(dns_sightings), "hour_start", f"{output}/dns", "dns", batch)
     write_hourly_json(collapse_certificates(cert_sightings), "hour_start", f"{output}/tls", "tls", batch)
     write_extracted(inspected, f"{output}/dpi", batch)
@@ -74,9 +75,8 @@ def route_records(
 
 def summarize_routes(spark: SparkSession, output: str) -> DataFrame:
     """Read the four routes back: per route and UTC hour, its ``records`` and the flows, hits or values they cover."""
-    started = parse_utc_millis(F.get_json_object("json_line", f"$.flows.{COLUMN_KEYS['stime'][0]}"))
     routes = {
-        "flow": read_spool(spark, escape_glob(f"{output}/flow")).select(started, F.lit(1)),
+        "flow": read_spool(spark, escape_glob(f"{output}/flow")).select(line_time("stime"), F.lit(1)),
         "dns": read_hourly_json(spark, f"{output}/dns", DNS_CACHE).select("hour_start", "hits"),
         "tls": read_hourly_json(spark, f"{output}/tls", CERTIFICATE_CACHE).select("hour_start", "hits"),
         "dpi": read_hourly_json(spark, f"{output}/dpi", EXTRACTED_RECORD).select("ts", F.size("extracted")),

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
+from urllib.parse import quote, unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +15,10 @@ from flowloom.operators.anomaly.scoring import ModelSet
 from flowloom.operators.enrich import EndpointTagger
 from flowloom.operators.flow_json import accepted_flows, account_for_lines, parse_flow_lines, rejected_lines
 from flowloom.schemas import FLOW_TABLE
-from flowloom.sources.sinks import FileConsumer, append_once, new_batch_name
-from flowloom.sources.spool import read_spool
-from flowloom.sources.storage import Retire, Storage, escape_glob
+from flowloom.sources.sinks import Batch, FileConsumer, append_once
+from flowloom.sources.spool import file_columns, read_spool
+from flowloom.sources.storage import Retire, Storage, escape_glob, list_files
+from flowloom.sources.tables import read_output
 
 ERROR_MODES = ("quarantine", "fail")
 FILES_PER_BATCH = 10_000
@@ -27,8 +31,13 @@ class BadLineError(ValueError):
     """A spool line was rejected while ``on_error`` was ``fail``."""
 
 
+def ledger_of(table: str) -> str:
+    """The folder that accounts for the lines of every file that went into a flow table."""
+    return f"{table.rstrip('/')}_ledger"
+
+
 def quarantine_rejects(
-    parsed: DataFrame, quarantine: str, batch: str | None = None, on_error: str = "quarantine"
+    parsed: DataFrame, quarantine: str, batch: Batch | None = None, on_error: str = "quarantine"
 ) -> None:
     """Append the rejected lines, with their text and fault, to a table, or in ``fail`` mode raise at the first."""
     if on_error not in ERROR_MODES:
@@ -43,8 +52,9 @@ class FlowLoader:
     """Validates, tags, scores and stores batches of spool lines; the batch jobs and the service share it.
 
     Rejected lines go to ``<table>_quarantine`` and the count of each file's lines to
-    ``<table>_ledger``. Without a prefix table its tags stay empty; without models nothing is scored.
-    While the lookups fit the broadcast limit, flows are never shuffled.
+    ``<table>_ledger``, which is laid out by date so that it can be compacted and expired like the
+    table. Without a prefix table its tags stay empty; without models nothing is scored. While the
+    lookups fit the broadcast limit, flows are never shuffled.
     """
 
     def __init__(
@@ -58,41 +68,48 @@ class FlowLoader:
     ):
         self.table = table.rstrip("/")
         self.quarantine = f"{self.table}_quarantine"
-        self.ledger = f"{self.table}_ledger"
+        self.ledger = ledger_of(table)
         self._spark = spark
         self._tagger = EndpointTagger(asn_prefixes, country_prefixes)
         self._models = None if models is None else ModelSet(models)
         self._on_error = on_error
 
-    def table_rows(self, records: DataFrame) -> DataFrame:
-        """Turn flow records into rows of the flow table; ``flow_id`` is a random 64-bit label."""
+    def table_rows(self, records: DataFrame, flow_id: str = "xxhash64(uuid())") -> DataFrame:
+        """Turn flow records into rows of the flow table; ``flow_id`` is by default a random 64-bit label."""
         if self._models:
             scored = self._models.score(records)
         else:
             scored = records.withColumns({"model_name": F.lit(""), "score": F.lit(0.0)})
         stamps = {
-            "flow_id": F.expr("xxhash64(uuid())"),
+            "flow_id": F.expr(flow_id),
             "ingest_ts": F.current_timestamp(),
             "is_attack": F.lit(None).cast("boolean"),
             "flow_date": utc_date("stime"),
         }
         return self._tagger.tag(scored).withColumns(stamps).select(*FLOW_TABLE)
 
-    def store(self, lines: DataFrame, batch: str) -> None:
-        """Store one batch of lines. Repeating a batch name only completes what is missing."""
+    def store(self, lines: DataFrame, batch: Batch, files: DataFrame | None = None) -> None:
+        """Store one batch of lines; repeating it only completes what is missing.
+
+        ``files`` lists the sid, file_name and file_path of the batch, so that empty ones are accounted for too.
+        """
         # Three outputs read the parsed lines; only rejected ones keep their text.
         parsed = parse_flow_lines(lines).withColumn("json_line", F.expr("IF(is_valid, NULL, json_line)")).persist()
+        accounts = account_for_lines(parsed)
+        if files is not None:
+            accounts = files.join(accounts, files.columns, "full").fillna(0)
+        entries = accounts.withColumns({"batch": F.lit(str(batch)), "ingest_date": utc_date(F.current_timestamp())})
         try:
             quarantine_rejects(parsed, self.quarantine, batch, self._on_error)
             append_once(self.table_rows(accepted_flows(parsed)), self.table, batch, partition_by=["flow_date"])
-            append_once(account_for_lines(parsed).withColumn("batch", F.lit(batch)), self.ledger, batch, ["batch"])
+            append_once(entries, self.ledger, batch, partition_by=["ingest_date"])
         finally:
             parsed.unpersist()
 
-    def accounts(self, batches: Sequence[str]) -> DataFrame:
-        """The ledger's rows for these batches: one per file that had lines."""
-        folders = filter(Storage(self._spark).exists, (f"{self.ledger}/batch={batch}" for batch in batches))
-        return self._spark.read.schema(LEDGER).parquet(*map(escape_glob, folders))
+    def accounts(self, batches: Sequence[Batch]) -> DataFrame:
+        """The ledger's rows for these batches, one per file."""
+        entries = read_output(self._spark, self.ledger, f"{LEDGER}, batch string, ingest_date date")
+        return entries.where(F.col("batch").isin(*map(str, batches))).drop("batch", "ingest_date")
 
 
 def ingest_files(
@@ -111,30 +128,53 @@ def ingest_files(
     The files stay where they are. Give ``batch`` a name to make a second run a no-op.
     """
     loader = FlowLoader(spark, table, asn_prefixes, country_prefixes, models, on_error)
-    batch = batch or new_batch_name()
-    loader.store(read_spool(spark, pattern, sensor_id), batch)
-    return loader.accounts([batch])
+    named = Batch(batch) if batch else Batch.first()
+    loader.store(read_spool(spark, pattern, sensor_id), named)
+    return loader.accounts([named])
+
+
+class SpoolConsumer:
+    """Takes whatever lies in a spool, however old, empty or named, and retires each file once its rows are stored.
+
+    ``retire`` usually comes from ``archive_in``. To delete the files instead, pass the :class:`Storage`
+    that made the spool in this run; any other spool is refused before a row is stored.
+    """
+
+    def __init__(
+        self, spark: SparkSession, loader: FlowLoader, retire: Retire | Storage, journal: str, sensor_id: str | None
+    ):
+        self._spark = spark
+        self._loader = loader
+        self._sensor_id = sensor_id
+        self._owner = retire if isinstance(retire, Storage) else None
+        self._consumer = FileConsumer(spark, journal, self._store, self._owner.remove if self._owner else retire)
+
+    def consume(self, pattern: str, files_per_batch: int = FILES_PER_BATCH) -> list[Batch]:
+        """Finish the batch that a crash interrupted, if any, and then the files that match the glob now."""
+        batches = self._consumer.resume()
+        listed = list_files(self._spark, [pattern]).collect() if Storage(self._spark).matches(pattern) else []
+        waiting = sorted(unquote(row.uri) for row in listed)
+        if self._owner and not all(map(self._owner.made, waiting)):
+            raise PermissionError(f"{pattern} matches files that this run did not make; archive them instead")
+        return batches + [self._consumer.consume(paths) for paths in itertools.batched(waiting, files_per_batch)]
+
+    def _store(self, paths: list[str], batch: Batch) -> None:
+        uris = self._spark.createDataFrame(pa.table({"uri": [quote(path) for path in paths]}))
+        lines = read_spool(self._spark, [escape_glob(path) for path in paths], self._sensor_id)
+        self._loader.store(lines, batch, uris.select(*file_columns(self._sensor_id, "uri")))
 
 
 def consume_spool(
     spark: SparkSession,
     pattern: str,
     loader: FlowLoader,
-    retire: Retire,
+    retire: Retire | Storage,
     sensor_id: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Store the files that match the glob, retire each once its rows are stored, and account for their lines.
+    """Make one pass of a :class:`SpoolConsumer` over the files that match the glob, and account for their lines.
 
     A pass that follows a crash first finishes the interrupted batch, so no line is lost or stored twice.
     """
-
-    def store(paths: list[str], batch: str) -> None:
-        loader.store(read_spool(spark, [escape_glob(path) for path in paths], sensor_id), batch)
-
-    consumer = FileConsumer(spark, f"{loader.ledger}/_journal", store, retire)
-    batches = consumer.resume()
-    waiting = [entry.path for entry in Storage(spark).glob(pattern) if not entry.is_folder and not entry.is_hidden]
-    for start in range(0, len(waiting), files_per_batch):
-        batches.append(consumer.consume(waiting[start : start + files_per_batch]))
-    return loader.accounts(batches)
+    consumer = SpoolConsumer(spark, loader, retire, f"{loader.ledger}/_journal", sensor_id)
+    return loader.accounts(consumer.consume(pattern, files_per_batch))

@@ -1,26 +1,24 @@
-"""Jobs that look after stored tables: layout, retention, daily merges and prefix lookup tables."""
+"""Jobs that look after stored tables: layout, retention, compaction and prefix lookup tables."""
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowloom.functions.times import utc_date
-from flowloom.operators import histories
 from flowloom.operators.prefixes import parse_networks, with_parent_networks
-from flowloom.sources.sinks import FileConsumer, append_once
-from flowloom.sources.storage import Entry, Retire, Storage, escape_glob, scratch_folder, scratch_scope
+from flowloom.sources.sinks import Batch, FileConsumer, append_once
+from flowloom.sources.storage import Retire, Storage, escape_glob
 from flowloom.sources.tables import save_table
-from flowloom.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 256 * 2**20
+FILES_PER_COMPACTION = 10_000
 
 
 def append_by_date(flows: DataFrame, table: str, batch: str | None = None) -> DataFrame:
@@ -47,77 +45,44 @@ def expire_dates(spark: SparkSession, table: str, as_of: date, retire: Retire, d
 def compact_dates(spark: SparkSession, table: str, retire: Retire, target_bytes: int = TARGET_FILE_BYTES) -> int:
     """Merge the small files of every date where that at least halves their number; return how many were replaced.
 
-    New files appear before the old ones are retired. A stop in between loses no row, but shows some
-    twice until the next run finishes the swap. Ingest may go on appending meanwhile.
+    The work goes one date and one bounded group of files at a time. New files appear before the old
+    ones are retired. A stop in between loses no row, but shows some twice until the next run finishes
+    the swap. Ingest may go on appending meanwhile.
     """
     storage = Storage(spark)
 
-    def files_needed(files: list[Entry]) -> int:
-        return math.ceil(sum(file.size for file in files) / target_bytes)
-
-    def small_files() -> dict[date, list[Entry]]:
-        listed = {day: storage.children(folder) for day, folder in _date_folders(storage, table).items()}
-        return {day: [file for file in files if file.size < target_bytes / 2] for day, files in listed.items()}
-
-    def rewrite(paths: list[str], batch: str) -> None:
-        claimed = set(paths)
-        # Dates may have expired since an interrupted run claimed their files.
-        present = {day: [file for file in files if file.path in claimed] for day, files in small_files().items()}
-        shares = {day: files_needed(files) for day, files in present.items() if files}
-        if not shares:
-            return
-        sources = [escape_glob(file.path) for files in present.values() for file in files]
-        rows = spark.read.options(basePath=table, mergeSchema=True).parquet(*sources)
-        share_count = F.create_map(*[F.lit(value) for item in shares.items() for value in item])[F.col("flow_date")]
-        share = F.pmod(F.xxhash64(*rows.columns), share_count)
-        writers = max(sum(shares.values()), spark.sparkContext.defaultParallelism)
-        append_once(rows.repartition(writers, "flow_date", share), table, batch, partition_by=["flow_date"])
+    def files_at(*paths: str) -> DataFrame:
+        return spark.read.format("binaryFile").load([escape_glob(path) for path in paths]).select("path", "length")
+
+    def rewrite(paths: list[str], batch: Batch) -> None:
+        folder = paths[0].rpartition("/")[0]
+        # The date may have expired since an interrupted run claimed its files.
+        if storage.exists(folder):
+            rows = spark.read.options(basePath=table, mergeSchema=True).parquet(*map(escape_glob, paths))
+            writers = math.ceil(files_at(*paths).select(F.sum("length")).first()[0] / target_bytes)
+            append_once(rows.coalesce(writers), table, batch, partition_by=rows.columns[-1:])
+
+    def next_group(folder: str) -> list[str]:
+        small = files_at(folder).where(F.col("length") < target_bytes / 2)
+        files = small.orderBy("length").limit(FILES_PER_COMPACTION).collect()
+        is_worthwhile = len(files) >= 2 * math.ceil(sum(file.length for file in files) / target_bytes)
+        return [file.path for file in files] if is_worthwhile else []
 
     consumer = FileConsumer(spark, f"{table}/_compactions", rewrite, retire)
     consumer.resume()
-    scattered = [
-        file.path for files in small_files().values() if len(files) >= 2 * files_needed(files) for file in files
-    ]
-    if scattered:
-        consumer.consume(scattered)
-    return len(scattered)
+    replaced = 0
+    for folder in _date_folders(storage, table).values():
+        while paths := next_group(folder):
+            consumer.consume(paths)
+            replaced += len(paths)
+            if len(paths) < FILES_PER_COMPACTION:
+                break
+    return replaced
 
 
 def _date_folders(storage: Storage, table: str) -> dict[date, str]:
-    folders = [entry for entry in storage.children(table) if entry.name.startswith("flow_date=")]
-    return {date.fromisoformat(entry.name.removeprefix("flow_date=")): entry.path for entry in folders}
-
-
-def update_device_inventory(flows: DataFrame, folder: str, before: date | None = None) -> DataFrame:
-    """Merge the flows into the stored inventory, one day of inserts at a time, and return the inventory.
-
-    A day is merged once, so pass today as ``before`` while its flows are still arriving.
-    """
-    table = VersionedTable(flows.sparkSession, folder, histories.DEVICE_INVENTORY)
-    return _merge_days(table, histories.daily_devices(flows), histories.merge_devices, before)
-
-
-def update_passive_dns(sightings: DataFrame, folder: str, before: date | None = None) -> DataFrame:
-    """Merge DNS answers into the stored history and return it; see :func:`update_device_inventory`."""
-    table = VersionedTable(sightings.sparkSession, folder, histories.PASSIVE_DNS)
-    return _merge_days(table, histories.daily_answers(sightings), histories.merge_answers, before)
-
-
-def _merge_days(
-    table: VersionedTable, daily: DataFrame, merge: Callable[[DataFrame], DataFrame], before: date | None
-) -> DataFrame:
-    """Upsert each unmerged ``day`` in order. The input is read once, however many days it holds."""
-    spark = daily.sparkSession
-    pending = daily.where(~F.col("day").isin(*map(date.fromisoformat, table.batches)))
-    if before is not None:
-        pending = pending.where(F.col("day") < before)
-    with scratch_scope():
-        days = scratch_folder(spark, "days")
-        pending.write.partitionBy("day").parquet(days)
-        for day in Storage(spark).children(days):
-            changes = spark.read.schema(pending.drop("day").schema).parquet(escape_glob(day.path))
-            table.upsert(changes, day.name.removeprefix("day="), merge)
-    return table.read()
+    folders = [entry for entry in storage.children(table) if "_date=" in entry.name]
+    return {date.fromisoformat(entry.name.partition("=")[2]): entry.path for entry in folders}
 
 
 def publish_prefix_ranges(prefixes: DataFrame, folder: str) -> DataFrame:

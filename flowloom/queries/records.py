@@ -15,6 +15,7 @@ from flowloom.operators.prefixes import address_census
 from flowloom.plans import maintenance
 from flowloom.plans.export import export_flows, route_records, summarize_routes
 from flowloom.plans.ingest import quarantine_rejects
+from flowloom.plans.histories import update_device_inventory
 from flowloom.queries.inspection import stored_inspector, stored_label_rules
 from flowloom.sources.spool import read_spool
 from flowloom.sources.storage import Storage, escape_glob, scratch_folder
@@ -124,4 +125,4 @@ def sensor_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_device_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the inventory of internal devices by merging one day of inserts after another."""
     flows = load_table(spark, data_dir, "flows")
-    return maintenance.update_device_inventory(flows, scratch_folder(spark, "inventory")).drop("last_flow_id")
+    return update_device_inventory(flows, scratch_folder(spark, "inventory")).drop("last_flow_id")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowloom.operators import caches, naming
 from flowloom.operators.audits import certificate_audit
-from flowloom.plans.maintenance import update_passive_dns
+from flowloom.plans.histories import update_passive_dns
 from flowloom.sources.storage import scratch_folder
 from flowloom.sources.tables import load_table
 
@@ -37,6 +37,11 @@ def resolve_cname_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return naming.follow_aliases(load_table(spark, data_dir, "dns_sightings"))
 
 
+def detect_dns_tunnels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each DNS zone's questions, and whether its many long names suggest data leaving through DNS."""
+    return naming.profile_zones(load_table(spark, data_dir, "dns_sightings"), load_table(spark, data_dir, "flows"))
+
+
 def audit_certificates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expired, premature and self-issued certificates, and how many hosts they touch."""
     return certificate_audit(load_table(spark, data_dir, "cert_sightings"), load_table(spark, data_dir, "flows"))

@@ -52,3 +52,15 @@ SELECT issuer, serial_no, count(*) AS sightings, count(*) FILTER (ts > not_after
     count(DISTINCT daddr) AS server_count, count(DISTINCT saddr) AS client_count, max(ts) AS last_seen
 FROM (SELECT DISTINCT * FROM ({_CERTIFICATES})) LEFT JOIN flows USING (flow_id)
 GROUP BY issuer, serial_no HAVING self_issued OR expired + premature > 0"""
+
+ZONE_PROFILES = """
+WITH asked AS (
+    SELECT flow_id, ts, lower(rr_name) AS name, string_split(name, '.') AS labels,
+        labels[-2] || '.' || labels[-1] AS dns_zone, length(array_to_string(labels[:-3], '')) AS carried,
+        row_number() OVER (PARTITION BY lower(rr_name)) = 1 AS is_first
+    FROM dns_sightings WHERE NOT is_response AND rr_section = 0 AND len(labels) >= 3)
+SELECT dns_zone, count(*) AS questions, count(DISTINCT name) AS name_count,
+    count(*) FILTER (is_first AND carried >= 50) AS long_names, sum(carried) FILTER (is_first)::BIGINT AS carried_chars,
+    count(DISTINCT (sid, saddr)) FILTER (sid IS NOT NULL) AS client_count,
+    min(ts) AS first_seen, max(ts) AS last_seen, long_names >= 5 AS suspect
+FROM asked LEFT JOIN flows USING (flow_id) GROUP BY dns_zone"""

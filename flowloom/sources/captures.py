@@ -1,23 +1,26 @@
-"""Reading classic pcap files into one row per Ethernet frame."""
+"""Reading classic pcap files into one row per Ethernet frame.
+
+Tasks stream captures of every size piece by piece through PyArrow's file systems, which take their
+credentials from the executors' environment.
+"""
 
 from __future__ import annotations
 
 import io
 import itertools
 import math
-import re
 import struct
 from collections.abc import Iterator, Sequence
 from typing import BinaryIO
-from urllib.parse import quote, unquote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from flowloom.sources.spool import file_columns
+from flowloom.sources.storage import Storage, arrow_location, escape_glob, list_files
+from flowloom.sources.tables import materialize
 
 # The magic numbers of classic pcap, each with the file's byte order and its clock ticks per microsecond.
 MAGIC_NUMBERS = {
@@ -31,7 +34,10 @@ LINK_TYPE_ETHERNET = 1
 
 FRAMES_PER_BATCH = 10_000
 SPREAD_FROM_BYTES = 16 * 2**20
-STREAM_FROM_BYTES = 256 * 2**20
+BYTES_PER_TASK = 128 * 2**20
+
+# A capture in a listing. One that cannot be found has no size.
+CAPTURE = "file_id bigint, sid string, file_name string, file_path string, file_bytes bigint, modified bigint"
 
 FRAME = pa.schema(
     {
@@ -46,62 +52,67 @@ FRAME = pa.schema(
 )
 
 
-class CaptureFiles:
-    """The capture files in a list of files, folders or globs.
+def find_captures(
+    spark: SparkSession, paths: Sequence[str], sensor_id: str | None = None, file_id: Column | None = None
+) -> DataFrame:
+    """A stored table with one ``CAPTURE`` row per file in a list of files, folders or globs.
 
     Sensors are named as in a spool. ``file_id`` is an expression over ``file_name`` or ``file_path``
     that breaks ties between packets of the same microsecond; the default is a hash of the path.
     """
+    return _describe(list_files(spark, paths), sensor_id, file_id)
 
-    def __init__(
-        self, spark: SparkSession, paths: Sequence[str], sensor_id: str | None = None, file_id: Column | None = None
-    ):
-        self._files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
-        self._sensor_id = sensor_id
-        self._file_id = F.xxhash64("file_path") if file_id is None else file_id
-        self.uris = sorted(map(_plain_uri, self._files.inputFiles()))
-
-    def frames(
-        self, spread_from_bytes: int = SPREAD_FROM_BYTES, stream_from_bytes: int = STREAM_FROM_BYTES
-    ) -> DataFrame:
-        """The frames of all files; see :func:`split_captures`.
-
-        Record boundaries can be found only from a file's start, so that step is one task per file.
-        The frames of large files are then spread over the cluster for the far costlier decoding.
-        The largest are not read as one value but piece by piece through PyArrow, which must be able
-        to reach their file system.
-        """
-        scanned = self._files.selectExpr("_metadata.file_path AS uri", "length AS file_bytes", "content AS pcap")
-        # One number per file of the listing. A scan skips empty files.
-        found = {_plain_uri(uri): size for uri, size in scanned.drop("pcap").collect()}
-        sizes = dict.fromkeys(self.uris, 0) | found
-        unread = [(uri, size) for uri, size in sizes.items() if not 0 < size < stream_from_bytes]
-
-        def frames_between(least: int, below: float) -> DataFrame:
-            files = scanned.where(F.col("file_bytes").between(least, min(below, stream_from_bytes) - 1))
-            if others := [item for item in unread if least <= item[1] < below]:
-                listed = pa.table(list(zip(*others)), names=["uri", "file_bytes"])
-                files = files.unionByName(files.sparkSession.createDataFrame(listed), allowMissingColumns=True)
-            named = files.select(*file_columns(self._sensor_id, "uri"), "file_bytes", "pcap")
-            return split_captures(named.withColumn("file_id", self._file_id))
-
-        frames = frames_between(0, spread_from_bytes)
-        if any(size >= spread_from_bytes for size in sizes.values()):
-            frames = frames.unionByName(frames_between(spread_from_bytes, math.inf).repartition("file_id", "frame_no"))
-        return frames
 
+def read_capture_list(
+    spark: SparkSession, list_file: str, sensor_id: str | None = None, file_id: Column | None = None
+) -> DataFrame:
+    """:func:`find_captures` for a text file that names one capture per line, absolutely or from its own folder.
+
+    Blank lines and those that start with ``#`` are passed over, and a capture counts once.
+    """
+    own_path = Storage(spark).qualify(list_file)
+    root = F.regexp_substr(F.lit(own_path), F.lit(r"\A[^:]+:(//[^/]*)?"))
+    line = F.regexp_replace(F.trim("value"), r"\A(\w+):///", "$1:/")
+    base = F.when(line.rlike(r"\A[\w+.-]+:/"), "").when(line.startswith("/"), root)
+    path = F.concat(base.otherwise(own_path.rpartition("/")[0] + "/"), line)
+    lines = spark.read.text(escape_glob(list_file)).where((line != "") & ~line.startswith("#"))
+    return _describe(lines.select(F.replace(path, F.lit("%"), F.lit("%25")).alias("uri")), sensor_id, file_id)
+
+
+def _describe(uris: DataFrame, sensor_id: str | None, file_id: Column | None) -> DataFrame:
+    def status(paths: pa.Array) -> pa.Array:
+        found = (system.get_file_info(path) for system, path in map(arrow_location, paths.to_pylist()))
+        return pa.array([[file.size, file.mtime_ns] for file in found], pa.list_(pa.int64()))
+
+    cores = uris.sparkSession.sparkContext.defaultParallelism
+    named = uris.repartition(cores, "uri").distinct().select(*file_columns(sensor_id, "uri"))
+    numbered = named.select((F.xxhash64("file_path") if file_id is None else file_id).alias("file_id"), "*")
+    described = numbered.withColumn("status", F.arrow_udf(status, "array<bigint>")("file_path"))
+    return materialize(described.selectExpr(*numbered.columns, "status[0] AS file_bytes", "status[1] AS modified"))
 
-def _plain_uri(uri: str) -> str:
-    """One spelling for the URIs of a listing and of a scan."""
-    return quote(unquote(uri.replace(":///", ":/", 1)), safe=":/@")
+
+def read_frames(captures: DataFrame, spread_from_bytes: int = SPREAD_FROM_BYTES) -> DataFrame:
+    """The frames of the listed captures; see :func:`split_captures`.
+
+    Record boundaries can be found only from a file's start, so that step is one task per file. The
+    frames of large files are then spread over the cluster for the far costlier decoding.
+    """
+    size = F.coalesce("file_bytes", F.lit(0))
+    total, largest = captures.select(F.sum(size), F.max(size)).first()
+    tasks = max(captures.sparkSession.sparkContext.defaultParallelism, math.ceil((total or 0) / BYTES_PER_TASK))
+    frames = split_captures(captures.where(size < spread_from_bytes).repartition(tasks, "file_path"))
+    if (largest or 0) < spread_from_bytes:
+        return frames
+    large = split_captures(captures.where(size >= spread_from_bytes).repartition(tasks, "file_path"))
+    return frames.unionByName(large.repartition("file_id", "frame_no"))
 
 
 def split_captures(files: DataFrame) -> DataFrame:
     """Split rows of file_id, sid, file_name and pcap into frames.
 
     A file that cannot be read to its end adds one row without a frame, with its ``file_name`` and a
-    ``fault``: ``not_pcap``, ``not_ethernet`` or ``cut_off``. Where ``pcap`` is null, ``file_bytes``
-    bytes are read from ``file_path``.
+    ``fault``: ``missing``, ``not_pcap``, ``not_ethernet`` or ``cut_off``. Without a column ``pcap``,
+    ``file_bytes`` bytes are read from ``file_path``.
     """
     return files.mapInArrow(_frame_batches, from_arrow_schema(FRAME))
 
@@ -113,12 +124,15 @@ def _frame_batches(file_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
 
 def _frame_rows(file: dict) -> Iterator[tuple]:
-    size = file["file_bytes"] if file["pcap"] is None else len(file["pcap"])
-    if file["pcap"] is None and size:
-        system, path = fs.FileSystem.from_uri(quote(re.sub(r"\As3a:", "s3:", file["file_path"]), safe=":/@"))
-        capture = system.open_input_stream(path, compression=None, buffer_size=2**22)
-    else:
+    size = len(file["pcap"]) if "pcap" in file else file["file_bytes"]
+    if size is None:
+        yield file["file_id"], file["sid"], 1, None, None, "missing", file["file_name"]
+        return
+    if "pcap" in file:
         capture = io.BytesIO(file["pcap"])
+    else:
+        system, path = arrow_location(file["file_path"])
+        capture = io.BufferedReader(system.open_input_stream(path, compression=None), min(size + 1, 2**22))
     with capture:
         for frame_no, (at, frame, fault) in enumerate(_records(capture, size), start=1):
             yield file["file_id"], file["sid"], frame_no, at, frame, fault, file["file_name"] if fault else None

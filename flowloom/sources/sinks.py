@@ -4,107 +4,138 @@ from __future__ import annotations
 
 import json
 import re
-import time
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from flowloom.sources.storage import Retire, Storage
+from flowloom.sources.storage import Retire, Storage, attempt_folder
 
-# Maps the partition folder and the name that Spark gave a file to its path within the output.
-Placement = Callable[[str, str], str]
+RETIRING_THREADS = 16
 
 
-def in_partition(partition: str, name: str) -> str:
-    """Leave a file where Spark's ``partitionBy`` put it."""
-    return f"{partition}/{name}" if partition else name
+@dataclass(frozen=True)
+class Batch:
+    """One step of a series, such as a stream's micro-batches; a batch with a name of its own is a series of one.
 
+    A series repeats only its latest step, so one number per series tells all that has been done.
+    """
+
+    series: str
+    number: int = 0
 
-def new_batch_name() -> str:
-    """A name that no other batch has; later names sort after earlier ones."""
-    return f"{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+    def __post_init__(self) -> None:
+        if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", self.series):
+            raise ValueError(f"a batch name has letters, digits, dots, dashes and underscores, unlike {self.series!r}")
 
+    def __str__(self) -> str:
+        return f"{self.series}-{self.number}"
 
-def _receipt(folder: str, batch: str) -> str:
-    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", batch):
-        raise ValueError(f"a batch name consists of letters, digits, dots, dashes and underscores, unlike {batch!r}")
-    return f"{folder}/_batches/{batch}"
+    @classmethod
+    def first(cls) -> Batch:
+        """The start of a series that nobody else has."""
+        return cls(uuid.uuid4().hex)
 
 
 def append_once(
     rows: DataFrame,
     folder: str,
-    batch: str | None = None,
+    batch: Batch | str | None = None,
     partition_by: Sequence[str] = (),
     file_format: str = "parquet",
-    place: Placement = in_partition,
+    file_prefix: str = "part",
+    options: Mapping[str, str] | None = None,
 ) -> None:
-    """Append ``rows`` to a folder, unless a batch of this name is already there.
+    """Append ``rows`` to a folder, unless this batch is already there. Without a batch, every call appends.
 
-    The rows are written to a hidden folder, a receipt records that they are complete, and only then
-    are the files moved into view. Readers therefore see finished files only, and a call that
-    follows a crash finishes the moves instead of writing again. Without a name, every call appends.
+    The rows are written to a hidden folder, the series' one receipt is renamed to say that they are
+    complete, and only then does Hadoop's committer move them into view. Readers therefore see
+    finished files only, and a call that follows a crash finishes the commit instead of writing again.
     """
     storage = Storage(rows.sparkSession)
-    receipt = _receipt(folder, batch or new_batch_name())
-    has_rows = True
-    if storage.exists(receipt):
-        staged = storage.qualify(f"{folder}/_staging/{storage.read_text(receipt)}")
-    else:
-        staged = storage.new_folder(f"{folder}/_staging", "batch")
-        written = Observation()
-        counted = rows.observe(written, F.count("*").alias("rows"))
-        counted.write.format(file_format).partitionBy(*partition_by).save(staged)
-        has_rows = written.get["rows"] > 0
-        storage.write_text(receipt, staged.rpartition("/")[2])
+    batch = Batch(batch) if isinstance(batch, str) else batch
+    receipt = next(iter(storage.children(f"{folder}/_batches/{batch.series}")), None) if batch else None
+    if receipt:
+        number, attempt, count = map(int, receipt.name.split("-"))
+        if count and storage.exists(attempt_folder(folder, attempt)):
+            storage.commit_attempt(folder, attempt)
+        if number >= batch.number:
+            return
+
+    attempt, written = storage.new_attempt(folder), Observation()
+    settings = {
+        "mapreduce.output.basename": file_prefix,
+        # Nobody reads the hidden folder, so each task may put its files there by itself.
+        "mapreduce.fileoutputcommitter.algorithm.version": "2",
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    }
+    writer = rows.observe(written, F.count("*").alias("rows")).write.options(**settings, **(options or {}))
+    writer.format(file_format).partitionBy(*partition_by).save(f"{attempt_folder(folder, attempt)}/rows")
+    count = written.get["rows"]
+    if batch:
+        signed = f"{folder}/_batches/{batch.series}/{batch.number}-{attempt}-{count}"
+        if receipt:
+            storage.move(receipt.path, signed)
+        else:
+            storage.write_text(signed, "")
     # A service would otherwise leave an empty file behind for every quiet micro-batch.
-    for entry in list(storage.walk(staged)) if has_rows else []:
-        partition = entry.path.removeprefix(staged + "/").rpartition("/")[0]
-        storage.move(entry.path, f"{folder}/{place(partition, entry.name)}")
-    if storage.made(staged):
-        storage.remove(staged)
+    if count:
+        storage.commit_attempt(folder, attempt)
+    storage.remove(attempt_folder(folder, attempt))
 
 
 class FileConsumer:
     """Stores groups of files and then retires them, surviving a stop at any point in between.
 
-    A group is noted in ``journal`` before work on it begins. ``store(paths, batch)`` must be safe to
-    repeat for one batch name, as :func:`append_once` is. Use one consumer per journal at a time.
+    A group is noted in ``journal`` before work on it begins, and the note's name tells how far the
+    work has come. ``store(paths, batch)`` must be safe to repeat for one batch, as :func:`append_once`
+    is. Use one consumer per journal at a time. It deletes its own notes when they are out of date.
     """
 
-    def __init__(self, spark: SparkSession, journal: str, store: Callable[[list[str], str], None], retire: Retire):
+    def __init__(self, spark: SparkSession, journal: str, store: Callable[[list[str], Batch], None], retire: Retire):
         self._storage = Storage(spark)
         self._journal = journal
         self._store = store
         self._retire = retire
-
-    def resume(self) -> list[str]:
-        """Finish the groups that an earlier run left open, and return their batch names."""
-        stored = [entry.name for entry in self._storage.children(f"{self._journal}/stored")]
-        claimed = [entry.name for entry in self._storage.children(f"{self._journal}/claimed")]
-        for batch in claimed:
-            self._store_group(batch)
-        for batch in stored + claimed:
-            self._retire_group(batch)
-        return stored + claimed
-
-    def consume(self, paths: Sequence[str]) -> str:
-        """Store and retire one group of files, and return its batch name."""
-        batch = new_batch_name()
-        self._storage.write_text(f"{self._journal}/claimed/{batch}", json.dumps(list(paths)))
-        self._store_group(batch)
-        self._retire_group(batch)
-        return batch
-
-    def _store_group(self, batch: str) -> None:
-        note = f"{self._journal}/claimed/{batch}"
-        self._store(json.loads(self._storage.read_text(note)), batch)
-        self._storage.move(note, f"{self._journal}/stored/{batch}")
-
-    def _retire_group(self, batch: str) -> None:
-        note = f"{self._journal}/stored/{batch}"
-        for path in filter(self._storage.exists, json.loads(self._storage.read_text(note))):
+        self._batch, self._stage = Batch.first(), "done"
+        for note in self._storage.children(journal)[-1:]:
+            number, series, self._stage = note.name.split(".")
+            self._batch = Batch(series, int(number))
+
+    def resume(self) -> list[Batch]:
+        """Finish the group that is open, if there is one, and list its batch."""
+        if self._stage == "done":
+            return []
+        paths = json.loads(self._storage.read_text(self._note(self._stage)))
+        if self._stage == "claimed":
+            self._store(paths, self._batch)
+            self._advance_to("stored")
+        with ThreadPoolExecutor(RETIRING_THREADS) as pool:
+            list(pool.map(self._retire_if_present, paths))
+        self._advance_to("done")
+        return [self._batch]
+
+    def consume(self, paths: Sequence[str]) -> Batch:
+        """Store and retire one group of files as the next batch. Any open group must be resumed first."""
+        outdated = self._note("done")
+        self._batch = Batch(self._batch.series, self._batch.number + 1)
+        self._storage.write_text(self._note("claimed"), json.dumps(list(paths)))
+        self._stage = "claimed"
+        if self._storage.made(outdated):
+            self._storage.remove(outdated)
+        self.resume()
+        return self._batch
+
+    def _note(self, stage: str) -> str:
+        return f"{self._journal}/{self._batch.number:012d}.{self._batch.series}.{stage}"
+
+    def _advance_to(self, stage: str) -> None:
+        self._storage.move(self._note(self._stage), self._note(stage))
+        self._stage = stage
+
+    def _retire_if_present(self, path: str) -> None:
+        if self._storage.exists(path):
             self._retire(path)
-        self._storage.move(note, f"{self._journal}/done/{batch}")

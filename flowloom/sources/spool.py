@@ -1,4 +1,4 @@
-"""Spool folders of JSON-lines files: ``<spool>/<sensor folder>/flow.<time>.<part>.json``.
+"""Spool folders of JSON-lines files: ``<spool>/<sensor folder>/flow.<time>-<part>.json``.
 
 A sensor's folder is named after it, either plainly or as Spark writes it (``sid=<escaped name>``).
 """
@@ -6,19 +6,24 @@ A sensor's folder is named after it, either plainly or as Spark writes it (``sid
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowloom.functions.times import EPOCH, HOUR, bucket_no
-from flowloom.sources.sinks import append_once
+from flowloom.functions.times import format_utc_millis
+from flowloom.sources.sinks import Batch, append_once
 from flowloom.sources.storage import Storage, escape_glob
 from flowloom.sources.tables import materialize_and_measure
 
 FILE_TIME = "%Y%m%d%H%M%S"
-HOURLY_FILE_BYTES = 256 * 2**20
+HOURLY_FILE_RECORDS = 1_000_000
+
+# By default, a file stream passes over files that are a week older than the newest it has seen.
+ANY_FILE_AGE = {"maxFileAge": "365000d"}
+
+_JSON_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 # The folder name that Spark gives to an empty partition value.
 EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -65,51 +70,38 @@ def read_spool(spark: SparkSession, pattern: str | Sequence[str], sensor_id: str
 
 
 def watch_spool(spark: SparkSession, pattern: str, sensor_id: str | None, files_per_batch: int) -> DataFrame:
-    """:func:`read_spool` as a stream. Files must appear whole and under names not used before."""
-    reader = spark.readStream.schema("value string").option("maxFilesPerTrigger", files_per_batch)
+    """:func:`read_spool` as a stream of files that appear whole and then stay as they are."""
+    reader = spark.readStream.schema("value string").options(maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
     return _as_lines(reader.text(pattern, lineSep="\n", recursiveFileLookup=True), sensor_id)
 
 
-def _part_name(spark_name: str) -> str:
-    return spark_name.removeprefix("part-").rpartition(".")[0].replace(".", "-")
-
-
-def write_spool(lines: DataFrame, spool: str, batch: str | None = None) -> None:
-    """Add rows of sid and json_line to a spool as new flow files, named after the current time."""
-    stamp = datetime.now(timezone.utc).strftime(FILE_TIME)
-    append_once(
-        lines.select("sid", "json_line"),
-        spool,
-        batch,
-        partition_by=["sid"],
-        file_format="text",
-        place=lambda sensor_folder, name: f"{sensor_folder}/flow.{stamp}.{_part_name(name)}.json",
-    )
+def write_spool(documents: DataFrame, spool: str, batch: Batch | str | None = None) -> None:
+    """Add rows of ``sid`` and the fields of a JSON line to a spool, as new flow files named after the current time."""
+    append_once(documents, spool, batch, ["sid"], "json", f"flow.{datetime.now(timezone.utc):{FILE_TIME}}")
 
 
-def write_hourly_json(records: DataFrame, time_column: str, folder: str, kind: str, batch: str | None = None) -> None:
-    """Add records to a folder as JSON-lines files ``<kind>.<hour>.<part>.json``; a busy hour gets several."""
+def hour_name(time_column: str) -> Column:
+    """The UTC hour of a time as hourly folders spell it, such as ``2024-03-10T09``."""
+    return F.translate(F.substring_index(format_utc_millis(time_column), ":", 1), " ", "T")
 
-    def place(partition: str, name: str) -> str:
-        hour = EPOCH + int(partition.removeprefix("hour_no=")) * HOUR
-        return f"{kind}.{hour.strftime(FILE_TIME)}.{_part_name(name)}.json"
 
-    options = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-    lines = records.select(
-        bucket_no(time_column, HOUR).alias("hour_no"), F.to_json(F.struct("*"), options).alias("line")
-    )
-    stored, (size, hours) = materialize_and_measure(
-        lines, F.expr("struct(sum(octet_length(line)), approx_count_distinct(hour_no))")
+def write_hourly_json(
+    records: DataFrame, time_column: str, folder: str, kind: str, batch: Batch | str | None = None
+) -> None:
+    """Add records to a folder as JSON-lines files ``hour=<hour>/<kind>-<part>.json``; a busy hour gets several."""
+    stored, (count, hours) = materialize_and_measure(
+        records.withColumn("hour", hour_name(time_column)), F.expr("struct(count(*), approx_count_distinct(hour))")
     )
-    if size:
+    if count:
         cores = records.sparkSession.sparkContext.defaultParallelism
-        writers = max(math.ceil(size / HOURLY_FILE_BYTES), min(hours, cores))
+        writers = max(math.ceil(count / HOURLY_FILE_RECORDS), min(hours, cores))
         # Ranges keep a quiet hour in one file and share a busy one among tasks.
-        shared = stored.repartitionByRange(writers, "hour_no", F.xxhash64("line"))
-        append_once(shared, folder, batch, ["hour_no"], "text", place)
+        shared = stored.repartitionByRange(writers, "hour", F.xxhash64(*records.columns))
+        append_once(shared, folder, batch, ["hour"], "json", kind, _JSON_TIMES)
 
 
-def read_hourly_json(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """Read back what :func:`write_hourly_json` wrote; nothing before its first write."""
-    folders = [escape_glob(folder)] if Storage(spark).exists(folder) else []
-    return spark.read.schema(schema).json(folders, mode="FAILFAST")
+def read_hourly_json(spark: SparkSession, folder: str, schema: str, hours: Iterable[str] | None = None) -> DataFrame:
+    """Read back what :func:`write_hourly_json` wrote, for all hours or for the named ones."""
+    wanted = [folder] if hours is None else [f"{folder}/hour={hour}" for hour in hours]
+    folders = [escape_glob(path) for path in filter(Storage(spark).exists, wanted)]
+    return spark.read.schema(schema).json(folders, mode="FAILFAST", recursiveFileLookup=True)

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import itertools
 import re
+import secrets
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from typing import NamedTuple
+from urllib.parse import quote
 
-from pyspark.sql import SparkSession
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # What to do with a file or folder whose content is no longer needed where it lies.
 Retire = Callable[[str], None]
@@ -22,7 +26,6 @@ class Entry(NamedTuple):
 
     path: str
     size: int
-    is_folder: bool
 
     @property
     def name(self) -> str:
@@ -39,12 +42,31 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def arrow_location(path: str) -> tuple[fs.FileSystem, str]:
+    """The PyArrow file system and path of a qualified path, for tasks that stream a file themselves."""
+    return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", quote(path, ":/@")))
+
+
+def list_files(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
+    """The ``uri`` of every visible file, empty ones too, that lies at or under what the globs match.
+
+    Spark lists in parallel as for any scan, and the paths never pass through Python.
+    """
+    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(patterns))
+    jvm = spark.sparkContext._jvm
+    uris = jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toList()
+    as_text = jvm.org.apache.spark.sql.Encoders.STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark)
+    return listed.select(F.regexp_replace("value", r"\A(\w+):///", "$1:/").alias("uri"))
+
+
 class Storage:
     """Lists, moves and writes small files. It never overwrites, and deletes only what it made itself."""
 
     def __init__(self, spark: SparkSession):
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self._path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark.sparkContext._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._made: set[str] = set()
 
     def _locate(self, path: str):
@@ -70,22 +92,12 @@ class Storage:
         system, location = self._locate(pattern)
         return bool(system.globStatus(location))
 
-    def glob(self, pattern: str) -> list[Entry]:
-        """Everything that matches the pattern, in path order."""
-        system, location = self._locate(pattern)
-        return _entries(system.globStatus(location))
-
     def children(self, folder: str) -> list[Entry]:
         """The content of a folder that Spark's readers would see, in name order; nothing if it is missing."""
         system, location = self._locate(folder)
         found = _entries(system.listStatus(location)) if system.exists(location) else []
         return [entry for entry in found if not entry.is_hidden]
 
-    def walk(self, folder: str) -> Iterator[Entry]:
-        """The data files at any depth under a folder."""
-        for entry in self.children(folder):
-            yield from self.walk(entry.path) if entry.is_folder else [entry]
-
     def read_text(self, path: str) -> str:
         system, location = self._locate(path)
         stream = system.open(location)
@@ -114,6 +126,30 @@ class Storage:
         system.mkdirs(destination.getParent())
         if not system.rename(self._path(source), destination):
             raise OSError(f"could not move {source} to {target}")
+        if self._made and (own := self.qualify(source)) in self._made:
+            self._made.remove(own)
+            self._made.add(self.qualify(target))
+
+    def new_attempt(self, folder: str) -> int:
+        """Take the number of a hidden :func:`attempt_folder` under ``folder`` that nobody else has."""
+        attempt = secrets.randbits(31)
+        if self.exists(attempt_folder(folder, attempt)):
+            return self.new_attempt(folder)
+        self._made.add(self.qualify(attempt_folder(folder, attempt)))
+        return attempt
+
+    def commit_attempt(self, folder: str, attempt: int) -> None:
+        """Move the content of the attempt's subfolders into ``folder``; repeating this moves what is left.
+
+        This is the job commit that ends every ordinary Spark write.
+        """
+        hadoop = self._jvm.org.apache.hadoop
+        conf = hadoop.conf.Configuration(self._conf)
+        conf.set("mapreduce.job.application.attempt.id", str(attempt))
+        for name, value in {"algorithm.version": "1", "marksuccessfuljobs": "false", "cleanup.skipped": "true"}.items():
+            conf.set(f"mapreduce.fileoutputcommitter.{name}", value)
+        job = hadoop.mapreduce.task.JobContextImpl(conf, hadoop.mapreduce.JobID())
+        hadoop.mapreduce.lib.output.FileOutputCommitter(self._path(folder), job).commitJob(job)
 
     def new_folder(self, parent: str, name: str) -> str:
         """Take a folder name under ``parent`` that nobody else has; writing to it creates it."""
@@ -128,18 +164,32 @@ class Storage:
 
     def remove(self, path: str) -> None:
         """Delete a file or folder that this object made. Any other path is refused."""
-        if not self.made(path):
-            raise PermissionError(f"{path} was not created by this run, so it is not deleted")
-        system, location = self._locate(path)
+        system, location = self._locate_own(path)
         system.delete(location, True)
         self._made.discard(self.qualify(path))
 
+    def remove_at_exit(self, folder: str) -> None:
+        """Have a folder that this object made deleted when Spark's process ends."""
+        system, location = self._locate_own(folder)
+        system.mkdirs(location)
+        system.deleteOnExit(location)
+
+    def _locate_own(self, path: str):
+        if not self.made(path):
+            raise PermissionError(f"{path} was not created by this run, so it is not deleted")
+        return self._locate(path)
+
+
+def attempt_folder(folder: str, attempt: int) -> str:
+    """Where Hadoop's file committer looks for the finished output of an attempt to write to ``folder``."""
+    return f"{folder}/_temporary/{attempt}"
+
 
 def _entries(statuses) -> list[Entry]:
     if statuses is None:
         return []
     found = (statuses[index] for index in range(len(statuses)))
-    return sorted(Entry(status.getPath().toString(), status.getLen(), status.isDirectory()) for status in found)
+    return sorted(Entry(status.getPath().toString(), status.getLen()) for status in found)
 
 
 def archive_in(spark: SparkSession, archive: str) -> Retire:
@@ -177,13 +227,15 @@ _cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=N
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
-    """A new folder on shared storage. It lasts until the enclosing :func:`scratch_scope` ends, if there is one."""
+    """A new folder on shared storage. It lasts until the enclosing :func:`scratch_scope`, or else Spark, ends."""
     storage = Storage(spark)
     folder = storage.new_folder(shared_folder(spark), name)
     cleanup = _cleanup.get()
-    if cleanup is not None:
+    if cleanup is None:
+        storage.remove_at_exit(folder)
+    else:
         cleanup.callback(storage.remove, folder)
-    return folder
+    return f"{folder}/{name}"
 
 
 @contextmanager

@@ -1,107 +1,117 @@
-"""A Parquet table whose content is replaced batch by batch: the target of upserts and stream state."""
+"""Parquet tables that change batch by batch: the targets of upserts."""
 
 from __future__ import annotations
 
 import json
 from collections import deque
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, field
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from flowloom.sources.sinks import Batch
 from flowloom.sources.storage import Storage, escape_glob
 from flowloom.sources.tables import materialize_and_measure
 
-BATCHES_REMEMBERED = 10_000
-WHOLE_TABLE = ""
-
 
 @dataclass(frozen=True)
 class Version:
-    """Where each part's current rows lie, which batches they include, and the writer's own notes."""
+    """The folders in use with a note on each, the latest batch of each series, and the writer's own notes."""
 
     number: int = 0
-    folders: dict[str, str] = field(default_factory=dict)
-    batches: list[str] = field(default_factory=list)
-    notes: dict[str, int] = field(default_factory=dict)
+    folders: dict[str, Any] = field(default_factory=dict)
+    batches: dict[str, int] = field(default_factory=dict)
+    notes: dict[str, Any] = field(default_factory=dict)
 
 
-class VersionedTable:
-    """Every change is written to a new folder and published by one small version file.
+class Versions:
+    """Folders that are written once, and one small version file that publishes a choice of them.
 
-    Readers see the old content or the new, never a mix, and the version names the batches it
-    includes, so that a batch is applied once. With ``part_by``, a date or integer column, a change
-    replaces only the parts it has rows for. There is one writer at a time. It deletes the folders
-    that it wrote itself once they are two versions out of date, and leaves those of earlier runs.
+    Readers see the old content or the new, never a mix, and a batch is applied once. There is one
+    writer at a time. It deletes the folders that it wrote itself once they are two versions out of
+    date, and leaves those of earlier runs.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, part_by: str | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._storage = Storage(spark)
-        self._folder = self._storage.qualify(folder)
-        self._schema = schema
-        self._part_by = part_by
+        self._root = self._storage.qualify(root)
         self._outdated: deque[list[str]] = deque()
-        published = self._storage.children(f"{self._folder}/versions")
-        self._version = Version(**json.loads(self._storage.read_text(published[-1].path))) if published else Version()
+        self._written: set[str] = set()
+        published = self._storage.children(f"{self._root}/versions")
+        self.current = Version(**json.loads(self._storage.read_text(published[-1].path))) if published else Version()
+
+    def includes(self, batch: Batch) -> bool:
+        """Whether the batch has been applied."""
+        return batch.number <= self.current.batches.get(batch.series, -1)
+
+    def _write(self, rows: DataFrame, measure: Column) -> tuple[str, Any]:
+        """Write rows to a new folder, which their column ``folder`` names; return that name and one aggregate."""
+        path, observation = self._storage.new_folder(f"{self._root}/data", "rows"), Observation()
+        name = path.rpartition("/")[2]
+        rows.withColumn("folder", F.lit(name)).observe(observation, measure.alias("measure")).write.parquet(path)
+        self._written.add(name)
+        return name, observation.get["measure"]
+
+    def _read(self, folders: Iterable[str], schema: str) -> DataFrame:
+        paths = [escape_glob(f"{self._root}/data/{name}") for name in folders]
+        rows = self._spark.read.schema(f"{schema}, folder string").parquet(*paths)
+        return rows if paths else rows.limit(0)
 
-    @property
-    def batches(self) -> list[str]:
-        """The names of the most recent batches that the table includes, oldest first."""
-        return list(self._version.batches)
+    def _publish(self, folders: dict[str, Any], batch: Batch | None, notes: dict[str, Any] | None = None) -> None:
+        old = self.current
+        batches = old.batches | ({batch.series: batch.number} if batch else {})
+        new = Version(old.number + 1, folders, batches, old.notes if notes is None else notes)
+        self._storage.write_text(self._version_file(new), json.dumps(asdict(new)))
+        unused = (old.folders.keys() | self._written) - folders.keys()
+        self.current, self._written = new, set()
+        self._outdated.append([self._version_file(old), *(f"{self._root}/data/{name}" for name in unused)])
+        if len(self._outdated) > 2:
+            for path in filter(self._storage.made, self._outdated.popleft()):
+                self._storage.remove(path)
 
-    @property
-    def notes(self) -> dict[str, int]:
-        """What the writer saved along with the current version."""
-        return dict(self._version.notes)
+    def _version_file(self, version: Version) -> str:
+        return f"{self._root}/versions/{version.number:012d}.json"
 
-    def read(self, parts: Iterable[object] | None = None) -> DataFrame:
-        """The current rows, of all parts or of the given ones."""
-        folders = self._version.folders
-        wanted = folders if parts is None else folders.keys() & map(str, parts)
-        paths = [escape_glob(f"{self._folder}/{folders[part]}") for part in sorted(wanted)]
-        rows = self._spark.read.schema(self._schema).parquet(*paths)
-        return rows if paths else rows.limit(0)
 
-    def replace(self, rows: DataFrame, batch: str, **notes: int) -> None:
-        """Publish ``rows`` as the content of the table, or of the parts that they belong to."""
-        written = self._storage.new_folder(f"{self._folder}/data", "rows")
-        relative = written.removeprefix(self._folder + "/")
-        if self._part_by:
-            rows.withColumn("part", rows[self._part_by]).write.partitionBy("part").parquet(written)
-            names = [entry.name for entry in self._storage.children(written)]
-            changed = {name.removeprefix("part="): f"{relative}/{name}" for name in names}
-        else:
-            rows.write.parquet(written)
-            changed = {WHOLE_TABLE: relative}
-        old = self._version
-        new = Version(old.number + 1, old.folders | changed, [*old.batches, batch][-BATCHES_REMEMBERED:], notes)
-        self._storage.write_text(self._version_file(new), json.dumps(asdict(new)))
-        self._version = new
-        self._clean_up(old, new)
+class VersionedTable(Versions):
+    """A table in parts, numbered by the SQL expression ``part_by``. A change writes only the parts it replaces."""
 
-    def upsert(self, changes: DataFrame, batch: str, merge: Callable[[DataFrame], DataFrame]) -> bool:
+    def __init__(self, spark: SparkSession, root: str, schema: str, part_by: str = "0"):
+        super().__init__(spark, root)
+        self._schema = f"{schema}, part bigint"
+        self._part = F.expr(part_by).cast("bigint")
+
+    def read(self, parts: Collection[int] | None = None) -> DataFrame:
+        """The current rows, of all parts or of the given ones."""
+        homes = {part: folder for folder, held in self.current.folders.items() for part in held}
+        wanted = sorted(homes if parts is None else homes.keys() & parts)
+        rows = self._read(sorted({homes[part] for part in wanted}), self._schema)
+        if wanted:
+            # The first test skips row groups. The second drops parts that a later folder has replaced.
+            places = ", ".join(f"'{homes[part]} {part}'" for part in wanted)
+            rows = rows.where(f"part IN ({', '.join(map(str, wanted))}) AND concat(folder, ' ', part) IN ({places})")
+        return rows.drop("part", "folder")
+
+    def replace(
+        self, rows: DataFrame, batch: Batch | None, parts: Collection[int] = (0,), notes: dict[str, Any] | None = None
+    ) -> None:
+        """Publish ``rows`` as the content of ``parts``, and of any other parts that they belong to."""
+        by_part = rows.withColumn("part", self._part).sortWithinPartitions("part")
+        name, filled = self._write(by_part, F.collect_set("part"))
+        replaced = {*parts, *filled}
+        folders = {folder: set(held) - replaced for folder, held in self.current.folders.items()} | {name: filled}
+        self._publish({folder: sorted(held) for folder, held in folders.items() if held}, batch, notes)
+
+    def upsert(self, changes: DataFrame, batch: Batch, merge: Callable[[DataFrame], DataFrame]) -> bool:
         """Merge one batch into the table, unless it is already included; say whether it was merged.
 
-        ``merge`` gets the stored rows together with ``changes`` and returns one row per key.
+        ``merge`` gets ``changes`` together with the stored rows of their parts, and returns one row per key.
         """
-        if batch in self._version.batches:
+        if self.includes(batch):
             return False
-        parts = None
-        if self._part_by:
-            changes, parts = materialize_and_measure(changes, F.collect_set(F.col(self._part_by).cast("string")))
-        self.replace(merge(self.read(parts).unionByName(changes)), batch)
+        changes, parts = materialize_and_measure(changes, F.collect_set(self._part))
+        self.replace(merge(self.read(parts).unionByName(changes)), batch, parts)
         return True
-
-    def _version_file(self, version: Version) -> str:
-        return f"{self._folder}/versions/{version.number:012d}.json"
-
-    def _clean_up(self, old: Version, new: Version) -> None:
-        def writes(version: Version) -> set[str]:
-            return {f"{self._folder}/{folder.partition('/part=')[0]}" for folder in version.folders.values()}
-
-        self._outdated.append([self._version_file(old), *(writes(old) - writes(new))])
-        if len(self._outdated) > 2:
-            for path in filter(self._storage.made, self._outdated.popleft()):
-                self._storage.remove(path)

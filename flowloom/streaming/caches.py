@@ -1,11 +1,9 @@
-"""The side outputs of cache mode over streams, as hourly JSON files: DNS, certificates and extracted fields.
-
-An hour closes when the stream has seen a time at least ``lateness`` past its end.
-"""
+"""Cache mode over streams: flow lines, and hourly JSON files of DNS answers, certificates and extracted fields."""
 
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,41 +11,90 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flowloom.functions.times import HOUR, micros
 from flowloom.operators.caches import (
+    CERTIFICATE_CACHE,
+    CERTIFICATES,
+    DNS_ANSWERS,
     DNS_CACHE,
-    HOURLY_ANSWER,
     MAX_HITS,
-    collapse_certificates,
+    CacheKind,
     cut_into_runs,
-    hourly_hits,
 )
 from flowloom.operators.fields import Inspector
-from flowloom.plans.export import inspection_records, write_extracted
-from flowloom.sources.spool import write_hourly_json
-from flowloom.sources.tables import materialize_and_measure
-from flowloom.sources.versioned import VersionedTable
-from flowloom.streaming.runner import Pace, interval_text, run_batches, watch_table
+from flowloom.operators.flow_json import flow_documents, line_time
+from flowloom.operators.inspection import answer_sightings, certificate_sightings, inspect_deeply
+from flowloom.operators.meter import in_milliseconds
+from flowloom.operators.sessionize import MeterSettings
+from flowloom.plans.export import EXTRACTED_RECORD, inspection_records, write_extracted
+from flowloom.sources.sinks import Batch
+from flowloom.sources.spool import hour_name, read_hourly_json, read_spool, write_hourly_json, write_spool
+from flowloom.sources.storage import escape_glob
+from flowloom.sources.tables import materialize
+from flowloom.streaming.clock import Clocks, run_clocked
+from flowloom.streaming.meter import PACKET_LATENESS, run_meter
+from flowloom.streaming.runner import Pace, run_batches, watch_table
+from flowloom.streaming.state import KeyedState
 
 LATENESS = timedelta(minutes=10)
 
 
-def start_field_export(
-    spark: SparkSession, source: str, output: str, checkpoint: str, inspector: Inspector, pace: Pace = Pace()
-) -> StreamingQuery:
-    """Inspect the payloads that appear under ``source``, and write the values extracted from them."""
-    records = inspection_records(watch_table(spark, source, "payloads", pace), inspector)
-    return run_batches(records, checkpoint, pace, lambda rows, batch: write_extracted(rows, output, batch))
+class HourlyCache:
+    """Counts each sensor's sightings per hour, and writes a record when it is full or its hour has closed.
 
+    An hour closes when the sensor's clock is ``lateness`` past its end. Later sightings are not
+    dropped: they give further records, whose numbers go on from those written. Each micro-batch goes
+    through the batch operator, which shares a storm among tasks.
+    """
 
-def start_certificate_cache(
-    spark: SparkSession, source: str, output: str, checkpoint: str, lateness: timedelta = LATENESS, pace: Pace = Pace()
-) -> StreamingQuery:
-    """Write one record per certificate when its hour closes. Sightings of a closed hour are dropped."""
-    sightings = watch_table(spark, source, "cert_sightings", pace).withWatermark("ts", interval_text(lateness))
+    def __init__(self, spark: SparkSession, kind: CacheKind, output: str, state: str, lateness: timedelta):
+        self._kind = kind
+        self._output = output
+        self._keys = ["sid", "hour_start", *kind.keys]
+        self._closes = F.unix_micros("hour_start") + micros(HOUR + lateness)
+        self.open_runs = KeyedState(spark, state, f"sid string, {kind.runs_schema}", self._keys)
 
-    def write(records: DataFrame, batch: str) -> None:
-        write_hourly_json(records, "hour_start", output, "tls", batch)
+    def advance(self, sightings: DataFrame, clocks: Clocks, batch: Batch) -> None:
+        """Take in one micro-batch of sightings with their ``sid``; repeating it changes nothing."""
+        if self.open_runs.includes(batch):
+            return
+        hits = self._kind.hits(sightings, "sid")
+        fetched = self.open_runs.fetch(hits, lambda stored: clocks.just_passed(stored, self._closes))
+        runs = clocks.attach(materialize(self._continue_runs(fetched, hits, clocks)))
+        is_closed = clocks.has_passed(self._closes)
+        finished = self._kind.records(runs.where(is_closed | (F.col("hits") == self._kind.max_hits)).drop("clock"))
+        write_hourly_json(finished, "hour_start", self._output, self._kind.name, batch)
+        self.open_runs.update(fetched, self._unfinished_runs(runs.where(~is_closed)), batch)
+
+    def _continue_runs(self, open_runs: DataFrame, hits: DataFrame, clocks: Clocks) -> DataFrame:
+        """Cut new hits into runs, after each open run re-enters as its first hit and all its others."""
+        ends = open_runs.selectExpr(
+            *self._keys, "stack(2, first_seen, least(hits, 1), last_seen, hits - 1) AS (ts, hits)"
+        )
+        runs = cut_into_runs(hits.unionByName(ends.where("hits > 0")), self._kind.max_hits)
+        if not self._kind.is_numbered:
+            return runs
+        late = clocks.attach(hits).where(clocks.has_passed(self._closes, "furthest"))
+        late_hours = [hour for (hour,) in late.select(hour_name("hour_start")).distinct().collect()]
+        written = read_hourly_json(hits.sparkSession, self._output, f"sid string, {self._kind.runs_schema}", late_hours)
+        numbers = open_runs.withColumn("run_no", F.col("run_no") - 1).unionByName(written).groupBy(*self._keys)
+        numbered = runs.join(numbers.agg(F.max("run_no").alias("runs_written")), self._keys, "left")
+        return numbered.withColumn("run_no", F.expr("run_no + coalesce(runs_written, 0)")).drop("runs_written")
+
+    def _unfinished_runs(self, runs: DataFrame) -> DataFrame:
+        """Each key's run with room left; after a full run, that is the next one, still without hits."""
+        has_room = F.col("hits") < self._kind.max_hits
+        return runs.groupBy(*self._keys).agg(
+            F.max(F.col("run_no") + (~has_room).cast("int")).alias("run_no"),
+            *[F.max(F.when(has_room, F.col(name))).alias(name) for name in ("first_seen", "last_seen")],
+            F.sum(F.when(has_room, F.col("hits")).otherwise(0)).alias("hits"),
+        )
 
-    return run_batches(collapse_certificates(sightings), checkpoint, pace, write)
+
+def _start_cache(
+    sightings: DataFrame, kind: CacheKind, output: str, checkpoint: str, lateness: timedelta, pace: Pace
+) -> StreamingQuery:
+    """Sightings name no sensor, so they all count as those of one with an empty name."""
+    cache = HourlyCache(sightings.sparkSession, kind, output, f"{checkpoint}/open_runs", lateness)
+    return run_clocked(sightings.withColumn("sid", F.lit("")), checkpoint, pace, HOUR, cache.advance)
 
 
 def start_dns_cache(
@@ -59,43 +106,72 @@ def start_dns_cache(
     lateness: timedelta = LATENESS,
     pace: Pace = Pace(),
 ) -> StreamingQuery:
-    """Write an answer's record when it reaches ``max_hits`` or its hour closes.
+    """Write an answer's record when it reaches ``max_hits`` or its hour closes; see :class:`HourlyCache`."""
+    kind = DNS_ANSWERS._replace(max_hits=max_hits)
+    return _start_cache(watch_table(spark, source, "dns_sightings"), kind, output, checkpoint, lateness, pace)
 
-    The state is a table under the checkpoint with the unfinished run of each answer in an open hour,
-    and each micro-batch goes through the batch operator, which shares a storm among tasks.
-    Sightings of a closed hour are not dropped; they give further records, numbered from 1 again.
-    """
-    open_runs = VersionedTable(spark, f"{checkpoint}/open_runs", DNS_CACHE)
 
-    def advance(hits: DataFrame, batch: str) -> None:
-        if batch in open_runs.batches:
-            return
-        runs, newest = materialize_and_measure(
-            _continue_runs(open_runs.read(), hits, max_hits), F.max(F.unix_micros("last_seen"))
-        )
-        clock = max(newest or 0, open_runs.notes.get("clock", 0))
-        is_closed = F.unix_micros("hour_start") + micros(HOUR + lateness) <= clock
-        write_hourly_json(runs.where(is_closed | (F.col("hits") == max_hits)), "hour_start", output, "dns", batch)
-        open_runs.replace(_unfinished_runs(runs.where(~is_closed), max_hits), batch, clock=clock)
+def start_certificate_cache(
+    spark: SparkSession, source: str, output: str, checkpoint: str, lateness: timedelta = LATENESS, pace: Pace = Pace()
+) -> StreamingQuery:
+    """Write one record per certificate when its hour closes; see :class:`HourlyCache`."""
+    return _start_cache(watch_table(spark, source, "cert_sightings"), CERTIFICATES, output, checkpoint, lateness, pace)
 
-    return run_batches(hourly_hits(watch_table(spark, source, "dns_sightings", pace)), checkpoint, pace, advance)
 
+def start_field_export(
+    spark: SparkSession, source: str, output: str, checkpoint: str, inspector: Inspector, pace: Pace = Pace()
+) -> StreamingQuery:
+    """Inspect the payloads that appear under ``source``, and write the values extracted from them."""
+    records = inspection_records(watch_table(spark, source, "payloads", pace.max_bytes), inspector)
+    return run_batches(records, checkpoint, pace, lambda rows, batch: write_extracted(rows, output, batch))
 
-def _continue_runs(open_runs: DataFrame, hits: DataFrame, max_hits: int) -> DataFrame:
-    """Cut new hits into runs, after each open run re-enters as its first hit and all its others."""
-    ends = open_runs.selectExpr(
-        *HOURLY_ANSWER, "stack(2, first_seen, least(hits, 1), last_seen, hits - 1) AS (ts, hits)"
-    )
-    runs = cut_into_runs(hits.unionByName(ends.where("hits > 0")), max_hits)
-    numbered = runs.join(open_runs.selectExpr(*HOURLY_ANSWER, "run_no - 1 AS runs_written"), HOURLY_ANSWER, "left")
-    return numbered.withColumn("run_no", F.expr("run_no + coalesce(runs_written, 0)")).drop("runs_written")
-
-
-def _unfinished_runs(runs: DataFrame, max_hits: int) -> DataFrame:
-    """Each answer's run with room left; after a full run, that is the next one, still without hits."""
-    has_room = F.col("hits") < max_hits
-    return runs.groupBy(*HOURLY_ANSWER).agg(
-        F.max(F.col("run_no") + (~has_room).cast("int")).alias("run_no"),
-        *[F.max(F.when(has_room, F.col(name))).alias(name) for name in ("first_seen", "last_seen")],
-        F.sum(F.when(has_room, F.col("hits")).otherwise(0)).alias("hits"),
+
+def start_cache_mode(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    inspector: Inspector,
+    settings: MeterSettings = MeterSettings(),
+    pace: Pace = Pace(),
+) -> StreamingQuery:
+    """Meter and inspect the packets under ``source``, and feed ``flow``, ``dns``, ``tls`` and ``dpi`` under ``output``.
+
+    What a flow holds counts at the flow's start but is known only at its end. An hour therefore stays
+    open for as long as a flow that began in it can.
+    """
+    longest_flow = settings.active + settings.idle + PACKET_LATENESS
+    answers, certificates = (
+        HourlyCache(spark, kind, f"{output}/{kind.name}", f"{checkpoint}/open_{kind.name}", longest_flow)
+        for kind in (DNS_ANSWERS, CERTIFICATES)
     )
+
+    def route(flows: DataFrame, clocks: Clocks, batch: Batch) -> None:
+        inspected = materialize(inspect_deeply(in_milliseconds(flows), inspector).drop("spayload", "dpayload"))
+        write_spool(flow_documents(inspected, "cache"), f"{output}/flow", batch)
+        renamed = inspected.withColumnsRenamed({"first_packet_id": "flow_id", "stime": "ts"})
+        fields = renamed.select("sid", "flow_id", "ts", "ltime", "app_label", "extracted")
+        write_extracted(fields, f"{output}/dpi", batch)
+        answers.advance(answer_sightings(inspected), clocks, batch)
+        certificates.advance(certificate_sightings(inspected), clocks, batch)
+
+    return run_meter(spark, source, checkpoint, route, settings, PACKET_LATENESS, pace)
+
+
+def read_cache_outputs(spark: SparkSession, output: str) -> DataFrame:
+    """What :func:`start_cache_mode` wrote, as one timeline of (route, sid, first_seen, last_seen, hits, content)."""
+
+    def hourly(route: str, schema: str, *columns: str) -> DataFrame:
+        return read_hourly_json(spark, f"{output}/{route}", f"sid string, {schema}").selectExpr("sid", *columns)
+
+    lines, seen = read_spool(spark, escape_glob(f"{output}/flow")), ["first_seen", "last_seen", "hits"]
+    values = "transform(extracted, entry -> concat(entry.elem_name, '=', entry.field_value))"
+    routes = {
+        "flow": lines.select("sid", line_time("stime"), line_time("ltime"), F.expr("1L"), F.array("json_line")),
+        "dns": hourly("dns", DNS_CACHE, *seen, "array(rr_name, string(rr_type), rr_value)"),
+        "tls": hourly("tls", CERTIFICATE_CACHE, *seen, "array(issuer, serial_no)"),
+        "dpi": hourly("dpi", f"{EXTRACTED_RECORD}, ltime timestamp", "ts", "ltime", "1L", values),
+    }
+    columns = ["route", "sid", *seen, "content"]
+    records = [rows.select(F.lit(route), "*").toDF(*columns) for route, rows in routes.items()]
+    return reduce(DataFrame.union, records)

@@ -2,57 +2,88 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flowloom.functions.times import micros
+from flowloom.functions.times import MINUTE, micros
 from flowloom.operators.classify import with_applabel
 from flowloom.operators.meter import TALLY, flow_records, tally_flows
 from flowloom.operators.scaling import Lookup
-from flowloom.operators.sessionize import CONVERSATION, FLOW, MeterSettings
+from flowloom.operators.sessionize import CONVERSATION, FLOW, MeterSettings, with_conversation
 from flowloom.schemas import FLOW_RECORD, ddl
-from flowloom.sources.sinks import append_once
-from flowloom.sources.tables import materialize_and_measure
-from flowloom.sources.versioned import VersionedTable
-from flowloom.streaming.runner import Pace, run_batches, watch_table
+from flowloom.sources.sinks import Batch, append_once
+from flowloom.sources.tables import materialize
+from flowloom.streaming.clock import Clocks, run_clocked
+from flowloom.streaming.runner import Pace, watch_table
+from flowloom.streaming.state import KeyedState
 
 LIVE_FLOW = f"first_packet_id bigint, {ddl(FLOW_RECORD)}"
 
+# How far out of order a sensor's packets may come and still join their flow.
+PACKET_LATENESS = MINUTE
 
-def start_meter(
+
+def open_flows(spark: SparkSession, checkpoint: str) -> KeyedState:
+    """The state of a live meter: one tally per open flow."""
+    return KeyedState(spark, f"{checkpoint}/open_flows", TALLY, ["talk"])
+
+
+def run_meter(
     spark: SparkSession,
     source: str,
-    output: str,
     checkpoint: str,
+    emit: Callable[[DataFrame, Clocks, Batch], None],
     settings: MeterSettings = MeterSettings(),
-    sensor_lag: timedelta = timedelta(minutes=1),
-    classify: bool = False,
+    lateness: timedelta = PACKET_LATENESS,
     pace: Pace = Pace(),
 ) -> StreamingQuery:
-    """Meter the packets that appear under ``source``, and append each flow to ``output`` when it has ended.
+    """Meter the packets that appear under ``source``, and ``emit`` the records of the flows that have ended.
 
-    A flow has ended when its conversation has moved on to another, or when the newest packet of the
-    stream is more than the idle timeout, plus ``sensor_lag``, past its last. A packet that arrives
-    after that is not dropped; it starts a new flow.
+    A flow has ended when its conversation has moved on to another, or when its own sensor's clock is
+    more than the idle timeout, plus ``lateness``, past its last packet. A packet that arrives after
+    that is not dropped; it starts a new flow. ``emit`` must be safe to repeat for one batch.
 
-    The state is a table under the checkpoint with one tally per open flow, and each micro-batch runs
-    the batch meter over those tallies and its packets. Unlike per-key state, this keeps the work in
-    the JVM, shares a busy conversation among tasks, and leaves one definition of a flow.
+    Each micro-batch runs the batch meter over its packets and the open flows that they touch. Unlike
+    per-key state, this keeps the work in the JVM, shares a busy conversation among tasks, and leaves
+    one definition of a flow.
     """
-    open_flows = VersionedTable(spark, f"{checkpoint}/open_flows", TALLY)
+    state = open_flows(spark, checkpoint)
+    times_out = F.col("last_at") + micros(settings.idle + lateness)
+
+    def meter(packets: DataFrame, clocks: Clocks, batch: Batch) -> None:
+        def timing_out(tallies: DataFrame) -> DataFrame:
+            return clocks.just_passed(tallies.select("*", "talk.sid"), times_out)
 
-    def meter(packets: DataFrame, batch: str) -> None:
-        if batch in open_flows.batches:
+        if state.includes(batch):
             return
-        flows, newest = materialize_and_measure(tally_flows(packets, settings, open_flows.read()), F.max("last_at"))
+        fetched = state.fetch(with_conversation(packets, settings), timing_out)
+        flows = materialize(tally_flows(packets, settings, fetched))
         latest = flows.groupBy(*CONVERSATION).agg(F.max(F.struct("segment", "period", "last_at")).alias("flow"))
-        alive = latest.where(F.col("flow.last_at") >= (newest or 0) - micros(settings.idle + sensor_lag))
-        still_open = Lookup.of(alive.select(*CONVERSATION, "flow.segment", "flow.period"))
-        ended = with_applabel(flow_records(still_open.join_to(flows, FLOW, "left_anti")), classify)
-        append_once(ended.select("first_packet_id", *FLOW_RECORD), output, batch)
-        open_flows.replace(still_open.join_to(flows, FLOW, "left_semi"), batch)
+        alive = clocks.attach(latest.select(*CONVERSATION, "flow.*", "talk.sid")).where(~clocks.has_passed(times_out))
+        still_open = Lookup.of(alive.select(*FLOW))
+        emit(flow_records(still_open.join_to(flows, FLOW, "left_anti")), clocks, batch)
+        state.update(fetched, still_open.join_to(flows, FLOW, "left_semi").select(*fetched.columns), batch)
+
+    return run_clocked(watch_table(spark, source, "packets"), checkpoint, pace, settings.idle, meter)
+
+
+def start_meter(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    settings: MeterSettings = MeterSettings(),
+    lateness: timedelta = PACKET_LATENESS,
+    classify: bool = False,
+    pace: Pace = Pace(),
+) -> StreamingQuery:
+    """Append each flow of the packets under ``source`` to ``output`` when it has ended; see :func:`run_meter`."""
+
+    def append(flows: DataFrame, clocks: Clocks, batch: Batch) -> None:
+        append_once(with_applabel(flows, classify).select("first_packet_id", *FLOW_RECORD), output, batch)
 
-    return run_batches(watch_table(spark, source, "packets", pace), checkpoint, pace, meter)
+    return run_meter(spark, source, checkpoint, append, settings, lateness, pace)

@@ -1,7 +1,7 @@
 """Live traffic totals and scan alerts over the stream of inserted flows.
 
 Flows arrive days late at times, and a watermark would drop them. So these jobs hold no streaming
-state. They upsert into tables in daily parts, and rewrite only the days that a micro-batch touches.
+state. They upsert into tables in parts of time, and read and write only the parts that a micro-batch touches.
 """
 
 from __future__ import annotations
@@ -13,38 +13,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowloom.functions.flows import summed_totals
-from flowloom.functions.times import HOUR, MINUTE, utc_date
-from flowloom.operators.behavior import SCAN, find_scans, unanswered_probes
+from flowloom.functions.times import DAY, HOUR, MINUTE, SECOND
+from flowloom.operators.behavior import find_scans, unanswered_probes
 from flowloom.operators.reports import traffic_per_window
-from flowloom.operators.scaling import Lookup
-from flowloom.sources.sinks import append_once
-from flowloom.sources.storage import escape_glob
+from flowloom.sources.sinks import Batch
 from flowloom.sources.tables import materialize_and_measure
 from flowloom.sources.versioned import VersionedTable
 from flowloom.streaming.runner import Pace, run_batches, watch_table
 
 TRAFFIC_WINDOWS = (
     "sid string, proto bigint, window_start timestamp, flow_count bigint, total_bytes bigint, "
-    "total_packets bigint, day date"
+    "total_packets bigint"
 )
 SCAN_ALERTS = (
     "sid string, saddr string, window_start timestamp, target_count bigint, host_count bigint, port_count bigint, "
-    "scan_kind string, day date"
+    "scan_kind string"
 )
+_BY_WINDOW = "unix_seconds(window_start)"
 
 
 def traffic_table(spark: SparkSession, folder: str) -> VersionedTable:
     """The table that :func:`start_traffic_totals` keeps."""
-    return VersionedTable(spark, folder, TRAFFIC_WINDOWS, part_by="day")
+    return VersionedTable(spark, folder, TRAFFIC_WINDOWS, part_by=f"{_BY_WINDOW} DIV {DAY // SECOND}")
 
 
 def alert_table(spark: SparkSession, folder: str) -> VersionedTable:
     """The table that :func:`start_scan_alerts` keeps."""
-    return VersionedTable(spark, folder, SCAN_ALERTS, part_by="day")
-
-
-def _with_day(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("day", utc_date("window_start"))
+    return VersionedTable(spark, folder, SCAN_ALERTS, part_by=_BY_WINDOW)
 
 
 def start_traffic_totals(
@@ -60,12 +55,12 @@ def start_traffic_totals(
     table = traffic_table(spark, output)
 
     def add_up(windows: DataFrame) -> DataFrame:
-        return windows.groupBy("sid", "proto", "window_start", "day").agg(*summed_totals())
+        return windows.groupBy("sid", "proto", "window_start").agg(*summed_totals())
 
-    def update(flows: DataFrame, batch: str) -> None:
-        table.upsert(_with_day(traffic_per_window(flows, length, slide)), batch, add_up)
+    def update(flows: DataFrame, batch: Batch) -> None:
+        table.upsert(traffic_per_window(flows, length, slide), batch, add_up)
 
-    flows = watch_table(spark, source, "flows", pace).select(
+    flows = watch_table(spark, source, "flows", pace.max_bytes).select(
         "sid", "proto", "stime", "sbytes", "dbytes", "spkts", "dpkts"
     )
     return run_batches(flows, checkpoint, pace, update)
@@ -82,23 +77,18 @@ def start_scan_alerts(
 ) -> StreamingQuery:
     """Keep one current alert for each host and window with at least ``min_targets`` unanswered targets.
 
-    Distinct counts cannot be added up, so probes are logged by day under the checkpoint, and the
-    hosts and windows that a micro-batch touches are counted again from that log.
+    Distinct counts cannot be added up, so each window's distinct probes are kept under the checkpoint,
+    and only the windows that a micro-batch touches are counted again.
     """
+    probes = unanswered_probes(watch_table(spark, source, "flows", pace.max_bytes), window)
+    known = VersionedTable(spark, f"{checkpoint}/probes", probes.schema.toDDL(), part_by=_BY_WINDOW)
     table = alert_table(spark, output)
-    probe_log = f"{checkpoint}/probes"
-
-    def keep_current(alerts: DataFrame) -> DataFrame:
-        largest = F.max(F.struct("target_count", "host_count", "port_count", "scan_kind")).alias("alert")
-        return alerts.groupBy(*SCAN, "day").agg(largest).select(*SCAN, "alert.*", "day")
-
-    def update(probes: DataFrame, batch: str) -> None:
-        fresh, days = materialize_and_measure(_with_day(probes.distinct()), F.collect_set(F.col("day").cast("string")))
-        if not days:
-            return
-        append_once(fresh, probe_log, batch, partition_by=["day"])
-        logged = spark.read.schema(probes.schema).parquet(*[escape_glob(f"{probe_log}/day={day}") for day in days])
-        touched = Lookup.of(fresh.select(*SCAN).distinct()).join_to(logged, SCAN, "left_semi")
-        table.upsert(_with_day(find_scans(touched, min_targets)), batch, keep_current)
-
-    return run_batches(unanswered_probes(watch_table(spark, source, "flows", pace), window), checkpoint, pace, update)
+
+    def update(arrived: DataFrame, batch: Batch) -> None:
+        fresh, windows = materialize_and_measure(arrived, F.collect_set(F.expr(_BY_WINDOW)))
+        if windows and not known.includes(batch):
+            known.replace(known.read(windows).unionByName(fresh).distinct(), batch, windows)
+        if windows and not table.includes(batch):
+            table.replace(find_scans(known.read(windows), min_targets), batch, windows)
+
+    return run_batches(probes, checkpoint, pace, update)

@@ -12,6 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from flowloom.functions.times import MILLISECOND
 from flowloom.schemas import TABLES
+from flowloom.sources.sinks import Batch
+from flowloom.sources.spool import ANY_FILE_AGE
 from flowloom.sources.storage import Storage, scratch_scope
 
 
@@ -20,7 +22,9 @@ class Pace:
     """How often a job looks for input and how much it takes at a time.
 
     An ``interval`` of None works through the files that are there and then stops. ``max_bytes``
-    bounds every micro-batch, also while a job catches up; files are taken oldest first.
+    bounds the micro-batches of jobs that accept rows in any order. The meter, the caches and online
+    scoring follow event time, and files may overlap in time, so these always take all waiting files.
+    They treat a backlog as the distributed batch job that it is.
     """
 
     interval: timedelta | None = timedelta(seconds=10)
@@ -37,25 +41,26 @@ def interval_text(span: timedelta) -> str:
     return f"{span // MILLISECOND} milliseconds"
 
 
-def watch_table(spark: SparkSession, pattern: str, table: str, pace: Pace) -> DataFrame:
-    """Stream the Parquet files of a folder or glob with the declared schema of the named table."""
-    reader = spark.readStream.schema(TABLES[table]).option("maxBytesPerTrigger", pace.max_bytes)
+def watch_table(spark: SparkSession, pattern: str, table: str, max_bytes: int | None = None) -> DataFrame:
+    """Stream the Parquet files of a folder or glob, however old, with the declared schema of the named table."""
+    limit = {} if max_bytes is None else {"maxBytesPerTrigger": max_bytes}
+    reader = spark.readStream.schema(TABLES[table]).options(**ANY_FILE_AGE, **limit)
     return reader.parquet(pattern, recursiveFileLookup=True)
 
 
 def run_batches(
-    stream: DataFrame, checkpoint: str, pace: Pace, handle: Callable[[DataFrame, str], None]
+    stream: DataFrame, checkpoint: str, pace: Pace, handle: Callable[[DataFrame, Batch], None]
 ) -> StreamingQuery:
     """Start a stream that calls ``handle(rows, batch)`` for every micro-batch.
 
-    A restart may repeat the last batch, with the same rows and under the same name. No other batch
-    or stream has that name, so a handler that writes once per name writes exactly once.
+    A restart may repeat the last batch, with the same rows. No other stream has its series, so a
+    handler that writes once per batch writes exactly once.
     """
 
     def handle_batch(rows: DataFrame, number: int) -> None:
         stream_id = json.loads(Storage(rows.sparkSession).read_text(f"{checkpoint}/metadata"))["id"]
         with scratch_scope():
-            handle(rows, f"{stream_id}-{number}")
+            handle(rows, Batch(stream_id, number))
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle_batch)
     return pace.applied_to(writer).start()

@@ -2,22 +2,43 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from flowloom.functions.flows import feature_vector
-from flowloom.operators.anomaly.model import BLOCK_ROWS, NEIGHBORS, Model, weigh_nearest
+from flowloom.functions.flows import FEATURE_COUNT, feature_vector
+from flowloom.operators.anomaly.model import AdaptiveMemory, Model
 from flowloom.operators.anomaly.scoring import ModelSet
-from flowloom.streaming.runner import Pace, watch_table
+from flowloom.sources.sinks import Batch, append_once
+from flowloom.sources.tables import materialize
+from flowloom.streaming.runner import Pace, run_batches, watch_table
+from flowloom.streaming.state import KeyedState
 
 ABSORB_BELOW = 3.0
 SCORED_FLOW = "flow_id bigint, sid string, model_name string, score double, absorbed boolean"
+MEMORY = "sid string, saddr string, own_entries binary"
+
+# Bounds the memories that one Arrow batch of results can carry.
+ROWS_AT_ONCE = 2048
+
+# A row is either a scored flow or a memory.
+_RESULT = pa.schema(
+    {
+        "flow_id": pa.int64(),
+        "sid": pa.string(),
+        "model_name": pa.string(),
+        "score": pa.float64(),
+        "absorbed": pa.bool_(),
+        "saddr": pa.string(),
+        "own_entries": pa.binary(),
+    }
+)
 
 
 def start_scoring(
@@ -27,74 +48,104 @@ def start_scoring(
     checkpoint: str,
     models: DataFrame,
     absorb_below: float = ABSORB_BELOW,
-    pace: Pace = Pace(max_bytes=256 * 2**20),
+    pace: Pace = Pace(),
 ) -> StreamingQuery:
     """Score the flows that appear under ``source`` and append the scores to ``output``.
 
-    Each score depends on the host's flows before it, so one host's share of a micro-batch is scored
-    in one task, in order. ``pace.max_bytes`` bounds that share. Use :meth:`ModelSet.score` where a
-    fixed memory will do; it has no such order.
+    Each score depends on the host's flows before it, so one host's share of a micro-batch streams
+    through one task, in order. Use :meth:`ModelSet.score` where a fixed memory will do.
     """
-    scored = score_adaptively(watch_table(spark, source, "flows", pace), ModelSet(models), absorb_below)
-    return pace.applied_to(scored.writeStream.format("parquet").option("checkpointLocation", checkpoint)).start(output)
+    model_set = ModelSet(models)
+    memories = KeyedState(spark, f"{checkpoint}/memories", MEMORY, ["sid", "saddr"])
+
+    def score(flows: DataFrame, batch: Batch) -> None:
+        if not memories.includes(batch):
+            before = memories.fetch(model_set.with_names(flows).where("has_model"))
+            scores, after = score_adaptively(flows, model_set, before, absorb_below)
+            append_once(scores, output, batch)
+            memories.update(before, after, batch)
 
+    return run_batches(watch_table(spark, source, "flows"), checkpoint, pace, score)
 
-def score_adaptively(flows: DataFrame, models: ModelSet, absorb_below: float = ABSORB_BELOW) -> DataFrame:
-    """Score a stream against one memory per sensor and source address, which starts as the sensor's.
 
-    A flow that scores below ``absorb_below`` replaces the oldest entry; outliers stay out. Hosts
-    hold state only once they have absorbed a flow, and then only the entries that are their own.
+def score_adaptively(
+    flows: DataFrame, models: ModelSet, memories: DataFrame, absorb_below: float = ABSORB_BELOW
+) -> tuple[DataFrame, DataFrame]:
+    """Score flows in time order against one memory per sensor and source address; return scores and new memories.
+
+    A memory starts as the sensor's. A flow that scores below ``absorb_below`` replaces the oldest
+    entry; outliers stay out. ``MEMORY`` rows hold only the entries that are a host's own.
+
+    Spark sorts each model ahead of its hosts, and each host's memory ahead of its flows, so Python
+    holds one model, one memory and one batch of rows at a time.
     """
-    shared = models.shared
-
-    def score_host(key: tuple[str, str], chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        columns = []
-        for chunk in chunks:
-            model_name, packed = chunk["model_name"].iat[0], shared.value.get(key[0], chunk["packed_model"].iat[0])
-            columns.append(
-                (chunk["flow_id"].to_numpy(), chunk["at"].to_numpy(), np.stack(chunk["features"].to_numpy()))
-            )
-        flow_ids, times, features = map(np.concatenate, zip(*columns))
-        order = np.lexsort((flow_ids, times))
-        scores, absorbed = np.zeros(len(order)), np.zeros(len(order), dtype=bool)
-        if len(packed):
-            scores, own = _score_in_order(
-                Model.unpack(packed), state.get[0] if state.exists else b"", features[order], absorb_below
-            )
-            absorbed = scores < absorb_below
-            if absorbed.any():
-                state.update((own,))
-        yield pd.DataFrame(
-            {"flow_id": flow_ids[order], "sid": key[0], "model_name": model_name, "score": scores, "absorbed": absorbed}
-        )
-
-    inputs = models.attach(flows).select(
-        "sid",
-        "saddr",
-        "flow_id",
-        F.unix_micros("stime").alias("at"),
-        feature_vector().alias("features"),
-        "model_name",
-        "packed_model",
-    )
-    return inputs.groupBy("sid", "saddr").applyInPandasWithState(
-        score_host, SCORED_FLOW, "own_entries binary", "append", GroupStateTimeout.NoTimeout
+    named = models.with_names(flows)
+    tasks = flows.sparkSession.sparkContext.defaultParallelism * 4
+    inputs = named.where("has_model").select(
+        "sid", "saddr", "flow_id", "model_name", "stime", feature_vector().alias("numbers")
     )
+    # Spark's Arrow writer is very slow on runs of null arrays, so absence is an empty one.
+    hosts = inputs.unionByName(memories.withColumn("numbers", F.array()), allowMissingColumns=True)
+    placed = hosts.withColumn("task", F.pmod(F.xxhash64("sid", "saddr"), F.lit(tasks)).cast("int"))
+    copies = models.packed.join(placed.select("sid", "task").distinct(), "sid")
+    rows = placed.unionByName(copies.selectExpr("sid", "task", "packed_model AS numbers"), allowMissingColumns=True)
+    ordered = rows.repartitionById(tasks, "task").sortWithinPartitions("sid", "saddr", "stime", "flow_id")
+    sweep = functools.partial(_sweep, absorb_below=absorb_below)
+    results = materialize(ordered.drop("task", "stime").mapInArrow(sweep, from_arrow_schema(_RESULT)))
+    unscored = named.where("NOT has_model").withColumns({"score": F.lit(0.0), "absorbed": F.lit(False)})
+    scored = results.where("own_entries IS NULL").drop("saddr", "own_entries")
+    scores = scored.union(unscored.select(scored.columns))
+    return scores, results.where("own_entries IS NOT NULL").select(*memories.columns)
+
+
+def _sweep(batches: Iterator[pa.RecordBatch], absorb_below: float) -> Iterator[pa.RecordBatch]:
+    """Turn sorted models, memories and flows into a row per flow and a row per memory that has own entries."""
+    sweep = _HostSweep(absorb_below)
+    for batch in batches:
+        for start in range(0, len(batch), ROWS_AT_ONCE):
+            yield sweep.score(batch.slice(start, ROWS_AT_ONCE))
+            yield sweep.take_memories()
+    sweep.leave_host()
+    yield sweep.take_memories()
+
+
+class _HostSweep:
+    def __init__(self, absorb_below: float):
+        self._absorb_below = absorb_below
+        self._model = self._host = self._memory = None
+        self._left: list[dict] = []
+
+    def score(self, rows: pa.RecordBatch) -> pa.RecordBatch:
+        """The scores of the flows among the next rows."""
+        is_model = np.logical_and(rows["model_name"].is_null(), rows["own_entries"].is_null())
+        edges = [-1, *np.flatnonzero(is_model).tolist(), len(rows)]
+        scores = []
+        for model_row, end in zip(edges, edges[1:]):
+            if model_row >= 0:
+                self._model = Model.unpack(rows["numbers"][model_row].values)
+            if end > model_row + 1:
+                scores += self._score_hosts(rows[model_row + 1 : end])
+        flows = rows.select(["flow_id", "sid", "model_name"]).filter(rows["model_name"].is_valid())
+        nothing = [None] * len(scores)
+        return pa.record_batch([*flows.columns, scores, np.less(scores, self._absorb_below), nothing, nothing], _RESULT)
+
+    def _score_hosts(self, rows: pa.RecordBatch) -> Iterator[float]:
+        sid = rows["sid"][0].as_py()
+        features = rows["numbers"].flatten().to_numpy(zero_copy_only=False).reshape(-1, FEATURE_COUNT)
+        encodings = iter(self._model.encode(features).copy())
+        hosts = (rows[name].to_numpy(zero_copy_only=False) for name in ("saddr", "own_entries"))
+        for saddr, own_entries in zip(*hosts):
+            if (sid, saddr) != self._host:
+                self.leave_host()
+                self._host, self._memory = (sid, saddr), AdaptiveMemory(self._model, own_entries or b"")
+            if own_entries is None:
+                yield self._memory.score(next(encodings), self._absorb_below)
 
+    def leave_host(self) -> None:
+        if self._memory and (own_entries := self._memory.own_entries()):
+            self._left.append({"sid": self._host[0], "saddr": self._host[1], "own_entries": own_entries})
 
-def _score_in_order(
-    model: Model, own_entries: bytes, features: np.ndarray, absorb_below: float
-) -> tuple[np.ndarray, bytes]:
-    """Score one host's flows, and return the scores and the host's own memory entries, oldest first."""
-    size, width = model.memory.shape
-    own = np.frombuffer(own_entries).reshape(-1, width)
-    # A ring: the n-th flow ever absorbed overwrites slot n modulo the size.
-    ring, taken = np.vstack([own, model.memory[len(own) :]])[-size:], min(len(own), size)
-    scores = []
-    for start in range(0, len(features), BLOCK_ROWS):
-        for encoding in model.encode(features[start : start + BLOCK_ROWS]).copy():
-            scores.append(weigh_nearest(np.sort(np.abs(ring - encoding).sum(axis=1))[:NEIGHBORS].tolist()))
-            if scores[-1] < absorb_below:
-                ring[taken % size] = encoding
-                taken += 1
-    return np.array(scores), np.roll(ring, -taken, axis=0)[max(size - taken, 0) :].tobytes()
+    def take_memories(self) -> pa.RecordBatch:
+        """The memories of the hosts that the sweep has left since the last call."""
+        left, self._left = self._left, []
+        return pa.RecordBatch.from_pylist(left, _RESULT)

@@ -2,22 +2,53 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flowloom.operators.flow_json import format_flow_lines
-from flowloom.plans.ingest import FILES_PER_BATCH, FlowLoader
-from flowloom.sources.spool import watch_spool, write_spool
-from flowloom.sources.storage import Storage, archive_in
+from flowloom.operators.scaling import Lookup
+from flowloom.plans.export import export_flows
+from flowloom.plans.ingest import FILES_PER_BATCH, FlowLoader, SpoolConsumer
+from flowloom.schemas import TABLES
+from flowloom.sources.rules import LabelRule
+from flowloom.sources.sinks import Batch
+from flowloom.sources.spool import watch_spool
+from flowloom.sources.storage import archive_in
 from flowloom.streaming.runner import Pace, run_batches, watch_table
 
 
 def start_export(
-    spark: SparkSession, source: str, spool: str, checkpoint: str, profile: str = "default", pace: Pace = Pace()
+    spark: SparkSession,
+    source: str,
+    spool: str,
+    checkpoint: str,
+    profile: str = "default",
+    pace: Pace = Pace(),
+    payloads: str | None = None,
+    label_rules: Sequence[LabelRule] | None = None,
 ) -> StreamingQuery:
-    """Export the flow records that appear under ``source``. Every micro-batch rotates to new files."""
-    lines = format_flow_lines(watch_table(spark, source, "flows", pace), profile)
-    return run_batches(lines, checkpoint, pace, lambda rows, batch: write_spool(rows, spool, batch))
+    """Export the flow records that appear under ``source``. Every micro-batch rotates to new files.
+
+    The ``cache`` profile labels each flow by ``label_rules`` and its row in the table at ``payloads``,
+    which must be there by the time the flow is.
+    """
+    if profile == "cache" and (payloads is None or label_rules is None):
+        raise ValueError("the cache profile needs payloads and label rules")
+
+    def payloads_of(flows: DataFrame) -> DataFrame:
+        ids = Lookup.of(flows.select("flow_id").distinct())
+        low, high, unnumbered = ids.rows.selectExpr("min(flow_id)", "max(flow_id)", "any(flow_id IS NULL)").first()
+        if unnumbered:
+            raise ValueError("flows without a flow_id have no payloads to be labelled by; run cache mode on packets")
+        stored = flows.sparkSession.read.schema(TABLES["payloads"]).parquet(payloads)
+        return ids.join_to(stored.where(F.col("flow_id").between(low, high)), ["flow_id"], "left_semi")
+
+    def export(flows: DataFrame, batch: Batch) -> None:
+        export_flows(flows, spool, profile, payloads_of(flows) if profile == "cache" else None, label_rules, batch)
+
+    return run_batches(watch_table(spark, source, "flows", pace.max_bytes), checkpoint, pace, export)
 
 
 def start_ingest(
@@ -35,17 +66,12 @@ def start_ingest(
 ) -> StreamingQuery:
     """Ingest the spool files that appear under a glob, and move them to ``archive`` once their rows are stored.
 
-    There is no watermark and no state, so a flow is stored however late it comes.
+    There is no watermark, so a flow is stored however late it comes. With an archive, every tick takes
+    whatever lies in the spool, so a name may be used again. Without one, files stay and are known by name.
     """
     loader = FlowLoader(spark, table, asn_prefixes, country_prefixes, models)
-
-    def ingest(lines: DataFrame, batch: str) -> None:
-        loader.store(lines, batch)
-        if archive is not None:
-            # One row per file, so at most files_per_batch.
-            consumed = [row.file_path for row in loader.accounts([batch]).select("file_path").collect()]
-            retire = archive_in(spark, archive)
-            for path in filter(Storage(spark).exists, consumed):
-                retire(path)
-
-    return run_batches(watch_spool(spark, pattern, sensor_id, files_per_batch), checkpoint, pace, ingest)
+    if archive is None:
+        return run_batches(watch_spool(spark, pattern, sensor_id, files_per_batch), checkpoint, pace, loader.store)
+    consumer = SpoolConsumer(spark, loader, archive_in(spark, archive), f"{checkpoint}/journal", sensor_id)
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+    return run_batches(ticks, checkpoint, pace, lambda tick, batch: consumer.consume(pattern, files_per_batch))

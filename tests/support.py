@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from flowloom.operators.scaling import BROADCAST_LIMIT_SETTING
 from flowloom.schemas import FLOW_RECORD, TABLES
-from flowloom.sources.storage import Storage
+from flowloom.sources.storage import Storage, attempt_folder
 
 START = datetime(2024, 3, 10)
 NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -31,6 +31,12 @@ def at(seconds):
     return START + timedelta(seconds=seconds)
 
 
+def with_heartbeats(rows):
+    """The rows, and two much later ones per sensor, which move its clock past all the others."""
+    latest = {row.get("sid"): row for row in rows}.values()
+    return rows + [row | {"ts": at(10**7 + second), "tcp_flags": 0} for row in latest for second in (0, 1)]
+
+
 def flow(flow_id, seconds=0, lasting=1, **changes):
     """An ordinary answered flow that starts ``seconds`` after ``START``."""
     row = {name: "" if kind == "string" else 0 for name, kind in FLOW_RECORD.items()}
@@ -40,6 +46,12 @@ def flow(flow_id, seconds=0, lasting=1, **changes):
     return row | changes
 
 
+def packet(packet_id, seconds, **changes):
+    """An ordinary TCP packet, sent ``seconds`` after ``START``."""
+    row = dict(packet_id=packet_id, sid="north", ts=at(seconds), vlan=0, proto=6, ip_bytes=60, tcp_flags=16)
+    return row | dict(saddr="10.0.0.1", sport=40000, daddr="198.18.0.1", dport=443, payload=None) | changes
+
+
 def payload(flow_id, spayload, dpayload=None, **changes):
     row = {"flow_id": flow_id, "ts": at(flow_id), "proto": 6, "sport": 40000, "dport": 40001}
     return row | {"spayload": spayload, "dpayload": dpayload} | changes
@@ -125,7 +137,7 @@ class Crash(Exception):
 
 @contextmanager
 def crash_when_moving_to(fragment, after=0):
-    """Let the move after the first ``after`` ones whose target holds ``fragment`` fail."""
+    """Let the move after the first ``after`` ones whose target holds ``fragment`` fail, also within a commit."""
     move, seen = Storage.move, itertools.count()
 
     def faulty_move(storage, source, target):
@@ -133,8 +145,14 @@ def crash_when_moving_to(fragment, after=0):
             raise Crash(f"Crash at {target}")
         move(storage, source, target)
 
-    with mock.patch.object(Storage, "move", faulty_move), pytest.raises(Exception, match="Crash at"):
-        yield
+    def commit_file_by_file(storage, folder, attempt):
+        staged = f"{attempt_folder(folder, attempt).removeprefix('file:')}/rows"
+        for name in visible_files(staged):
+            faulty_move(storage, f"{staged}/{name}", f"{folder}/{name}")
+
+    with mock.patch.multiple(Storage, move=faulty_move, commit_attempt=commit_file_by_file):
+        with pytest.raises(Exception, match="Crash at"):
+            yield
 
 
 def write_lines(path, *texts):
@@ -145,3 +163,20 @@ def write_lines(path, *texts):
 def visible_files(folder):
     found = (path.relative_to(folder) for path in Path(folder).rglob("*") if path.is_file())
     return sorted(str(path) for path in found if not any(part.startswith(("_", ".")) for part in path.parts))
+
+
+def all_files(folder):
+    """The size of every file under a folder, hidden ones too."""
+    return {path: path.stat().st_size for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def bytes_moved(spark, work):
+    """The bytes that ``work()`` reads and writes through Hadoop's local file system."""
+    statistics = spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file")
+
+    def total():
+        return statistics.getLong("bytesRead") + statistics.getLong("bytesWritten")
+
+    before = total()
+    work()
+    return total() - before

@@ -3,7 +3,7 @@
 from flowloom.cli import main, named_queries
 from tests.brute_force.packets import meter
 from tests.messages import capture, ethernet_frame, flow_line
-from tests.support import at, data_dir, read_table, visible_files, write_lines, write_table
+from tests.support import data_dir, read_table, visible_files, with_heartbeats, write_lines, write_table
 
 
 def test_from_packets_to_search(spark, tmp_path, capsys):
@@ -12,7 +12,7 @@ def test_from_packets_to_search(spark, tmp_path, capsys):
         return capsys.readouterr().out
 
     packets = read_table(data_dir("sf0.001"), "packets")
-    write_table(tmp_path / "packets/1.parquet", "packets", packets + [packets[0] | {"ts": at(10**7)}])
+    write_table(tmp_path / "packets/1.parquet", "packets", with_heartbeats(packets))
     run("meter @packets @metered --checkpoint @state/meter --once")
     run("export @metered @spool --checkpoint @state/export --once")
     run("watch @spool/*/flow*.json @flows --checkpoint @state/ingest --archive @archive --once")
@@ -26,7 +26,10 @@ def test_from_packets_to_search(spark, tmp_path, capsys):
     assert "nightly" in run("search @flows 2024-03-10 2024-03-11 --where score>0")
 
     (tmp_path / "one.pcap").write_bytes(capture([ethernet_frame("10.0.0.1", "10.0.0.2")]))
-    assert "lab" in run("captures @flows @work @one.pcap --sensor-id lab")
+    assert "lab" in run("captures @flows @work @one.pcap --sensor-id lab --idle 60")
+    write_lines(tmp_path / "list.txt", "# the same capture again", "one.pcap")
+    assert "lab" in run("captures @flows @work --list @list.txt --sensor-id lab --idle 60")
+    assert "|1|" in run("sql @flows", "SELECT count(*) AS n FROM flow WHERE sid = 'lab'").replace(" ", "")
     assert "expired 2 dates" in run("retain @flows @archive --as-of 2024-03-19")
 
 

@@ -1,5 +1,6 @@
 """Ingest stores every good line exactly once, whatever goes wrong."""
 
+import os
 from datetime import date, datetime
 
 import pytest
@@ -143,9 +144,8 @@ def test_a_spool_that_this_run_wrote_can_be_deleted_instead_of_archived(spark, t
     storage = Storage(spark)
     own_spool = storage.new_folder(f"{tmp_path}/spools", "spool")
     export_flows(table(spark, "flows", [flow(1), flow(2, sid="south")]), own_spool)
-    consume_spool(
-        spark, spool_pattern(own_spool), FlowLoader(spark, f"{tmp_path}/flows"), storage.remove, files_per_batch=1
-    )
+    consume_spool(spark, spool_pattern(own_spool), FlowLoader(spark, f"{tmp_path}/flows"), storage, files_per_batch=1)
+    assert len(visible_files(tmp_path / "flows_ledger/_journal")) == 1
     assert visible_files(tmp_path / "spools") == []
     assert read_flow_table(spark, f"{tmp_path}/flows").count() == 2
 
@@ -161,3 +161,34 @@ def test_the_service_resumes_after_a_crash(spark, tmp_path, spool, target):
     serve()
     assert_spool_is_stored_once(spark, tmp_path)
     assert_spool_is_archived(tmp_path)
+
+
+def test_deleting_any_other_spool_is_refused_before_a_row_is_stored(spark, tmp_path, spool):
+    with pytest.raises(PermissionError):
+        consume_spool(spark, spool, FlowLoader(spark, f"{tmp_path}/flows"), Storage(spark))
+    assert not (tmp_path / "flows").exists()
+
+
+def test_the_service_takes_old_files_used_names_and_empty_files(spark, tmp_path, spool):
+    def serve():
+        folders = dict(table=f"{tmp_path}/flows", checkpoint=f"{tmp_path}/checkpoint", archive=f"{tmp_path}/archive")
+        start_ingest(spark, spool, pace=Pace(interval=None), **folders).awaitTermination()
+
+    serve()
+    for name, lines in {"flow.1.json": [flow_line()], "flow.old.json": [flow_line()], "flow.a %+.json": []}.items():
+        write_lines(tmp_path / "spool/north" / name, *lines)
+    os.utime(tmp_path / "spool/north/flow.old.json", (1, 1))
+    serve()
+    assert read_flow_table(spark, f"{tmp_path}/flows").count() == 5
+    assert visible_files(tmp_path / "spool") == ["north/stats.json"] and len(visible_files(tmp_path / "archive")) == 5
+    ledger = spark.read.parquet(f"{tmp_path}/flows_ledger").where("sid = 'north'").select("file_name", "line_count")
+    expected = [("flow.1.json", 1), ("flow.1.json", 4), ("flow.a %+.json", 0), ("flow.old.json", 1)]
+    assert sorted(ledger.collect()) == expected
+
+
+def test_without_an_archive_old_files_are_taken_once(spark, tmp_path, spool):
+    for name in ("flow.old.json", "flow.older.json"):
+        write_lines(tmp_path / "spool/north" / name, flow_line())
+        os.utime(tmp_path / "spool/north" / name, (1, 1))
+        start_ingest(spark, spool, f"{tmp_path}/flows", f"{tmp_path}/checkpoint", pace=Pace(None)).awaitTermination()
+    assert read_flow_table(spark, f"{tmp_path}/flows").count() == 5

@@ -7,21 +7,20 @@ import pytest
 
 from flowloom.operators.upkeep import drop_replays
 from flowloom.plans.export import route_records
-from flowloom.plans.maintenance import (
-    append_by_date,
-    compact_dates,
-    expire_dates,
-    update_device_inventory,
-    update_passive_dns,
-)
+from flowloom.plans.histories import update_device_inventory, update_passive_dns
+from flowloom.plans.maintenance import append_by_date, compact_dates, expire_dates
 from flowloom.queries import records_sql, sightings_sql
 from flowloom.queries.inspection import stored_inspector
-from flowloom.sources.sinks import append_once
+from flowloom.sources.sinks import Batch, append_once
 from flowloom.sources.storage import Storage, archive_in, scratch_scope, shared_folder
 from flowloom.sources.tables import load_table, materialize
 from flowloom.sources.versioned import VersionedTable
+from flowloom.streaming.state import KeyedState
 from tests.support import (
+    all_files,
     assert_same_rows,
+    at,
+    bytes_moved,
     crash_when_moving_to,
     flow,
     rows_of,
@@ -51,6 +50,13 @@ def test_an_empty_batch_leaves_no_file(spark, tmp_path):
     assert visible_files(tmp_path) == []
 
 
+def test_a_series_of_batches_keeps_one_receipt(spark, tmp_path):
+    for number in (0, 1, 1, 2, 0):
+        append_once(spark.range(number, number + 1, numPartitions=1), str(tmp_path), Batch("feed", number))
+    assert sorted(row.id for row in spark.read.parquet(str(tmp_path)).collect()) == [0, 1, 2]
+    assert len(visible_files(tmp_path / "_batches")) == 1 and not all_files(tmp_path / "_temporary")
+
+
 def test_the_archive_keeps_both_files_of_one_name(spark, tmp_path):
     for text in ("first", "second"):
         write_lines(tmp_path / "north/flow.json", text)
@@ -75,13 +81,27 @@ def test_a_versioned_table_rewrites_only_touched_parts_and_applies_a_batch_once(
         return target.upsert(changes, batch, lambda rows: rows.groupBy("day").sum("total").toDF("day", "total"))
 
     writer = open_table()
-    assert add(writer, "first", 1, 2)
-    (untouched,) = (name for name in visible_files(tmp_path) if "part=1" in name)
-    assert all(add(writer, str(number), 2) for number in range(6))
-    assert not add(open_table(), "first", 1, 2)
+    assert add(writer, Batch("first"), 1, 2)
+    untouched = visible_files(tmp_path / "data")
+    assert all(add(writer, Batch("later", number), 2) for number in range(6))
+    assert not add(open_table(), Batch("first"), 1, 2) and not add(open_table(), Batch("later", 3), 2)
     assert dict(open_table().read().collect()) == {1: 1, 2: 7}
-    files = visible_files(tmp_path)
-    assert untouched in files and sum("part=2" in name for name in files) == 4
+    assert set(untouched) <= set(visible_files(tmp_path / "data")) and len(list(tmp_path.glob("data/*"))) == 4
+
+
+def test_keyed_state_follows_updates_and_removals_in_few_layers(spark, tmp_path):
+    state, expected = KeyedState(spark, str(tmp_path), "id bigint, step int", ["id"]), {}
+    for step, (start, end) in enumerate([(0, 30), (0, 4), (2, 6), (4, 8), (6, 10), (0, 9), (5, 12), (20, 35)]):
+        touched = spark.range(start, end, numPartitions=1)
+        fetched = state.fetch(touched)
+        assert dict(fetched.collect()) == {key: expected[key] for key in range(start, end) if key in expected}
+        kept = touched.selectExpr("id", f"{step} AS step").where("(id + step) % 3 > 0")
+        state.update(fetched, kept, Batch("steps", step))
+        for key in range(start, end):
+            expected[key] = step
+            if (key + step) % 3 == 0:
+                del expected[key]
+    assert dict(state.read().collect()) == expected and len(state.current.folders) <= 4
 
 
 @pytest.mark.parametrize("target", ["/part-", "/replaced/"], ids=["publishing", "retiring"])
@@ -127,6 +147,33 @@ def test_daily_merges_resume_and_repeat_nothing(spark, folders, tmp_path, update
     assert visible_files(tmp_path) == files
 
 
+def test_late_rows_of_a_merged_day_are_counted(spark, tmp_path):
+    def answers(name, *days):
+        return [dict(ts=at(86400 * day), rr_name=name, rr_type=1, rr_value="", is_response=True) for day in days]
+
+    def history(rows, **feed):
+        merged = update_passive_dns(table(spark, "dns_sightings", rows), str(tmp_path), **feed)
+        return {row.rr_name: (row.hits, row.days_seen) for row in merged.collect()}
+
+    assert history(answers("a", *range(10))) == {"a": (10, 10)}
+    assert visible_files(tmp_path / "total")
+    assert history(answers("a", 0, 0, 9, 9) + answers("b", 0)) == {"a": (12, 10), "b": (1, 1)}
+    assert history(answers("c", 0)) == {"a": (12, 10), "b": (1, 1), "c": (1, 1)}
+    assert history(answers("a", 0), feed="increment") == {"a": (13, 10), "b": (1, 1), "c": (1, 1)}
+
+
+def test_merging_a_small_day_costs_the_same_after_a_tenfold_history(spark, tmp_path):
+    def merge(folder, day, names):
+        sightings = spark.range(names).selectExpr(
+            f"timestamp_seconds({day * 86400}) AS ts",
+            *["md5(string(id)) AS rr_name", "1 AS rr_type", "'' AS rr_value", "id AS ttl", "true AS is_response"],
+        )
+        return bytes_moved(spark, lambda: update_passive_dns(sightings, f"{tmp_path}/{folder}"))
+
+    assert merge("long", 0, 20_000) > 5 * merge("short", 0, 2_000)
+    assert merge("long", 1, 10) < 1.2 * merge("short", 1, 10)
+
+
 def test_routing_a_batch_again_writes_nothing(spark, folders, tmp_path):
     inputs = [
         load_table(spark, folders["odd"], name) for name in ("flows", "payloads", "dns_sightings", "cert_sightings")

@@ -7,17 +7,31 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowloom.functions.entropy import byte_entropy
+from flowloom.operators.flow_json import flow_documents
 from flowloom.operators.frames import decode_frames
 from flowloom.operators.meter import meter_packets
 from flowloom.operators.sessionize import MeterSettings, assign_flows
-from flowloom.plans.captures import CaptureRun
-from flowloom.queries.metering import packets_to_flow_table
-from flowloom.sources.captures import CaptureFiles, split_captures
+from flowloom.plans.captures import CaptureRun, load_captures
+from flowloom.plans.ingest import FlowLoader
+from flowloom.queries.metering import classify_applications, packets_to_flow_table
+from flowloom.queries.records_sql import tagged
+from flowloom.schemas import ENDPOINT_TAGS
+from flowloom.sources.captures import find_captures, read_frames, split_captures
 from flowloom.sources.tables import load_table, read_flow_table
-from tests import odd_tables
+from tests import odd_tables, support
 from tests.brute_force.packets import meter, read_capture
 from tests.messages import CONVERSATIONS, capture, ethernet_frame
-from tests.support import assert_same_rows, at, data_dir, read_table, rows_of, table
+from tests.support import (
+    assert_same_rows,
+    at,
+    crash_when_moving_to,
+    data_dir,
+    read_table,
+    rows_of,
+    run_sql,
+    table,
+    write_table,
+)
 
 
 @pytest.mark.parametrize("slice_seconds, slice_packets", [(0.001, 10**6), (45, 10**6), (10_000, 10**6), (300, 2)])
@@ -62,16 +76,16 @@ def test_captures_decode_like_byte_by_byte(spark, folders, tables):
     assert_same_rows(packets_in(split_captures(load_table(spark, folders[tables], "capture_files"))), expected)
 
 
-def test_large_captures_are_streamed_and_spread(spark, folders, tmp_path):
+def test_captures_are_streamed_and_large_ones_spread(spark, folders, tmp_path):
     files = [file | {"sid": "a b"} for file in read_table(folders["odd"], "capture_files")]
     (tmp_path / "a b").mkdir()
     for file in files:
         (tmp_path / "a b" / str(file["file_id"])).write_bytes(file["pcap"])
-    found = CaptureFiles(spark, [str(tmp_path)], file_id=F.col("file_name").cast("bigint"))
-    assert len(found.uris) == len(files)
+    found = find_captures(spark, [str(tmp_path)], file_id=F.col("file_name").cast("bigint"))
+    assert found.count() == len(files)
     expected = [packet for file in files for packet in read_capture(file)]
-    for spread_from, stream_from in ((20_000, 25), (25, 20_000)):
-        frames = found.frames(spread_from, stream_from)
+    for spread_from in (20_000, 25):
+        frames = read_frames(found, spread_from)
         assert_same_rows(packets_in(frames), expected)
         assert sorted(row.file_id for row in frames.where("fault IS NOT NULL").collect()) == [2, 4, 5, 6, 7, 11]
 
@@ -88,11 +102,10 @@ def test_a_capture_run_reports_faults_and_can_be_repeated(spark, tmp_path):
     }
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
+    captures = find_captures(spark, [str(tmp_path / name) for name in contents], "north")
     for _ in range(2):
-        run = CaptureRun(
-            spark, [str(tmp_path / name) for name in contents], str(tmp_path / "work"), "north", classify=True
-        )
-        run.load(str(tmp_path / "flows"))
+        load_captures(captures, f"{tmp_path}/work", FlowLoader(spark, f"{tmp_path}/flows"), classify=True)
+    run = CaptureRun(captures, f"{tmp_path}/work", classify=True)
     faults = {"cut off": "cut_off", "empty": "not_pcap", "text": "not_pcap", "radio": "not_ethernet"}
     assert sorted((row.file_name, row.fault) for row in run.faults().collect()) == sorted(faults.items())
     (flow,) = read_flow_table(spark, str(tmp_path / "flows")).collect()
@@ -100,7 +113,38 @@ def test_a_capture_run_reports_faults_and_can_be_repeated(spark, tmp_path):
     assert flow.stime.microsecond == 123_000
 
 
-def test_the_default_chain_stores_every_metered_flow(spark):
+def test_loading_again_with_more_captures_or_other_options(spark, tmp_path):
+    def deliver(number):
+        (tmp_path / f"{number}.pcap").write_bytes(capture([ethernet_frame(f"10.0.0.{number}", "10.0.0.9")]))
+        return find_captures(spark, [f"{tmp_path}/*.pcap"], "north")
+
+    def load(captures, **options):
+        load_captures(captures, f"{tmp_path}/work", FlowLoader(spark, f"{tmp_path}/flows"), **options)
+
+    first = deliver(1)
+    with crash_when_moving_to("flows_ledger/_batches"):
+        load(first)
+    load(deliver(2))
+    stored = read_flow_table(spark, f"{tmp_path}/flows").collect()
+    assert sorted(row.saddr for row in stored) == ["10.0.0.1", "10.0.0.2"]
+    with pytest.raises(ValueError, match="already holds .* classify=False"):
+        load(first, classify=True)
+    assert CaptureRun(first, f"{tmp_path}/work", classify=True).flows().first().applabel == "http.unknown"
+
+
+def test_classifier_names_of_hand_built_flows(spark, tmp_path):
+    cases = {
+        CONVERSATIONS["HTTP"][:3]: ("HTTP", "Plant", "http.plant"),
+        CONVERSATIONS["Modbus"][:3]: ("Modbus", "Unknown", "modbus.unknown"),
+        (17, 9, b"noise"): ("Unknown", "Unknown", ""),
+    }
+    packets = [support.packet(n, n, **dict(zip(("proto", "dport", "payload"), case))) for n, case in enumerate(cases)]
+    write_table(tmp_path / "packets.parquet", "packets", packets)
+    named = classify_applications(spark, str(tmp_path)).orderBy("first_packet_id")
+    assert named.select("l7_protocol", "l7_sub_protocol", "applabel").collect() == list(cases.values())
+
+
+def test_the_default_chain_stores_every_metered_flow_with_its_names_and_tags(spark, tmp_path):
     folder = data_dir("sf0.001")
     expected = list(meter(read_table(folder, "packets")))
     for flow in expected:
@@ -108,6 +152,13 @@ def test_the_default_chain_stores_every_metered_flow(spark):
         flow.update(
             {name: flow[name] - timedelta(microseconds=flow[name].microsecond % 1000) for name in ("stime", "ltime")}
         )
-    stored = rows_of(packets_to_flow_table(spark, folder))
-    assert_same_rows([{name: row[name] for name in expected[0]} for row in stored], expected)
-    assert any(row["applabel"].startswith("tls.") and row["dasn"] for row in stored)
+    stored = packets_to_flow_table(spark, folder)
+    assert_same_rows(stored.select(*expected[0]), expected)
+
+    classified, key = classify_applications(spark, folder).cache(), ["sid", "proto", "saddr", "sport", "daddr", "dport"]
+    assert_same_rows(stored.select(*key, "applabel"), rows_of(classified.select(*key, "applabel")))
+    exported = flow_documents(stored).selectExpr("lower(flows.ndpiL7Protocol)", "lower(flows.ndpiL7SubProtocol)")
+    names = classified.selectExpr("lower(l7_protocol)", "lower(l7_sub_protocol)")
+    assert sorted(exported.collect()) == sorted(names.collect())
+    stored.drop(*ENDPOINT_TAGS).write.parquet(f"{tmp_path}/untagged")
+    assert_same_rows(stored, run_sql(tagged(f"(FROM '{tmp_path}/untagged/*.parquet')"), folder))

@@ -63,6 +63,8 @@ STATEMENTS = {
     sightings.name_flow_destinations: sightings_sql.DESTINATION_NAMES,
     sightings.resolve_cname_chains: sightings_sql.ALIAS_CHAINS,
     sightings.audit_certificates: sightings_sql.SUSPECT_CERTIFICATES,
+    sightings.detect_dns_tunnels: sightings_sql.ZONE_PROFILES,
+    anomalies.measure_feature_drift: anomalies_sql.FEATURE_DRIFT,
     anomalies.flow_features: anomalies_sql.FEATURE_VECTORS,
     anomalies.feature_statistics: anomalies_sql.FEATURE_PROFILES,
     anomalies.score_flows: anomalies_sql.SCORES,

@@ -1,6 +1,7 @@
 """Streams give the batch results, wherever their batches are cut and whenever they are restarted."""
 
-import itertools
+import os
+import random
 import re
 
 import pytest
@@ -10,122 +11,145 @@ from flowloom.operators.caches import CERTIFICATE_CACHE, DNS_CACHE
 from flowloom.operators.fields import one_row_per_value
 from flowloom.plans.export import EXTRACTED_RECORD
 from flowloom.queries import inspection_sql, records_sql, sightings_sql
-from flowloom.queries.inspection import stored_inspector
+from flowloom.queries.inspection import stored_inspector, stored_label_rules
 from flowloom.sources.spool import read_hourly_json, read_spool, spool_pattern
 from flowloom.sources.tables import load_table, read_output
-from flowloom.sources.versioned import VersionedTable
-from flowloom.streaming import caches, monitors
-from flowloom.streaming.meter import LIVE_FLOW, start_meter
+from flowloom.streaming import caches, clock, monitors
+from flowloom.streaming.meter import LIVE_FLOW, open_flows, start_meter
 from flowloom.streaming.runner import Pace
 from flowloom.streaming.scoring import SCORED_FLOW, start_scoring
 from flowloom.streaming.spooling import start_export
+from flowloom.streaming.state import KeyedState
 from tests.brute_force.packets import meter
 from tests.brute_force.scoring import online_scores
+from tests.feeds import Feed
 from tests.support import (
     NO_BROADCASTS,
     assert_same_rows,
     at,
-    crash_when_moving_to,
+    bytes_moved,
+    flow,
+    packet,
     read_table,
     rows_of,
     run_sql,
     visible_files,
-    write_table,
+    with_heartbeats,
 )
 
-MUCH_LATER = at(10**7)
 
+def answers(*seconds, name="a"):
+    return [dict(ts=at(second), rr_name=name, rr_type=1, rr_value="b", is_response=True) for second in seconds]
 
-class Feed:
-    """Hands rows to a job one batch at a time, starting it anew for each."""
 
-    def __init__(self, spark, folder, table, start, **settings):
-        self.output, self.checkpoint = f"{folder}/output", f"{folder}/checkpoint"
-        self._files = (f"{folder}/inbox/{number}.parquet" for number in itertools.count())
-        self._table = table
-        self._start = lambda: start(spark, f"{folder}/inbox", self.output, self.checkpoint, pace=Pace(None), **settings)
-
-    def send(self, rows, crash_at=None):
-        write_table(next(self._files), self._table, reversed(rows))
-        if crash_at:
-            with crash_when_moving_to(crash_at):
-                self._start().awaitTermination()
-        self._start().awaitTermination()
-
-    def send_in_order(self, rows, order, cuts=(0.3, 0.7), crash_at=None):
-        """Send the sorted rows in three batches, of which the second may crash once."""
-        rows = sorted(rows, key=lambda row: [row[name] for name in order])
-        first, second = (int(cut * len(rows)) for cut in cuts)
-        self.send(rows[:first])
-        self.send(rows[first:second], crash_at)
-        self.send(rows[second:])
+def emitted(spark, feed):
+    return sorted(read_output(spark, feed.output, LIVE_FLOW).select("first_packet_id", "spkts", "applabel").collect())
 
 
 def test_live_meter(spark, folders, tmp_path):
     packets = read_table(folders["odd"], "packets")
     feed = Feed(spark, tmp_path, "packets", start_meter)
-    feed.send_in_order(packets + [packets[0] | {"ts": MUCH_LATER}], ["ts", "packet_id"], crash_at="open_flows/versions")
+    feed.send_in_order(with_heartbeats(packets), ["ts", "packet_id"], crash_at="open_flows/versions")
     assert_same_rows(read_output(spark, feed.output, LIVE_FLOW).drop("applabel"), meter(packets, live=True))
-    assert VersionedTable(spark, f"{feed.checkpoint}/open_flows", "period bigint").read().count() == 1
+    assert open_flows(spark, feed.checkpoint).read().count() == len({row["sid"] for row in packets})
 
 
-def test_live_meter_emits_while_running_and_drops_no_late_packet(spark, folders, tmp_path):
-    packet = read_table(folders["odd"], "packets")[0] | dict(proto=6, tcp_flags=16, payload=b"SSH-2.0-x\n")
+def test_live_meter_emits_while_running_and_drops_no_late_packet(spark, tmp_path):
+    def ssh(*place, **changes):
+        return packet(*place, payload=b"SSH-2.0-x\n", **changes)
+
     feed = Feed(spark, tmp_path, "packets", start_meter, classify=True)
+    feed.send([ssh(1, 0, vlan=1), ssh(2, 1000), ssh(3, 1001)])
+    assert emitted(spark, feed) == [(1, 1, "ssh.unknown")]
+    feed.send(with_heartbeats([ssh(4, 1, vlan=1), ssh(5, 999)]))
+    assert emitted(spark, feed) == [(1, 1, "ssh.unknown"), (4, 1, "ssh.unknown"), (5, 3, "ssh.unknown")]
 
-    def emitted():
-        return sorted(
-            (row.first_packet_id, row.spkts, row.applabel)
-            for row in read_output(spark, feed.output, LIVE_FLOW).collect()
-        )
 
-    feed.send([packet | dict(packet_id=1, ts=at(0), vlan=1), packet | dict(packet_id=2, ts=at(1000))])
-    assert emitted() == [(1, 1, "ssh")]
-    late = [packet | dict(packet_id=3, ts=at(1), vlan=1), packet | dict(packet_id=4, ts=at(999))]
-    feed.send(late + [packet | dict(packet_id=5, ts=MUCH_LATER)])
-    assert emitted() == [(1, 1, "ssh"), (3, 1, "ssh"), (4, 2, "ssh")]
+def test_neither_a_sensor_ahead_nor_a_packet_from_the_future_splits_a_flow(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(clock, "SILENT_BATCHES", 1)
+    feed = Feed(spark, tmp_path, "packets", start_meter)
+    ahead = [packet(8, 600, sid="south"), packet(9, 601, sid="south")]
+    feed.send([packet(1, 0), packet(2, 1), packet(7, 86400), *ahead])
+    feed.send(with_heartbeats([packet(3, 10)]))
+    # The sensor that ran ahead has fallen silent, which ends its flow too.
+    assert emitted(spark, feed) == [(1, 3, ""), (7, 1, ""), (8, 2, "")]
+
+
+def test_a_tiny_batch_limit_changes_nothing_when_files_overlap_in_time(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "packets", start_meter, pace=Pace(None, max_bytes=1))
+    feed.deliver([packet(1, 0), packet(2, 2000, vlan=1), packet(3, 2001, vlan=1)])
+    feed.send(with_heartbeats([packet(4, 10)]))
+    assert emitted(spark, feed) == [(1, 2, ""), (2, 2, "")]
+
+
+@pytest.mark.parametrize(
+    "name, start, rows",
+    [
+        ("packets", start_meter, lambda n, noise: packet(n, n % 2, sport=n, payload=noise(2000))),
+        ("dns_sightings", caches.start_dns_cache, lambda n, noise: answers(n % 2, name=noise(100).hex())[0]),
+        ("flows", monitors.start_scan_alerts, lambda n, noise: flow(n, n // 10, dpkts=0, daddr=noise(100).hex())),
+    ],
+    ids=["meter", "dns", "scans"],
+)
+def test_a_small_batch_costs_about_the_same_after_a_tenfold_history(spark, tmp_path, name, start, rows):
+    def cost_after(history):
+        feed, noise = Feed(spark, tmp_path / str(history), name, start), random.Random(0).randbytes
+        feed.send([rows(n, noise) for n in range(history)])
+        return bytes_moved(spark, lambda: feed.send([rows(n, noise) for n in range(50_000, 50_010)]))
+
+    assert cost_after(20_000) < 1.5 * cost_after(2_000)
 
 
 def test_dns_cache(spark, folders, tmp_path):
     sightings = read_table(folders["odd"], "dns_sightings")
     feed = Feed(spark, tmp_path, "dns_sightings", caches.start_dns_cache)
-    feed.send_in_order(sightings + [sightings[-1] | {"ts": MUCH_LATER}], ["ts"], crash_at="open_runs/versions")
+    feed.send_in_order(with_heartbeats(sightings), ["ts"], crash_at="open_runs/versions")
     assert_same_rows(read_hourly_json(spark, feed.output, DNS_CACHE), run_sql(sightings_sql.DNS_RUNS, folders["odd"]))
-    assert VersionedTable(spark, f"{feed.checkpoint}/open_runs", DNS_CACHE).read().count() == 1
-
+    assert KeyedState(spark, f"{feed.checkpoint}/open_runs", DNS_CACHE, ["hour_start"]).read().count() == 1
 
-def test_a_full_dns_run_is_written_before_its_hour_closes(spark, tmp_path):
-    def answers(*seconds):
-        return [dict(ts=at(second), rr_name="a", rr_type=1, rr_value="b", is_response=True) for second in seconds]
 
+def test_dns_runs_are_written_when_full_and_never_numbered_twice(spark, tmp_path):
     def written():
-        return sorted(
-            (row.run_no, row.hits, row.first_seen) for row in read_hourly_json(spark, feed.output, DNS_CACHE).collect()
-        )
+        return sorted(read_hourly_json(spark, feed.output, DNS_CACHE).select("run_no", "hits", "first_seen").collect())
 
     feed = Feed(spark, tmp_path, "dns_sightings", caches.start_dns_cache, max_hits=2)
-    feed.send(answers(1, 2))
+    feed.send(answers(1, 2, 3, 86400))
     assert written() == [(1, 2, at(1))]
-    feed.send(answers(3, 9000))
-    assert written() == [(1, 2, at(1)), (2, 1, at(3))]
+    feed.send(answers(4, 5, 9000) + answers(9001, name="other"))
+    assert written() == [(1, 2, at(1)), (2, 2, at(3)), (3, 1, at(5))]
+    feed.send(answers(6), crash_at="clocks/versions")
+    assert written()[3:] == [(4, 1, at(6))]
 
 
 def test_certificate_cache(spark, folders, tmp_path):
-    sightings = read_table(folders["odd"], "cert_sightings") + [dict(ts=MUCH_LATER, issuer="", serial_no="")]
     feed = Feed(spark, tmp_path, "cert_sightings", caches.start_certificate_cache)
-    feed.send_in_order(sightings, ["ts"], cuts=(0.3, 0.9), crash_at="output/tls.")
+    sightings = read_table(folders["odd"], "cert_sightings")
+    feed.send_in_order(sightings, ["ts"], cuts=(0.3, 0.9))
+    feed.send(with_heartbeats(sightings)[len(sightings) :], crash_at="output/hour=")
     expected = run_sql(sightings_sql.CERTIFICATE_HOURS, folders["odd"])
     assert_same_rows(read_hourly_json(spark, feed.output, CERTIFICATE_CACHE), expected)
-    assert {name.split(".")[1] for name in visible_files(feed.output)} == {
-        f"20240310{hour:02}0000" for hour in (0, 1, 9)
-    }
+    hours = {name.partition("/tls-")[0] for name in visible_files(feed.output)}
+    assert hours == {f"hour=2024-03-10T{hour:02}" for hour in (0, 1, 9)}
+
+
+def test_future_rows_late_rows_and_old_files_lose_no_certificate_hit(spark, tmp_path):
+    def seen(*seconds):
+        return [dict(ts=at(second), issuer="i", serial_no="1") for second in seconds]
+
+    feed = Feed(spark, tmp_path, "cert_sightings", caches.start_certificate_cache)
+    feed.send(seen(1, 2, 86400))
+    feed.send(with_heartbeats(seen(3, 4)))
+    os.utime(feed.deliver(seen(5)), (1, 1))
+    feed.run()
+    records = read_hourly_json(spark, feed.output, CERTIFICATE_CACHE).select("first_seen", "hits")
+    assert sorted(records.collect()) == [(at(1), 4), (at(5), 1), (at(86400), 1)]
 
 
 def test_field_export(spark, folders, tmp_path):
     feed = Feed(
         spark, tmp_path, "payloads", caches.start_field_export, inspector=stored_inspector(spark, folders["odd"])
     )
-    feed.send(read_table(folders["odd"], "payloads"), crash_at="output/dpi.")
+    feed.send(read_table(folders["odd"], "payloads"), crash_at="output/hour=")
     values = one_row_per_value(read_hourly_json(spark, feed.output, EXTRACTED_RECORD)).drop("option_group")
     assert_same_rows(values, run_sql(inspection_sql.EXTRACTED_VALUES, folders["odd"]))
 
@@ -135,7 +159,18 @@ def test_flow_export(spark, folders, tmp_path):
     feed.send_in_order(read_table(folders["odd"], "flows"), ["flow_id"], crash_at="sid=north/flow.")
     lines = read_spool(spark, spool_pattern(feed.output)).select("sid", "json_line")
     assert_same_rows(lines, run_sql(records_sql.DEFAULT_PROFILE_LINES, folders["odd"]))
-    assert all(re.fullmatch(r"sid=.*/flow\.\d{14}\.[\w-]+\.json", name) for name in visible_files(feed.output))
+    assert all(re.fullmatch(r"sid=.*/flow\.\d{14}-[\w.-]+\.json", name) for name in visible_files(feed.output))
+
+
+def test_the_cache_profile_is_exported_with_labels_or_not_at_all(spark, folders, tmp_path):
+    rules = stored_label_rules(spark, folders["odd"])
+    labelling = dict(payloads=f"{folders['odd']}/payloads.parquet", label_rules=rules)
+    feed = Feed(spark, tmp_path, "flows", start_export, profile="cache", **labelling)
+    feed.send_in_order(read_table(folders["odd"], "flows"), ["stime"])
+    lines = read_spool(spark, spool_pattern(feed.output)).select("sid", "json_line")
+    assert_same_rows(lines, run_sql(records_sql.CACHE_PROFILE_LINES, folders["odd"]))
+    with pytest.raises(ValueError, match="needs payloads"):
+        Feed(spark, tmp_path, "flows", start_export, profile="cache").run()
 
 
 @pytest.mark.parametrize("settings", [{}, NO_BROADCASTS], ids=["broadcast", "joined"])
@@ -158,13 +193,13 @@ def test_traffic_totals(spark, folders, tmp_path):
         FROM {flows} GROUP BY sid, proto, window(stime, '1 hour', '15 minutes')""",
         flows=load_table(spark, folders["odd"], "flows"),
     )
-    assert_same_rows(monitors.traffic_table(spark, feed.output).read().drop("day"), rows_of(expected))
+    assert_same_rows(monitors.traffic_table(spark, feed.output).read(), rows_of(expected))
 
 
 def test_scan_alerts(spark, folders, tmp_path):
     feed = Feed(spark, tmp_path, "flows", monitors.start_scan_alerts, min_targets=5)
     feed.send_in_order(read_table(folders["odd"], "flows"), ["flow_id"], crash_at="output/versions")
-    alerts = rows_of(monitors.alert_table(spark, feed.output).read().drop("day"))
+    alerts = rows_of(monitors.alert_table(spark, feed.output).read())
     assert_same_rows(find_scans(unanswered_probes(load_table(spark, folders["odd"], "flows")), min_targets=5), alerts)
     counts = sorted((row["target_count"], row["host_count"], row["port_count"], row["scan_kind"]) for row in alerts)
     assert counts == [(25, 1, 25, "ports"), (25, 5, 5, "hosts")]
