@@ -12,6 +12,9 @@ from flowloom.sources.tables import materialize
 
 WINDOW_SYMBOLS = 2**20
 
+# A text longer than this share of a sample's bytes is not drawn, since it would crowd out the others.
+LARGEST_EXAMPLE_SHARE = 0.1
+
 # 2^32 divided by the golden ratio, the multiplier of Fibonacci hashing.
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
@@ -47,10 +50,11 @@ def bounded_sample(examples: DataFrame, max_rows: int, max_bytes: int) -> DataFr
     """
     labels = Lookup.of(examples.where("label IS NOT NULL").groupBy("label").agg(F.count("*").alias("label_rows")))
     share = max_rows / max(labels.rows.count(), 1)
+    longest = int(max_bytes * LARGEST_EXAMPLE_SHARE)
     chance = F.xxhash64("text") / 2.0**64 + 0.5
     drawn = materialize(
         labels.join_to(examples, ["label"])
-        .where((chance <= share / F.col("label_rows")) & F.octet_length("text").between(1, max_bytes))
+        .where((chance <= share / F.col("label_rows")) & F.octet_length("text").between(1, longest))
         .select(F.xxhash64("text", "label").alias("draw"), "text", "label")
         .dropDuplicates(["draw"])
     )

@@ -39,10 +39,9 @@ _EPSILON = 1e-9
 def repeating_weights(docs: DataFrame, cycle: Sequence[float], source: str = "source") -> DataFrame:
     """Rows (source, weight) that give the weights of ``cycle`` in turn to the sources by code point, null last."""
     ordered = docs.select(F.col(source).alias("source")).distinct().orderBy(F.asc_nulls_last("source"))
-    # The id's low 33 bits count a partition's rows, which numbers any amount of sources without one task sorting them.
-    placed = materialize(
-        ordered.select("*", F.spark_partition_id().alias("part"), (F.monotonically_increasing_id() % 2**33).alias("row"))
-    )
+    # The id's low 33 bits count a partition's rows, so any number of sources is numbered without one task sorting them.
+    places = {"part": F.spark_partition_id(), "row": F.monotonically_increasing_id() % 2**33}
+    placed = materialize(ordered.withColumns(places))
     sizes = dict(placed.groupBy("part").count().collect())
     offsets = itertools.accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=0)
     turn = (F.lit(list(offsets))[F.col("part")] + F.col("row")) % len(cycle)
@@ -183,7 +182,8 @@ def plan_mix(
     units = _draw_units(docs, weights, budget_share, max_repeats, _unit_columns(doc_id, text, source, seed), text)
     rows = units.withColumn("repeat", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)))
     shared = rows.withColumn("copies", F.expr("(copies + repeat) DIV rows"))
-    return shared.selectExpr("document.*", "stratum.*", "size", "source_size", "target", "copies", "copies * size AS taken")
+    plan = shared.select("document.*", "stratum.*", "size", "source_size", "target", "copies")
+    return plan.withColumn("taken", F.col("copies") * F.col("size"))
 
 
 def mix_sources(

@@ -96,7 +96,13 @@ class NeighbourIndex:
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, k: int, tables: int = 8, seed: int = 0, vec_id: str = "vec_id", vector: str = "embedding"
+        cls,
+        vectors: DataFrame,
+        k: int,
+        tables: int = 8,
+        seed: int = 0,
+        vec_id: str = "vec_id",
+        vector: str = "embedding",
     ) -> NeighbourIndex:
         """Index all vectors; no column but the two named ones is read.
 
@@ -129,8 +135,10 @@ class NeighbourIndex:
         ``max_tuning_queries`` of the queries. A query that finds fewer than ``k`` vectors probes
         further, until it has them or has seen the whole index.
         """
-        waiting, answers = _usable(queries, vec_id, vector).distinct(), []
-        probes = self.probes_for(waiting.orderBy(F.xxhash64("vec_id", "vector")).limit(max_tuning_queries), recall)
+        waiting, count = materialize_and_measure(_usable(queries, vec_id, vector).distinct(), F.count("*"))
+        draw = F.xxhash64("vec_id", "vector")
+        drawn = waiting.where(F.pmod(draw, F.lit(max(count // max_tuning_queries, 1))) == 0)
+        probes, answers = self.probes_for(drawn.orderBy(draw).limit(max_tuning_queries), recall), []
         while True:
             found = materialize(_ranked(self._rerank_buckets(waiting, probes), self.k))
             complete = found.where(F.col("rank") == min(self.k, self.size)).select("query_id")
@@ -164,7 +172,8 @@ class NeighbourIndex:
     def _rerank_buckets(self, queries: DataFrame, probes: int) -> DataFrame:
         """The best pairs of every tile: a share of a bucket's vectors against a share of the queries that probe it."""
         asking = materialize(queries.withColumn("buckets", _buckets(self.hashing, probes)))
-        members, visitors = (side.selectExpr("vec_id", "vector", "explode(buckets) AS bucket") for side in (self.rows, asking))
+        per_bucket = ["vec_id", "vector", F.explode("buckets").alias("bucket")]
+        members, visitors = self.rows.select(per_bucket), asking.select(per_bucket)
         tiling = Lookup.of(
             members.groupBy("bucket")
             .agg(F.ceil(F.count("*") / TILE_VECTORS).alias("columns"))

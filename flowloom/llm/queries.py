@@ -1,4 +1,4 @@
-"""Ready-made queries over a corpus folder: each takes ``(spark, data_dir)`` and applies one operator to a whole table."""
+"""Ready-made queries over a corpus folder. Each takes ``(spark, data_dir)`` and runs one operator on a whole table."""
 
 from __future__ import annotations
 

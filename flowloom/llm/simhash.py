@@ -42,7 +42,7 @@ def _fingerprint(data: bytes, size: int) -> int:
 
 
 def _stored_fingerprints(docs: DataFrame, doc_id: str, text: str, shingle_words: int) -> DataFrame:
-    return materialize(docs.select(F.col(doc_id).alias("doc_id"), fingerprint(text, shingle_words).alias("fingerprint")))
+    return materialize(docs.select(doc_id, fingerprint(text, shingle_words)).toDF("doc_id", "fingerprint"))
 
 
 def _groups(prints: DataFrame, max_distance: int) -> Lookup:
@@ -50,7 +50,8 @@ def _groups(prints: DataFrame, max_distance: int) -> Lookup:
 
     Equal fingerprints are merged first, so a text with millions of copies is one point in the search.
     """
-    points = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("rows")))
+    copies = prints.groupBy("fingerprint")
+    points = materialize(copies.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("rows")))
     stars = rewire_to_stars(spanning_links(points.select("fingerprint"), max_distance))
     roots = stars.selectExpr("explode(array(high, low)) AS fingerprint", "low AS root").distinct()
     members = materialize(
@@ -89,7 +90,8 @@ def drop_near_duplicates(
     leads = F.expr("root IS NULL OR doc_id <=> component_id")
     key = F.struct("doc_id").alias("key")
     by_id = groups.join_to(prints, ["fingerprint"], "left").groupBy(key)
-    exceptions = Lookup.of(by_id.agg(F.count("*").alias("rows"), F.max(leads).alias("leads")).where("rows > 1 OR NOT leads"))
+    verdicts = by_id.agg(F.count("*").alias("rows"), F.max(leads).alias("leads"))
+    exceptions = Lookup.of(verdicts.where("rows > 1 OR NOT leads"))
 
     packed = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("doc_id")).select("*", key)
     kept = exceptions.join_to(packed, ["key"], "left_anti").select("row.*")
@@ -99,7 +101,7 @@ def drop_near_duplicates(
 
     # An id that several rows share does not tell which of them leads, so these are fingerprinted again.
     doubtful = shared_ids.join_to(packed, ["key"], "left_semi")
-    refingered = doubtful.withColumn("fingerprint", fingerprint(F.col("row")[text], shingle_words))
-    leaders = groups.join_to(refingered, ["fingerprint"], "left").where(leads)
+    reprinted = doubtful.withColumn("fingerprint", fingerprint(F.col("row")[text], shingle_words))
+    leaders = groups.join_to(reprinted, ["fingerprint"], "left").where(leads)
     rooted = leaders.withColumn("root", F.coalesce("root", "fingerprint"))
     return kept.union(top_per_group(rooted, ["root"], [F.col("row")[text]], 1).select("row.*"))

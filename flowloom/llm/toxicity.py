@@ -182,7 +182,7 @@ def _telling_terms(examples: DataFrame, most: int) -> list[str]:
     if not all_toxic or not all_clean:
         return []
 
-    stems = [F.when(F.length("term") >= size, F.concat(F.left("term", F.lit(size)), F.lit("*"))) for size in STEM_LENGTHS]
+    stems = [F.expr(f"IF(length(term) >= {size}, left(term, {size}) || '*', NULL)") for size in STEM_LENGTHS]
     terms = words.withColumn("term", F.explode(F.array("term", *stems))).dropna().groupBy("term").agg(*sums)
     ratio = (F.col("toxic") / all_toxic) / ((F.col("clean") + 0.25) / all_clean)
     telling = terms.where((F.col("toxic") >= MIN_TOXIC_SIGHTINGS) & (ratio >= MIN_RATE_RATIO))
@@ -214,7 +214,8 @@ def _fit_weights(
     for _ in range(sweeps):
         for index, rows, values, lowest in columns:
             chances = sigmoid(logits[rows])
-            slope = values @ (chances - labels[rows]) + l2 * (weights[index] - priors[index]) + l1 * (priors[index] == 0)
+            penalty = l2 * (weights[index] - priors[index]) + l1 * (priors[index] == 0)
+            slope = values @ (chances - labels[rows]) + penalty
             step = slope / (values**2 @ (chances * (1 - chances)) + l2)
             moved = max(weights[index] - min(max(step, -0.5), 0.5), lowest)
             logits[rows] += (moved - weights[index]) * values

@@ -10,15 +10,12 @@ import functools
 import gzip
 import io
 import itertools
-import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -26,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from flowloom.llm.warc_format import RECORD_END, REVISIT, read_record_chunks, record_head
 from flowloom.operators.scaling import Lookup
-from flowloom.sources.storage import Storage, escape_glob
+from flowloom.sources.storage import Storage, arrow_location, escape_glob
 from flowloom.sources.tables import materialize
 
 CHUNK_BYTES = 64 * 2**10
@@ -43,11 +40,6 @@ CHUNK_SCHEMA = """
 _ARCHIVES = "name string, records long, bytes long"
 
 
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    """The PyArrow file system and path for a qualified Hadoop path."""
-    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", quote(path, ":/@")))
-
-
 def write_archives(
     pages: DataFrame,
     folder: str,
@@ -114,7 +106,7 @@ def _as_chunks(records: DataFrame, chunk_bytes: int) -> DataFrame:
 def _write_drafts(
     batches: Iterator[pa.RecordBatch], folder: str, date: str, archive_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    system, path = _locate(folder)
+    system, path = arrow_location(folder)
     chunks = (
         chunk for batch in batches for start in range(0, len(batch), 64) for chunk in batch.slice(start, 64).to_pylist()
     )
@@ -138,7 +130,7 @@ def _write_drafts(
 
 def _publish(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     """Give the drafts of the successful attempts their final names; repeating this does no harm."""
-    system, path = _locate(folder)
+    system, path = arrow_location(folder)
     for batch in batches:
         for name in batch["name"].to_pylist():
             try:
@@ -172,7 +164,7 @@ def read_chunks(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES
 
 def _archive_chunks(archives: Iterable[str], chunk_bytes: int) -> Iterator[dict]:
     for archive in archives:
-        system, path = _locate(archive)
+        system, path = arrow_location(archive)
         with io.BufferedReader(system.open_input_stream(path, compression=None), 2**20) as raw:
             stream = gzip.GzipFile(fileobj=raw, mode="rb") if path.endswith(".gz") else raw
             try:
@@ -198,7 +190,9 @@ def list_records(chunks: DataFrame) -> DataFrame:
     )
     is_revisit = F.col("record_type").eqNullSafe(REVISIT)
     stored, revisits = records.where(~is_revisit), records.where(is_revisit).drop("payload_bytes", "payload_digest")
-    offers = stored.selectExpr("record_id AS refers_to_record", "page_id AS refers_to", "payload_bytes", "payload_digest")
+    offers = stored.selectExpr(
+        "record_id AS refers_to_record", "page_id AS refers_to", "payload_bytes", "payload_digest"
+    )
     wanted = revisits.select("refers_to_record").distinct()
     originals = Lookup.of(offers.dropDuplicates(["refers_to_record"]).join(wanted, "refers_to_record"))
     return stored.unionByName(originals.join_to(revisits, ["refers_to_record"], "left"), allowMissingColumns=True)
