@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +21,10 @@ from flowloom.functions.addresses import (
 )
 from flowloom.functions.arrays import count_up_to, first_where
 from flowloom.operators.scaling import Lookup, evaluate_once
+from flowloom.sources.storage import Storage, escape_glob
 
+# A session setting: the folder in which indexes are kept for later jobs.
+INDEX_FOLDER_SETTING = "spark.flowloom.prefixIndexDir"
 NETWORKS_PER_PAGE = 8
 MAX_PAGES = 65_536
 IPV4_SPACE = 2**32
@@ -83,6 +88,9 @@ class PrefixIndex:
     so every list is short, and even ``::/0`` is repeated only once per page. An address finds its
     page by binary search, joins it, and takes the first network that holds it. Rows are neither
     multiplied nor aggregated, so this works on streams too.
+
+    If the session names an index folder, the index is saved there under a checksum of its networks
+    and attributes, and every later job on the same content reads it instead of building it.
     """
 
     def __init__(self, tables: Mapping[str, DataFrame], attributes: Mapping[str, list[Column | str]]):
@@ -92,6 +100,27 @@ class PrefixIndex:
             lambda left, right: left.unionByName(right, allowMissingColumns=True),
             [table.select("network", F.struct(*attributes[name]).alias(name)) for name, table in tables.items()],
         )
+        if folder := networks.sparkSession.conf.get(INDEX_FOLDER_SETTING, None):
+            self._load_or_build(networks, folder)
+        else:
+            self._build(networks)
+
+    def _load_or_build(self, networks: DataFrame, folder: str) -> None:
+        storage = Storage(networks.sparkSession)
+        count, checksum = networks.select(F.count("*"), F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))).first()
+        note = f"{folder}/{'-'.join(self.names)}_{count}_{checksum}.json"
+        if storage.exists(note):
+            self._cuts, pages, size = json.loads(storage.read_text(note))
+            self._pages = Lookup(networks.sparkSession.read.parquet(escape_glob(pages)), size)
+            return
+        self._build(networks)
+        pages = storage.new_folder(folder, "pages")
+        self._pages.rows.write.parquet(pages)
+        # Another job may have saved the same index meanwhile.
+        with suppress(FileExistsError):
+            storage.write_text(note, json.dumps([self._cuts, pages, self._pages.size]))
+
+    def _build(self, networks: DataFrame) -> None:
         self._cuts = self._choose_cuts(networks)
         version = F.col("ip_version")
         spans = prefix_ranges(networks.hint("rebalance", "network")).withColumns(

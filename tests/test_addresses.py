@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from flowloom.functions.addresses import ip_key, ipv6_text
 from flowloom.operators.enrich import EndpointTagger
+from flowloom.operators.prefixes import INDEX_FOLDER_SETTING
 from flowloom.plans.maintenance import publish_prefix_ranges
 from flowloom.sources.networks import read_asn_csv, read_country_csv
 from tests.brute_force.wire import address_text
@@ -111,6 +112,14 @@ def test_longest_match_among_deeply_nested_networks(spark):
         assert found[str(host)][0] == max((network.prefixlen + 1 for network in networks if host in network), default=0)
 
 
+def test_a_saved_index_is_reused_until_its_table_changes(spark, configure, tmp_path):
+    configure({INDEX_FOLDER_SETTING: str(tmp_path)})
+    for asn, indexes in ((1, 1), (1, 1), (2, 2)):
+        tagger = EndpointTagger(table(spark, "asn_prefixes", [dict(network="198.18.0.0/15", asn=asn)]))
+        assert tags(spark, tagger, ["198.19.0.1"]) == {"198.19.0.1": (asn, "", "")}
+        assert len(list(tmp_path.glob("pages-*"))) == indexes
+
+
 def test_a_network_in_two_spellings_is_refused(spark, tmp_path):
     prefixes = table(spark, "country_prefixes", [dict(network="2001:db8::/32"), dict(network="2001:0DB8::/32")])
     with pytest.raises(ValueError, match="more than once"):
