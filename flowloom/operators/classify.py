@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from flowloom.functions.binary import cut, latin1, split_frames, uint
 from flowloom.functions.patterns import sql_text
 from flowloom.operators.flow_json import UNKNOWN, application_label
-from flowloom.operators.labels import IS_TESTED, label_payloads
+from flowloom.operators.labels import IS_TESTED, label_payloads, matches_either_side, with_side_texts, with_verdict
 from flowloom.operators.protocols.dns import DNS_LABEL
 from flowloom.operators.protocols.text import HTTP
 from flowloom.operators.protocols.tls import TLS_LABEL, client_hello, server_name
-from flowloom.operators.scaling import evaluate_once
+from flowloom.operators.scaling import Lookup, evaluate_once
 from flowloom.sources.builtin_rules import builtin_label_rules
-from flowloom.sources.rules import LabelRule, load_label_rules
+from flowloom.sources.rules import AppSignature, LabelRule, load_label_rules
 
 # IP protocols that name the application themselves.
 IP_PROTOCOLS = {
@@ -70,7 +70,7 @@ def classify_flows(
     named = evaluate_once(
         label_payloads(payloads, rules),
         l7_protocol=F.coalesce(*guesses.values(), F.lit(UNKNOWN)),
-        host_name=_host_name(),
+        host_name=_host_name(F.col("app_label"), TLS_LABEL, HTTP.app_label, DNS_LABEL),
         evidence=F.coalesce(*[F.when(guess.isNotNull(), source) for source, guess in guesses.items()], F.lit("none")),
     )
     longest_first = sorted(services, key=len, reverse=True)
@@ -78,12 +78,41 @@ def classify_flows(
         (f"endswith('.' || host_name, {sql_text('.' + domain)})", services[domain]) for domain in longest_first
     )
     service = F.coalesce(listed, F.initcap(F.nullif(F.regexp_extract("host_name", _SITE_LABEL, 1), F.lit(""))))
-    applabel = application_label(F.col("l7_protocol"), F.col("l7_sub_protocol")).alias("applabel")
     return named.withColumn("l7_sub_protocol", F.coalesce(service, F.lit(UNKNOWN))).select(
-        *payloads.columns, "l7_protocol", "l7_sub_protocol", "host_name", "evidence", applabel
+        *payloads.columns, "l7_protocol", "l7_sub_protocol", "host_name", "evidence", _applabel()
     )
 
 
+def classify_by_tables(payloads: DataFrame, signatures: Sequence[AppSignature], services: DataFrame) -> DataFrame:
+    """Add ``l7_protocol``, ``l7_sub_protocol``, ``host_name`` and ``applabel`` from a site's own two tables.
+
+    The protocol is that of the first signature whose IP protocol, port on either side and pattern on
+    either side all fit. The sub-protocol is the ``service_name`` of the longest ``domain`` that the
+    host name of a ``TLS``, ``HTTP`` or ``DNS`` flow is or lies below. That takes one equi-join for each
+    number of labels that domains have, so the table may be of any size.
+    """
+
+    def fits(signature: AppSignature) -> str:
+        ports = f"array({', '.join(f'{port}L' for port in sorted(signature.ports or ()))})"
+        conditions = [
+            (signature.proto, f"proto = {signature.proto}"),
+            (signature.ports, f"arrays_overlap(array(sport, dport), {ports})"),
+            (signature.pattern, matches_either_side(signature.pattern or "")),
+        ]
+        return " AND ".join(condition for given, condition in conditions if given is not None) or "true"
+
+    judged = with_verdict(with_side_texts(payloads), ((fits(one), index) for index, one in enumerate(signatures)))
+    names = F.lit([*(signature.app_name for signature in signatures), UNKNOWN])
+    protocol = names[F.coalesce("verdict", F.lit(len(signatures)))]
+    named = evaluate_once(judged, l7_protocol=protocol, host_name=_host_name(protocol, "TLS", "HTTP", "DNS"))
+    named, domains = named.withColumn("l7_sub_protocol", F.lit(UNKNOWN)), Lookup.of(services)
+    for (labels,) in sorted(domains.rows.select(F.size(F.split("domain", r"\."))).distinct().collect()):
+        ending = named.withColumn("domain", F.substring_index("host_name", ".", -labels))
+        joined = domains.join_to(ending, ["domain"], "left")
+        named = joined.withColumn("l7_sub_protocol", F.coalesce("service_name", "l7_sub_protocol")).drop("service_name")
+    return named.select(*payloads.columns, "l7_protocol", "l7_sub_protocol", "host_name", _applabel())
+
+
 def with_applabel(metered: DataFrame, classify: bool) -> DataFrame:
     """Give metered flows their ``applabel``: the classifier's, or an empty one when it is switched off."""
     return classify_flows(metered) if classify else metered.withColumn("applabel", F.lit(""))
@@ -102,13 +131,18 @@ def _port_owner(rules: Sequence[LabelRule], port: str) -> Column:
     return _first_of((owns(rule), rule.rule_name) for rule in rules if not rule.is_signature)
 
 
-def _host_name() -> Column:
-    request, label = F.col("spayload"), F.col("app_label")
+def _applabel() -> Column:
+    return application_label(F.col("l7_protocol"), F.col("l7_sub_protocol")).alias("applabel")
+
+
+def _host_name(label: Column, tls: object, http: object, dns: object) -> Column:
+    """The host that a flow asks for, if its label is the value that stands for one of these three protocols."""
+    request = F.col("spayload")
     question = cut(request, 12, 255)
     labels = split_frames(question, 2, lambda left: F.when(uint(left, 0) < 64, uint(left, 0) + 1))["frames"]
     name = (
-        F.when(label == TLS_LABEL, server_name(client_hello(request)))
-        .when(label == HTTP.app_label, F.regexp_extract(latin1(request), r"(?i)\nHost:[ \t]*([\w.-]+)[:\s]", 1))
-        .when(label == DNS_LABEL, F.array_join(F.transform(labels, lambda part: latin1(cut(part, 1))), "."))
+        F.when(label == tls, server_name(client_hello(request)))
+        .when(label == http, F.regexp_extract(latin1(request), r"(?i)\nHost:[ \t]*([\w.-]+)[:\s]", 1))
+        .when(label == dns, F.array_join(F.transform(labels, lambda part: latin1(cut(part, 1))), "."))
     )
     return F.lower(F.regexp_substr(name, F.lit("(?s).*[^.]")))

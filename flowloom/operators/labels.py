@@ -29,13 +29,18 @@ def with_side_texts(payloads: DataFrame) -> DataFrame:
     return evaluate_once(payloads, **dict(zip(SIDE_TEXTS, texts)))
 
 
-def _matches_side(rule: LabelRule, text: str) -> str:
-    return f"({text} != '' AND {text} RLIKE {sql_text(rule.pattern)})"
+def _matches_side(pattern: str, text: str) -> str:
+    return f"({text} != '' AND {text} RLIKE {sql_text(pattern)})"
+
+
+def matches_either_side(pattern: str) -> str:
+    """The SQL condition that a pattern occurs in one of the :data:`SIDE_TEXTS`."""
+    return f"({' OR '.join(_matches_side(pattern, text) for text in SIDE_TEXTS)})"
 
 
 def _matches(rule: LabelRule) -> str:
-    found = " OR ".join(_matches_side(rule, text) for text in SIDE_TEXTS)
-    return f"(proto = {rule.proto} AND ({found}))" if rule.proto and not rule.is_signature else f"({found})"
+    found = matches_either_side(rule.pattern)
+    return f"(proto = {rule.proto} AND {found})" if rule.proto and not rule.is_signature else found
 
 
 def _attempts(rules: Sequence[LabelRule]) -> Iterator[tuple[str, int]]:
@@ -49,19 +54,19 @@ def _attempts(rules: Sequence[LabelRule]) -> Iterator[tuple[str, int]]:
             yield owns_port + _matches(rule), len(STAGES) * index + STAGES.index(stage)
 
 
-def _with_verdict(texts: DataFrame, rules: Sequence[LabelRule]) -> DataFrame:
-    """Add the ``verdict`` of the first attempt that succeeds; no pattern runs after it.
+def with_verdict(texts: DataFrame, attempts: Iterable[tuple[str, int]], only_if: str = "true") -> DataFrame:
+    """Add the ``verdict`` of the first SQL condition that holds, or null; no pattern runs after it.
 
-    The attempts are made in ordered chunks, so that no expression outgrows what Spark can compile.
+    The attempts are made in ordered chunks, so that no single expression grows with the rule table.
     """
     cases = [
         f"CASE {' '.join(f'WHEN {condition} THEN {verdict}' for condition, verdict in chunk)} END"
-        for chunk in itertools.batched(_attempts(rules), ATTEMPTS_PER_CHUNK)
+        for chunk in itertools.batched(attempts, ATTEMPTS_PER_CHUNK)
     ]
     texts = texts.withColumn("verdict", F.expr("int(NULL)"))
     for case in cases:
         undecided = texts.withColumnRenamed("verdict", "earlier")
-        texts = evaluate_once(undecided, verdict=F.expr(f"IF(earlier IS NULL AND {IS_TESTED}, {case}, earlier)"))
+        texts = evaluate_once(undecided, verdict=F.expr(f"IF(earlier IS NULL AND {only_if}, {case}, earlier)"))
         texts = texts.drop("earlier")
     return texts
 
@@ -84,7 +89,7 @@ def label_payloads(payloads: DataFrame, rules: Sequence[LabelRule], only: Sequen
     def of_winner(values: Iterable[object], kind: str) -> str:
         return f"get(CAST(array({', '.join(map(str, values))}) AS array<{kind}>), int(verdict DIV {len(STAGES)}))"
 
-    labelled = _with_verdict(texts, rules).withColumns(
+    labelled = with_verdict(texts, _attempts(rules), IS_TESTED).withColumns(
         {
             "app_label": F.expr(f"coalesce({of_winner((rule.app_label for rule in rules), 'int')}, 0)"),
             "rule_no": F.expr(of_winner((rule.rule_no for rule in rules), "bigint")),
@@ -99,7 +104,7 @@ def label_payloads(payloads: DataFrame, rules: Sequence[LabelRule], only: Sequen
 def signature_hits(payloads: DataFrame, rules: Sequence[LabelRule]) -> DataFrame:
     """One row per flow, signature and direction with a match; ``decides`` marks the one that labels the flow."""
     attempts = ", ".join(
-        f"IF({_matches_side(rule, text)}, struct({rule.rule_no}L, {direction}, {rule.app_label}, "
+        f"IF({_matches_side(rule.pattern, text)}, struct({rule.rule_no}L, {direction}, {rule.app_label}, "
         f"regexp_instr({text}, {sql_text(rule.pattern)}) - 1, regexp_count({text}, {sql_text(rule.pattern)})), NULL)"
         for rule in rules
         if rule.is_signature

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowloom.functions.entropy import byte_entropy
 from flowloom.operators import audits
+from flowloom.operators.classify import classify_by_tables
 from flowloom.operators.fields import ExportLimits, Inspector, one_row_per_value
 from flowloom.operators.labels import label_payloads, signature_hits
 from flowloom.operators.protocols import text
-from flowloom.sources.rules import LabelRule, load_field_rules, load_label_rules
+from flowloom.sources.rules import LabelRule, load_app_signatures, load_field_rules, load_label_rules
 from flowloom.sources.tables import load_table
 
 
@@ -122,3 +123,10 @@ def cleartext_logins(spark: SparkSession, data_dir: str) -> DataFrame:
 def services_off_port(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applications that run on ports that are not their own."""
     return audits.off_port_services(_payloads(spark, data_dir), stored_label_rules(spark, data_dir))
+
+
+def classify_by_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payload's application protocol and service, by the stored signatures and service domains."""
+    signatures = load_app_signatures(load_table(spark, data_dir, "app_signatures"))
+    named = classify_by_tables(_payloads(spark, data_dir), signatures, load_table(spark, data_dir, "service_domains"))
+    return named.select("flow_id", "l7_protocol", "l7_sub_protocol", "host_name", "applabel")

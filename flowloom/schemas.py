@@ -118,4 +118,6 @@ TABLES = {
         "is_active boolean, option_group string"
     ),
     "anomaly_models": ddl(ANOMALY_MODEL),
+    "app_signatures": "signature_no bigint, app_name string, proto int, ports array<int>, regex string",
+    "service_domains": "domain string, service_name string",
 }

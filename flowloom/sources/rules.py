@@ -41,6 +41,29 @@ class FieldRule:
     option_group: str | None
 
 
+@dataclass(frozen=True)
+class AppSignature:
+    """Names the application of the flows that meet all its conditions; one that is None is not set."""
+
+    app_name: str
+    proto: int | None
+    ports: frozenset[int] | None
+    pattern: str | None
+
+
+def load_app_signatures(table: DataFrame) -> list[AppSignature]:
+    """The application signatures in order."""
+    return [
+        AppSignature(
+            app_name=row.app_name,
+            proto=row.proto,
+            ports=None if row.ports is None else frozenset(row.ports) - {None},
+            pattern=None if row.regex is None else _compile(table.sparkSession, row.signature_no, row.regex)[0],
+        )
+        for row in sorted(table.collect(), key=lambda row: row.signature_no)
+    ]
+
+
 def load_label_rules(table: DataFrame) -> list[LabelRule]:
     """The active signature and regex rules in order. A rule's label counts as one of its ports."""
     active = table.where("rule_kind IN ('signature', 'regex') AND is_active IS NOT false")

@@ -313,4 +313,16 @@ def odd_tables(spark):
         "country_prefixes": COUNTRY_PREFIXES,
         "label_rules": rows_of(builtin_label_rules(spark)) + own_labels,
         "field_rules": rows_of(builtin_field_rules(spark)) + own_fields,
+        "app_signatures": [
+            dict(signature_no=4, app_name="Anything", proto=17),
+            dict(signature_no=3, app_name="DNS", ports=[53, None]),
+            dict(signature_no=2, app_name="HTTP", regex=r"HTTP/1\.[01]"),
+            dict(signature_no=1, app_name="TLS", proto=6, ports=[443], regex=r"\A\x16\x03"),
+            dict(signature_no=0, app_name="Nothing", ports=[]),
+        ],
+        "service_domains": [
+            dict(domain="example", service_name="Öl Co."),
+            dict(domain="plant.example", service_name="Plant"),
+            dict(domain="lc.example", service_name="Mid-label"),
+        ],
     }

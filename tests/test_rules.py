@@ -17,7 +17,7 @@ from flowloom.sources.rules import load_field_rules, load_label_rules
 from flowloom.sources.tables import load_table
 from tests import messages
 from tests.messages import CONVERSATIONS
-from tests.support import payload, table
+from tests.support import payload, read_table, table
 
 
 def label_rules(spark, *rules):
@@ -141,6 +141,33 @@ def test_classifier_names_protocols_and_services(spark):
     assert [(row.l7_protocol, row.evidence, row.applabel) for row in named] == [case[1:] for case in cases]
 
 
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+def test_signatures_and_service_domains_against_trying_every_row(spark, folders, tables):
+    flows, signatures, domains = (
+        read_table(folders[tables], name) for name in ("payloads", "app_signatures", "service_domains")
+    )
+
+    def fits(signature, flow):
+        proto, ports, regex = (signature[name] for name in ("proto", "ports", "regex"))
+        sides = filter(None, [flow["spayload"], flow["dpayload"]])
+        return (
+            proto in (None, flow["proto"])
+            and (ports is None or {flow["sport"], flow["dport"]} & set(ports))
+            and (regex is None or any(re.search(regex.encode("latin-1"), side) for side in sides))
+        )
+
+    named = {row.flow_id: row for row in inspection.classify_by_signatures(spark, folders[tables]).collect()}
+    assert len(named) == len(flows)
+    assert any(row.l7_sub_protocol != "Unknown" for row in named.values()) or tables == "empty"
+    for flow in flows:
+        row = named[flow["flow_id"]]
+        protocols = sorted((one["signature_no"], one["app_name"]) for one in signatures if fits(one, flow))
+        above = [one for one in domains if f".{row.host_name}".endswith("." + one["domain"])] if row.host_name else []
+        services = sorted((-len(one["domain"]), one["service_name"]) for one in above)
+        expected = [found[0][1] if found else "Unknown" for found in (protocols, services)]
+        assert [row.l7_protocol, row.l7_sub_protocol] == expected
+
+
 def test_builtin_rules_agree_with_the_sample_rules(spark, folders):
     payloads = load_table(spark, folders["sample"], "payloads")
     builtin = dict(
