@@ -47,11 +47,12 @@ class Versions:
         """Whether the batch has been applied."""
         return batch.number <= self.current.batches.get(batch.series, -1)
 
-    def _write(self, rows: DataFrame, measure: Column) -> tuple[str, Any]:
+    def _write(self, rows: DataFrame, measure: Column, **options: int) -> tuple[str, Any]:
         """Write rows to a new folder, which their column ``folder`` names; return that name and one aggregate."""
         path, observation = self._storage.new_folder(f"{self._root}/data", "rows"), Observation()
         name = path.rpartition("/")[2]
-        rows.withColumn("folder", F.lit(name)).observe(observation, measure.alias("measure")).write.parquet(path)
+        observed = rows.withColumn("folder", F.lit(name)).observe(observation, measure.alias("measure"))
+        observed.write.options(**options).parquet(path)
         self._written.add(name)
         return name, observation.get["measure"]
 

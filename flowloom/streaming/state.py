@@ -14,14 +14,18 @@ from flowloom.sources.versioned import Versions
 
 LAYERS_PER_MERGE = 4
 
+# Up to this many keys are also named in the scan's filter, which lets Parquet skip the pages without them.
+KEYS_IN_FILTER = 1000
+_SMALL_PAGES = {"parquet.page.row.count.limit": 200}
+
 
 class KeyedState(Versions):
     """Rows by key, of which a batch shuffles and writes only those of the keys that it touches.
 
-    Each batch adds a layer, and the newest layer that mentions a key holds its rows. To find them,
-    only the keys' hashes are scanned. Keys with one hash travel together, so collisions do no harm.
-    Layers are merged once the newer ones outweigh an older one, which keeps their number logarithmic
-    and clears out what has ended.
+    Each batch adds a layer, sorted by the keys' hashes, and the newest layer that mentions a key holds
+    its rows. To find them, only hashes are read. Keys with one hash travel together, so collisions do
+    no harm. Layers are merged once the newer ones outweigh an older one, which keeps their number
+    logarithmic and clears out what has ended.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str]):
@@ -41,13 +45,16 @@ class KeyedState(Versions):
         wanted = touching.select(self._key_hash)
         if due:
             wanted = wanted.union(due(stored).select("key_hash"))
-        mentions = Lookup.of(wanted.distinct()).join_to(stored.select("key_hash", "layer"), ["key_hash"], "left_semi")
+        keys = Lookup.of(wanted.distinct())
+        few = [f"{key_hash}L" for (key_hash,) in keys.rows.take(KEYS_IN_FILTER + 1)]
+        may_hold = f"key_hash IN ({', '.join(few) or 'NULL'})" if len(few) <= KEYS_IN_FILTER else "true"
+        mentions = keys.join_to(stored.where(may_hold).select("key_hash", "layer"), ["key_hash"], "left_semi")
         newest = mentions.groupBy("key_hash").agg(F.max("layer").alias("layer"))
         measures = F.struct(F.sum(row_bytes(newest)), F.collect_set("layer"))
         homes, (size, layers) = materialize_and_measure(newest, measures)
         needed = [folder for folder, (layer, _) in self.current.folders.items() if layer in layers]
-        found = Lookup(homes, size or 0).join_to(self._read(needed, self._schema), ["key_hash", "layer"], "left_semi")
-        return _plain(found)
+        rows = self._read(needed, self._schema).where(may_hold)
+        return _plain(Lookup(homes, size or 0).join_to(rows, ["key_hash", "layer"], "left_semi"))
 
     def update(self, fetched: DataFrame, kept: DataFrame, batch: Batch) -> None:
         """Replace the rows that :meth:`fetch` returned by ``kept``, which may also bring new keys."""
@@ -67,7 +74,8 @@ class KeyedState(Versions):
 
     def _layer(self, rows: DataFrame, layer: int) -> list[tuple[str, tuple[int, int]]]:
         """Write a layer, and list its folder with its number and size unless it is empty."""
-        folder, size = self._write(rows.withColumn("layer", F.lit(layer).cast("bigint")), F.count("*"))
+        ordered = rows.withColumn("layer", F.lit(layer).cast("bigint")).sortWithinPartitions("key_hash")
+        folder, size = self._write(ordered, F.count("*"), **_SMALL_PAGES)
         return [(folder, (layer, size))] if size else []
 
 

@@ -6,6 +6,7 @@ import os
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from typing import NamedTuple
 from unittest import mock
 
 import duckdb
@@ -170,13 +171,32 @@ def all_files(folder):
     return {path: path.stat().st_size for path in Path(folder).rglob("*") if path.is_file()}
 
 
-def bytes_moved(spark, work):
-    """The bytes that ``work()`` reads and writes through Hadoop's local file system."""
-    statistics = spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file")
+class Cost(NamedTuple):
+    """The bytes that a folder held, and those that some work on it then read and wrote."""
 
-    def total():
-        return statistics.getLong("bytesRead") + statistics.getLong("bytesWritten")
+    stored: int
+    read: int
+    written: int
 
-    before = total()
-    work()
-    return total() - before
+
+def cost_of(spark, folder, work):
+    systems = spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem
+    settings = systems.getLocal(spark.sparkContext._jsc.hadoopConfiguration()).getConf()
+    statistics, buffer_size = systems.getGlobalStorageStatistics().get("file"), settings.get("io.file.buffer.size")
+    stored = sum(all_files(folder).values())
+    before = {name: statistics.getLong(name) for name in ("bytesRead", "bytesWritten")}
+    # Hadoop's statistics leave vectored reads out, and count read-ahead, which would swamp files this small.
+    spark.conf.set("parquet.hadoop.vectored.io.enabled", "false")
+    settings.set("io.file.buffer.size", "1024")
+    try:
+        work()
+    finally:
+        spark.conf.unset("parquet.hadoop.vectored.io.enabled")
+        settings.set("io.file.buffer.size", buffer_size)
+    return Cost(stored, *(statistics.getLong(name) - count for name, count in before.items()))
+
+
+def assert_cost_follows_the_batch(short, long):
+    """On a much longer history, the same work writes no more and reads under a tenth of what was added."""
+    assert long.stored > 5 * short.stored and long.written < 1.2 * short.written, (short, long)
+    assert long.read - short.read < (long.stored - short.stored) / 10, (short, long)

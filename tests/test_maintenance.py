@@ -18,9 +18,10 @@ from flowloom.sources.versioned import VersionedTable
 from flowloom.streaming.state import KeyedState
 from tests.support import (
     all_files,
+    assert_cost_follows_the_batch,
     assert_same_rows,
     at,
-    bytes_moved,
+    cost_of,
     crash_when_moving_to,
     flow,
     rows_of,
@@ -104,6 +105,21 @@ def test_keyed_state_follows_updates_and_removals_in_few_layers(spark, tmp_path)
     assert dict(state.read().collect()) == expected and len(state.current.folders) <= 4
 
 
+def test_updating_a_few_stored_keys_stays_cheap_in_a_tenfold_state(spark, tmp_path):
+    def cost_in(size):
+        state = KeyedState(spark, f"{tmp_path}/{size}", "id bigint, content string", ["id"])
+        rows = spark.range(size).selectExpr("id", "sha2(string(id), 512) AS content")
+        state.update(state.fetch(rows), rows, Batch("steps", 0))
+
+        def touch():
+            fetched = state.fetch(spark.range(3))
+            state.update(fetched, fetched, Batch("steps", 1))
+
+        return cost_of(spark, f"{tmp_path}/{size}", touch)
+
+    assert_cost_follows_the_batch(cost_in(30_000), cost_in(300_000))
+
+
 @pytest.mark.parametrize("target", ["/part-", "/replaced/"], ids=["publishing", "retiring"])
 def test_retention_survives_a_crash_and_a_second_run(spark, tmp_path, target):
     flows = [flow(10 * day + n, seconds=86400 * day + n) for day in range(-3, 2) for n in range(3)]
@@ -168,10 +184,11 @@ def test_merging_a_small_day_costs_the_same_after_a_tenfold_history(spark, tmp_p
             f"timestamp_seconds({day * 86400}) AS ts",
             *["md5(string(id)) AS rr_name", "1 AS rr_type", "'' AS rr_value", "id AS ttl", "true AS is_response"],
         )
-        return bytes_moved(spark, lambda: update_passive_dns(sightings, f"{tmp_path}/{folder}"))
+        return cost_of(spark, f"{tmp_path}/{folder}", lambda: update_passive_dns(sightings, f"{tmp_path}/{folder}"))
 
-    assert merge("long", 0, 20_000) > 5 * merge("short", 0, 2_000)
-    assert merge("long", 1, 10) < 1.2 * merge("short", 1, 10)
+    merge("short", 0, 2_000)
+    merge("long", 0, 20_000)
+    assert_cost_follows_the_batch(merge("short", 1, 10), merge("long", 1, 10))
 
 
 def test_routing_a_batch_again_writes_nothing(spark, folders, tmp_path):

@@ -25,9 +25,10 @@ from tests.brute_force.scoring import online_scores
 from tests.feeds import Feed
 from tests.support import (
     NO_BROADCASTS,
+    assert_cost_follows_the_batch,
     assert_same_rows,
     at,
-    bytes_moved,
+    cost_of,
     flow,
     packet,
     read_table,
@@ -91,13 +92,13 @@ def test_a_tiny_batch_limit_changes_nothing_when_files_overlap_in_time(spark, tm
     ],
     ids=["meter", "dns", "scans"],
 )
-def test_a_small_batch_costs_about_the_same_after_a_tenfold_history(spark, tmp_path, name, start, rows):
+def test_a_small_batch_stays_cheap_after_a_tenfold_history(spark, tmp_path, name, start, rows):
     def cost_after(history):
         feed, noise = Feed(spark, tmp_path / str(history), name, start), random.Random(0).randbytes
         feed.send([rows(n, noise) for n in range(history)])
-        return bytes_moved(spark, lambda: feed.send([rows(n, noise) for n in range(50_000, 50_010)]))
+        return cost_of(spark, feed.checkpoint, lambda: feed.send([rows(n, noise) for n in range(50_000, 50_010)]))
 
-    assert cost_after(20_000) < 1.5 * cost_after(2_000)
+    assert_cost_follows_the_batch(cost_after(2_000), cost_after(20_000))
 
 
 def test_dns_cache(spark, folders, tmp_path):
