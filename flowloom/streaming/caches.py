@@ -31,7 +31,7 @@ from flowloom.sources.storage import escape_glob
 from flowloom.sources.tables import materialize
 from flowloom.streaming.clock import Clocks, run_clocked
 from flowloom.streaming.meter import PACKET_LATENESS, run_meter
-from flowloom.streaming.runner import Pace, run_batches, watch_table
+from flowloom.streaming.runner import Pace, run_batches, side_by_side, watch_table
 from flowloom.streaming.state import KeyedState
 
 LATENESS = timedelta(minutes=10)
@@ -148,12 +148,15 @@ def start_cache_mode(
 
     def route(flows: DataFrame, clocks: Clocks, batch: Batch) -> None:
         inspected = materialize(inspect_deeply(in_milliseconds(flows), inspector).drop("spayload", "dpayload"))
-        write_spool(flow_documents(inspected, "cache"), f"{output}/flow", batch)
         renamed = inspected.withColumnsRenamed({"first_packet_id": "flow_id", "stime": "ts"})
         fields = renamed.select("sid", "flow_id", "ts", "ltime", "app_label", "extracted")
-        write_extracted(fields, f"{output}/dpi", batch)
-        answers.advance(answer_sightings(inspected), clocks, batch)
-        certificates.advance(certificate_sightings(inspected), clocks, batch)
+        side_by_side(
+            spark,
+            lambda: write_spool(flow_documents(inspected, "cache"), f"{output}/flow", batch),
+            lambda: write_extracted(fields, f"{output}/dpi", batch),
+            lambda: answers.advance(answer_sightings(inspected), clocks, batch),
+            lambda: certificates.advance(certificate_sightings(inspected), clocks, batch),
+        )
 
     return run_meter(spark, source, checkpoint, route, settings, PACKET_LATENESS, pace)
 

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass
 from datetime import timedelta
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -64,3 +67,11 @@ def run_batches(
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle_batch)
     return pace.applied_to(writer).start()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], None]) -> None:
+    """Run independent steps of a micro-batch at once, since small Spark jobs mostly wait."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+    for step in running:
+        step.result()
