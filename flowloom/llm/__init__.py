@@ -2,4 +2,5 @@
 
 Operators that judge one text at a time add their result columns to the input rows, in place of any
 columns of the same names. The others read only the columns they are told to and return a new table.
+Texts of any length are processed whole, and an empty table gives an empty result.
 """

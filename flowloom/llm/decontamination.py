@@ -3,7 +3,7 @@
 Each task cuts its texts into shards and builds an FM-index over the words of each. Every window of
 the benchmark is searched backwards in that index, its occurrences are located, and the words they
 cover are merged into removal spans. The corpus is never shuffled, and a task's memory follows the
-shard size.
+shard size and the longest text.
 """
 
 from __future__ import annotations
@@ -136,7 +136,8 @@ def find_contamination(
     - ``contaminated``: whether any word is hit, and at least one in ``words_per_hit``.
 
     The benchmark is measured, and sent to the tasks in blocks of about ``block_bytes`` at most. Each
-    further block costs another pass over the corpus and changes no result.
+    further block costs another pass over the corpus and changes no result. An empty benchmark hits
+    nothing, and an empty corpus stays empty.
     """
     items = benchmark.select(
         F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), utf8("text").alias("text")

@@ -177,7 +177,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     """Add ``lang_pred`` and its probability ``score`` to every row, repeated ones too, from the whole text.
 
     A null text, one without a letter, and any text under a model that knows no language get ``und``
-    and 0. Of tied languages the first by code point wins. Columns of these two names are replaced.
+    and 0. Of tied languages the first by code point wins. Columns of these two names are replaced,
+    and an empty table stays empty.
     """
     return with_fields(docs, model.predict(text))
 

@@ -134,7 +134,8 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = COMMON_NOTICES, t
 
     Texts and phrases are compared as words of ASCII letters, digits and non-ASCII characters, with
     A-Z lower-cased. A match covers whole words, and edits are counted in characters. These columns
-    are added, in place of any of the same names; a null text is an empty one:
+    are added, in place of any of the same names; a null text is an empty one, and an empty table
+    stays empty:
 
     - ``n_words``.
     - ``notices``: label, phrase, edits, first word (from 0) and half-open character span of each

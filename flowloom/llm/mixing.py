@@ -177,7 +177,8 @@ def plan_mix(
     no row is taken more often than that. Documents are taken whole, so ``taken`` is ``copies`` times
     ``size``. Repeated rows each count, and share their copies evenly. No other column is read.
 
-    The result depends on the rows and the ``seed`` alone, not on their order or partitions.
+    The result depends on the rows and the ``seed`` alone, not on their order or partitions; a hash of
+    the document breaks ties in size. Texts count in full, and an empty table gives no rows.
     """
     units = _draw_units(docs, weights, budget_share, max_repeats, _unit_columns(doc_id, text, source, seed), text)
     rows = units.withColumn("repeat", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)))

@@ -129,7 +129,8 @@ class NeighbourIndex:
         """Rows (query_id, rank, vec_id, score): each query's ``k`` nearest vectors found, other than its own id.
 
         ``score`` is the exact cosine in double precision, and ties go to the smaller id. Queries are
-        admitted by the same rules as vectors, and those that share an id share one answer.
+        admitted by the same rules as vectors, and those that share an id share one answer. An empty
+        index or query table gives no rows.
 
         The number of probes is the least that reaches ``recall`` against brute force for at most
         ``max_tuning_queries`` of the queries. A query that finds fewer than ``k`` vectors probes

@@ -140,7 +140,7 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5,
     """Add ``score``, from 0 to 1, and ``predicted``, 1 from ``threshold`` on, to every row, repeated ones too.
 
     Whole texts count, however long. Null and empty ones have no n-gram and are scored by the bias
-    alone. Columns of these two names are replaced.
+    alone. Columns of these two names are replaced, and an empty table stays empty.
     """
     scored = docs.withColumn("score", map_texts(model.score, "double", text))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -71,7 +71,7 @@ def near_duplicate_groups(
     Fingerprints are linked if they differ in at most ``max_distance`` bits, and ``component_id`` is
     the smallest id that a chain of links reaches. Null and empty texts share fingerprint 0 and are
     linked like any other. Repeated rows stay repeated. Null ids name no group, so a group that has
-    only those gets null.
+    only those gets null. Texts count in full, however long, and an empty table gives no rows.
     """
     prints = _stored_fingerprints(docs, doc_id, text, shingle_words)
     grouped = _groups(prints, max_distance).join_to(prints, ["fingerprint"], "left")

@@ -115,7 +115,8 @@ def score_toxicity(
     """Add ``score`` (0 to 1), the sorted ``terms`` that hit, and ``predicted``, 1 from ``threshold`` on.
 
     Every row is scored on its whole text, repeated rows too. Null and empty texts have no hits and
-    get the score of the bias alone. Columns of these three names are replaced.
+    get the score of the bias alone. Columns of these three names are replaced, and an empty table
+    stays empty.
     """
     terms, weights = list(lexicon.weights), list(lexicon.weights.values())
     matcher = TermMatcher(terms, lexicon.exceptions)

@@ -5,7 +5,8 @@ interval of the sorted keys, and intervals nest like the domains. URLs and rules
 ranges and sorted together. One sweep per range then keeps a stack of the rules that are open.
 
 Nothing is broadcast but the range boundaries, so the list may be as long as the crawl. URL keys end
-in a salt, which lets the boundaries cut through a host that holds a large share of the rows.
+in a salt, which lets the boundaries cut through a host that holds a large share of the rows. A task
+holds only the rules of the hosts that enclose its current URL.
 """
 
 from __future__ import annotations
@@ -54,7 +55,8 @@ def judge_urls(
     ``rules`` has :data:`RULE_SCHEMA`. A rule fits its host and all subdomains where the URL's path
     starts with its own, a null path being empty. The longest rule wins, then the one with the longer
     host, then a block. Any action but ``allow`` blocks, and rules without a host are ignored. A URL
-    that no rule fits gets a null ``rule`` and the ``default`` verdict.
+    that no rule fits gets a null ``rule`` and the ``default`` verdict. URLs count in full, however
+    long; repeated rows and null ids stay, and an empty table gives no rows.
     """
     host, path = (F.coalesce(F.regexp_extract(url, _HOST_AND_PATH, part), F.lit("")) for part in (1, 2))
     parsed = pages.select(

@@ -59,7 +59,8 @@ def write_archives(
     ``about:blank``. Rows equal in all three columns repeat one record, and no other column is read.
 
     Every record is a gzip member of its own, and a file is closed once it has ``archive_bytes``. Files
-    are hidden until all tasks have finished, and those of failed attempts stay hidden.
+    are hidden until all tasks have finished, and those of failed attempts stay hidden. An empty table
+    gives a folder without archives.
     """
     storage = Storage(pages.sparkSession)
     folder = storage.qualify(folder)
