@@ -7,6 +7,8 @@ output, and columns beyond those of ``documents`` pass through whatever they are
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flowloom.llm import corpus
@@ -15,7 +17,9 @@ from flowloom.llm.language import keep_languages
 from flowloom.llm.mixing import mix_sources, repeating_weights
 from flowloom.llm.simhash import drop_near_duplicates
 from flowloom.llm.toxicity import drop_toxic
-from flowloom.sources.tables import materialize
+from flowloom.session import build_session
+from flowloom.sources.storage import scratch_folder, scratch_scope
+from flowloom.sources.tables import save_table
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,9 +56,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Each result is stored as Parquet and read by the next."""
-    docs = corpus.read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's ``documents``, and return the mix.
+
+    Each result is stored as the new Parquet table ``<output>/<stage>``, by default in shared scratch
+    space, and the next stage reads it from there.
+    """
+    docs, output = corpus.read(spark, sf_dir, "documents"), output or scratch_folder(spark, "corpus")
+    for name, stage in STAGES:
+        with scratch_scope():
+            docs = save_table(stage(spark, docs, sf_dir), f"{output}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a corpus folder into a training mix.")
+    parser.add_argument("corpus", help="the folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder that gets one table per stage")
+    args = parser.parse_args()
+    run(build_session(), args.corpus, args.output)
+
+
+if __name__ == "__main__":
+    main()
