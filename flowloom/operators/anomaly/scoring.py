@@ -4,7 +4,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DoubleType, StructType
 
 from flowloom.functions.flows import FEATURE_COUNT, feature_vector
 from flowloom.operators.anomaly.model import ENCODING_WIDTH, NEIGHBORS, PACKED_MODEL, Model, by_sensor
@@ -68,6 +69,11 @@ class ModelSet:
         return evaluate_once(scored, score=F.col("computed_score")).drop("computed_score")
 
     def _score_in_shares(self, flows: DataFrame) -> DataFrame:
+        plain = flows.drop("model_name", "score")
+        result = f"flow {plain.schema.simpleString()}, model_name string, has_model boolean, score double"
+        # Times arrive labelled with the session's zone, but must return labelled UTC.
+        arrow_result = to_arrow_schema(StructType.fromDDL(result))
+
         def score_share(rows: pa.Table, models: pa.Table) -> pa.Table:
             name, scores = "", np.zeros(len(rows))
             if len(models) and len(rows):
@@ -75,13 +81,11 @@ class ModelSet:
                 name, model = models["model_name"][0].as_py(), Model.unpack(models["packed_model"][0].values)
                 scores = model.score(features)
             constants = {"model_name": pa.repeat(name, len(rows)), "has_model": pa.repeat(len(models) > 0, len(rows))}
-            return pa.table({"flow": rows["flow"], **constants, "score": scores})
+            return pa.table({"flow": rows["flow"], **constants, "score": scores}).cast(arrow_result)
 
-        plain = flows.drop("model_name", "score")
         shares = Lookup.of(plain.groupBy("sid").agg(F.ceil(F.count("*") / FLOWS_PER_SHARE).alias("shares")))
         rows = plain.select("sid", F.struct("*").alias("flow"), feature_vector().alias("features"))
         dealt = shares.join_to(rows, ["sid"]).withColumn("share", F.pmod(F.xxhash64("flow"), "shares"))
         copies = self.packed.join(shares.rows, "sid").withColumn("share", F.expr("explode(sequence(0L, shares - 1))"))
         meeting = dealt.drop("shares").groupBy("sid", "share").cogroup(copies.drop("shares").groupBy("sid", "share"))
-        result = f"flow {plain.schema.simpleString()}, model_name string, has_model boolean, score double"
         return meeting.applyInArrow(score_share, result).select("flow.*", "model_name", "has_model", "score")
