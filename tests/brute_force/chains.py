@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 
 from flowloom.queries import anomalies_sql, inspection_sql, records_sql
 from tests.brute_force import wire
-from tests.brute_force.packets import meter, split_into_flows
+from tests.brute_force.packets import meter, read_capture, split_into_flows
 from tests.support import read_table, run_sql, write_table
 
 _LOOKUPS = ("label_rules", "field_rules", "anomaly_models", "asn_prefixes", "country_prefixes")

@@ -244,6 +244,9 @@ def dns_sightings(rng):
         for _ in range(3500)
     ]
     rows += [sighting(n, f"{count}.example", 1, "10.0.0.2") for count in (1024, 1025, 2048) for n in range(count)]
+    # Questions, among them made-up names that are just long enough, or not, to look like a tunnel.
+    asked = [f"{n}.{'é' * (48 + (n > 0))}.Tunnel.test" for n in range(6)] + ["a.b", "..", "a..b", " A.b.Ü", " a.B.ü"]
+    rows += [sighting(n, name, 16, None, False) | dict(rr_section=0, flow_id=n**5) for n, name in enumerate(asked * 2)]
     aliases = [(f"hop{n}", f"HOP{n + 1}") for n in range(9)] + [
         ("x", "y"),
         ("y", "z"),
