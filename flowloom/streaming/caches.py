@@ -49,7 +49,8 @@ class HourlyCache:
         self._kind = kind
         self._output = output
         self._keys = ["sid", "hour_start", *kind.keys]
-        self._closes = F.unix_micros("hour_start") + micros(HOUR + lateness)
+        self._open_for = HOUR + lateness
+        self._closes = F.unix_micros("hour_start") + micros(self._open_for)
         self.open_runs = KeyedState(spark, state, f"sid string, {kind.runs_schema}", self._keys)
 
     def advance(self, sightings: DataFrame, clocks: Clocks, batch: Batch) -> None:
@@ -57,7 +58,7 @@ class HourlyCache:
         if self.open_runs.includes(batch):
             return
         hits = self._kind.hits(sightings, "sid")
-        fetched = self.open_runs.fetch(hits, lambda stored: clocks.just_passed(stored, self._closes))
+        fetched = self.open_runs.fetch(hits, lambda stored: clocks.just_passed(stored, "hour_start", self._open_for))
         runs = clocks.attach(materialize(self._continue_runs(fetched, hits, clocks)))
         is_closed = clocks.has_passed(self._closes)
         finished = self._kind.records(runs.where(is_closed | (F.col("hits") == self._kind.max_hits)).drop("clock"))

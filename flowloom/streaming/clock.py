@@ -12,10 +12,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import TimestampType
 
 from flowloom.functions.times import DAY, HOUR, SECOND, bucket_start, micros
-from flowloom.operators.scaling import Lookup
+from flowloom.operators.scaling import Lookup, row_bytes
 from flowloom.sources.sinks import Batch
+from flowloom.sources.tables import materialize_and_measure
 from flowloom.sources.versioned import VersionedTable
 from flowloom.streaming.runner import Pace, run_batches
 
@@ -28,21 +30,28 @@ SILENT_BATCHES = 360
 class Clocks:
     """Each sensor's time in microseconds: now, before this micro-batch, and the furthest it had ever been."""
 
-    def __init__(self, times: Lookup):
-        self._times = times
+    def __init__(self, times: DataFrame):
+        measures = F.struct(F.sum(row_bytes(times)), F.max("clock.now"))
+        self.times, (size, latest) = materialize_and_measure(times, measures)
+        self._lookup, self._latest = Lookup(self.times, size or 0), latest or 0
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the struct ``clock`` of each row's ``sid``; its times are null until the sensor has one."""
-        return self._times.join_to(rows, ["sid"], "left")
+        return self._lookup.join_to(rows, ["sid"], "left")
 
     @staticmethod
     def has_passed(moment: Column, when: str = "now") -> Column:
         """Whether the attached clock is, or ``before`` or at its ``furthest`` was, beyond the moment."""
         return F.coalesce(F.col("clock")[when] > moment, F.lit(False))
 
-    def just_passed(self, rows: DataFrame, moment: Column) -> DataFrame:
-        """The rows whose moment their sensor's clock has gone beyond in this micro-batch."""
-        return self.attach(rows).where(self.has_passed(moment) & ~self.has_passed(moment, "before"))
+    def just_passed(self, rows: DataFrame, column: str, delay: timedelta) -> DataFrame:
+        """The rows whose time or microseconds, plus ``delay``, their sensor's clock has just gone beyond."""
+        at, bound = F.col(column), F.lit(self._latest - micros(delay))
+        if rows.schema[column].dataType == TimestampType():
+            at, bound = F.unix_micros(at), F.timestamp_micros(bound)
+        # The bound for all sensors is a constant, which lets the scan skip files.
+        timed, moment = self.attach(rows.where(F.col(column) < bound)), at + micros(delay)
+        return timed.where(self.has_passed(moment) & ~self.has_passed(moment, "before"))
 
 
 def run_clocked(
@@ -63,12 +72,11 @@ def run_clocked(
             return
         stored = table.read()
         rows = arrived.unionByName(stored.where("waiting IS NOT NULL").select("waiting.*"))
-        advanced = Lookup.of(_advance(stored.where("clock IS NOT NULL").select("sid", "clock"), rows, arrived))
-        clocks = Clocks(advanced)
+        clocks = Clocks(_advance(stored.where("clock IS NOT NULL").select("sid", "clock"), rows, arrived))
         timed, is_due = clocks.attach(rows), Clocks.has_passed(F.unix_micros("ts") - micros(lead))
         handle(timed.where(is_due).drop("clock"), clocks, batch)
         waiting = timed.where(~is_due).select("sid", F.struct(*rows.columns).alias("waiting"))
-        table.replace(advanced.rows.unionByName(waiting, allowMissingColumns=True), batch)
+        table.replace(clocks.times.unionByName(waiting, allowMissingColumns=True), batch)
 
     return run_batches(stream, checkpoint, pace, tick)
 

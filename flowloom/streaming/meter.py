@@ -56,7 +56,7 @@ def run_meter(
 
     def meter(packets: DataFrame, clocks: Clocks, batch: Batch) -> None:
         def timing_out(tallies: DataFrame) -> DataFrame:
-            return clocks.just_passed(tallies.select("*", "talk.sid"), times_out)
+            return clocks.just_passed(tallies.select("*", "talk.sid"), "last_at", settings.idle + lateness)
 
         if state.includes(batch):
             return
