@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by cosine: multiprobe cross-polytope tables, then exact reranking.
 
 Vectors and queries meet in hash buckets, so neither side is broadcast and both may be of any size.
-The number of buckets grows with the index. Each bucket reranks its own candidates and passes on only
-the best per query. Crowded buckets are cut into tiles, never capped.
+The number of buckets grows with the index. Buckets that agree in their leading axes tend to be probed
+together, so they share a *shelf*: a query travels to a shelf once, with a mask of the buckets that it
+probes there, and only its best pairs leave. Crowded shelves are cut into tiles, never capped.
 """
 
 from __future__ import annotations
@@ -24,10 +25,15 @@ from flowloom.sources.tables import materialize, materialize_and_measure
 
 BUCKET_VECTORS = 256
 MIN_BITS = 4
-TILE_VECTORS, TILE_QUERIES = 2048, 1024
-PAIRS_AT_ONCE = 4096
+MIN_SHELVES_PER_TABLE = 4
+MASK_BITS = 64
+
+# What one task holds at a time. Wide vectors make smaller tiles, within the number of components.
+TILE_VECTORS, TILE_QUERIES, TILE_COMPONENTS = 2**15, 1024, 2**23
+VECTORS_AT_ONCE, QUERIES_AT_ONCE, PAIRS_AT_ONCE = 2048, 256, 4096
 
 _PAIRS = "query_id long, vec_id long, score double"
+_NO_PAIRS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()
 
 
 def _usable(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
@@ -66,6 +72,21 @@ def _nearest(queries: pa.Table, members: pa.Table | pa.RecordBatch, k: int) -> p
     return pa.table({"query_id": query_ids[rows[best]], "vec_id": member_ids[columns[best]], "score": scores[best]})
 
 
+def _rerank_tile(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
+    """Each query's ``k`` nearest among the members whose ``place`` on the shelf is set in its ``mask``."""
+    masks, places = queries["mask"].to_numpy(), members["place"].to_numpy()
+    found = [_NO_PAIRS]
+    for place in np.unique(places):
+        if len(asked := queries.filter(masks >> place & 1 == 1)):
+            bucket = members.filter(places == place).combine_chunks()
+            found += [_nearest(asked, held, k) for held in bucket.to_batches(VECTORS_AT_ONCE)]
+    pairs = pa.concat_tables(found).group_by(["query_id", "vec_id"], use_threads=False).aggregate([("score", "max")])
+    order = [("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")]
+    ordered = pairs.rename_columns({"score_max": "score"}).sort_by(order)
+    query_ids = ordered["query_id"].to_numpy()
+    return ordered.filter(np.arange(len(ordered)) - np.searchsorted(query_ids, query_ids) < k)
+
+
 def _ranked(pairs: DataFrame, k: int) -> DataFrame:
     distinct = pairs.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     best = top_per_group(distinct, ["query_id"], [F.desc("score"), F.asc("vec_id")], k)
@@ -78,11 +99,23 @@ def _probe(hashing: CrossPolytopeHash, count: int, vectors: pa.Array | pa.Chunke
     return hashing.probe((rows / norms[:, None])[:, : hashing.width], count)
 
 
-def _buckets(hashing: CrossPolytopeHash, count: int) -> Column:
-    def of_batch(vectors: pa.Array) -> list[np.ndarray]:
-        return [by_table.ravel() for by_table in _probe(hashing, count, vectors)]
+def _own_buckets(hashing: CrossPolytopeHash) -> Column:
+    return map_batches(lambda vectors: list(_probe(hashing, 1, vectors)[:, :, 0]), "array<long>", F.col("vector"))
+
+
+def _visits(hashing: CrossPolytopeHash, probes: int, shelf_buckets: int) -> Column:
+    """The shelves that a query probes, each with the mask of its probed buckets."""
 
-    return map_batches(of_batch, "array<long>", F.col("vector"))
+    def by_shelf(buckets: np.ndarray) -> list[tuple[int, int]]:
+        shelves, places = np.divmod(np.sort(buckets, axis=None), shelf_buckets)
+        firsts = np.flatnonzero(np.diff(shelves, prepend=-1))
+        return list(zip(shelves[firsts].tolist(), np.bitwise_or.reduceat(1 << places, firsts).tolist()))
+
+    def of_batch(vectors: pa.Array) -> list[list[tuple[int, int]]]:
+        blocks = (vectors.slice(start, QUERIES_AT_ONCE) for start in range(0, len(vectors), QUERIES_AT_ONCE))
+        return [by_shelf(buckets) for block in blocks for buckets in _probe(hashing, probes, block)]
+
+    return map_batches(of_batch, "array<struct<shelf: long, mask: long>>", F.col("vector"))
 
 
 @dataclass(frozen=True)
@@ -99,7 +132,7 @@ class NeighbourIndex:
         cls,
         vectors: DataFrame,
         k: int,
-        tables: int = 8,
+        tables: int = 4,
         seed: int = 0,
         vec_id: str = "vec_id",
         vector: str = "embedding",
@@ -109,6 +142,8 @@ class NeighbourIndex:
         Rows with a null id, and vectors that are null, empty, zero or hold a null or non-finite
         component, take no part. Shorter vectors count as padded with zeros. Repeated rows count once.
         Of equal vectors only the ``k + 1`` smallest ids can ever be an answer, so they stand for all.
+
+        A search shuffles each probed vector once per table. Fewer ``tables`` need more probes for the same recall.
         """
         place = F.dense_rank().over(Window.partitionBy("vector").orderBy("vec_id"))
         answers = _usable(vectors, vec_id, vector).withColumn("place", place).where(F.col("place") <= k + 1)
@@ -116,7 +151,7 @@ class NeighbourIndex:
         stored, (size, dimensions) = materialize_and_measure(answers.drop("place").distinct(), shape)
         bits = max((size // BUCKET_VECTORS).bit_length() - 1, MIN_BITS)
         hashing = CrossPolytopeHash(dimensions or 1, tables, bits, seed)
-        return cls(materialize(stored.withColumn("buckets", _buckets(hashing, 1))), size, hashing, k)
+        return cls(materialize(stored.withColumn("buckets", _own_buckets(hashing))), size, hashing, k)
 
     def search(
         self,
@@ -141,7 +176,7 @@ class NeighbourIndex:
         drawn = waiting.where(F.pmod(draw, F.lit(max(count // max_tuning_queries, 1))) == 0)
         probes, answers = self.probes_for(drawn.orderBy(draw).limit(max_tuning_queries), recall), []
         while True:
-            found = materialize(_ranked(self._rerank_buckets(waiting, probes), self.k))
+            found = materialize(_ranked(self._rerank_shelves(waiting, probes), self.k))
             complete = found.where(F.col("rank") == min(self.k, self.size)).select("query_id")
             waiting = waiting.join(complete.withColumnRenamed("query_id", "vec_id"), "vec_id", "left_anti")
             if probes >= self.hashing.buckets or waiting.isEmpty():
@@ -170,24 +205,32 @@ class NeighbourIndex:
                 return int(np.argmax(met >= min(recall, 1) * len(homes))) + 1
             most *= 4
 
-    def _rerank_buckets(self, queries: DataFrame, probes: int) -> DataFrame:
-        """The best pairs of every tile: a share of a bucket's vectors against a share of the queries that probe it."""
-        asking = materialize(queries.withColumn("buckets", _buckets(self.hashing, probes)))
-        per_bucket = ["vec_id", "vector", F.explode("buckets").alias("bucket")]
-        members, visitors = self.rows.select(per_bucket), asking.select(per_bucket)
-        tiling = Lookup.of(
-            members.groupBy("bucket")
-            .agg(F.ceil(F.count("*") / TILE_VECTORS).alias("columns"))
-            .join(visitors.groupBy("bucket").agg(F.ceil(F.count("*") / TILE_QUERIES).alias("rows")), "bucket")
+    def _rerank_shelves(self, queries: DataFrame, probes: int) -> DataFrame:
+        """The best pairs of every tile: a share of a shelf's vectors against a share of the queries that visit it."""
+        tile_vectors = min(TILE_VECTORS, max(TILE_COMPONENTS // self.hashing.width, 1))
+        fitting = max(tile_vectors // (2 * BUCKET_VECTORS), 1)
+        shelf_buckets = min(fitting, self.hashing.buckets // MIN_SHELVES_PER_TABLE, MASK_BITS)
+
+        asking = materialize(queries.withColumn("visits", _visits(self.hashing, probes, shelf_buckets)))
+        visitors = asking.select("vec_id", "vector", F.inline("visits"))
+        members = self.rows.withColumn("bucket", F.explode("buckets")).selectExpr(
+            "vec_id", "vector", f"bucket DIV {shelf_buckets} AS shelf", f"bucket % {shelf_buckets} AS place"
+        )
+        demand = visitors.groupBy("shelf").agg(
+            F.ceil(F.count("*") / TILE_QUERIES).alias("rows"), F.bit_or("mask").alias("probed")
         )
+        supply = members.groupBy("shelf").agg(F.ceil(F.count("*") / tile_vectors).alias("columns"))
+        tiling = Lookup.of(supply.join(demand, "shelf"))
 
         def tiles(side: DataFrame, one_of: str, each_of: str):
             places = {
                 one_of: F.pmod(F.xxhash64("vec_id", "vector"), one_of),
                 each_of: F.explode(F.sequence(F.lit(0), F.col(each_of) - 1)),
             }
-            return tiling.join_to(side, ["bucket"]).withColumns(places).groupBy("bucket", "rows", "columns")
+            return side.drop("probed").withColumns(places).groupBy("shelf", "rows", "columns")
 
+        arriving = tiling.join_to(visitors, ["shelf"])
+        wanted = tiling.join_to(members, ["shelf"]).where("bit_get(probed, int(place)) = 1")
+        meeting = tiles(arriving, "rows", "columns").cogroup(tiles(wanted, "columns", "rows"))
         k = self.k
-        meeting = tiles(visitors, "rows", "columns").cogroup(tiles(members, "columns", "rows"))
-        return meeting.applyInArrow(lambda asked, held: _nearest(asked, held, k), _PAIRS)
+        return meeting.applyInArrow(lambda asked, held: _rerank_tile(asked, held, k), _PAIRS)

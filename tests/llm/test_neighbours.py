@@ -75,3 +75,19 @@ def test_crowded_buckets_are_tiled_and_lose_nothing(spark, configure, monkeypatc
     index = NeighbourIndex.build(rows, k=3)
     assert index.size == 204
     assert_same_rows(index.search(rows.where("vec_id % 10 = 0"), recall=1), brute_force(vectors, range(0, 300, 10), 3))
+
+
+@pytest.mark.parametrize("bucket_vectors", [256, 2])
+def test_the_candidates_are_exactly_the_members_of_the_probed_buckets(spark, monkeypatch, bucket_vectors):
+    monkeypatch.setattr(neighbours, "BUCKET_VECTORS", bucket_vectors)
+    monkeypatch.setattr(NeighbourIndex, "probes_for", lambda *_: 2)
+    points = np.random.default_rng(3).normal(size=(1100, 24)).astype(np.float32)
+    rows = table(spark, "embeddings", list(enumerate(points.tolist())))
+    index = NeighbourIndex.build(rows, k=2)
+    order = index.hashing.probe(points / np.linalg.norm(points, axis=1, keepdims=True), 2)
+
+    expected = []
+    for query_id in range(0, len(points), 10):
+        candidates = np.flatnonzero(np.isin(order[:, :, 0], order[query_id]).any(axis=1)).tolist()
+        expected += brute_force({vec_id: points[vec_id].tolist() for vec_id in candidates}, [query_id], 2)
+    assert_same_rows(index.search(rows.where("vec_id % 10 = 0")), expected)
