@@ -28,6 +28,9 @@ from flowloom.sources.tables import materialize, materialize_and_measure
 BLOCK_UNITS = 8192
 CONSTRAINTS = 2
 
+# The most copies of one row that are made in one piece.
+PIECE_COPIES = 2**14
+
 # A source too small to land this near its target flies again, and keeps the best of so many flights.
 LANDING_TOLERANCE = 0.005
 MOST_FLIGHTS = 32
@@ -159,6 +162,19 @@ def _draw_units(
     return functools.reduce(DataFrame.unionByName, settled).withColumn("copies", F.expr("copies + bigint(chance)"))
 
 
+def _repeat(rows: DataFrame, most: int | None) -> DataFrame:
+    """Each row ``copy_no`` times, from 1 to ``most``; that column then numbers its copies from 1.
+
+    A row that fills much of the corpus is one unit of the draw, so its copies are dealt to all tasks in pieces.
+    """
+    firsts = F.sequence(F.lit(1), "copy_no", F.lit(PIECE_COPIES))
+    bounds = F.transform(firsts, lambda first: F.array(first, F.least(first + PIECE_COPIES - 1, "copy_no")))
+    pieces = rows.withColumn("copy_no", F.explode(bounds))
+    if (most or 0) > PIECE_COPIES:
+        pieces = pieces.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return pieces.withColumn("copy_no", F.expr("explode(sequence(array_min(copy_no), array_max(copy_no)))"))
+
+
 def plan_mix(
     docs: DataFrame,
     weights: DataFrame,
@@ -181,8 +197,8 @@ def plan_mix(
     the document breaks ties in size. Texts count in full, and an empty table gives no rows.
     """
     units = _draw_units(docs, weights, budget_share, max_repeats, _unit_columns(doc_id, text, source, seed), text)
-    rows = units.withColumn("repeat", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)))
-    shared = rows.withColumn("copies", F.expr("(copies + repeat) DIV rows"))
+    rows = _repeat(units.withColumn("copy_no", F.col("rows")), units.select(F.max("rows")).first()[0])
+    shared = rows.withColumn("copies", F.expr("(copies + copy_no - 1) DIV rows"))
     plan = shared.select("document.*", "stratum.*", "size", "source_size", "target", "copies")
     return plan.withColumn("taken", F.col("copies") * F.col("size"))
 
@@ -205,5 +221,5 @@ def mix_sources(
     unit, keys = _unit_columns(doc_id, text, source, seed), ["draw", "document", "stratum"]
     taken = _draw_units(docs, weights, budget_share, max_repeats, unit, text).where("copies > 0")
     distinct = docs.select(*unit, F.struct("*").alias("row")).dropDuplicates(keys)
-    copies = distinct.join(taken, keys).select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy_no"))
-    return copies.select(F.col("row").withField("copy_no", F.col("copy_no")).alias("row")).select("row.*")
+    counted = distinct.join(taken, keys).select(F.col("row").withField("copy_no", F.col("copies")).alias("row"))
+    return _repeat(counted.select("row.*"), taken.select(F.max("copies")).first()[0])

@@ -6,6 +6,7 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from flowloom.llm import mixing, queries
 from flowloom.llm.mixing import fly, land, mix_sources, plan_mix, repeating_weights
@@ -85,6 +86,19 @@ def test_a_hot_source_in_many_blocks_and_odd_rows(spark, configure, monkeypatch)
     assert_same_rows(mixed.select("doc_id", "source", "copy_no", "size"), expected)
 
 
+def test_the_copies_of_a_much_repeated_row_are_shared_among_tasks(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "PIECE_COPIES", 7)
+    docs = table(spark, "documents", [(None, "said again", None, "hot")] * 1000)
+    weights = repeating_weights(docs, (1,))
+    plan, mixed = (
+        rows_of(apply(docs, weights, 1.5).withColumn("task", F.spark_partition_id()))
+        for apply in (plan_mix, mix_sources)
+    )
+    assert Counter(row["copies"] for row in plan) == {1: 500, 2: 500}
+    assert sorted(row["copy_no"] for row in mixed) == list(range(1, 1501))
+    assert all(max(Counter(row["task"] for row in rows).values()) < len(rows) / 4 for rows in (plan, mixed))
+
+
 def test_weights_repeat_in_order_over_many_partitions(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     docs = spark.range(100).selectExpr("IF(id = 99, NULL, lpad(id, 2, '0')) AS source")
