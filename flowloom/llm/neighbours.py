@@ -145,10 +145,13 @@ class NeighbourIndex:
 
         A search shuffles each probed vector once per table. Fewer ``tables`` need more probes for the same recall.
         """
-        place = F.dense_rank().over(Window.partitionBy("vector").orderBy("vec_id"))
-        answers = _usable(vectors, vec_id, vector).withColumn("place", place).where(F.col("place") <= k + 1)
+        equals = Window.partitionBy("vector").orderBy("vec_id")
+        numbered = _usable(vectors, vec_id, vector).withColumns(
+            {"id_no": F.dense_rank().over(equals), "is_repeat": F.row_number().over(equals) > F.rank().over(equals)}
+        )
+        answers = numbered.where((F.col("id_no") <= k + 1) & ~F.col("is_repeat")).select("vec_id", "vector")
         shape = F.array(F.count("*"), F.max(F.size("vector")))
-        stored, (size, dimensions) = materialize_and_measure(answers.drop("place").distinct(), shape)
+        stored, (size, dimensions) = materialize_and_measure(answers, shape)
         bits = max((size // BUCKET_VECTORS).bit_length() - 1, MIN_BITS)
         hashing = CrossPolytopeHash(dimensions or 1, tables, bits, seed)
         return cls(materialize(stored.withColumn("buckets", _own_buckets(hashing))), size, hashing, k)

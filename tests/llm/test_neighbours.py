@@ -59,6 +59,7 @@ def test_odd_vectors_ties_and_fewer_candidates_than_asked_for(spark):
     rows = [*usable.items(), (0, usable[0]), (None, [1.0, 0.0]), *enumerate(unusable, 10)]
     vectors = with_clashing_columns(table(spark, "embeddings", rows))
     index = NeighbourIndex.build(vectors, k=7)
+    assert index.size == len(usable)
     assert_same_rows(index.search(vectors, recall=0.1), brute_force(usable, usable, 7))
     assert index.search(vectors.where("vec_id >= 10")).count() == 0
 
