@@ -23,8 +23,11 @@ from flowloom.llm.fm_index import FmIndex, expand_ranges
 from flowloom.llm.texts import WORD_BYTES, map_batches, utf8, with_fields, word_spans
 from flowloom.sources.tables import materialize
 
-SHARD_BYTES = 4 * 2**20
-SHARD_WORDS = 2**20
+# Building an index takes some thirty times the shard's bytes. Every shard is searched for the whole
+# benchmark block, though, so shards grow with the block, up to a few times this size.
+SHARD_BYTES = 2**19
+SHARD_WORDS = 2**17
+MOST_SHARD_GROWTH = 8
 
 _SPANS = "array<struct<first_word: long, end_word: long, start: long, end: long>>"
 _FINDINGS = f"n_words long, n_hit long, item_ids array<string>, spans {_SPANS}, clean_text string"
@@ -51,6 +54,8 @@ class BenchmarkBlock:
 
     def __init__(self, item_ids: Sequence[str], texts: Sequence[bytes], window: int):
         self.item_ids, self.words, self.window = item_ids, Words(texts), window
+        growth = min(1 + MOST_SHARD_GROWTH * len(self.words.symbols) // SHARD_WORDS, MOST_SHARD_GROWTH)
+        self.shard_bytes, self.shard_words = growth * SHARD_BYTES, growth * SHARD_WORDS
         lengths = np.minimum(self.words.counts, window)
         self.window_starts = {
             int(length): expand_ranges(self.words.starts, (self.words.counts - length + 1) * (lengths == length))
@@ -62,8 +67,8 @@ class BenchmarkBlock:
         renumbered = pc.index_in(self.words.vocabulary, shard.vocabulary).fill_null(-1).to_numpy()[self.words.symbols]
         is_hit, items = np.zeros(len(shard.symbols), bool), defaultdict(set)
         # A text too long for one index gets several, which overlap by all but one word of a window.
-        for offset in range(0, len(shard.symbols), SHARD_WORDS):
-            index = FmIndex(shard.symbols[offset : offset + SHARD_WORDS + self.window - 1])
+        for offset in range(0, len(shard.symbols), self.shard_words):
+            index = FmIndex(shard.symbols[offset : offset + self.shard_words + self.window - 1])
             for length, starts in self.window_starts.items():
                 found, first_rows, end_rows = index.search(renumbered, starts, length)
                 # Equal windows get the same rows, so a phrase that many items share is located once.
@@ -84,7 +89,7 @@ class BenchmarkBlock:
 
 def _search_batch(block: BenchmarkBlock, texts: pa.Array, item_ids: pa.Array, spans: pa.Array) -> list[tuple]:
     """The findings for each text, including the items and spans that earlier blocks gave."""
-    shard_nos = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // SHARD_BYTES
+    shard_nos = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // block.shard_bytes
     _, firsts, sizes = np.unique(shard_nos, return_index=True, return_counts=True)
     shards = ([column.slice(*rows).to_pylist() for column in (texts, item_ids, spans)] for rows in zip(firsts, sizes))
     return [findings for shard in shards for findings in _search_shard(block, *shard)]

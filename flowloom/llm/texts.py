@@ -31,9 +31,16 @@ def map_batches(function: Callable[..., list], result: str, *arguments: Column)
     """Call ``function`` with an Arrow array per argument; it lists one value of DDL type ``result`` per row."""
     kind = DataType.fromDDL(result)
     arrow_kind = to_arrow_type(kind)
-    udf = F.arrow_udf(lambda *batches: pa.array(function(*batches), arrow_kind), kind)
+
+    def call(*batches):
+        values = pa.array(function(*batches), arrow_kind)
+        # Workers are reused, and would each keep the memory of their largest batch through all later stages.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+        return values
+
     # Spark would otherwise copy the call into every filter on its result, and do the work again there.
-    return udf.asNondeterministic()(*arguments)
+    return F.arrow_udf(call, kind).asNondeterministic()(*arguments)
 
 
 def map_texts(function: Callable[[bytes], Any], result: str, text: Column | str) -> Column:
