@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 
 from flowloom.llm.folding import fold
 from flowloom.llm.learning import bounded_sample, fetch_in_draw_order, sigmoid
+from flowloom.llm.simhash import near_duplicate_groups
 from flowloom.llm.texts import map_texts, with_fields
-from flowloom.sources.tables import materialize_and_measure
+from flowloom.operators.scaling import Lookup
+from flowloom.sources.tables import materialize, materialize_and_measure
 
 # Added to every text's length, so that one mild word does not condemn a very short text.
 PADDING_WORDS = 50
@@ -142,19 +144,49 @@ def train_lexicon(
     text: str = "text",
     label: str = "toxic",
     start: Lexicon = STARTER_LEXICON,
-    max_new_terms: int = 2_000,
     max_sample_rows: int = 20_000,
     max_sample_bytes: int = 128 * 2**20,
 ) -> Lexicon:
     """Extend and reweight ``start`` from texts labelled 1 (toxic) or 0; other labels take no part.
 
-    All labelled texts are searched for the ``max_new_terms`` most telling words and stems. The
-    weights are then fitted on at most ``max_sample_rows`` different, non-empty examples of together
-    at most ``max_sample_bytes``. That fit drops the terms that merely share texts with the toxic
-    ones. Without examples of both kinds, ``start`` is returned as it is.
+    All labelled texts are searched for telling words and stems, however many there are. The weights
+    are then fitted on at most ``max_sample_rows`` different, non-empty examples of together at most
+    ``max_sample_bytes``. That fit drops the terms that merely share texts with the toxic ones. In
+    both steps a group of copies or near copies counts once per label. Many similar texts can still
+    make the terms of the others look rare, so the toxic examples that the fit misses are searched
+    again, for as long as that helps. Without examples of both kinds, ``start`` is returned as it is.
     """
     examples = docs.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
-    terms = list(dict.fromkeys([*start.weights, *_telling_terms(examples, max_new_terms)]))
+    lone, copies = _split_off_copies(examples)
+    one_per_group = copies.groupBy("component_id", "label").agg(F.min("text").alias("text")).drop("component_id")
+    drawn = bounded_sample(lone.unionByName(one_per_group), max_sample_rows, max_sample_bytes)
+    toxic = drawn.where("label = 1")
+    # A group has the words of all its members.
+    group_words = _words(copies, "component_id", "label").distinct().drop("component_id")
+    counts = materialize(_count_by_label(_words(lone, "label").unionByName(group_words)))
+
+    def fit(new_terms: list[str]) -> tuple[Lexicon, DataFrame, int]:
+        fitted = _fit_lexicon(start, new_terms, drawn)
+        return fitted, *materialize_and_measure(drop_toxic(toxic, fitted), F.count("*"))
+
+    terms = _telling_terms(counts, toxic)
+    lexicon, missed, misses = fit(terms)
+    while misses >= MIN_TOXIC_SIGHTINGS:
+        recounts = counts.withColumn("toxic", F.lit(0)).unionByName(_count_by_label(_words(missed, "label")))
+        more_terms = list(dict.fromkeys([*terms, *_telling_terms(recounts, missed)]))
+        if more_terms == terms:
+            break
+        wider, missed, misses_left = fit(more_terms)
+        # A real term catches the texts that it was sighted in; a smaller gain is chance.
+        if misses - misses_left < MIN_TOXIC_SIGHTINGS:
+            break
+        terms, lexicon, misses = more_terms, wider, misses_left
+    return lexicon
+
+
+def _fit_lexicon(start: Lexicon, new_terms: Sequence[str], drawn: DataFrame) -> Lexicon:
+    """Weigh the terms of ``start`` and the new ones on the drawn examples, and keep those that earn a weight."""
+    terms = list(dict.fromkeys([*start.weights, *new_terms]))
     matcher = TermMatcher(terms, start.exceptions)
 
     def hits(data: bytes) -> tuple[list[int], list[float]]:
@@ -162,7 +194,6 @@ def train_lexicon(
         return list(densities), list(densities.values())
 
     found = map_texts(hits, "term_nos array<int>, densities array<double>", "text")
-    drawn = bounded_sample(examples, max_sample_rows, max_sample_bytes)
     sample = fetch_in_draw_order(with_fields(drawn, found).drop("text"))
     if len(set(sample["label"])) < 2:
         return start
@@ -171,23 +202,48 @@ def train_lexicon(
     return Lexicon({term: weight for term, weight in zip(terms, weights) if weight > 0}, start.exceptions, bias)
 
 
-def _telling_terms(examples: DataFrame, most: int) -> list[str]:
-    """Folded words and stems that are far more frequent in toxic texts than in clean ones, best first."""
+def _split_off_copies(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The examples that have no copy or near copy, and all others with the ``component_id`` of their group."""
+    keyed = examples.withColumn("doc_id", F.xxhash64("text"))
+    texts = near_duplicate_groups(keyed).groupBy("doc_id", "component_id").agg(F.count("*").alias("rows"))
+    repeated = texts.where("rows > 1 OR doc_id != component_id")
+    groups = Lookup.of(repeated.selectExpr("explode(array(doc_id, component_id)) AS doc_id", "component_id").distinct())
+    lone, copies = (groups.join_to(keyed, ["doc_id"], how).drop("doc_id") for how in ("left_anti", "inner"))
+    return lone, materialize(copies)
+
+
+def _words(examples: DataFrame, *kept: str) -> DataFrame:
+    """The ``kept`` columns of each example, once with each different folded word of its text as ``term``."""
     distinct_words = map_texts(lambda data: list(set(fold(data).split())), "array<string>", "text")
-    sightings = examples.select("label", distinct_words.alias("words")).selectExpr(
-        "explode(words) AS term", "label AS toxic", "1 - label AS clean"
-    )
+    return examples.select(*kept, distinct_words.alias("words")).selectExpr(*kept, "explode(words) AS term")
+
+
+def _with_stems(words: DataFrame) -> DataFrame:
+    """Each row as it is, and again for each stem of its ``term``."""
+    stems = [F.expr(f"IF(length(term) >= {size}, left(term, {size}) || '*', NULL)") for size in STEM_LENGTHS]
+    return words.withColumn("term", F.explode(F.array("term", *stems))).dropna()
+
+
+def _count_by_label(words: DataFrame) -> DataFrame:
+    """Each term with its number of ``toxic`` and of ``clean`` sightings."""
+    return words.groupBy("term").agg(F.expr("sum(label) AS toxic"), F.expr("sum(1 - label) AS clean"))
+
+
+def _telling_terms(counts: DataFrame, toxic: DataFrame) -> list[str]:
+    """The words and stems of the ``toxic`` examples that ``counts`` shows far more often in toxic texts, best first.
+
+    A term that hits no toxic example of the fit would keep weight zero, so it need not be fetched.
+    """
     sums = [F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")]
-    words, totals = materialize_and_measure(sightings.groupBy("term").agg(*sums), F.array(*sums))
-    all_toxic, all_clean = totals
+    all_toxic, all_clean = counts.agg(*sums).first()
     if not all_toxic or not all_clean:
         return []
 
-    stems = [F.expr(f"IF(length(term) >= {size}, left(term, {size}) || '*', NULL)") for size in STEM_LENGTHS]
-    terms = words.withColumn("term", F.explode(F.array("term", *stems))).dropna().groupBy("term").agg(*sums)
+    terms = _with_stems(counts).groupBy("term").agg(*sums)
     ratio = (F.col("toxic") / all_toxic) / ((F.col("clean") + 0.25) / all_clean)
     telling = terms.where((F.col("toxic") >= MIN_TOXIC_SIGHTINGS) & (ratio >= MIN_RATE_RATIO))
-    return [row.term for row in telling.orderBy((F.col("toxic") * F.log(ratio)).desc(), "term").limit(most).collect()]
+    weighable = telling.join(_with_stems(_words(toxic).distinct()).distinct(), "term", "left_semi")
+    return [row.term for row in weighable.orderBy((F.col("toxic") * F.log(ratio)).desc(), "term").collect()]
 
 
 def _fit_weights(

@@ -1,5 +1,6 @@
 """Folding, matching and training of the toxicity lexicon. The abusive and disguised texts are made up for the tests."""
 
+import itertools
 import math
 import random
 
@@ -90,6 +91,43 @@ def test_training_finds_new_terms_and_spares_the_words_of_a_much_copied_text(spa
     assert train_lexicon(examples.where("toxic = 0")) == STARTER_LEXICON
 
 
+def _insulting_and_clean(insults):
+    rows = [(f"{prose(n, 20)} {insult} {insult} {insult}", 1) for n, insult in enumerate(insults)]
+    return rows + [(prose(f"clean {n}", 200), 0) for n in range(1000)]
+
+
+def _predictions(spark, rows, texts, **options):
+    lexicon = train_lexicon(spark.createDataFrame(rows, "text string, toxic int"), **options)
+    return [row.predicted for row in score_toxicity(numbered(spark, texts), lexicon).orderBy("doc_id").collect()]
+
+
+@pytest.mark.parametrize("ending", ["", " reply {}"], ids=["copies", "near copies"])
+def test_hundreds_of_copies_of_a_long_toxic_text_hide_no_insult(spark, ending):
+    harmless = prose(0, 4000, "ba de fu go hy ja ke wo xu ze")
+    rows = _insulting_and_clean(["zorg"] * 6 + ["vrask"] * 6)
+    rows += [(f"{harmless} zorg{ending.format(n)}", 1) for n in range(300)]
+    texts = ["zorg zorg zorg", "vrask vrask vrask", harmless[:600]]
+    assert _predictions(spark, rows, texts) == [1, 1, 0]
+
+
+def test_insults_that_loosely_similar_texts_drown_out_are_found_in_the_missed_texts(spark):
+    words, rng = prose(0, 400, "ba de fu go hy ja ke wo xu ze").split(), random.Random(0)
+    rows = _insulting_and_clean(["vrask"] * 6) + [(f"{prose(n, 200)} vrask", 0) for n in range(100, 103)]
+    rows += [(" ".join(rng.sample(words, 350)) + " idiot" * 20, 1) for _ in range(300)]
+    assert _predictions(spark, rows, ["vrask vrask vrask", prose(999, 60)]) == [1, 0]
+
+
+def test_thousands_of_telling_terms_are_all_weighed(spark):
+    insults = ["".join(letters) + "zorg" for letters in itertools.product("bcdfg", repeat=4)]
+    texts = [f"{insult} {insult} {insult}" for insult in insults]
+    assert _predictions(spark, _insulting_and_clean(insults * 4), texts) == [1] * len(insults)
+
+
+def test_copies_do_not_crowd_other_examples_out_of_the_fit(spark):
+    rows = _insulting_and_clean(["vrask"] * 6) + [("you idiot", 1)] * 20_000
+    assert _predictions(spark, rows, ["vrask vrask vrask", prose(999, 60)], max_sample_rows=100) == [1, 0]
+
+
 def test_held_out_accuracy(spark):
     truth = {row["doc_id"]: row["toxic"] for row in read_table(data_dir("sf0.1"), "labels")}
     rows = rows_of(queries.toxicity_scores(spark, data_dir("sf0.1")))
